@@ -1,0 +1,134 @@
+"""Shared storage: where intermediate results go, and the few file operations that the jobs need.
+
+Intermediate results are written to the folder named by ``spark.checkpoint.dir``, which every executor
+can reach, so that losing an executor never loses them.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+class Location:
+    """A file or folder on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark's file sources report it."""
+        return self._files.makeQualified(self._path).toString()
+
+    def matches(self) -> list[str]:
+        """The existing paths that match this location as a glob pattern, sorted."""
+        return sorted(status.getPath().toString() for status in self._files.globStatus(self._path) or ())
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sproutline-"))
+    return configured or context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a folder in shared storage that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller chose for a job's results, or else a new one."""
+    return chosen or new_folder(spark, "output")
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame once and keep its partitions, in order, in shared storage."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def replacing(frame: DataFrame) -> DataFrameWriter:
+    """A writer that replaces all earlier output and marks its own as finished, whatever the defaults."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    return frame.write.mode("overwrite").options(**options)
+
+
+def write_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of an earlier one, and return it as written."""
+    replacing(frame).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether the write of this folder ran to its end."""
+    return Location(spark, f"{path}/{SUCCESS_MARKER}").exists()
+
+
+class Scratch(Location):
+    """A new folder of intermediate tables in shared storage, removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+        super().__init__(spark, self._folder)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once. Later plans start from the table, and know its true size."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._files.delete(self._path, True)
+
+
+def materialise(frame: DataFrame) -> DataFrame:
+    """:meth:`Scratch.keep` for a table that a lazy result still needs; it lasts as long as the session."""
+    scratch = Scratch(frame.sparkSession)
+    kept = scratch.keep(frame)
+    scratch.remove_at_exit()
+    return kept
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent writes at once, so that the last tasks of one do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]
