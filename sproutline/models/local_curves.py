@@ -24,7 +24,9 @@ _SHARES = [NormalDist().cdf(score) for score in range(-2, 3)]
 _CURVE = ("sex", "measure")
 _DAY_OF_CURVE = record(sex=STRING, measure=STRING, days=LONG)
 
-_STIFFNESS = 1e6
+# Weekly medians are noisy and need firm smoothing. Four-weekly quantiles are already averages of many
+# values; smoothing them as firmly would blur away the corrections that they bring to the trend.
+_TREND_STIFFNESS, _SPREAD_STIFFNESS = 1e6, 1e5
 _MAX_WEIGHT = 5000
 _MIN_LOG_STEP = 1e-3
 
@@ -47,7 +49,7 @@ def fit_local_curves(measurements: DataFrame, patients: DataFrame) -> DataFrame:
 
         # Six curves of a fixed number of days.
         around_trend = values.join(F.broadcast(trends), [*_CURVE, "days"])
-        spreads = _period_quantiles(around_trend, F.col("log_value") - F.col("trend"), _SHARES, 14)
+        spreads = _period_quantiles(around_trend, F.col("log_value") - F.col("trend"), _SHARES, 28)
         curves = (
             trends.groupBy(*_CURVE)
             .cogroup(spreads.groupBy(*_CURVE))
@@ -70,26 +72,43 @@ def _period_quantiles(values: DataFrame, value: Column, shares: list[float], day
     )
 
 
-def _smoothed(periods: pd.DataFrame) -> np.ndarray:
+def _smoothed(periods: pd.DataFrame, stiffness: float) -> np.ndarray:
     """The periods' quantiles as smooth daily lines, by a Whittaker smoother (Eilers, Anal. Chem. 2003)."""
     places = np.clip(periods["middle"], _DAYS[0], _DAYS[-1]).to_numpy() - _DAYS[0]
     # Far later days are mostly mistyped dates, and count only where there is nothing else.
     weights = np.where(periods["middle"] > _DAYS[-1], 1e-3, np.minimum(periods["weight"], _MAX_WEIGHT))
     identity = np.eye(len(_DAYS))
     seen, slope, bend = identity[places], np.diff(identity, 1, axis=0), np.diff(identity, 2, axis=0)
-    system = (seen.T * weights) @ seen + slope.T @ slope + _STIFFNESS * bend.T @ bend
+    system = (seen.T * weights) @ seen + slope.T @ slope + stiffness * bend.T @ bend
     return np.linalg.solve(system, (seen.T * weights) @ np.stack(periods["quantiles"]))
 
 
 def _trend(curve: tuple, medians: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({**dict(zip(_CURVE, curve)), "days": _DAYS, "trend": _smoothed(medians)[:, 0]})
+    trend = _smoothed(medians, _TREND_STIFFNESS)[:, 0]
+    return pd.DataFrame({**dict(zip(_CURVE, curve)), "days": _DAYS, "trend": trend})
 
 
 def _thresholds(trend: pd.DataFrame, spreads: pd.DataFrame) -> pd.DataFrame:
-    trend = trend.sort_values("days")
-    offsets = _smoothed(spreads) if len(spreads) else np.zeros((len(trend), len(_SHARES)))
-    lines = trend[["trend"]].to_numpy() + offsets
-    rising = (np.maximum.accumulate(lines) + np.minimum.accumulate(lines[::-1])[::-1]) / 2
-    steps = _MIN_LOG_STEP * np.arange(len(_SHARES))
-    ordered = np.maximum.accumulate(rising - steps, axis=1) + steps
-    return trend.drop(columns="trend").assign(**dict(zip(INNER_DEVIATIONS, np.exp(ordered).T)))
+    trend, spreads = trend.sort_values("days"), spreads.sort_values("middle")
+    offsets, support = np.zeros((len(_DAYS), len(_SHARES))), np.ones(len(_DAYS))
+    if len(spreads):
+        offsets = _smoothed(spreads, _SPREAD_STIFFNESS)
+        support = np.interp(_DAYS, spreads["middle"], spreads["weight"], left=1, right=1)
+    rising = np.array([_never_falling(trend["trend"].to_numpy() + offset, support) for offset in offsets.T])
+    steps = _MIN_LOG_STEP * np.arange(len(_SHARES))[:, None]
+    ordered = np.maximum.accumulate(rising - steps) + steps
+    return trend.drop(columns="trend").assign(**dict(zip(INNER_DEVIATIONS, np.exp(ordered))))
+
+
+def _never_falling(line: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The closest line that never falls, by pooling adjacent violators. Well-supported days move least."""
+    pools: list[tuple[float, float, int]] = []
+    for level, weight in zip(line, weights):
+        days = 1
+        while pools and pools[-1][0] > level:
+            earlier_level, earlier_weight, earlier_days = pools.pop()
+            level = (level * weight + earlier_level * earlier_weight) / (weight + earlier_weight)
+            weight, days = weight + earlier_weight, days + earlier_days
+        pools.append((level, weight, days))
+    levels, _, lengths = zip(*pools)
+    return np.repeat(levels, lengths)

@@ -42,7 +42,8 @@ def fit_log_linear(
     """Regress the logarithm of a positive ``label``; the model adds ``prediction`` in the label's unit.
 
     Each refit weighs rows down by the size of their last residual (Cauchy weights), which takes the
-    pull out of mistyped labels. Nothing is sampled, so the same rows always give the same model.
+    pull out of mistyped labels. Predictions stay within those for the training rows, so an unheard-of
+    combination of features cannot run away. Nothing is sampled: the same rows give the same model.
     """
     stages = feature_stages(features)
     labelled = require_examples(rows.where(F.col(label) < float("inf")), label)
@@ -54,6 +55,9 @@ def fit_log_linear(
         residual = F.abs(F.col("label") - F.col("log_estimate"))
         scale = 2.5 * scored.agg(F.avg(residual)).first()[0] + 1e-9
         model = learner.fit(scored.select("features", "label", (1 / (1 + (residual / scale) ** 2)).alias("weight")))
+
+    seen = model.transform(training).agg(F.min("log_estimate"), F.max("log_estimate")).first()
+    estimate = f"exp({within('log_estimate', *seen)})"
     working = ", ".join(["features", "log_estimate", *(f"feature_{name}" for name in features)])
-    tidy = SQLTransformer(statement=f"SELECT * EXCEPT ({working}), exp(log_estimate) AS {prediction} FROM __THIS__")
+    tidy = SQLTransformer(statement=f"SELECT * EXCEPT ({working}), {estimate} AS {prediction} FROM __THIS__")
     return PipelineModel([*stages, model, tidy])

@@ -94,8 +94,8 @@ def infant_fits(model: SharedShape, series: DataFrame) -> DataFrame:
             infants = _Infants(model, batch)
             size, timing, speed = infants.effects.T
             error = np.sqrt(infants.total(infants.weights * infants.residuals**2) / infants.total(infants.weights))
-            days = (np.full(len(batch), 7.0 * week - TERM_DAY) for week in MILESTONE_WEEKS)
-            fitted = (np.exp(model.log_weight(day, infants.effects)[0]) for day in days)
+            midweeks = (np.full(len(batch), 7 * week + 3 - TERM_DAY) for week in MILESTONE_WEEKS)
+            fitted = (np.exp(model.log_weight(day, infants.effects)[0]) for day in midweeks)
             columns = [np.exp(size), timing, np.exp(speed), np.sqrt(infants.uncertainty[:, 0, 0]), error, *fitted]
             yield pa.RecordBatch.from_arrays([batch[PATIENT], infants.points, *columns], FITS.names)
 

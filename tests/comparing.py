@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from sproutline.sources.tables import SCHEMAS
@@ -50,6 +52,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def nearly(expected: Iterable[tuple], **tolerance: float) -> list[tuple]:
+    """Rows whose floats compare approximately, and whose other values compare exactly."""
+    return [tuple(pytest.approx(v, **tolerance) if isinstance(v, float) else v for v in row) for row in expected]
+
+
 def _in_order(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     exact, inexact = [], []
