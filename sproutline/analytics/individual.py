@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +27,13 @@ from sproutline.schemas import (
     PESO,
     SEX,
     SITE,
+    SIX_MONTHS,
     TERM_DAY,
+    TERM_WEEK,
     WEEK,
     WEIGHT,
 )
+from sproutline.sources.storage import materialise
 
 EARLY_GAIN_LAST_DAY = TERM_DAY + 28
 
@@ -53,7 +57,7 @@ def followup_span(measurements: DataFrame) -> DataFrame:
 def measurement_z_scores(measurements: DataFrame, patients: DataFrame, sd_curves: DataFrame) -> DataFrame:
     """Each of the cohort's valid measurements in standard deviations from the median of its day."""
     rows = with_curves(validated_measurements(measurements, patients, SEX), sd_curves)
-    scores = (z_score(in_curve_unit(m), F.col(m.name), F.col(AGE)).alias(f"z_{m.name}") for m in MEASURES)
+    scores = (z_score(in_curve_unit(m), F.col(m.name)).alias(f"z_{m.name}") for m in MEASURES)
     return rows.select(PATIENT, NUMBER, AGE, *scores)
 
 
@@ -139,6 +143,36 @@ def weight_faltering(
     )
 
 
+def conditional_weight_gain(measurements: DataFrame, patients: DataFrame, sd_curves: DataFrame) -> DataFrame:
+    """Each infant's weight at six months against that of infants of the same sex and weight at term.
+
+    Very light and very heavy infants drift towards the median whatever is done, so a change of band
+    overrates the first and wrongly alarms about the second. ``gain_score`` is the standardised residual
+    from the cohort's own regression (Cole, Arch. Dis. Child. 1995); ``slow_gain`` marks scores below the
+    fifth normal percentile. Infants beyond five deviations at either age are taken for typing errors.
+    """
+    weeks = {"z_term": TERM_WEEK, "z_six_months": SIX_MONTHS}
+    earlier, later = map(F.col, weeks)
+    scores = materialise(
+        with_curves(cohort_weeks(measurements, patients).where(F.col(WEEK).isin(*weeks.values())), sd_curves)
+        .withColumn("z", z_score(in_curve_unit(PESO), F.col(PESO.name)))
+        .groupBy(PATIENT, SEX)
+        .agg(*(at_week(week, F.col("z")).alias(name) for name, week in weeks.items()))
+        .where((F.abs(earlier) <= 5) & (F.abs(later) <= 5))
+    )
+    unexplained = F.var_pop(later) * (1 - F.regr_r2(later, earlier))
+    one_line_per_sex = scores.groupBy(SEX).agg(
+        F.regr_slope(later, earlier).alias("slope"),
+        F.regr_intercept(later, earlier).alias("intercept"),
+        F.sqrt(F.when(unexplained > TOLERANCE, unexplained)).alias("spread"),
+    )
+    gain = (later - F.col("intercept") - F.col("slope") * earlier) / F.col("spread")
+    # Only the two sexes that have curves have scores.
+    return scores.join(F.broadcast(one_line_per_sex), SEX).select(
+        PATIENT, *weeks, gain.alias("gain_score"), (gain < NormalDist().inv_cdf(0.05)).alias("slow_gain")
+    )
+
+
 def early_weight_gain_fits(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     """Each cohort patient's least-squares line of weight, from arrival to one month after term."""
     is_early = (F.col(NUMBER) >= ARRIVAL) & (F.col(AGE) <= EARLY_GAIN_LAST_DAY)

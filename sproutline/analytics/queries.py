@@ -39,6 +39,11 @@ def weight_faltering(spark: SparkSession, data_dir: str) -> DataFrame:
     return individual.weight_faltering(*read_tables(spark, data_dir, *STAGE_TABLES, "sd_curves"))
 
 
+def conditional_weight_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight gain from term to six months, against infants who weighed the same at term."""
+    return individual.conditional_weight_gain(*read_tables(spark, data_dir, *STAGE_TABLES, "sd_curves"))
+
+
 def early_weight_gain_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort patient's line of weight gain from arrival to a month after term."""
     return individual.early_weight_gain_fits(*read_tables(spark, data_dir, *STAGE_TABLES))

@@ -123,6 +123,24 @@ drops AS (
 SELECT *, count(DISTINCT Semana) OVER (PARTITION BY Paciente_ID) AS faltering_weeks FROM drops
 QUALIFY row_number() OVER (PARTITION BY Paciente_ID ORDER BY Semana, peak_band DESC, peak_week DESC) = 1"""
 
+CONDITIONAL_WEIGHT_GAIN = f"""
+WITH {WEEKS},
+scored AS (
+    SELECT Paciente_ID, Iden_Sexo, Semana, {_z_score("peso")}
+    FROM (SELECT *, {own_thresholds("c")} AS peso_steps FROM weeks JOIN sd_curves c ON {on_curve("c", "'peso'")})
+),
+pairs AS (
+    SELECT Paciente_ID, Iden_Sexo, a.z_peso AS x, b.z_peso AS y
+    FROM scored a JOIN scored b USING (Paciente_ID, Iden_Sexo)
+    WHERE a.Semana = 40 AND b.Semana = 66 AND abs(a.z_peso) <= 5 AND abs(b.z_peso) <= 5
+),
+residuals AS (
+    SELECT *, y - avg(y) OVER sex - covar_pop(x, y) OVER sex / var_pop(x) OVER sex * (x - avg(x) OVER sex) AS rest
+    FROM pairs WINDOW sex AS (PARTITION BY Iden_Sexo)
+),
+gains AS (SELECT *, rest / stddev_pop(rest) OVER (PARTITION BY Iden_Sexo) AS gain_score FROM residuals)
+SELECT Paciente_ID, x AS z_term, y AS z_six_months, gain_score, gain_score < -1.644853627 AS slow_gain FROM gains"""
+
 EARLY_WEIGHT_GAIN_FITS = f"""
 WITH {STAGE}, {COHORT}
 SELECT Paciente_ID, count(*) AS points, covar_pop(AC_Peso, AC_EG_Dias) / var_pop(AC_EG_Dias) AS grams_per_day,

@@ -6,15 +6,17 @@ attaches it, and a ``value`` is in the curve's unit.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sproutline.functions.values import all_of, count_true, first_true
-from sproutline.schemas import DEVIATIONS, SEX_NAMES, TERM_DAY, Measure
+from sproutline.schemas import DEVIATIONS, LABEL_PARTS, SEX_NAMES, STRING, TERM_DAY, Measure, record
 
 INNER_DEVIATIONS = DEVIATIONS[1:-1]
 
@@ -29,13 +31,15 @@ class Standard(NamedTuple):
     thresholds: tuple[str, ...]
     colours: tuple[str, ...]
 
-    def labels(self) -> dict[str, tuple[str | None, ...]]:
-        """The colour and the two bounds of every band, from the lowest band to the highest."""
-        return {
-            "color": (*reversed(self.colours), *self.colours),
-            "min": ("outlier_neg", *self.thresholds[:-1], None),
-            "max": (None, *self.thresholds[1:], "outlier_pos"),
-        }
+    def labels(self) -> list[tuple[str, str | None, str | None]]:
+        """The colour and the two bounds that each :func:`band_number` stands for.
+
+        A standard that lacks the outermost thresholds extends its outlier bands over their places.
+        """
+        bounds = [("outlier_neg", None), *pairwise(self.thresholds), (None, "outlier_pos")]
+        bands = [(colour, *pair) for colour, pair in zip((*reversed(self.colours), *self.colours), bounds)]
+        lacking = DEVIATIONS.index(self.thresholds[0])
+        return bands[:1] * lacking + bands + bands[-1:] * lacking
 
 
 FENTON = Standard("fenton", DEVIATIONS, ("#08c754", "#0e7dc2", "#8310cc", "#ff7402"))
@@ -43,14 +47,9 @@ WHO = Standard("who", INNER_DEVIATIONS, ("#73bc90", "#749eb8", "#bd8f5d"))
 STANDARDS = (FENTON, WHO)
 
 
-def by_standard(age: Column, expression: Callable[[Standard], Column]) -> Column:
-    """The expression for the standard that applies at an age: Fenton through term, WHO afterwards."""
-    return F.when(age <= TERM_DAY, expression(FENTON)).when(age > TERM_DAY, expression(WHO))
-
-
 def standard_name(age: Column) -> Column:
-    """The name of the standard that applies at an age."""
-    return by_standard(age, lambda standard: F.lit(standard.name))
+    """The standard that applies at an age: Fenton through term, WHO afterwards."""
+    return first_true({FENTON.name: age <= TERM_DAY, WHO.name: age > TERM_DAY})
 
 
 def sex_name(code: Column) -> Column:
@@ -69,23 +68,22 @@ def in_curve_unit(measure: Measure) -> Column:
     return value if measure.units_per_curve_unit == 1 else value / measure.units_per_curve_unit
 
 
-def band_number(value: Column, curve: Column, age: Column) -> Column:
-    """The band, from 0, that ends at the first threshold strictly above the value.
+def band_number(value: Column, curve: Column) -> Column:
+    """The band, from 0 to 7, that ends at the first threshold strictly above the value.
 
     A value on a threshold so takes the upper band, and a value with nothing above it, even for want
-    of a curve, takes the highest.
+    of a curve, takes the highest. Null thresholds are passed over, which lets one chain of comparisons
+    serve both standards; one for each makes the generated code too large for the JVM to compile.
     """
+    above = {band: value < curve[name] for band, name in enumerate(DEVIATIONS)}
+    return first_true(above).otherwise(len(above))
 
-    def first_above(standard: Standard) -> Column:
-        above = {band: value < curve[name] for band, name in enumerate(standard.thresholds)}
-        return first_true(above).otherwise(len(above))
-
-    return by_standard(age, first_above)
 
-
-def band_label(band: Column, age: Column, part: str) -> Column:
-    """The ``color``, ``min`` or ``max`` label of a :func:`band_number`."""
-    return by_standard(age, lambda standard: F.get(F.lit(list(standard.labels()[part])), band))
+def band_labels(band: Column, age: Column) -> Column:
+    """The ``color``, ``min`` and ``max`` of a :func:`band_number` under the standard of an age."""
+    labels = [dict(zip(LABEL_PARTS, label)) for label in FENTON.labels() + WHO.labels()]
+    table = F.from_json(F.lit(json.dumps(labels)), ArrayType(record(**dict.fromkeys(LABEL_PARTS, STRING))))
+    return F.get(table, band + (age > TERM_DAY).cast("int") * len(FENTON.labels()))
 
 
 def thresholds_reached(value: Column, curve: Column, thresholds: Sequence[str] = DEVIATIONS) -> Column:
@@ -93,20 +91,25 @@ def thresholds_reached(value: Column, curve: Column, thresholds: Sequence[str] =
     return F.when(F.isnotnull(curve), count_true(curve[name] <= value for name in thresholds))
 
 
-def z_score(value: Column, curve: Column, age: Column) -> Column:
+def z_score(value: Column, curve: Column) -> Column:
     """The value in standard deviations: linear between thresholds, and continued beyond the outermost.
 
     Null without a curve, or if its thresholds do not strictly rise.
     """
-
-    def score(standard: Standard) -> Column:
-        segments = list(pairwise(curve[name] for name in standard.thresholds))
-        lowest = -len(segments) // 2
-        lines = [F.try_divide(value - low, high - low) + z for z, (low, high) in enumerate(segments, lowest)]
-        inner = [F.when(value < high, line) for (_, high), line in zip(segments[:-1], lines)]
-        return F.when(all_of(low < high for low, high in segments), F.coalesce(*inner, lines[-1]))
-
-    return by_standard(age, score)
+    scale = curve["scale"]
+    inner = {segment: value < curve[name] for segment, name in enumerate(INNER_DEVIATIONS)}
+    segment = first_true(inner).otherwise(len(inner))
+    low, high = F.get(scale, segment), F.get(scale, segment + 1)
+    return F.try_divide(value - low, high - low) + (segment - DEVIATIONS.index("des_0"))
+
+
+def deviation_scale() -> Column:
+    """A curve row's values at -3 to +3 deviations, for :func:`z_score`; null unless they strictly rise."""
+    steps = [F.col(name) for name in DEVIATIONS]
+    is_who = F.col("standard") == WHO.name
+    steps[0] = F.when(is_who, 2 * steps[1] - steps[2]).otherwise(steps[0])
+    steps[-1] = F.when(is_who, 2 * steps[-2] - steps[-3]).otherwise(steps[-1])
+    return F.when(all_of(low < high for low, high in pairwise(steps)), F.array(*steps))
 
 
 def outlier_fence(curve: Column, deviations: float) -> Column:

@@ -6,21 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from sproutline.functions.values import decimal_integer, decimal_number, nan_to_null
-from sproutline.schemas import DOUBLE, LONG, record
+from sproutline.functions.values import decimal_integer, decimal_number
+from sproutline.schemas import DOUBLE, LONG, STRING, record
 
-_END_MARK = "␃ end of the line ␃"
+_END_MARK = "nothing follows the line"
 
 
-def parse_object(line: Column) -> Column:
-    """The line as a variant if it is exactly one complete JSON object, otherwise null.
+def parse_line(line: Column, kind: StructType) -> Column:
+    """Parse a line :func:`with_shape`, inside an envelope that :func:`sole_object` opens.
 
-    Spark's parser stops after the first value and ignores what follows. The line is therefore
-    parsed as the first element of a list, whose second element must then be the end mark.
+    Spark's parser stops after the first value and ignores what follows. In the envelope, anything
+    that trails the value either breaks the syntax or keeps the parser from reaching the end mark.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]')))
-    nothing_follows = F.try_variant_get(listed, "$[1]", "string") == _END_MARK
-    return F.when(nothing_follows & line.rlike(r"\A\s*\{"), F.try_variant_get(listed, "$[0]", "variant"))
+    envelope = F.concat(F.lit('{"values": ['), line, F.lit(f'], "{_END_MARK}": ""}}'))
+    return with_shape(F.try_parse_json(envelope), record(values=ArrayType(kind), **{_END_MARK: STRING}))
+
+
+def sole_object(parsed: Column) -> Column:
+    """The object of a :func:`parse_line` if the line held exactly one and nothing else, otherwise null."""
+    return F.when(parsed[_END_MARK].isNotNull() & (F.array_size(parsed["values"]) == 1), parsed["values"][0])
 
 
 def with_shape(value: Column, kind: DataType) -> Column:
@@ -40,9 +44,11 @@ def with_numbers(shaped: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         fields = [with_numbers(shaped[field.name], field.dataType).alias(field.name) for field in kind]
         return F.when(F.isnotnull(shaped), F.struct(*fields))
-    read_plain = decimal_integer if kind == LONG else decimal_number
-    with_exponent = F.when(F.schema_of_variant(shaped) == "DOUBLE", nan_to_null(shaped.try_cast(DOUBLE)))
-    return F.coalesce(read_plain(shaped.try_cast("string")), with_exponent.try_cast(kind))
+    # As JSON text, strings keep their quotes, so only true numbers survive the cast.
+    number, string = F.to_json(shaped), shaped.try_cast(STRING)
+    if kind == DOUBLE:
+        return F.coalesce(number.try_cast(DOUBLE), decimal_number(string))
+    return F.coalesce(number.try_cast(LONG), decimal_integer(string), number.try_cast(DOUBLE).try_cast(LONG))
 
 
 def _numbers_as_variants(kind: DataType) -> DataType:

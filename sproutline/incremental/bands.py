@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutline.incremental.feed import complete_entries
 from sproutline.incremental.visits import VisitStore
 from sproutline.plans.records import birth_records, measurements, measurements_of_visits
 from sproutline.plans.standards import weekly_bands
@@ -41,13 +42,14 @@ class BandStore:
         cohort, so all of a touched patient's rows are replaced. Who is touched depends on the feed
         alone; repeating a refresh that stopped between the two tables therefore completes it.
         """
+        entered = complete_entries(feed).select(PATIENT).distinct()
         with Scratch(self.spark) as scratch:
-            touched, _ = side_by_side(
+            births, _ = side_by_side(
                 self.spark,
-                lambda: scratch.keep(self.visit_store.patients_touched_by(feed)),
+                lambda: scratch.keep(birth_records(self.documents).join(entered, PATIENT, "left_semi")),
                 lambda: self.visit_store.merge(feed),
             )
-            births = birth_records(self.documents).join(touched, PATIENT, "left_semi")
-            measured = measurements_of_visits(births, self.visit_store.visits.read(only=touched))
-            bands = weekly_bands(measured, self.patients.read(only=touched), self.sd_curves)
+            touched = births.select(PATIENT)
+            measured = measurements_of_visits(births, self.visit_store.visits.read_at_least(touched))
+            bands = weekly_bands(measured, self.patients.read_at_least(touched), self.sd_curves)
             self.bands.write(bands.withColumn("refreshed", F.lit(True)), remove=touched)

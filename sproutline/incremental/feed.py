@@ -29,9 +29,14 @@ def screen_entries(feed: DataFrame, documents: DataFrame, **faults: Column) -> D
     return spread_join(entries, known, [PATIENT], "left").select(*feed.columns, reason.alias("reason"))
 
 
+def complete_entries(feed: DataFrame) -> DataFrame:
+    """The entries that have a patient, a visit number, a time and three measures; NaN is no measure."""
+    return feed.dropna(subset=[PATIENT, *VISIT_FIELDS])
+
+
 def usable_entries(feed: DataFrame) -> DataFrame:
     """The entries that are complete and plausible."""
-    return feed.dropna(subset=[PATIENT, *VISIT_FIELDS]).where(is_plausible_visit())
+    return complete_entries(feed).where(is_plausible_visit())
 
 
 def aged_entries(feed: DataFrame, documents: DataFrame) -> DataFrame:

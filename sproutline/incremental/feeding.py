@@ -31,7 +31,9 @@ class FeedingStore:
         self.spark = spark
         self.current = StoredTable(spark, f"{folder}/current", CURRENT_RECORDS, SITE_AND_CODE)
         self.history = StoredTable(spark, f"{folder}/history", DELIVERED_ROWS)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", REFUSED_ROWS, ["path"])
+        self.quarantine = StoredTable(
+            spark, f"{folder}/quarantine", record(REFUSED_ROWS, copies=LONG), [*_ANSWERS.names, "row_no"]
+        )
 
     def merge(self, *deliveries: DataFrame) -> None:
         """Load whole deliveries, as a typed sheet or decoded workbooks, in any order and any number of times.
@@ -44,10 +46,11 @@ class FeedingStore:
             has_key = all_present(SITE_AND_CODE)
             keyless = rows.where(~has_key).fillna({"reason": "null_key"})
             ambiguous = repeated_on(rows.where(has_key), _ROW_KEY).withColumn("reason", F.lit("repeated_key"))
+            refused = keyless.unionByName(ambiguous).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
             side_by_side(
                 self.spark,
                 lambda: self._accept(scratch.keep(unique_on(rows.where(has_key).drop("reason"), _ROW_KEY))),
-                lambda: self.quarantine.write(keyless.unionByName(ambiguous)),
+                lambda: self.quarantine.write(refused),
             )
 
     def _accept(self, rows: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sproutline.incremental.feed import ENTRY_ORDER, VISIT_KEY, screen_entries
 from sproutline.incremental.merge import seed, upsert
 from sproutline.plans.records import complete_visits
-from sproutline.schemas import LONG, PATIENT, PATIENT_VISITS, STRING, TIMESTAMP, VISIT_FEED, record
+from sproutline.schemas import LONG, PATIENT_VISITS, STRING, TIMESTAMP, VISIT_FEED, record
 from sproutline.sources.storage import Scratch, side_by_side
 from sproutline.sources.stored import StoredTable
 
@@ -41,7 +41,3 @@ class VisitStore:
                 lambda: upsert(self.visits, screened.where(F.isnull("reason")), ENTRY_ORDER),
                 lambda: self.quarantine.write(screened.where(F.isnotnull("reason")).distinct()),
             )
-
-    def patients_touched_by(self, feed: DataFrame) -> DataFrame:
-        """The patients for whom :meth:`merge` accepts an entry, whether or not it was merged before."""
-        return screen_entries(feed, self.documents).where(F.isnull("reason")).select(PATIENT).distinct()

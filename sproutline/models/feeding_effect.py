@@ -41,7 +41,7 @@ from sproutline.schemas import (
     SIZES,
     WEEK,
 )
-from sproutline.sources.storage import side_by_side
+from sproutline.sources.storage import Scratch, materialise, side_by_side
 
 EXPOSURES = tuple(only_breast_milk for only_breast_milk, _ in FEEDING_ANSWERS.values())
 
@@ -65,6 +65,7 @@ MAX_SITE_INDICATORS = 2000
 MIN_CHANCE = 0.02
 
 _NOT_EXCLUSIVE, _EXCLUSIVE, _UNSEEN = 0.0, 1.0, 2.0
+_OUTCOMES = {measure: f"z_{measure.name}" for measure in MEASURES}
 
 
 def study_subjects(measurements: DataFrame, patients: DataFrame, sd_curves: DataFrame) -> DataFrame:
@@ -72,20 +73,25 @@ def study_subjects(measurements: DataFrame, patients: DataFrame, sd_curves: Data
 
     The six-month scores ``z_<measure>`` are null for those who left earlier. Scores are clamped to ±5.
     """
-    birth = F.min(F.when(F.col(NUMBER) == BIRTH, F.struct(AGE, *SIZES))).alias("birth")
+    sizes = F.struct(AGE, *SIZES)
+    birth = F.min(F.when(F.col(NUMBER) == BIRTH, sizes)).alias("birth")
     background = [PATIENT, SEX, SITE, HOSPITAL_DAYS, "oxigenoalaentrada", *EXPOSURES]
-    infants = (
+    moments = {"birth_z": F.min("birth"), "z": at_week(SIX_MONTHS, sizes)}
+    measured = (
         fill_weeks(cohort_means(measurements, patients.where(F.col(SEX).isin(*SEX_NAMES)), WEEK, birth))
         .groupBy(*background)
-        .agg(F.min("birth").alias("birth"), at_week(SIX_MONTHS, F.struct(AGE, *SIZES)).alias("later"))
-        .withColumn("gestation", F.col("birth")[AGE])
+        .agg(*(sizes_then.alias(moment) for moment, sizes_then in moments.items()))
+        .unpivot(background, list(moments), "moment", "sizes")
+        .select("*", "sizes.*")
     )
-    scores = {m.name: z_score(in_curve_unit(m), F.col(m.name), F.col(AGE)) for m in MEASURES}
-    for moment, prefix in (("birth", "birth_z"), ("later", "z")):
-        charted = with_curves(infants.select("*", f"{moment}.*"), sd_curves).withColumns(scores)
-        clamped = (clamp(F.col(name), -5.0, 5.0).alias(f"{prefix}_{name}") for name in scores)
-        infants = charted.select(*infants.columns, *clamped).drop(moment)
-    return infants
+    scores = {measure.name: z_score(in_curve_unit(measure), F.col(measure.name)) for measure in MEASURES}
+
+    def at(moment: str, name: str) -> Column:
+        return F.max(F.when(F.col("moment") == moment, F.col(name)))
+
+    clamped = (clamp(at(moment, name), -5.0, 5.0).alias(f"{moment}_{name}") for moment in moments for name in scores)
+    scored = with_curves(measured, sd_curves).withColumns(scores)
+    return scored.groupBy(*background).agg(at("birth_z", AGE).alias("gestation"), *clamped)
 
 
 def breastfeeding_effects(subjects: DataFrame, confidence: float = 0.95) -> DataFrame:
@@ -95,11 +101,10 @@ def breastfeeding_effects(subjects: DataFrame, confidence: float = 0.95) -> Data
     difference, and the adjusted ``effect`` with its standard error and confidence interval. The
     exposure at term precedes all the growth it is compared with; the later ones may partly follow it.
     """
-    sites = CountVectorizer(inputCol="sites", outputCol="site_indicators", vocabSize=MAX_SITE_INDICATORS)
-    background = VectorAssembler(inputCols=["features", "site_indicators"], outputCol="background")
-    located = require_examples(subjects, "feeding effects").withColumn("sites", F.array(F.col(SITE).cast("string")))
-    described = Pipeline(stages=[*feature_stages(BACKGROUND), sites, background]).fit(located).transform(located)
-    arms = side_by_side(subjects.sparkSession, *(partial(_adjusted_arms, described, each) for each in EXPOSURES))
+    spark = subjects.sparkSession
+    with Scratch(spark) as scratch:
+        described = scratch.keep(_with_background(require_examples(subjects, "feeding effects")))
+        arms = side_by_side(spark, *(partial(_adjusted_arms, described, each, scratch) for each in EXPOSURES))
 
     def of(arm: float, name: str) -> Column:
         return F.max(F.when(F.col("arm") == arm, F.col(name)))
@@ -119,34 +124,48 @@ def breastfeeding_effects(subjects: DataFrame, confidence: float = 0.95) -> Data
     )
 
 
-def _adjusted_arms(described: DataFrame, exposure: str) -> DataFrame:
+def _with_background(subjects: DataFrame) -> DataFrame:
+    """The subjects' exposures and outcomes, with all that is adjusted for as the vector ``background``."""
+    sites = CountVectorizer(inputCol="site", outputCol="site_indicators", vocabSize=MAX_SITE_INDICATORS)
+    background = VectorAssembler(inputCols=["features", "site_indicators"], outputCol="background")
+    located = subjects.withColumn("site", F.array(F.col(SITE).cast("string")))
+    encoder = Pipeline(stages=[sites, *feature_stages(BACKGROUND), background]).fit(located)
+    return encoder.transform(located).select("background", *EXPOSURES, *_OUTCOMES.values())
+
+
+def _adjusted_arms(described: DataFrame, exposure: str, scratch: Scratch) -> DataFrame:
     """Per feeding group and measure: the crude mean, and the weighted mean residual with its variance."""
-    is_seen = F.col(exposure).isin(_NOT_EXCLUSIVE, _EXCLUSIVE) & all_present(f"z_{m.name}" for m in MEASURES)
+    is_seen = F.col(exposure).isin(_NOT_EXCLUSIVE, _EXCLUSIVE) & all_present(_OUTCOMES.values())
     infants = described.withColumn("arm", F.when(is_seen, F.col(exposure)).otherwise(_UNSEEN))
-    selection = LogisticRegression(featuresCol="background", labelCol="arm", regParam=0.002, tol=1e-4).fit(infants)
-    chance = F.get(vector_to_array(F.col("probability")), F.col("arm").cast("int"))
     seen = require_examples(infants.where(is_seen), f"the effect of {exposure}")
-    seen = VectorAssembler(inputCols=["arm", "background"], outputCol="causes").transform(seen)
 
-    scored = selection.transform(seen).withColumn("weight", 1 / F.greatest(chance, F.lit(MIN_CHANCE)))
-    for measure in MEASURES:
-        outcome = f"z_{measure.name}"
-        model = LinearRegression(featuresCol="causes", labelCol=outcome, predictionCol="fitted", regParam=1e-4).fit(seen)
-        from_background = F.col("fitted") - float(model.coefficients[0]) * F.col("arm")
-        scored = model.transform(scored).withColumn(f"rest_{measure.name}", F.col(outcome) - from_background)
-        scored = scored.drop("fitted")
+    selection = LogisticRegression(featuresCol="background", labelCol="arm", regParam=0.002, tol=1e-4)
+    chance = F.greatest(F.get(vector_to_array(F.col("probability")), F.col("arm").cast("int")), F.lit(MIN_CHANCE))
+    weighted = selection.fit(infants).transform(seen).withColumn("weight", 1 / chance)
+    causes = VectorAssembler(inputCols=["arm", "background"], outputCol="causes")
+    rows = scratch.keep(causes.transform(weighted).select("arm", "weight", "causes", *_OUTCOMES.values()))
+
+    explained = rows
+    for measure, outcome in _OUTCOMES.items():
+        learner = LinearRegression(featuresCol="causes", labelCol=outcome, predictionCol=measure.name)
+        model = learner.setRegParam(1e-4).fit(rows)
+        from_background = F.col(measure.name) - float(model.coefficients[0]) * F.col("arm")
+        explained = model.transform(explained).withColumn(measure.name, F.col(outcome) - from_background)
+    # Residuals are smaller than true errors by the degrees of freedom that the regression used up.
+    inflation = model.summary.numInstances / max(model.summary.degreesOfFreedom, 1)
 
     weight, rest = F.col("weight"), F.col("rest")
     mean = F.sum(weight * rest) / F.sum(weight)
     spread = F.sum((weight * rest) ** 2) - 2 * mean * F.sum(weight**2 * rest) + mean**2 * F.sum(weight**2)
-    outcomes = per_measure(z=lambda m: F.col(f"z_{m.name}"), rest=lambda m: F.col(f"rest_{m.name}"))
-    return (
-        scored.select(F.lit(exposure).alias("exposure"), "arm", "weight", outcomes)
+    outcomes = per_measure(score=lambda m: F.col(_OUTCOMES[m]), rest=lambda m: F.col(m.name))
+    arms = (
+        explained.select(F.lit(exposure).alias("exposure"), "arm", "weight", outcomes)
         .groupBy("exposure", "arm", "measure")
         .agg(
             F.count("*").alias("patients"),
-            F.avg("z").alias("crude"),
+            F.avg("score").alias("crude"),
             mean.alias("adjusted"),
-            (spread / F.sum(weight) ** 2).alias("variance"),
+            (inflation * spread / F.sum(weight) ** 2).alias("variance"),
         )
     )
+    return materialise(arms)

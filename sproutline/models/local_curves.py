@@ -18,8 +18,9 @@ from sproutline.sources.storage import Scratch, materialise
 STANDARD = "local"
 FIRST_DAY, LAST_DAY = 224, 643
 
-# The fit reaches past both ends of the curves, so that their first and last days have support on each side.
+# The median trend reaches past both ends of the curves, so that it has support on each side of them.
 _DAYS = np.arange(FIRST_DAY - 56, LAST_DAY + 57)
+_CHARTED = (_DAYS >= FIRST_DAY) & (_DAYS <= LAST_DAY)
 _SHARES = [NormalDist().cdf(score) for score in range(-2, 3)]
 _CURVE = ("sex", "measure")
 _DAY_OF_CURVE = record(sex=STRING, measure=STRING, days=LONG)
@@ -55,7 +56,7 @@ def fit_local_curves(measurements: DataFrame, patients: DataFrame) -> DataFrame:
             .cogroup(spreads.groupBy(*_CURVE))
             .applyInPandas(_thresholds, record(_DAY_OF_CURVE, **dict.fromkeys(INNER_DEVIATIONS, DOUBLE)))
         )
-        return materialise(curves.where(F.col("days").between(FIRST_DAY, LAST_DAY)))
+        return materialise(curves)
 
 
 def write_local_curves(curves: DataFrame, folder: str) -> None:
@@ -84,16 +85,16 @@ def _smoothed(periods: pd.DataFrame, stiffness: float) -> np.ndarray:
 
 
 def _trend(curve: tuple, medians: pd.DataFrame) -> pd.DataFrame:
-    trend = _smoothed(medians, _TREND_STIFFNESS)[:, 0]
-    return pd.DataFrame({**dict(zip(_CURVE, curve)), "days": _DAYS, "trend": trend})
+    trend = _smoothed(medians, _TREND_STIFFNESS)[_CHARTED, 0]
+    return pd.DataFrame({**dict(zip(_CURVE, curve)), "days": _DAYS[_CHARTED], "trend": trend})
 
 
 def _thresholds(trend: pd.DataFrame, spreads: pd.DataFrame) -> pd.DataFrame:
     trend, spreads = trend.sort_values("days"), spreads.sort_values("middle")
-    offsets, support = np.zeros((len(_DAYS), len(_SHARES))), np.ones(len(_DAYS))
+    offsets, support = np.zeros((len(trend), len(_SHARES))), np.ones(len(trend))
     if len(spreads):
-        offsets = _smoothed(spreads, _SPREAD_STIFFNESS)
-        support = np.interp(_DAYS, spreads["middle"], spreads["weight"], left=1, right=1)
+        offsets = _smoothed(spreads, _SPREAD_STIFFNESS)[_CHARTED]
+        support = np.interp(trend["days"], spreads["middle"], spreads["weight"])
     rising = np.array([_never_falling(trend["trend"].to_numpy() + offset, support) for offset in offsets.T])
     steps = _MIN_LOG_STEP * np.arange(len(_SHARES))[:, None]
     ordered = np.maximum.accumulate(rising - steps) + steps

@@ -20,6 +20,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_broadcastable(frame: DataFrame) -> bool:
+    """Whether a frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= threshold
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
     """Mark a lookup table for broadcast if it is small; a larger one is joined through a shuffle."""
     return F.broadcast(lookup) if estimated_bytes(lookup) <= max_bytes else lookup
@@ -43,8 +49,7 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated partners")
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(other) <= threshold:
+    if is_broadcastable(other):
         return rows.join(F.broadcast(other), list(keys), how)
 
     types = rows.select(*keys).schema

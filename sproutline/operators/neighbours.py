@@ -38,13 +38,10 @@ def nearest_neighbours(
     """
     if not 1 <= len(coordinates) <= 5 or block_size < 2 * (k + 1):
         raise ValueError("Needs one to five coordinates, and blocks of at least 2 * (k + 1) points")
-    random = np.random.default_rng(0)
-    curves = F.array(*(_z_order(coordinates, resolution, random) for _ in range(orderings)))
     stored = materialise(points.select(identifier, group, *coordinates))
     sequence = ["_ordering", group]
-    numbered = number_rows(
-        stored.select("*", F.posexplode(curves).alias("_ordering", "_z")), [*sequence, "_z", identifier], "_n"
-    )
+    placed = _on_z_order_curves(stored, coordinates, resolution, orderings)
+    numbered = number_rows(placed, [*sequence, "_z", identifier], "_n")
     extents = numbered.groupBy(*sequence).agg(F.min("_n").alias("_start"), F.count("*").alias("_points"))
     share_before = (F.col("_n") - F.col("_start")) / F.col("_points")
     block = F.floor(share_before * F.ceil(F.col("_points") / block_size))
@@ -66,17 +63,24 @@ def nearest_neighbours(
     return ranked.select(identifier, rank, "col.neighbour_id", "col.distance")
 
 
-def _z_order(coordinates: Sequence[str], resolution: float, random: np.random.Generator) -> Column:
-    dimensions = len(coordinates)
-    cells = 2 ** (50 if dimensions == 1 else 62 // dimensions)
-    rotation, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-    interleaved = []
-    for index, axis in enumerate(rotation / resolution):
-        turned = reduce(operator.add, (F.col(name) * float(part) for name, part in zip(coordinates, axis)))
-        cell = F.floor(F.pmod(turned + float(random.integers(cells)), F.lit(float(cells))))
+def _on_z_order_curves(points: DataFrame, coordinates: Sequence[str], resolution: float, curves: int) -> DataFrame:
+    """Each point once per ``_ordering``, with its place ``_z`` on that ordering's curve."""
+    dimensions, random = len(coordinates), np.random.default_rng(0)
+    cells = 2 ** min(50, 62 // dimensions)
+    rotations = np.linalg.qr(random.normal(size=(curves, dimensions, dimensions))).Q / resolution
+
+    def of_ordering(values: np.ndarray) -> Column:
+        return F.get(F.lit(values), "_ordering")
+
+    def digits(axis: int) -> Column:
+        parts = (F.col(name) * of_ordering(rotations[:, axis, index]) for index, name in enumerate(coordinates))
+        position = reduce(operator.add, parts, of_ordering(random.uniform(0, cells, curves)))
         # Binary digits read in base 2^d move d places apart, which leaves room for the other axes.
-        interleaved.append(F.shiftleft(F.conv(F.bin(cell), 2**dimensions, 10).cast("long"), index))
-    return reduce(operator.add, interleaved)
+        spaced = F.conv(F.bin(F.floor(position).bitwiseAND(cells - 1)), 2**dimensions, 10)
+        return F.shiftleft(spaced.cast("long"), axis)
+
+    copies = points.withColumn("_ordering", F.explode(F.sequence(F.lit(0), F.lit(curves - 1))))
+    return copies.withColumn("_z", reduce(operator.add, map(digits, range(dimensions))))
 
 
 def _search_block(members: pa.Table, identifier: str, coordinates: Sequence[str], k: int) -> pa.Table:

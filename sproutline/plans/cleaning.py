@@ -97,16 +97,17 @@ def cleaning_report(nulls: DataFrame, duplicates: DataFrame) -> DataFrame:
     headings = small_table(
         nulls.sparkSession,
         section=list(range(1, len(outline) + 1)),
-        line=list(outline.values()),
+        heading=list(outline.values()),
         needs_entries=[topic in null_headings for topic in outline],
     )
 
     def entries(audit: DataFrame, topic: Column) -> DataFrame:
         section = F.array_position(F.lit(list(outline)), topic).alias("section")
-        return audit.select(section, PATIENT, F.format_string(ENTRY, PATIENT).alias("line"))
+        return audit.select(section, PATIENT)
 
     null_entries = entries(nulls, F.concat_ws(".", "table_name", "column_name"))
     duplicate_entries = entries(duplicates.where(F.col("reason") == "duplicate"), F.col("table_name"))
     filled = null_entries.groupBy("section").count()
     shown = headings.join(filled, "section", "left").where(~F.col("needs_entries") | F.isnotnull("count"))
-    return report_lines(shown.select("section", "line"), null_entries.unionByName(duplicate_entries), [PATIENT])
+    listed = null_entries.unionByName(duplicate_entries)
+    return report_lines(shown.select("section", "heading"), listed, F.format_string(ENTRY, PATIENT))

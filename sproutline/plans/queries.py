@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.plans import cleaning, exports, patients, records, series, stages, standards, validation
+from sproutline.schemas import PATIENT, SEX, SITE_AND_CODE
 from sproutline.sources.feeding import typed_sheet
 from sproutline.sources.reports import write_report
 from sproutline.sources.storage import Scratch, output_folder, side_by_side, write_table
@@ -19,6 +20,26 @@ def birth_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.birth_records(read_table(spark, data_dir, "patient_docs"))
 
 
+def identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Birth time, birth weight, sex and site of the patients who have all four."""
+    return records.complete_section(read_table(spark, data_dir, "patient_docs"), records.IDENTITY)
+
+
+def newborn_exam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length and head size at birth of the patients who have both."""
+    return records.complete_section(read_table(spark, data_dir, "patient_docs"), records.NEWBORN_EXAM)
+
+
+def hospital_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days in hospital of the patients for whom they are recorded."""
+    return records.complete_section(read_table(spark, data_dir, "patient_docs"), records.HOSPITAL_STAY)
+
+
+def gestational_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gestational days at birth, and how they were chosen, of the patients who have both."""
+    return records.complete_section(read_table(spark, data_dir, "patient_docs"), records.GESTATIONAL_AGE)
+
+
 def complete_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' complete visits as a typed table."""
     return records.complete_visits(read_table(spark, data_dir, "patient_docs"))
@@ -75,6 +96,12 @@ def cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_report(cleaning.cleaning_report(*audits), f"{folder}/{stages.CLEANING_REPORT}")
 
 
+def validated_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort: patients of defined sex with valid birth and arrival measurements, by site and code."""
+    cohort = validation.validated_patients(*read_tables(spark, data_dir, *STAGE_TABLES))
+    return cohort.select(PATIENT, SEX, *SITE_AND_CODE)
+
+
 def validated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's plausible measurements."""
     return validation.validated_measurements(*read_tables(spark, data_dir, *STAGE_TABLES))

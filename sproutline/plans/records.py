@@ -134,12 +134,12 @@ def measurements(documents: DataFrame, *carry: str) -> DataFrame:
 
 
 def measurements_of_visits(births: DataFrame, visits: DataFrame) -> DataFrame:
-    """:func:`measurements` for complete visits that are kept apart from their :func:`birth_records`."""
+    """The :func:`measurements` of patients whose :func:`birth_records` and complete visits are kept apart."""
 
     def measured(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
         return rows.select(PATIENT, *(column.alias(name) for name, column in columns.items()))
 
-    dated = spread_join(visits, births.select(PATIENT, BIRTH_TIME, GESTATION), [PATIENT], "left")
+    dated = spread_join(visits, births.select(PATIENT, BIRTH_TIME, GESTATION), [PATIENT])
     born = births.where(F.isnotnull(BIRTH_TIME))
     return measured(dated, _measured_at_visit()).unionByName(measured(born, _measured_at_birth()))
 

@@ -215,6 +215,20 @@ BIRTH_RECORDS = f"""
 WITH {DOCUMENTS}, {births("docs")}
 SELECT Paciente_ID, {instant("born")} AS Iden_FechaParto, * EXCLUDE (Paciente_ID, born, visits) FROM births"""
 
+IDENTITY = f"""
+WITH {DOCUMENTS}
+SELECT Paciente_ID, {instant("born")} AS Iden_FechaParto, Iden_PesoParto, Iden_Sexo, Iden_Sede
+FROM docs WHERE {HAS_IDENTITY}"""
+
+NEWBORN_EXAM = f"WITH {DOCUMENTS} SELECT Paciente_ID, ERN_Talla, ERN_PC FROM docs WHERE ERN_Talla + ERN_PC IS NOT NULL"
+
+HOSPITAL_STAY = f"""
+WITH {DOCUMENTS} SELECT Paciente_ID, HD_TotalDiasHospital FROM docs WHERE HD_TotalDiasHospital IS NOT NULL"""
+
+GESTATIONAL_AGE = f"""
+WITH {DOCUMENTS} SELECT Paciente_ID, EIP_EG_DiasTotales, EIP_EG_Selecciono FROM docs
+WHERE EIP_EG_DiasTotales IS NOT NULL AND EIP_EG_Selecciono IS NOT NULL"""
+
 COMPLETE_VISITS = f"""
 WITH {DOCUMENTS}
 SELECT Paciente_ID, position, V_id, {instant("seen")} AS AN_timestamp, AN_Talla, AN_Peso, AN_PC
@@ -264,6 +278,8 @@ report(section, is_entry, line) AS (
 )
 SELECT row_number() OVER (ORDER BY section, is_entry, line) AS line_no, line FROM report"""
 
+VALIDATED_PATIENTS = f"WITH {STAGE}, {COHORT} SELECT Paciente_ID, Iden_Sexo, Iden_Sede, Iden_Codigo FROM cohort"
+
 VALIDATED_MEASUREMENTS = f"""
 WITH {STAGE}, {COHORT} SELECT Paciente_ID, AC_Num, AC_Talla, AC_Peso, AC_PC, AC_EG_Dias FROM validated"""
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.bands import (
     STANDARDS,
-    band_label,
+    band_labels,
     band_number,
+    deviation_scale,
     in_curve_unit,
     sex_code,
     standard_name,
@@ -20,9 +21,9 @@ from sproutline.plans.validation import keep_cohort, milestone_rows, milestones,
 from sproutline.schemas import (
     AGE,
     ARRIVAL,
-    BAND_LABELS,
     BIRTH,
     DEVIATIONS,
+    LABEL_PARTS,
     MEASURES,
     NUMBER,
     PATIENT,
@@ -32,6 +33,7 @@ from sproutline.schemas import (
     WEEK,
     WEEKLY_BANDS,
     WEIGHT,
+    Measure,
 )
 
 # Growth restriction before birth (RCIU) and between birth and arrival (RCEU), with the row that shows it.
@@ -55,7 +57,7 @@ def with_curves(rows: DataFrame, sd_curves: DataFrame, prefix: str = "") -> Data
         users = [standard.name for standard in STANDARDS if name in standard.thresholds]
         return F.when(F.col("standard").isin(users), F.col(name)).alias(name)
 
-    thresholds = F.struct(*map(threshold, DEVIATIONS))
+    thresholds = F.struct(*map(threshold, DEVIATIONS), deviation_scale().alias("scale"))
     curves = {prefix + m.name: F.when(F.col("measure") == m.name, thresholds) for m in MEASURES}
     lookup = (
         sd_curves.where(F.col("standard") == standard_name(F.col("days")))
@@ -71,16 +73,15 @@ def label_bands(rows: DataFrame, sd_curves: DataFrame, *, uncovered_as_outlier:
     Sexes without curves get null labels. So do days that the curves do not cover, unless
     ``uncovered_as_outlier`` files those under ``outlier_pos``.
     """
-    age = F.col(AGE)
-    bands, labels = {}, {}
-    for measure in MEASURES:
-        curve, band = F.col(measure.name), f"_{measure.name}_band"
+
+    def labels(measure: Measure) -> Column:
+        curve = F.col(measure.name)
         is_charted = F.col(SEX).isin(*SEX_NAMES) if uncovered_as_outlier else curve.isNotNull()
-        bands[band] = F.when(is_charted, band_number(in_curve_unit(measure), curve, age))
-        for part in ("color", "min", "max"):
-            labels[f"{measure.column}_{part}"] = band_label(F.col(band), age, part)
-    labelled = with_curves(rows, sd_curves).withColumns(bands).withColumns(labels)
-    return labelled.select(*rows.columns, *BAND_LABELS)
+        return band_labels(F.when(is_charted, band_number(in_curve_unit(measure), curve)), F.col(AGE))
+
+    labelled = with_curves(rows, sd_curves).withColumns({measure.name: labels(measure) for measure in MEASURES})
+    parts = (F.col(m.name)[part].alias(f"{m.column}_{part}") for m in MEASURES for part in LABEL_PARTS)
+    return labelled.select(*rows.columns, *parts)
 
 
 def band_measurements(measurements: DataFrame, patients: DataFrame, sd_curves: DataFrame) -> DataFrame:

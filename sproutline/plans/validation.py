@@ -154,17 +154,14 @@ def validation_report(failures: DataFrame) -> DataFrame:
     """The numbered lines that list :func:`validation_failures` under a counted heading for each rule."""
     of_patients = patient_rules()
     rules = of_patients + measurement_rules()
-    section = F.col("rule_no").alias("section")
-
-    def line(for_patients: Column, for_measurements: Column) -> Column:
-        is_patient_rule = F.col("rule_no") <= of_patients[-1].number
-        return F.when(is_patient_rule, for_patients).otherwise(for_measurements).alias("line")
-
+    is_of_patients = F.col("section") <= of_patients[-1].number
     outline = small_table(
-        failures.sparkSession, rule_no=[rule.number for rule in rules], rule=[rule.name for rule in rules]
+        failures.sparkSession, section=[rule.number for rule in rules], rule=[rule.name for rule in rules]
+    )
+    entries = failures.select(F.col("rule_no").alias("section"), PATIENT, NUMBER)
+    counted = outline.join(entries.groupBy("section").count(), "section", "left").fillna({"count": 0})
+    heading = F.printf(F.when(is_of_patients, PATIENT_HEADING).otherwise(MEASUREMENT_HEADING), "rule", "count")
+    entry = F.when(is_of_patients, F.format_string(PATIENT_ENTRY, PATIENT)).otherwise(
+        F.format_string(MEASUREMENT_ENTRY, NUMBER, PATIENT)
     )
-    counted = outline.join(failures.groupBy("rule_no").count(), "rule_no", "left").fillna({"count": 0})
-    heading = line(*(F.format_string(text, "rule", "count") for text in (PATIENT_HEADING, MEASUREMENT_HEADING)))
-    entry = line(F.format_string(PATIENT_ENTRY, PATIENT), F.format_string(MEASUREMENT_ENTRY, NUMBER, PATIENT))
-    entries = failures.select(section, PATIENT, NUMBER, entry)
-    return report_lines(counted.select(section, heading), entries, [PATIENT, NUMBER])
+    return report_lines(counted.select("section", heading.alias("heading")), entries, entry)

@@ -6,18 +6,44 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sproutline.functions.bands import TOLERANCE, in_curve_unit, outlier_fence
 from sproutline.functions.values import first_true, on_line
+from sproutline.operators.quantiles import exact_percentiles
 from sproutline.plans.series import observed_means, per_measure
 from sproutline.plans.standards import with_curves, with_sex
-from sproutline.schemas import AGE, DOUBLE, LONG, NUMBER, PATIENT, PESO, SEX, STRING, WEIGHT, record
+from sproutline.schemas import (
+    AGE,
+    DOUBLE,
+    LONG,
+    MEASURES,
+    NUMBER,
+    PATIENT,
+    PC,
+    PESO,
+    SEX,
+    SIZES,
+    STRING,
+    TALLA,
+    WEEK,
+    WEIGHT,
+    Measure,
+    record,
+)
 
 WEANING_AGE, WEANING_WEIGHT = "edaddestete", "pesodesteteoxigeno"
 
+# Slips of the unit or the decimal point, each with the factor that undoes it, and fields that get mixed up.
+SCALE_SLIPS = {
+    PESO: {"kilograms": 1000, "digit_missing": 10, "digit_too_many": 0.1},
+    TALLA: {"metres": 100, "millimetres": 0.1},
+    PC: {"metres": 100, "millimetres": 0.1},
+}
+SWAPPED_WITH = {TALLA: PC, PC: TALLA}
+
 REMOVED_POINTS = record(
     Paciente_ID=STRING, AC_EG_Dias=LONG, round_no=LONG, ratio=DOUBLE, expected=DOUBLE, factor=DOUBLE
 )
@@ -44,6 +70,59 @@ def outlier_fence_breaches(
     )
 
 
+def measurement_repairs(measurements: DataFrame, patients: DataFrame, sd_curves: DataFrame) -> DataFrame:
+    """Values beyond the five-deviation fences that a common ``slip`` explains, with the value it suggests.
+
+    A slip explains a value if undoing it lands within three deviations of the median. Nothing is
+    changed; the list is for the site to check against its paper records.
+    """
+
+    def is_within(value: Column, deviations: float) -> Column:
+        low, high = (outlier_fence(F.col("curve"), side * deviations) for side in (-1, 1))
+        return (value / F.col("unit")).between(low - TOLERANCE, high + TOLERANCE)
+
+    def guesses(measure: Measure) -> Column:
+        undone = {slip: F.col(measure.column) * factor for slip, factor in SCALE_SLIPS[measure].items()}
+        if measure in SWAPPED_WITH:
+            undone["swapped"] = F.col(SWAPPED_WITH[measure].column)
+        return F.map_from_arrays(F.lit(list(undone)), F.array(*undone.values()))
+
+    values = per_measure(
+        recorded=lambda measure: F.col(measure.column),
+        unit=lambda measure: F.lit(measure.units_per_curve_unit),
+        curve=lambda measure: F.col(measure.name),
+    )
+    own_guesses = F.coalesce(*(F.when(F.col("measure") == measure.name, guesses(measure)) for measure in MEASURES))
+    return (
+        with_curves(with_sex(measurements, patients), sd_curves)
+        .select("*", values)
+        .where(~F.isnan("recorded") & ~is_within(F.col("recorded"), 5))
+        .select("*", F.explode(own_guesses).alias("slip", "suggested"))
+        .where(is_within(F.col("suggested"), 3))
+        .select(PATIENT, NUMBER, AGE, "measure", "recorded", "slip", "suggested")
+    )
+
+
+def interpolation_error(measurements: DataFrame) -> DataFrame:
+    """How far filled weeks can be trusted, by measure and by the weeks between their two measurements.
+
+    Each measured week is hidden in turn and filled in from its neighbours. The result gives percentiles
+    of the error, in percent of the true value, for spans up to 2, 4, 8 and so on weeks. Growth slows
+    down, so straight lines over long spans run low.
+    """
+    series = Window.partitionBy(PATIENT).orderBy(WEEK)
+    before, after = ({name: shift(name).over(series) for name in (WEEK, *SIZES)} for shift in (F.lag, F.lead))
+    filled = {size: on_line(F.col(WEEK), before[WEEK], before[size], after[WEEK], after[size]) for size in SIZES}
+    next_power_of_two = F.pow(2, F.length(F.bin(after[WEEK] - before[WEEK] - 1))).cast("long")
+    errors = (
+        observed_means(measurements, WEEK)
+        .withColumns({"span_up_to": next_power_of_two, **{f"filled_{size}": filled[size] for size in SIZES}})
+        .select("span_up_to", per_measure(error=lambda m: 100 * (F.col(f"filled_{m.column}") / F.col(m.column) - 1)))
+    )
+    percents = {f"error_p{percent}": percent for percent in (5, 50, 95)}
+    return exact_percentiles(errors, ["measure", "span_up_to"], "error", percents).withColumnRenamed("n", "weeks")
+
+
 def weaning_weight_check(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     """Each reported weight at weaning from oxygen against the patient's own weight curve at that age."""
     reports = patients.select(PATIENT, WEANING_AGE, WEANING_WEIGHT).dropna()

@@ -49,6 +49,16 @@ def outlier_fence_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return measurements.outlier_fence_breaches(*read_tables(spark, data_dir, *STAGE_TABLES, "sd_curves"))
 
 
+def measurement_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wild measurements that a slip of unit, digit or field explains, with the value it suggests."""
+    return measurements.measurement_repairs(*read_tables(spark, data_dir, *STAGE_TABLES, "sd_curves"))
+
+
+def interpolation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far filled weeks lie from the truth, by measure and length of the gap."""
+    return measurements.interpolation_error(read_table(spark, data_dir, "stage_measurements"))
+
+
 def weaning_weight_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported weights at weaning from oxygen against the measured weight curve."""
     return measurements.weaning_weight_check(*read_tables(spark, data_dir, *STAGE_TABLES))

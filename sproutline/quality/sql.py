@@ -10,6 +10,7 @@ from sproutline.plans.sql import (
     IS_VALID,
     PATIENTS,
     SEX_NAME,
+    SIZES,
     births,
     measured,
     on_curve,
@@ -112,6 +113,37 @@ FROM {long_form("measured", CHARTED)} JOIN patients USING (Paciente_ID)
 JOIN sd_curves c ON {on_curve("c", "name")}
 WHERE value < outlier_neg - 1e-9 OR value > outlier_pos + 1e-9"""
 
+MEASUREMENT_REPAIRS = f"""
+WITH {STAGE},
+slips(name, slip, factor) AS (
+    VALUES ('peso', 'kilograms', 1000), ('peso', 'digit_missing', 10), ('peso', 'digit_too_many', 0.1),
+        ('talla', 'metres', 100), ('talla', 'millimetres', 0.1), ('talla', 'swapped', NULL),
+        ('pc', 'metres', 100), ('pc', 'millimetres', 0.1), ('pc', 'swapped', NULL)
+),
+guesses AS (
+    SELECT *, if(name = 'peso', 1000, 1) AS unit,
+        if(slip = 'swapped', if(name = 'pc', AC_Talla, AC_PC), value * factor) AS suggested
+    FROM {long_form("measured", SIZES)} JOIN patients USING (Paciente_ID) JOIN slips USING (name)
+)
+SELECT Paciente_ID, AC_Num, AC_EG_Dias, measure, value AS recorded, slip, suggested
+FROM guesses JOIN sd_curves c ON {on_curve("c", "name")}
+WHERE abs(value / unit - des_0) > 5 * (des_1 - des_0) + 1e-9
+    AND abs(suggested / unit - des_0) <= 3 * (des_1 - des_0) + 1e-9"""
+
+INTERPOLATION_ERROR = f"""
+WITH {STAGE}, {COHORT}, {resampled("valid", 7)},
+points AS (SELECT Paciente_ID, name, x, value FROM {long_form("means", SIZES)}),
+errors AS (
+    SELECT h.name AS measure, pow(2, ceil(log2(b.x - a.x)))::BIGINT AS span_up_to,
+        100 * ((a.value * (b.x - h.x) + b.value * (h.x - a.x)) / (b.x - a.x) - h.value) / h.value AS error
+    FROM points h
+    ASOF JOIN points a ON a.Paciente_ID = h.Paciente_ID AND a.name = h.name AND h.x > a.x
+    ASOF JOIN points b ON b.Paciente_ID = h.Paciente_ID AND b.name = h.name AND h.x < b.x
+)
+SELECT measure, span_up_to, count(*) AS weeks, quantile_cont(error, 0.05) AS error_p5,
+    median(error) AS error_p50, quantile_cont(error, 0.95) AS error_p95
+FROM errors GROUP BY ALL"""
+
 WEANING_WEIGHT_CHECK = f"""
 WITH {STAGE}, {COHORT}, {resampled("valid", 1)}
 SELECT p.Paciente_ID, edaddestete, pesodesteteoxigeno, a.x AS day_before, b.x AS day_after,

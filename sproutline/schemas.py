@@ -54,7 +54,8 @@ UNDEFINED_SEX = 3
 
 # Term, and 3, 6 and 12 months of corrected age.
 TERM_DAY = 280
-TERM_WEEK, THREE_MONTHS, SIX_MONTHS, ONE_YEAR = MILESTONE_WEEKS = (40, 53, 66, 92)
+TERM_WEEK, THREE_MONTHS, SIX_MONTHS, ONE_YEAR = 40, 53, 66, 92
+MILESTONE_WEEKS = (TERM_WEEK, THREE_MONTHS, SIX_MONTHS, ONE_YEAR)
 
 # Variables of the feeding and oxygen sheet: age at weaning from oxygen, oxygen at entry, weight at
 # weaning, any breast milk (algoLM) and breast milk only (LME) at 40 weeks, 3 months and 6 months.
@@ -148,7 +149,8 @@ ENRICHED_PATIENTS = record(
     FEEDING_VALUES,
 )
 
-BAND_LABELS = tuple(f"{size}_{part}" for size in SIZES for part in ("color", "min", "max"))
+LABEL_PARTS = ("color", "min", "max")
+BAND_LABELS = tuple(f"{size}_{part}" for size in SIZES for part in LABEL_PARTS)
 WEEKLY_SERIES = record(
     Paciente_ID=STRING,
     Semana=LONG,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from sproutline.functions.json_values import parse_object, with_numbers, with_shape
+from sproutline.functions.json_values import parse_line, sole_object, with_numbers, with_shape
 from sproutline.functions.values import evaluated_once, first_true
 from sproutline.schemas import PATIENT_DOCUMENTS, PATIENT_EXPORTS, STRING, record
 
@@ -31,20 +31,21 @@ def read_documents(
     return shaped.select(*_typed_sections(schema))
 
 
-def parse_exports(exports: DataFrame) -> DataFrame:
-    """Add a ``status`` and the columns of a patient document to rows that hold a JSON ``line``.
+def parse_exports(exports: DataFrame, schema: StructType = PATIENT_DOCUMENTS) -> DataFrame:
+    """Add a ``status`` and the columns of a document ``schema`` to rows that hold a JSON ``line``.
 
     The status is ``malformed`` unless the line is one complete JSON object, ``no_id`` if that has no
     patient id, and otherwise ``ok``; the raw text is kept only if it is not. Switches the session to
     accept a key repeated within an object (the last one counts), which Spark otherwise refuses.
     """
     exports.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    document = with_shape(parse_object(F.col("line")), _wrapped(PATIENT_DOCUMENTS))
-    shaped = exports.withColumn("_document", evaluated_once(document)).select("*", "_document.*")
-    status = first_true({"malformed": F.isnull("_document"), "no_id": F.col("_id")["$oid"].isNull()})
-    parsed = shaped.select(
-        *exports.columns, status.otherwise("ok").alias("status"), *_typed_sections(PATIENT_DOCUMENTS)
+    shaped = (
+        exports.withColumn("_parsed", evaluated_once(parse_line(F.col("line"), _wrapped(schema))))
+        .withColumn("_document", sole_object(F.col("_parsed")))
+        .select("*", "_document.*")
     )
+    status = first_true({"malformed": F.isnull("_document"), "no_id": F.col("_id")["$oid"].isNull()})
+    parsed = shaped.select(*exports.columns, status.otherwise("ok").alias("status"), *_typed_sections(schema))
     return parsed.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
 
 

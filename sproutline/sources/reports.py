@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators.ordering import number_rows
 from sproutline.sources.storage import replacing
 
 
-def report_lines(headings: DataFrame, entries: DataFrame, entry_order: Sequence[str]) -> DataFrame:
-    """``line_no`` and ``line`` of a report. Both inputs have the columns ``section`` and ``line``."""
-    lines = entries.withColumn("is_entry", F.lit(True)).unionByName(
-        headings.withColumn("is_entry", F.lit(False)), allowMissingColumns=True
-    )
-    return number_rows(lines, ["section", "is_entry", *entry_order], "line_no").select("line_no", "line")
+def report_lines(headings: DataFrame, entries: DataFrame, entry_text: Column) -> DataFrame:
+    """``line_no`` and ``line`` of a report.
+
+    ``headings`` has a ``section`` and its ``heading``. ``entries`` has a ``section`` first, is sorted
+    by all its columns, and only then becomes ``entry_text``, which keeps the shuffle small.
+    """
+    order = ["section", "is_entry", *entries.columns[1:]]
+    rows = entries.unionByName(headings, allowMissingColumns=True).withColumn("is_entry", F.isnull("heading"))
+    return number_rows(rows, order, "line_no").select("line_no", F.coalesce("heading", entry_text).alias("line"))
 
 
 def write_report(lines: DataFrame, path: str) -> DataFrame:

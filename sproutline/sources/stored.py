@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sproutline.operators.joins import spread_join
+from sproutline.operators.joins import is_broadcastable, spread_join
 from sproutline.schemas import BOOLEAN, LONG, record
 from sproutline.sources.storage import SUCCESS_MARKER, Location, replacing
 
@@ -29,7 +29,7 @@ class StoredTable:
     A write adds one folder with only the rows it changes, and counts once Spark has marked that folder
     finished; a crash therefore leaves the table as it was. Readers take each key from the last folder
     that mentions it. After ``changes_per_snapshot`` changes the next write is a new snapshot, and older
-    folders are no longer read. A table has one writer at a time.
+    folders are no longer read. A table has one writer at a time, and no key holds very many rows.
     """
 
     spark: SparkSession
@@ -46,25 +46,26 @@ class StoredTable:
         """
         return dataclasses.replace(self, pinned_version=version)
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._live_folders())
-
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that agree with a row of ``only`` in all its columns."""
-        current = self._current(self._live_folders(), only)
+        current = self._current(self._live(self._finished_folders()), only)
         return current.where(~F.col("_removed")).select(*self.schema.names)
 
+    def read_at_least(self, wanted: DataFrame) -> DataFrame:
+        """For a caller that joins on ``wanted`` anyway: other rows are left out only if that needs no shuffle."""
+        return self.read(only=wanted if is_broadcastable(wanted) else None)
+
     def write(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all rows with their keys or with the keys in ``remove``.
 
         In a table without keys, the rows are appended.
         """
-        finished = [folder.version for folder in self._finished_folders()]
-        version = max(finished, default=-1) + 1 if self.pinned_version is None else self.pinned_version
-        if version in finished:
+        finished = self._finished_folders()
+        versions = [folder.version for folder in finished]
+        version = max(versions, default=-1) + 1 if self.pinned_version is None else self.pinned_version
+        if version in versions:
             return
-        live = self._live_folders()
+        live = self._live(finished)
         change = rows.to(self.schema).withColumn("_removed", F.lit(False))
         if live and remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias("_removed"))
@@ -72,12 +73,17 @@ class StoredTable:
 
         is_snapshot = not live or (bool(self.keys) and len(live) > self.changes_per_snapshot)
         if live and is_snapshot:
-            changed_keys = self._keyed(change).select("_key").distinct()
-            untouched = spread_join(self._keyed(self._current(live)), changed_keys, ["_key"], "left_anti")
+            untouched = self._keyed(self._current(live)).join(self._keyed(change), "_key", "left_anti")
             change = change.unionByName(untouched.select(*change.columns)).where(~F.col("_removed"))
         folder = f"{self.path}/{version:010d}.{'snapshot' if is_snapshot else 'change'}"
         replacing(change.withColumn("_version", F.lit(version).cast("long"))).parquet(folder)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a reader nor a replay needs any more, for a retention job to expire."""
+        finished = self._finished_folders()
+        needed_by_a_replay = self._live(finished[:-1])
+        return [folder.path for folder in finished[: len(finished) - 1 - len(needed_by_a_replay)]]
+
     def _current(self, folders: Sequence[_Folder], only: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders)
         if folders and only is not None:
@@ -85,7 +91,7 @@ class StoredTable:
         if len(folders) < 2 or not self.keys:
             return rows
         latest = self._keyed(self._scan(folders[1:])).groupBy("_key").agg(F.max("_version").alias("_latest"))
-        dated = spread_join(self._keyed(rows), latest, ["_key"], "left")
+        dated = self._keyed(rows).join(latest, "_key", "left")
         return dated.where(F.col("_version") == F.coalesce("_latest", "_version"))
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
@@ -106,9 +112,10 @@ class StoredTable:
             folders.append(_Folder(int(version), kind == "snapshot", path))
         return folders
 
-    def _live_folders(self) -> list[_Folder]:
+    def _live(self, finished: Sequence[_Folder]) -> list[_Folder]:
+        """The last snapshot that this view may see, and the changes after it."""
         live: list[_Folder] = []
-        for folder in self._finished_folders():
+        for folder in finished:
             if self.pinned_version is None or folder.version < self.pinned_version:
                 live = [folder] if folder.is_snapshot else [*live, folder]
         return live

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sproutline.functions.dates import MICROS_PER_DAY, micros_between
 from sproutline.incremental.feed import VISIT_KEY
@@ -23,6 +24,7 @@ from sproutline.streaming.job import StreamJob, first_deliveries
 
 _VERSION = record(export_id=LONG, exported_at=TIMESTAMP)
 _ENTRIES = record(feed_id=LONG, Paciente_ID=STRING, V_id=LONG, received_at=TIMESTAMP)
+_VISIT_NUMBERS = record(_id=STRING, Antropometria=ArrayType(record(V_id=LONG)))
 LISTINGS = record(record(Paciente_ID=STRING, V_id=LONG), _VERSION)
 CONFIRMATIONS = record(_ENTRIES, _VERSION)
 
@@ -75,7 +77,7 @@ class ExportConfirmation(StreamJob):
     def prepare(self, feed: DataFrame, exports: DataFrame) -> DataFrame:
         entries = first_deliveries(feed.select(*_ENTRIES.names).dropna())
         numbers = F.explode_outer(F.array_distinct(f"{VISITS}.{VISIT}")).alias(VISIT)
-        versions = document_versions(parse_exports(exports))
+        versions = document_versions(parse_exports(exports, _VISIT_NUMBERS))
         listings = versions.select(F.col("_id").alias(PATIENT), numbers, *VERSION_ORDER).dropna()
         return entries.unionByName(listings, allowMissingColumns=True)
 
@@ -92,7 +94,7 @@ class ExportConfirmation(StreamJob):
 
         confirmations = self.confirmations.at(batch_id)
         stored = confirmations.read(only=new_listings.select(*VISIT_KEY)).where(in_reach("received_at"))
-        listings = self.listings.at(batch_id + 1).read(only=batch.select(*VISIT_KEY))
+        listings = self.listings.at(batch_id + 1).read_at_least(batch.select(*VISIT_KEY))
         entries = new_entries.unionByName(stored).select(*_ENTRIES.names)
         matched = next_listings(entries, listings.where(in_reach("exported_at")), self.window)
         confirmations.write(changed_rows(matched, stored))

@@ -13,7 +13,19 @@ from sproutline.incremental.visits import VisitStore
 from sproutline.schemas import FEEDING_VARIABLES, SITE_AND_CODE
 from sproutline.sources.feeding import decode_workbooks, typed_sheet
 from sproutline.sources.tables import read_table
-from tests.builders import NAN, document, entry, export, flat_sd_curves, frame, moment, patient, sheet_row, visit, workbook
+from tests.builders import (
+    NAN,
+    document,
+    entry,
+    export,
+    flat_sd_curves,
+    frame,
+    moment,
+    patient,
+    sheet_row,
+    visit,
+    workbook,
+)
 from tests.comparing import assert_same_rows, rows, run_sql
 from tests.deliveries import crash_after_first_write, run_in_pieces
 
@@ -26,10 +38,10 @@ def test_an_interrupted_merge_in_pieces_equals_one_merge_of_everything(spark, aw
 def test_a_late_older_export_never_overwrites_a_newer_one(cluster, tmp_path):
     store = DocumentStore(cluster, str(tmp_path))
     store.seed(frame(cluster, "patient_docs", [document("known", [visit(1, 3)]), document("untouched")]))
-    newer = [export(1, 9, document("known", [visit(7, 3)], stay=None)), export(2, 1, document("new")), export(3, 1, "?")]
-    older = [export(4, 8, document("known", [visit(8, 3)])), export(5, 1, document("new", stay=5)), export(3, 1, "?")]
+    newer = [export(1, 9, document("known", [visit(7, 3)], stay=None)), export(2, 1, document("new"))]
+    older = [export(4, 8, document("known", [visit(8, 3)])), export(5, 1, document("new", stay=5))]
     for delivery in (newer, older):
-        store.merge(frame(cluster, "patient_exports", delivery))
+        store.merge(frame(cluster, "patient_exports", [*delivery, export(3, 1, "?")]))
     stay = "HospitalizacionDiagnostico.HD_TotalDiasHospital"
     assert rows(store.documents.read(), "_id", "change", "export_id", stay, "Antropometria.V_id") == [
         ("known", "updated", 1, None, [7]),
@@ -43,7 +55,8 @@ def test_a_correction_replaces_all_copies_of_its_visit_and_a_late_one_does_nothi
     documents = frame(cluster, "patient_docs", [document("a", [visit(1, 3)] * 2 + [visit(2, 9)] * 2)])
     store = VisitStore(cluster, str(tmp_path), documents)
     store.seed()
-    store.merge(frame(cluster, "visit_feed", [entry(1, "a", 1, 5, 2600.0), entry(2, "b", 1, 5), entry(3, "a", 2, 9, NAN)]))
+    refused = [entry(2, "b", 1, 5), entry(3, "a", 2, 9, NAN)]
+    store.merge(frame(cluster, "visit_feed", [entry(1, "a", 1, 5, 2600.0), *refused]))
     store.merge(frame(cluster, "visit_feed", [entry(4, "a", 1, 4, 9999.0), entry(5, "a", 3, 20, 1.0)]))
     assert rows(store.visits.read(), "V_id", "AN_Peso", "change", "feed_id") == [
         (1, 2600.0, "updated", 1),
@@ -57,7 +70,8 @@ def test_a_correction_replaces_all_copies_of_its_visit_and_a_late_one_does_nothi
 def test_a_refresh_rewrites_only_touched_patients_and_leaves_no_stale_week(spark, tmp_path):
     names = ["leaves", "shortened", "untouched"]
     documents = [document(name, [visit(1, 3), visit(2, 21)]) for name in names] + [document("joins")]
-    store = BandStore(spark, str(tmp_path), frame(spark, "patient_docs", documents), frame(spark, "sd_curves", flat_sd_curves()))
+    curves = frame(spark, "sd_curves", flat_sd_curves())
+    store = BandStore(spark, str(tmp_path), frame(spark, "patient_docs", documents), curves)
     store.seed(frame(spark, "stage_patients", map(patient, [*names, "joins"])))
     feed = [entry(1, "leaves", 1, 3, 25.0), entry(2, "shortened", 2, 7), entry(3, "joins", 1, 1)]
     store.refresh(frame(spark, "visit_feed", feed))

@@ -15,7 +15,7 @@ from sproutline.plans import sql
 from sproutline.sources.storage import materialise
 from sproutline.sources.tables import STAGE_TABLES, read_table, read_tables
 from tests.builders import NAN, document, frame, measurement, patient
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, rows, run_sql
 
 
 def test_six_month_weight_beats_the_median_and_ignores_held_out_patients(spark, sample_dir, tmp_path):
@@ -41,7 +41,7 @@ def test_six_month_weight_beats_the_median_and_ignores_held_out_patients(spark,
 def test_term_profiles_know_nothing_of_later_measurements(spark, awkward_dir):
     measured, patients = read_tables(spark, awkward_dir, *STAGE_TABLES)
     heavier_later = measured.withColumn("AC_Peso", F.expr("AC_Peso * if(AC_EG_Dias > 286 AND AC_Peso > 500, 2, 1)"))
-    profiles = (prediction.term_profiles(rows, patients).drop("actual_peso") for rows in (measured, heavier_later))
+    profiles = (prediction.term_profiles(each, patients).drop("actual_peso") for each in (measured, heavier_later))
     assert_same_rows(*profiles)
 
 
@@ -65,8 +65,9 @@ def test_arrival_risk_ranks_held_out_patients_well(spark, sample_dir, tmp_path):
 def test_birth_estimates_beat_the_median_and_fill_only_the_gaps(spark, sample_dir, tmp_path):
     estimates = QUERIES["impute_birth_measures"](spark, sample_dir, str(tmp_path)).toPandas()
     completed = estimates.merge(pd.read_parquet(tmp_path / "completed_birth_measures"), validate="1:1")
+    tested = completed["held_out"]
     for name, field in (("talla", "ERN_Talla"), ("pc", "ERN_PC")):
-        observed, estimated, tested = completed[f"observed_{name}"], completed[f"estimated_{name}"], completed["held_out"]
+        observed, estimated = completed[f"observed_{name}"], completed[f"estimated_{name}"]
         baseline = (observed - observed[~tested].median())[tested].abs().median()
         assert (observed - estimated)[tested].abs().median() <= 0.6 * baseline
         assert completed[field].equals(observed.fillna(estimated))
@@ -75,8 +76,9 @@ def test_birth_estimates_beat_the_median_and_fill_only_the_gaps(spark, sample_di
 
 def test_odd_births_get_plausible_estimates_and_held_out_ones_teach_nothing(spark, awkward_dir):
     odd = [document("0", weight=1e9, gestation=10**6, sex=None), document("5", weight=501.0, gestation=171, head=NAN)]
+    odd += [document("a", length=900.0), document("b", weight=500.0)]
     usual = read_table(spark, awkward_dir, "patient_docs")
-    with_odd = usual.union(frame(spark, "patient_docs", [*odd, document("a", length=900.0), document("b", weight=500.0)]))
+    with_odd = usual.union(frame(spark, "patient_docs", odd))
     before, after = (imputation.estimate_birth_measures(imputation.observed_births(d)) for d in (usual, with_odd))
     assert_same_rows(after.where("length(Paciente_ID) > 1"), before)
     plausible = "length(Paciente_ID) = 1 AND estimated_talla BETWEEN 25.05 AND 65 AND estimated_pc BETWEEN 15.05 AND 45"
@@ -116,7 +118,7 @@ def test_trajectory_clusters_are_settled_ordered_and_tighter_than_quartiles(spar
 def test_clusters_form_wherever_there_are_enough_distinct_profiles(spark, ratios, clusters):
     columns = ", ".join(f"{name} double" for name in (*trajectories.RATIOS, "mean_ratio"))
     clustered = trajectories.cluster_profiles(frame(spark, columns, [(ratio,) * 5 for ratio in ratios]))
-    assert sorted(set(clustered.select("mean_ratio", "cluster").collect())) == list(zip(sorted(set(ratios)), range(clusters)))
+    assert rows(clustered.distinct(), "mean_ratio", "cluster") == list(zip(sorted(set(ratios)), range(clusters)))
 
 
 def assert_usable_curves(curves: pd.DataFrame) -> None:
@@ -165,7 +167,8 @@ def test_the_shared_shape_model_recovers_known_effects_despite_typing_errors(spa
         weights = np.exp(log_weights + chance.normal(0, 0.01, 9)) * chance.choice([1, 10], 9, p=[0.99, 0.01])
         measured += [measurement(f"{name:03}", *visit) for visit in zip(range(9), ages.tolist(), weights)]
     cohort = frame(spark, "stage_patients", [patient(f"{name:03}") for name in range(400)])
-    series = materialise(shared_shape.weight_series(frame(spark, "stage_measurements", measured), cohort).repartition(3))
+    weighings = frame(spark, "stage_measurements", measured)
+    series = materialise(shared_shape.weight_series(weighings, cohort).repartition(3))
 
     model = shared_shape.fit_shared_shape(series)
     fits = shared_shape.infant_fits(model, series).toPandas().sort_values("Paciente_ID")
@@ -181,7 +184,8 @@ def test_the_shared_shape_model_foresees_weights_that_it_was_not_shown(spark, sa
     series = materialise(shared_shape.weight_series(measured.where(~hidden), patients))
     fits = shared_shape.infant_fits(shared_shape.fit_shared_shape(series), series).toPandas()
     assert np.isfinite(fits.drop(columns="Paciente_ID")).all(axis=None)
-    tested = fits[fits["Paciente_ID"].str.contains("[0-3]$")].merge(run_sql(MILESTONE_SNAPSHOTS, sample_dir).to_pandas())
+    snapshots = run_sql(MILESTONE_SNAPSHOTS, sample_dir).to_pandas()
+    tested = fits[fits["Paciente_ID"].str.contains("[0-3]$")].merge(snapshots)
     actual = tested["peso_92"]
     assert (actual - tested["fitted_peso_92"]).abs().median() < 0.5 * (actual - actual.median()).abs().median()
 

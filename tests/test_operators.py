@@ -131,15 +131,16 @@ def test_components_follow_long_chains_and_large_groups(spark):
 
 
 def test_nearby_pairs_are_all_pairs_within_both_tolerances(cluster):
-    chance = random.Random(4)
-    points = [(n, chance.randrange(2), chance.randrange(-40, 40) * 20, chance.randrange(-30, 30) * 2.5) for n in range(900)]
+    draw = random.Random(4).randrange
+    points = [(n, draw(2), draw(-40, 40) * 20, draw(-30, 30) * 2.5) for n in range(900)]
     points += [(900, 0, 0, float("inf")), (901, 0, 0, 1e300), (902, 0, 0, 1e300)]
     expected = [
         (a[0], b[0])
         for a, b in itertools.combinations(points, 2)
         if a[1] == b[1] and abs(a[2] - b[2]) <= 60 and abs(a[3] - b[3]) <= 10
     ]
-    pairs = nearby_pairs(frame(cluster, "id long, kind long, x long, y double", points), "id", ["kind"], {"x": 60, "y": 10})
+    table = frame(cluster, "id long, kind long, x long, y double", points)
+    pairs = nearby_pairs(table, "id", ["kind"], {"x": 60, "y": 10})
     assert rows(pairs, "a.id", "b.id") == expected
 
 

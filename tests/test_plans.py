@@ -52,6 +52,14 @@ def test_analyses_of_one_patient_reuse_the_partitioning_of_the_series(plan_of, n
     assert len(re.findall(r"hashpartitioning\(Paciente_ID", plan_of(name))) == 3
 
 
+@pytest.mark.parametrize("name", ["growth_bands", "band_measurements", "measurement_z_scores"])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys, name):
+    result = QUERIES[name](spark, sample_dir)
+    result.toArrow()
+    result.explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_all_rules_are_counted_in_one_scan_of_each_table(plan_of):
     assert operators(plan_of("rule_failure_counts"), "Scan") == 2
 

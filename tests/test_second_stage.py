@@ -95,7 +95,8 @@ def test_restriction_is_strictly_below_the_tenth_percentile_of_the_patients_own_
     measured = [
         *(measurement("acquired", number, 300, *sizes) for number, sizes in enumerate([on_the_line, small])),
         *(measurement("born light", number, 250, weight) for number, weight in [(0, 2100.0), (0, 2900.0), (1, 2900.0)]),
-        *(measurement(name, number, age, *small) for name, age in [("no curve", 210), ("sex 0", 250)] for number in (0, 1)),
+        *(measurement("no curve", number, 210, *small) for number in (0, 1)),
+        *(measurement("sex 0", number, 250, *small) for number in (0, 1)),
     ]
     cohort = [patient("acquired"), patient("born light", sex=1), patient("no curve"), patient("sex 0", sex=0)]
     percentiles = frame(spark, "percentile_curves", flat_percentile_curves(without=[210]))
@@ -110,9 +111,9 @@ def test_restriction_is_strictly_below_the_tenth_percentile_of_the_patients_own_
 
 
 def test_scores_continue_beyond_the_outermost_thresholds_and_fences_lie_at_five(spark, curves):
-    values = frame(spark, "kg double, Iden_Sexo long, AC_EG_Dias long", [(kg, 1, 300) for kg in (1.0, 2.75, 3.125, 4.0)])
-    charted = standards.with_curves(values, curves)
-    scores = charted.select(z_score(F.col("kg"), F.col("peso"), F.col("AC_EG_Dias")).alias("z"))
+    weighings = [(kg, 1, 300) for kg in (1.0, 2.75, 3.125, 4.0)]
+    charted = standards.with_curves(frame(spark, "kg double, Iden_Sexo long, AC_EG_Dias long", weighings), curves)
+    scores = charted.select(z_score(F.col("kg"), F.col("peso")).alias("z"))
     assert rows(scores) == [(-8.0,), (-1.0,), (0.5,), (4.0,)]
     assert charted.select(outlier_fence(F.col("peso"), -5), outlier_fence(F.col("peso"), 5)).first() == (1.75, 4.25)
 

@@ -43,14 +43,15 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 @pytest.mark.parametrize("changes_per_snapshot", [1, 32])
 def test_writes_replace_and_remove_all_rows_of_a_key(cluster, pairs, tmp_path, changes_per_snapshot):
     table = stored(cluster, tmp_path, changes_per_snapshot=changes_per_snapshot)
-    assert not table.exists() and rows(table.read()) == []
+    assert rows(table.read()) == [] and table.superseded_folders() == []
     table.write(pairs(("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4), ("e", 0), ("e", 0)))
     table.write(pairs(("a", 5), (None, 6)), remove=pairs(("a", 0), ("b", 0), ("c", 0)))
     table.write(pairs(("b", 7), ("b", 8)))
     table.write(pairs(("d", 9)), remove=pairs(("a", 0)))
     assert rows(table.read()) == [(None, 6), ("b", 7), ("b", 8), ("d", 9), ("e", 0), ("e", 0)]
     assert rows(table.read(only=pairs(("a", 0), ("b", 0), ("b", 0)).select("key"))) == [("b", 7), ("b", 8)]
-    assert len(list(tmp_path.glob("*.snapshot"))) == (2 if changes_per_snapshot == 1 else 1)
+    superseded = [Path(folder).name for folder in table.superseded_folders()]
+    assert superseded == (["0000000000.snapshot", "0000000001.change"] if changes_per_snapshot == 1 else [])
 
 
 def test_a_replayed_step_sees_the_same_past_and_writes_once(cluster, pairs, tmp_path):
