@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sproutline.incremental.feed import complete_entries
 from sproutline.incremental.visits import VisitStore
+from sproutline.operators.joins import possible_matches
 from sproutline.plans.records import birth_records, measurements, measurements_of_visits
 from sproutline.plans.standards import weekly_bands
 from sproutline.schemas import BOOLEAN, ENRICHED_PATIENTS, PATIENT, WEEKLY_BANDS, record
@@ -43,10 +44,11 @@ class BandStore:
         alone; repeating a refresh that stopped between the two tables therefore completes it.
         """
         entered = complete_entries(feed).select(PATIENT).distinct()
+        candidates = possible_matches(birth_records(self.documents), entered)
         with Scratch(self.spark) as scratch:
             births, _ = side_by_side(
                 self.spark,
-                lambda: scratch.keep(birth_records(self.documents).join(entered, PATIENT, "left_semi")),
+                lambda: scratch.keep(candidates.join(entered, PATIENT, "left_semi")),
                 lambda: self.visit_store.merge(feed),
             )
             touched = births.select(PATIENT)

@@ -14,23 +14,41 @@ ROWS_PER_PIECE = 200_000
 MAX_PIECES = 100_000
 MAX_HOT_KEYS = 10_000
 
+# A Bloom filter of this many 64-bit words lets through about 2% of other rows at five million keys.
+FILTER_WORDS = 1 << 20
+MIN_SIZE_RATIO_TO_FILTER = 8
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimiser's estimate of a frame's size, which rests on the sizes of its files."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_broadcastable(frame: DataFrame) -> bool:
-    """Whether a frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= threshold
-
-
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
     """Mark a lookup table for broadcast if it is small; a larger one is joined through a shuffle."""
     return F.broadcast(lookup) if estimated_bytes(lookup) <= max_bytes else lookup
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that agree with a row of ``wanted`` in its columns, and maybe others, without a shuffle.
+
+    This keeps a join with a small delivery from shuffling a whole stored table, also when the delivery
+    is too large to broadcast: what is broadcast is a Bloom filter of fixed size. If ``wanted`` is not
+    much smaller than ``rows``, filtering would not pay and all rows are returned.
+    """
+    keys = rows.select(*wanted.columns)
+    if estimated_bytes(wanted) * MIN_SIZE_RATIO_TO_FILTER > estimated_bytes(keys):
+        return rows
+    key_hash = _hash_of(keys)
+    word, mask = F.pmod(key_hash, F.lit(FILTER_WORDS)), F.lit(0)
+    for unused_bits in (32, 40, 48):
+        place = F.shiftright(key_hash, unused_bits).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    has_all_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")
+
+
 def spread_join(
     rows: DataFrame,
     other: DataFrame,
@@ -49,11 +67,11 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated partners")
-    if is_broadcastable(other):
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if estimated_bytes(other) <= threshold:
         return rows.join(F.broadcast(other), list(keys), how)
 
-    types = rows.select(*keys).schema
-    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in types)).alias("_key_hash")
+    key_hash = _hash_of(rows.select(*keys)).alias("_key_hash")
     pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES))
     # The limit bounds the broadcast. Keys beyond it are joined in one piece, like all quiet keys.
     hot_keys = (
@@ -70,7 +88,8 @@ def spread_join(
         return counted.fillna({"_pieces": 1}).withColumn("_piece", piece).drop("_key_hash", "_pieces")
 
     dealt = with_piece(rows, F.pmod(F.spark_partition_id() if spread_by is None else spread_by, "_pieces"))
-    repeated = with_piece(other, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    partners = possible_matches(other, rows.select(*keys))
+    repeated = with_piece(partners, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
     return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
 
 
@@ -102,3 +121,8 @@ def nearby_pairs(
     a, b = F.col("a"), F.col("b")
     close = all_of(F.abs(a[name] - b[name]) <= tolerance for name, tolerance in within.items())
     return candidates.where((a[identifier] < b[identifier]) & close).select(a, b)
+
+
+def _hash_of(keys: DataFrame) -> Column:
+    """A hash of these columns that is the same on another frame, even if that types them differently."""
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))

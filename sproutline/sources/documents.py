@@ -25,6 +25,7 @@ def read_documents(
     files, or as ``json_lines``, which Spark can split. A bad value becomes null, but a file that is not
     JSON stops the job: going on would lose patients without a trace.
     """
+    _let_last_repeated_key_count(spark)
     sections = record(**dict.fromkeys(schema.names, VariantType()))
     raw = spark.read.json(path, sections, multiLine=not json_lines, mode="FAILFAST")
     shaped = raw.select(*(with_shape(F.col(f.name), f.dataType).alias(f.name) for f in _wrapped(schema)))
@@ -35,10 +36,9 @@ def parse_exports(exports: DataFrame, schema: StructType = PATIENT_DOCUMENTS) ->
     """Add a ``status`` and the columns of a document ``schema`` to rows that hold a JSON ``line``.
 
     The status is ``malformed`` unless the line is one complete JSON object, ``no_id`` if that has no
-    patient id, and otherwise ``ok``; the raw text is kept only if it is not. Switches the session to
-    accept a key repeated within an object (the last one counts), which Spark otherwise refuses.
+    patient id, and otherwise ``ok``; the raw text is kept only if it is not.
     """
-    exports.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _let_last_repeated_key_count(exports.sparkSession)
     shaped = (
         exports.withColumn("_parsed", evaluated_once(parse_line(F.col("line"), _wrapped(schema))))
         .withColumn("_document", sole_object(F.col("_parsed")))
@@ -59,6 +59,11 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select(*REFUSED_LINES.names).distinct()
 
 
+def _let_last_repeated_key_count(spark: SparkSession) -> None:
+    """JSON allows a key twice in one object. Spark refuses that, and only a session setting says otherwise."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _wrapped(schema: StructType) -> StructType:
     wrapped_id = StructField("_id", record(**{"$oid": STRING}))
     return StructType([wrapped_id if field.name == "_id" else field for field in schema])

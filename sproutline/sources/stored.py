@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sproutline.operators.joins import is_broadcastable, spread_join
+from sproutline.operators.joins import possible_matches, spread_join
 from sproutline.schemas import BOOLEAN, LONG, record
 from sproutline.sources.storage import SUCCESS_MARKER, Location, replacing
 
@@ -48,12 +48,12 @@ class StoredTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that agree with a row of ``only`` in all its columns."""
-        current = self._current(self._live(self._finished_folders()), only)
-        return current.where(~F.col("_removed")).select(*self.schema.names)
+        rows = self.read_at_least(only)
+        return rows if only is None else spread_join(rows, only.distinct(), only.columns, "left_semi").to(self.schema)
 
-    def read_at_least(self, wanted: DataFrame) -> DataFrame:
-        """For a caller that joins on ``wanted`` anyway: other rows are left out only if that needs no shuffle."""
-        return self.read(only=wanted if is_broadcastable(wanted) else None)
+    def read_at_least(self, wanted: DataFrame | None) -> DataFrame:
+        """Like :meth:`read`, but cheaper and with some further rows, for a caller that joins anyway."""
+        return self._current(self._live(self._finished_folders()), wanted).select(*self.schema.names)
 
     def write(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all rows with their keys or with the keys in ``remove``.
@@ -84,15 +84,17 @@ class StoredTable:
         needed_by_a_replay = self._live(finished[:-1])
         return [folder.path for folder in finished[: len(finished) - 1 - len(needed_by_a_replay)]]
 
-    def _current(self, folders: Sequence[_Folder], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(folders)
-        if folders and only is not None:
-            rows = spread_join(rows, only.distinct(), only.columns, "left_semi")
-        if len(folders) < 2 or not self.keys:
-            return rows
-        latest = self._keyed(self._scan(folders[1:])).groupBy("_key").agg(F.max("_version").alias("_latest"))
-        dated = self._keyed(rows).join(latest, "_key", "left")
-        return dated.where(F.col("_version") == F.coalesce("_latest", "_version"))
+    def _current(self, folders: Sequence[_Folder], wanted: DataFrame | None = None) -> DataFrame:
+        rows, changes = self._scan(folders), self._scan(folders[1:])
+        if wanted is not None:
+            rows = possible_matches(rows, wanted)
+            if set(wanted.columns) <= set(self.keys):
+                changes = possible_matches(changes, wanted)
+        if self.keys and len(folders) > 1:
+            latest = self._keyed(changes).groupBy("_key").agg(F.max("_version").alias("_latest"))
+            dated = self._keyed(rows).join(latest, "_key", "left")
+            rows = dated.where(F.col("_version") == F.coalesce("_latest", "_version"))
+        return rows.where(~F.col("_removed"))
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         """Keys are compared as a struct, in which nulls are equal."""

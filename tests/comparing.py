@@ -64,7 +64,7 @@ def _in_order(result: DataFrame | pa.Table) -> pa.Table:
         if pa.types.is_timestamp(field.type):
             table = table.set_column(index, field.name, table[index].cast(pa.timestamp("us", "UTC")))
         if pa.types.is_floating(field.type):
-            # The odd offset keeps round numbers away from the edges at which float error changes the order.
+            # The odd offset keeps tidy values away from the edges at which float error changes the order.
             inexact.append(pc.floor(pc.add(pc.multiply(table[index], 1e5), 0.3183)))
         elif not pa.types.is_nested(field.type):
             exact.append(table[index])

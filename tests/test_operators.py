@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sproutline.operators.clipping import clip_outliers
 from sproutline.operators.components import connected_components, links_by_key
-from sproutline.operators.joins import broadcast_if_small, nearby_pairs, spread_join
+from sproutline.operators.joins import broadcast_if_small, nearby_pairs, possible_matches, spread_join
 from sproutline.operators.keys import newest, repeated_on, unique_on
 from sproutline.operators.neighbours import nearest_neighbours
 from sproutline.operators.ordering import number_rows, scan_in_order
@@ -46,6 +46,20 @@ def test_a_spread_join_splits_hot_and_null_keys_even_if_their_rows_are_identical
     assert largest_partition(spread_join(copies, other, ["key"], "left", rows_per_piece=250)) < ROWS / 4
 
 
+def test_possible_matches_keep_every_true_match_and_few_others_without_a_shuffle(cluster):
+    stored, delivery = cluster.range(1_000_000), cluster.range(0, 1_000_000, 20)
+    kept = possible_matches(stored, delivery.select(F.col("id").cast("int")))
+    assert kept.where("id % 20 = 0").count() == 50_000 and kept.count() < 51_000
+    assert "Exchange hashpartitioning(id" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert possible_matches(delivery, stored) is delivery
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_few_rows_find_their_partners_in_a_large_table(cluster, skewed, how):
+    few = frame(cluster, "key string", [("hot",), ("7",), ("7",), (None,), ("absent",)])
+    assert_same_rows(spread_join(few, skewed, ["key"], how), few.join(skewed, "key", how))
+
+
 def test_a_spread_join_refuses_outer_partners(skewed):
     with pytest.raises(ValueError, match="full"):
         spread_join(skewed, skewed, ["key"], "full")

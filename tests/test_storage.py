@@ -54,6 +54,19 @@ def test_writes_replace_and_remove_all_rows_of_a_key(cluster, pairs, tmp_path, c
     assert superseded == (["0000000000.snapshot", "0000000001.change"] if changes_per_snapshot == 1 else [])
 
 
+def test_a_few_keys_of_a_large_table_are_read_as_they_now_stand(cluster, pairs, tmp_path):
+    def keyed(numbers, value):
+        return numbers.select(F.col("id").cast("string").alias("key"), F.lit(value).alias("value"))
+
+    table = stored(cluster, tmp_path)
+    table.write(keyed(cluster.range(30_000), 0))
+    table.write(keyed(cluster.range(1, 30_000, 3), 1), remove=keyed(cluster.range(2, 30_000, 3), 0))
+    wanted = pairs(("9", 0), ("10", 0), ("11", 0))
+    assert rows(table.read(only=wanted.select("key"))) == [("10", 1), ("9", 0)]
+    assert rows(table.read(only=wanted)) == [("9", 0)]
+    assert table.read_at_least(wanted.select("key")).count() < 10
+
+
 def test_a_replayed_step_sees_the_same_past_and_writes_once(cluster, pairs, tmp_path):
     table = stored(cluster, tmp_path, keys=())
     for version in (0, 1, 1):
