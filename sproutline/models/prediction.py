@@ -20,31 +20,33 @@ from sproutline.schemas import (
     MEASURES,
     NUMBER,
     PATIENT,
+    PC,
+    PESO,
     SEX,
     SIX_MONTHS,
     SIZES,
+    TALLA,
     TERM_DAY,
     TERM_WEEK,
     WEEK,
     WEIGHT,
+    Measure,
 )
 
 _STAY = f"sqrt({within(HOSPITAL_DAYS, 0, 150)})"
 _BACKGROUND = {"boy": f"{SEX} = 1", "stay": _STAY, "stay_unknown": f"{HOSPITAL_DAYS} IS NULL"}
 
-_RECENT_WEIGHT = f"ln({within('recent_peso', 500, 6000)} / 3000)"
-_MONTHS_TO_TERM = f"({TERM_DAY} - recent_age) / 30"
-_MONTHS_EARLY = f"({TERM_DAY} - first_age) / 30"
+# Roughly, each size at term and its relative growth per day in the weeks before. They only make sizes of
+# different ages comparable; the model corrects them through its age features.
+TYPICAL_AT_TERM = {PESO: (3200, 0.011), TALLA: (49, 0.0032), PC: (34.5, 0.003)}
+
+# A week that departs from the infant's own median by more than this, as a logarithm, holds a typing error.
+MAX_DEPARTURE = 0.3
+
+_SUMMARIES = ("first", "last", "mean")
 SIX_MONTH_FEATURES = {
-    "weight": _RECENT_WEIGHT,
-    "length": f"ln({within('recent_talla', 30, 60)})",
-    "head": f"ln({within('recent_pc', 20, 42)})",
-    "months_to_term": _MONTHS_TO_TERM,
-    "months_to_term_squared": f"pow({_MONTHS_TO_TERM}, 2)",
-    "weight_by_age": f"{_RECENT_WEIGHT} * {_MONTHS_TO_TERM}",
-    "first_weight": f"ln({within('first_peso', 500, 5000)})",
-    "months_early": _MONTHS_EARLY,
-    "months_early_squared": f"pow({_MONTHS_EARLY}, 2)",
+    **{f"{of}_{m.name}": within(f"{of}_{m.name}", -0.7, 0.5) for of in _SUMMARIES for m in MEASURES},
+    **{f"{of}_age_{power}": f"pow(({TERM_DAY} - {of}_age) / 30, {power})" for of in _SUMMARIES for power in (1, 2)},
     **_BACKGROUND,
 }
 
@@ -69,7 +71,8 @@ def is_held_out() -> Column:
 def term_profiles(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     """What is known of each cohort patient by the end of the term week, and the weight six months on.
 
-    The recent sizes are the medians of the last three observed weeks, which one typing error cannot move.
+    Each observed week's sizes are carried forward to term, as log ratios to the typical size. The
+    profile holds the first, the last and the mean of those that are believable, and the same of the ages.
     """
     means = cohort_means(measurements, patients, WEEK, F.avg(AGE).alias("age"))
     early_week = F.when(F.col("observed") & (F.col(WEEK) <= TERM_WEEK), F.struct("age", *SIZES))
@@ -77,27 +80,27 @@ def term_profiles(measurements: DataFrame, patients: DataFrame) -> DataFrame:
         fill_weeks(means)
         .groupBy(PATIENT, CODE, SEX, HOSPITAL_DAYS)
         .agg(
-            F.sort_array(F.collect_list(early_week), asc=False).alias("early"),
+            F.sort_array(F.collect_list(early_week)).alias("early"),
             at_week(SIX_MONTHS, F.col(WEIGHT)).alias("actual_peso"),
         )
     )
-
-    def recent(field: str) -> Column:
-        last_three = F.sort_array(F.slice(F.col("early")[field], 1, 3))
-        return F.get(last_three, F.shiftright(F.array_size(last_three), 1))
-
-    first = F.element_at("early", -1)
-    return profiles.where(F.array_size("early") > 0).select(
-        PATIENT,
-        is_held_out(),
-        "actual_peso",
-        SEX,
-        HOSPITAL_DAYS,
-        first["age"].alias("first_age"),
-        first[WEIGHT].alias("first_peso"),
-        recent("age").alias("recent_age"),
-        *(recent(m.column).alias(f"recent_{m.name}") for m in MEASURES),
+    series = {"age": F.col("early.age"), **{measure.name: _believable_at_term(measure) for measure in MEASURES}}
+    summaries = []
+    for name in series:
+        mean = F.aggregate(name, F.lit(0.0), lambda total, value: total + value) / F.array_size(name)
+        values = (F.element_at(name, 1), F.element_at(name, -1), mean)
+        summaries += [value.alias(f"{of}_{name}") for of, value in zip(_SUMMARIES, values)]
+    measured_early = profiles.where(F.array_size("early") > 0).withColumns(series)
+    return measured_early.select(PATIENT, is_held_out(), "actual_peso", SEX, HOSPITAL_DAYS, *summaries)
+
+
+def _believable_at_term(measure: Measure) -> Column:
+    size, daily_growth = TYPICAL_AT_TERM[measure]
+    carried = F.transform(
+        "early", lambda week: F.log(week[measure.column] / size) + daily_growth * (TERM_DAY - week["age"])
     )
+    median = F.get(F.sort_array(carried), F.shiftright(F.array_size("early") - 1, 1))
+    return F.filter(carried, lambda value: value.between(median - MAX_DEPARTURE, median + MAX_DEPARTURE))
 
 
 def train_six_month_weight(profiles: DataFrame) -> PipelineModel:

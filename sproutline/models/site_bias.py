@@ -60,4 +60,5 @@ def _site_effects(
         effects, residual = effects + step * direction, residual - step * response
         error, earlier_error = residual @ (residual / scale), error
         direction = residual / scale + direction * error / earlier_error
-    return effects
+    # The exact effects sum to zero. Over billions of observations, float error in the sums would shift them all.
+    return effects - effects.sum() / max(len(effects), 1)

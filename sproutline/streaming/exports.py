@@ -93,7 +93,7 @@ class ExportConfirmation(StreamJob):
             return F.col(time).between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in reach))
 
         confirmations = self.confirmations.at(batch_id)
-        stored = confirmations.read(only=new_listings.select(*VISIT_KEY)).where(in_reach("received_at"))
+        stored = scratch.keep(confirmations.read(only=new_listings.select(*VISIT_KEY)).where(in_reach("received_at")))
         listings = self.listings.at(batch_id + 1).read_at_least(batch.select(*VISIT_KEY))
         entries = new_entries.unionByName(stored).select(*_ENTRIES.names)
         matched = next_listings(entries, listings.where(in_reach("exported_at")), self.window)

@@ -82,7 +82,7 @@ class WeightLossAlerts(_FollowsVisits):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         touched, visits = self._store_visits(batch, batch_id)
         alerts = self.alerts.at(batch_id)
-        raised, due = alerts.read(only=touched), scratch.keep(weight_losses(visits))
+        raised, due = scratch.keep(alerts.read(only=touched)), scratch.keep(weight_losses(visits))
         alerts.write(changed_rows(due, raised), remove=raised.join(due, list(VISIT_KEY), "left_anti"))
 
     def result(self) -> DataFrame:

@@ -70,7 +70,7 @@ class WeeklySeries(StreamJob):
         weeks = self.weeks.at(batch_id)
         entries = aged_entries(batch, self.documents)
         arrived = observed_means(entries.withColumnsRenamed({m.visit_column: m.column for m in MEASURES}), WEEK)
-        stored = weeks.read(only=batch.select(PATIENT))
+        stored = scratch.keep(weeks.read(only=batch.select(PATIENT)))
         means = (
             arrived.unionByName(stored.where(F.col("observations") > 0))
             .groupBy(PATIENT, WEEK)
