@@ -63,13 +63,10 @@ def _parser() -> argparse.ArgumentParser:
                 added.add_argument(parameter, help=LOCATIONS[parameter])
         return added
 
-    normalise, annotate = command("normalise", stages.normalise), command("annotate", stages.annotate)
-    both = command("run", stages.run_both_stages)
-    for first in (normalise, both):
-        first.add_argument("--json-lines", action="store_true", help="one document per line, not one array")
-    for second in (annotate, both):
-        second.add_argument("--last-week", type=int, help="ignore measurements after this week of age")
-        second.add_argument(
+    command("normalise", stages.normalise)
+    for annotating in (command("annotate", stages.annotate), command("run", stages.run_both_stages)):
+        annotating.add_argument("--last-week", type=int, help="ignore measurements after this week of age")
+        annotating.add_argument(
             "--leave-uncovered-unlabelled",
             dest="uncovered_as_outlier",
             action="store_false",
@@ -77,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         for files, unit in (("deviation", "kg"), ("percentile", "g")):
             purpose = f"unit of weight in the {files} files (default: {unit})"
-            second.add_argument(f"--{files}-unit", choices=("g", "kg"), default=unit, help=purpose)
+            annotating.add_argument(f"--{files}-unit", choices=("g", "kg"), default=unit, help=purpose)
     command("load-curves", load_curves)
     command("ingest-workbooks", ingest_workbooks)
     command("query", run_query)

@@ -82,6 +82,7 @@ def band_number(value: Column, curve: Column) -> Column:
 def band_labels(band: Column, age: Column) -> Column:
     """The ``color``, ``min`` and ``max`` of a :func:`band_number` under the standard of an age."""
     labels = [dict(zip(LABEL_PARTS, label)) for label in FENTON.labels() + WHO.labels()]
+    # Spark folds this into a single constant array while planning.
     table = F.from_json(F.lit(json.dumps(labels)), ArrayType(record(**dict.fromkeys(LABEL_PARTS, STRING))))
     return F.get(table, band + (age > TERM_DAY).cast("int") * len(FENTON.labels()))
 

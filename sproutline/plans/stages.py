@@ -13,7 +13,7 @@ from sproutline.plans.records import measurements
 from sproutline.plans.standards import restriction_flags, weekly_bands
 from sproutline.plans.validation import validation_failures, validation_report
 from sproutline.schemas import CODE_DOCUMENTS, ENRICHED_PATIENTS, MEASUREMENTS
-from sproutline.sources.curves import read_curves
+from sproutline.sources.curves import read_curves, require_curve_files
 from sproutline.sources.documents import read_documents
 from sproutline.sources.feeding import read_feeding_sheet
 from sproutline.sources.files import fingerprint
@@ -46,7 +46,6 @@ def normalise(
     sheet_path: str,
     output_dir: str,
     *,
-    json_lines: bool = False,
     resume: bool = False,
 ) -> DataFrame:
     """First stage: write the measurement table, both patient tables, the audits and the cleaning report.
@@ -67,8 +66,8 @@ def normalise(
         # Every input feeds several outputs, so each is parsed once, into columns that they can prune.
         documents, codes, sheet = side_by_side(
             spark,
-            lambda: scratch.keep(read_documents(spark, documents_path, json_lines=json_lines).drop("Notas")),
-            lambda: scratch.keep(read_documents(spark, codes_path, CODE_DOCUMENTS, json_lines=json_lines)),
+            lambda: scratch.keep(read_documents(spark, documents_path).drop("Notas")),
+            lambda: scratch.keep(read_documents(spark, codes_path, CODE_DOCUMENTS)),
             lambda: scratch.keep(read_feeding_sheet(spark, sheet_path)),
         )
         candidates, written, nulls = side_by_side(
@@ -142,12 +141,11 @@ def run_both_stages(
     sheet_path: str,
     curve_dir: str,
     output_dir: str,
-    *,
-    json_lines: bool = False,
     **annotate_options: Any,
 ) -> DataFrame:
     """From raw documents to the written weekly bands. After a stop, a finished first stage is skipped."""
-    normalise(spark, documents_path, codes_path, sheet_path, output_dir, json_lines=json_lines, resume=True)
+    require_curve_files(spark, curve_dir)
+    normalise(spark, documents_path, codes_path, sheet_path, output_dir, resume=True)
     return annotate(spark, output_dir, curve_dir, output_dir, **annotate_options)
 
 

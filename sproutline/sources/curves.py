@@ -121,16 +121,20 @@ def load_curves(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     return catalogue
 
 
+def require_curve_files(spark: SparkSession, folder: str) -> None:
+    """Refuse an incomplete folder: every value that a missing file should judge would become an outlier."""
+    if missing := [file.path for file in ALL_FILES if not Location(spark, f"{folder}/{file.path}").exists()]:
+        raise FileNotFoundError(f"{folder} lacks {len(missing)} of the curve files, such as {missing[0]}")
+
+
 def read_curves(
     spark: SparkSession, folder: str, *, deviation_unit: str = "kg", percentile_unit: str = "g"
 ) -> tuple[DataFrame, DataFrame]:
     """The deviation curves (weight in kg) and tenth percentiles (weight in grams) of a complete folder.
 
-    The units, ``g`` or ``kg``, say how the files state weight. A missing file is an error, because
-    every value it should have judged would be labelled an outlier.
+    The units, ``g`` or ``kg``, say how the files state weight.
     """
-    if missing := [file.path for file in ALL_FILES if not Location(spark, f"{folder}/{file.path}").exists()]:
-        raise FileNotFoundError(f"{folder} lacks {', '.join(missing)}")
+    require_curve_files(spark, folder)
     catalogue = materialise(curve_catalogue(curve_lines(read_curve_files(spark, folder))))
     value = F.col("value")
 

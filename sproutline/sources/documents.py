@@ -16,18 +16,16 @@ VERSION_ORDER = ("exported_at", "export_id")
 REFUSED_LINES = record(PATIENT_EXPORTS, status=STRING)
 
 
-def read_documents(
-    spark: SparkSession, path: str, schema: StructType = PATIENT_DOCUMENTS, *, json_lines: bool = False
-) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, schema: StructType = PATIENT_DOCUMENTS) -> DataFrame:
     """Read a file or folder of JSON documents into ``schema``, unwrapping ``_id.$oid``.
 
-    Each file holds one JSON array and is read by one task, so large collections should come as many
-    files, or as ``json_lines``, which Spark can split. A bad value becomes null, but a file that is not
-    JSON stops the job: going on would lose patients without a trace.
+    Either each file holds one JSON array, or all hold one document per line. An array is read by one
+    task, so a large collection should come as many files or as lines. A bad value becomes null, but a
+    file that is not JSON stops the job: going on would lose patients without a trace.
     """
     _let_last_repeated_key_count(spark)
     sections = record(**dict.fromkeys(schema.names, VariantType()))
-    raw = spark.read.json(path, sections, multiLine=not json_lines, mode="FAILFAST")
+    raw = spark.read.json(path, sections, multiLine=_holds_arrays(spark, path), mode="FAILFAST")
     shaped = raw.select(*(with_shape(F.col(f.name), f.dataType).alias(f.name) for f in _wrapped(schema)))
     return shaped.select(*_typed_sections(schema))
 
@@ -59,6 +57,12 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select(*REFUSED_LINES.names).distinct()
 
 
+def _holds_arrays(spark: SparkSession, path: str) -> bool:
+    """Whether a bracket precedes a file's first object. Read as an array, lines would end after the first."""
+    opening = spark.read.text(path, lineSep="{").where("_metadata.file_block_start = 0").first()
+    return opening is not None and "[" in opening["value"]
+
+
 def _let_last_repeated_key_count(spark: SparkSession) -> None:
     """JSON allows a key twice in one object. Spark refuses that, and only a session setting says otherwise."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

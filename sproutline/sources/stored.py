@@ -11,14 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sproutline.operators.joins import possible_matches, spread_join
+from sproutline.operators.joins import estimated_bytes, possible_matches, spread_join
 from sproutline.schemas import BOOLEAN, LONG, record
 from sproutline.sources.storage import SUCCESS_MARKER, Location, replacing
 
+# A folder holds the whole table, one write's changes, or all the changes since the last snapshot.
+_SNAPSHOT, _CHANGE, _DIGEST = "snapshot", "change", "digest"
+
+# Which of the folders in use a new one of each kind takes the place of.
+_FOLDED = {_SNAPSHOT: slice(0, None), _CHANGE: slice(0, 0), _DIGEST: slice(1, None)}
+
+# A new snapshot rewrites every row, which pays once the changes have grown to this share of the old one.
+_CHANGED_SHARE_FOR_SNAPSHOT = 0.25
+
 
 class _Folder(NamedTuple):
     version: int
-    is_snapshot: bool
+    kind: str
     path: str
 
 
@@ -28,15 +37,15 @@ class StoredTable:
 
     A write adds one folder with only the rows it changes, and counts once Spark has marked that folder
     finished; a crash therefore leaves the table as it was. Readers take each key from the last folder
-    that mentions it. After ``changes_per_snapshot`` changes the next write is a new snapshot, and older
-    folders are no longer read. A table has one writer at a time, and no key holds very many rows.
+    that mentions it. So that they need not open many, every ``max_changes`` changes are folded into
+    one folder. A table has one writer at a time, and no key holds very many rows.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
-    changes_per_snapshot: int = 32
+    max_changes: int = 16
     pinned_version: int | None = None
 
     def at(self, version: int) -> StoredTable:
@@ -53,12 +62,13 @@ class StoredTable:
 
     def read_at_least(self, wanted: DataFrame | None) -> DataFrame:
         """Like :meth:`read`, but cheaper and with some further rows, for a caller that joins anyway."""
-        return self._current(self._live(self._finished_folders()), wanted).select(*self.schema.names)
+        latest = self._latest(self._live(self._finished_folders()), wanted)
+        return latest.where(~F.col("_removed")).select(*self.schema.names)
 
     def write(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Store ``rows`` in place of all rows with their keys or with the keys in ``remove``.
 
-        In a table without keys, the rows are appended.
+        In a table without keys, the rows are appended. Columns go by name; absent ones are null.
         """
         finished = self._finished_folders()
         versions = [folder.version for folder in finished]
@@ -71,20 +81,31 @@ class StoredTable:
             removals = remove.select(*self.keys, F.lit(True).alias("_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
 
-        is_snapshot = not live or (bool(self.keys) and len(live) > self.changes_per_snapshot)
-        if live and is_snapshot:
-            untouched = self._keyed(self._current(live)).join(self._keyed(change), "_key", "left_anti")
-            change = change.unionByName(untouched.select(*change.columns)).where(~F.col("_removed"))
-        folder = f"{self.path}/{version:010d}.{'snapshot' if is_snapshot else 'change'}"
-        replacing(change.withColumn("_version", F.lit(version).cast("long"))).parquet(folder)
+        kind = self._next_kind(live)
+        if folded := live[_FOLDED[kind]]:
+            untouched = self._keyed(self._latest(folded)).join(self._keyed(change), "_key", "left_anti")
+            change = change.unionByName(untouched.select(*change.columns))
+        if kind == _SNAPSHOT:
+            change = change.where(~F.col("_removed"))
+        stamped = change.withColumn("_version", F.lit(version).cast("long"))
+        replacing(stamped).parquet(f"{self.path}/{version:010d}.{kind}")
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a reader nor a replay needs any more, for a retention job to expire."""
         finished = self._finished_folders()
-        needed_by_a_replay = self._live(finished[:-1])
-        return [folder.path for folder in finished[: len(finished) - 1 - len(needed_by_a_replay)]]
-
-    def _current(self, folders: Sequence[_Folder], wanted: DataFrame | None = None) -> DataFrame:
+        needed = {*self._live(finished), *self._live(finished[:-1])}
+        return [folder.path for folder in finished if folder not in needed]
+
+    def _next_kind(self, live: Sequence[_Folder]) -> str:
+        if not live:
+            return _SNAPSHOT
+        if not self.keys or len(live) <= self.max_changes:
+            return _CHANGE
+        snapshot, changes = (estimated_bytes(self._scan(folders)) for folders in (live[:1], live[1:]))
+        return _SNAPSHOT if changes >= _CHANGED_SHARE_FOR_SNAPSHOT * snapshot else _DIGEST
+
+    def _latest(self, folders: Sequence[_Folder], wanted: DataFrame | None = None) -> DataFrame:
+        """What the last of the folders to mention each key says about it, removals included."""
         rows, changes = self._scan(folders), self._scan(folders[1:])
         if wanted is not None:
             rows = possible_matches(rows, wanted)
@@ -94,7 +115,7 @@ class StoredTable:
             latest = self._keyed(changes).groupBy("_key").agg(F.max("_version").alias("_latest"))
             dated = self._keyed(rows).join(latest, "_key", "left")
             rows = dated.where(F.col("_version") == F.coalesce("_latest", "_version"))
-        return rows.where(~F.col("_removed"))
+        return rows
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         """Keys are compared as a struct, in which nulls are equal."""
@@ -108,10 +129,10 @@ class StoredTable:
 
     def _finished_folders(self) -> list[_Folder]:
         folders = []
-        for marker in Location(self.spark, f"{self.path}/*.{{snapshot,change}}/{SUCCESS_MARKER}").matches():
+        for marker in Location(self.spark, f"{self.path}/[0-9]*.*/{SUCCESS_MARKER}").matches():
             path = posixpath.dirname(marker)
             version, kind = posixpath.basename(path).split(".")
-            folders.append(_Folder(int(version), kind == "snapshot", path))
+            folders.append(_Folder(int(version), kind, path))
         return folders
 
     def _live(self, finished: Sequence[_Folder]) -> list[_Folder]:
@@ -119,5 +140,6 @@ class StoredTable:
         live: list[_Folder] = []
         for folder in finished:
             if self.pinned_version is None or folder.version < self.pinned_version:
-                live = [folder] if folder.is_snapshot else [*live, folder]
+                del live[_FOLDED[folder.kind]]
+                live.append(folder)
         return live

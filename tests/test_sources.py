@@ -50,8 +50,8 @@ def test_a_bad_value_nulls_only_itself(spark):
 def test_documents_survive_the_trip_through_json_files(spark, tmp_path, json_lines):
     documents = [document("a", [visit(1, 3), None]) | {"Notas": 'niña "bien"\n'}, document("b", None), {"_id": "c"}]
     texts = list(map(as_json, documents))
-    write_files(tmp_path, {"documents.json": "\n".join(texts) if json_lines else f"[{','.join(texts)}]"})
-    read = read_documents(spark, str(tmp_path), json_lines=json_lines)
+    write_files(tmp_path, {"documents.json": "\n".join(texts) if json_lines else "[\n" + ",\n".join(texts) + "]"})
+    read = read_documents(spark, str(tmp_path))
     assert rows(read) == rows(frame(spark, "patient_docs", documents))
 
 
