@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.catalogue import QUERIES
+from sproutline.models.regression import NoTrainingDataError
 from sproutline.plans import stages
 from sproutline.session import build_session
 from sproutline.sources.curves import load_curves
 from sproutline.sources.feeding import ingest_workbooks
-from sproutline.sources.storage import write_table
+from sproutline.storage import write_table
 
 LOCATIONS = {
     "documents_path": "JSON file or folder of patient documents",
@@ -38,11 +40,16 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) ->
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(_parser().parse_args(arguments))
-    if job := options.pop("job", None):
+    job = options.pop("job", None)
+    if job is None:
+        print("\n".join(f"{name:30}{_summary(query)}" for name, query in QUERIES.items()))
+        return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("sproutline").setLevel(logging.INFO)
+    try:
         job(SparkSession.getActiveSession() or build_session(), **options)
-    else:
-        for name, query in QUERIES.items():
-            print(f"{name:30}{_summary(query)}")
+    except (FileNotFoundError, NoTrainingDataError, stages.UnfinishedStageError) as problem:
+        raise SystemExit(f"sproutline: {problem}") from problem
 
 
 def _summary(job: Callable) -> str:

@@ -9,7 +9,7 @@ from sproutline.functions.bands import in_curve_unit
 from sproutline.plans.series import cohort_weeks
 from sproutline.plans.standards import with_curves
 from sproutline.schemas import HEAD, LENGTH, PATIENT, PESO, SEX, SITE, WEEK
-from sproutline.sources.storage import replacing
+from sproutline.storage import replacing
 
 
 def chart_documents(measurements: DataFrame, patients: DataFrame, sd_curves: DataFrame) -> DataFrame:

@@ -5,13 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sproutline.functions.bands import (
-    INNER_DEVIATIONS,
-    TOLERANCE,
-    in_curve_unit,
-    standard_name,
-    thresholds_reached,
-)
+from sproutline.functions.bands import INNER_DEVIATIONS, TOLERANCE, in_curve_unit, standard_name, thresholds_reached
 from sproutline.functions.values import first_true
 from sproutline.plans.series import cohort_weeks, per_measure
 from sproutline.plans.standards import restriction_flags, with_curves
@@ -70,9 +64,7 @@ def band_transitions(measurements: DataFrame, patients: DataFrame, sd_curves: Da
     )
 
 
-def restriction_prevalence(
-    measurements: DataFrame, patients: DataFrame, percentile_curves: DataFrame
-) -> DataFrame:
+def restriction_prevalence(measurements: DataFrame, patients: DataFrame, percentile_curves: DataFrame) -> DataFrame:
     """Weight restriction at birth and on arrival by site, sex and prematurity; null marks a subtotal.
 
     ``acquired`` counts infants who were not restricted at birth but are on arrival.

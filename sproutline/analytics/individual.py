@@ -33,7 +33,7 @@ from sproutline.schemas import (
     WEEK,
     WEIGHT,
 )
-from sproutline.sources.storage import materialise
+from sproutline.storage import materialise
 
 EARLY_GAIN_LAST_DAY = TERM_DAY + 28
 

@@ -31,9 +31,7 @@ def clipped_weekly_norms(measurements: DataFrame, patients: DataFrame, deviation
     return norms.withColumnsRenamed({"passes": "rounds", "mean": "mean_value", "sd": "sd_value"})
 
 
-def approx_site_percentiles(
-    measurements: DataFrame, patients: DataFrame, rank_error: float = 0.002
-) -> DataFrame:
+def approx_site_percentiles(measurements: DataFrame, patients: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Weekly weight percentiles by site and sex, from mergeable sketches; a null site is all sites.
 
     Each percentile is an actual weight whose rank is off by at most ``rank_error`` of the group.

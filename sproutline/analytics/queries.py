@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.analytics import charts, cohort, individual, norms, sites
-from sproutline.sources.storage import output_folder
 from sproutline.sources.tables import STAGE_TABLES, read_table, read_tables
+from sproutline.storage import output_folder
 
 
 def followup_span(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,7 @@
 
 from __future__ import annotations
 
-from sproutline.plans.sql import (
-    CHARTED,
-    COHORT,
-    COHORT_WEEKS,
-    EACH_CURVE,
-    FLAGS,
-    IS_VALID,
-    SIZES,
-    on_curve,
-    resampled,
-)
+from sproutline.plans.sql import CHARTED, COHORT, COHORT_WEEKS, EACH_CURVE, FLAGS, IS_VALID, SIZES, on_curve, resampled
 from sproutline.sources.sql import DOCUMENTS, STAGE
 
 

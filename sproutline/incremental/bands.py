@@ -11,8 +11,8 @@ from sproutline.operators.joins import possible_matches
 from sproutline.plans.records import birth_records, measurements, measurements_of_visits
 from sproutline.plans.standards import weekly_bands
 from sproutline.schemas import BOOLEAN, ENRICHED_PATIENTS, PATIENT, WEEKLY_BANDS, record
-from sproutline.sources.storage import Scratch, side_by_side
 from sproutline.sources.stored import StoredTable
+from sproutline.storage import Scratch, side_by_side
 
 
 class BandStore:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.incremental.merge import seed, upsert
+from sproutline.operators.sizing import on_all_cores
 from sproutline.plans.records import document_fields, visit_count
 from sproutline.schemas import (
     BIRTH_WEIGHT,
@@ -18,15 +19,9 @@ from sproutline.schemas import (
     TIMESTAMP,
     record,
 )
-from sproutline.sources.documents import (
-    REFUSED_LINES,
-    VERSION_ORDER,
-    document_versions,
-    parse_exports,
-    refused_lines,
-)
-from sproutline.sources.storage import Scratch, side_by_side
+from sproutline.sources.documents import REFUSED_LINES, VERSION_ORDER, document_versions, parse_exports, refused_lines
 from sproutline.sources.stored import StoredTable
+from sproutline.storage import Scratch, side_by_side
 
 STORED_DOCUMENTS = record(PATIENT_DOCUMENTS, exported_at=TIMESTAMP, export_id=LONG, change=STRING)
 
@@ -46,7 +41,7 @@ class DocumentStore:
     def merge(self, exports: DataFrame) -> None:
         """Replace whole documents by newer exports, and quarantine the lines that are no document."""
         with Scratch(self.spark) as scratch:
-            parsed = scratch.keep(parse_exports(exports))
+            parsed = scratch.keep(parse_exports(on_all_cores(exports)))
             side_by_side(
                 self.spark,
                 lambda: upsert(self.documents, document_versions(parsed), VERSION_ORDER),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sproutline.functions.values import all_present
 from sproutline.operators.keys import repeated_on, unique_on
 from sproutline.schemas import FEEDING_VALUES, FEEDING_VARIABLES, LONG, SITE_AND_CODE, STRING, TIMESTAMP, record
-from sproutline.sources.storage import Scratch, side_by_side
 from sproutline.sources.stored import StoredTable
+from sproutline.storage import Scratch, side_by_side
 
 _ANSWERS = record(record(Iden_Sede=LONG, Iden_Codigo=LONG), FEEDING_VALUES, path=STRING)
 CURRENT_RECORDS = record(_ANSWERS, deliveries=LONG)

@@ -13,11 +13,12 @@ from sproutline.incremental.documents import DocumentStore
 from sproutline.incremental.feeding import FeedingStore
 from sproutline.incremental.history import identity_history, visit_changes
 from sproutline.incremental.visits import VisitStore
+from sproutline.operators.sizing import on_all_cores
 from sproutline.plans.patients import enriched_patients, patient_candidates, patient_table
 from sproutline.sources.documents import document_versions, parse_exports
 from sproutline.sources.feeding import decode_workbooks, read_raw_tables, typed_sheet
-from sproutline.sources.storage import output_folder, write_table
 from sproutline.sources.tables import read_table, read_tables
+from sproutline.storage import output_folder, write_table
 
 
 def upsert_patient_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def merge_feeding_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     """Load the original sheet and the later workbooks; returns the current record of each site and code."""
     cells, workbooks = read_tables(spark, data_dir, "feeding_sheet", "feeding_workbooks")
     store = FeedingStore(spark, output_folder(spark, output_dir))
-    store.merge(typed_sheet(cells), decode_workbooks(workbooks))
+    store.merge(typed_sheet(cells), decode_workbooks(on_all_cores(workbooks)))
     return store.current.read()
 
 
@@ -66,4 +67,4 @@ def export_visit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return document_versions(parse_exports(read_table(spark, data_dir, "patient_exports")))
+    return document_versions(parse_exports(on_all_cores(read_table(spark, data_dir, "patient_exports"))))

@@ -9,8 +9,8 @@ from sproutline.incremental.feed import ENTRY_ORDER, VISIT_KEY, screen_entries
 from sproutline.incremental.merge import seed, upsert
 from sproutline.plans.records import complete_visits
 from sproutline.schemas import LONG, PATIENT_VISITS, STRING, TIMESTAMP, VISIT_FEED, record
-from sproutline.sources.storage import Scratch, side_by_side
 from sproutline.sources.stored import StoredTable
+from sproutline.storage import Scratch, side_by_side
 
 STORED_VISITS = record(PATIENT_VISITS, change=STRING, feed_id=LONG, received_at=TIMESTAMP)
 REFUSED_ENTRIES = record(VISIT_FEED, reason=STRING)

@@ -41,7 +41,7 @@ from sproutline.schemas import (
     SIZES,
     WEEK,
 )
-from sproutline.sources.storage import Scratch, materialise, side_by_side
+from sproutline.storage import Scratch, materialise, side_by_side
 
 EXPOSURES = tuple(only_breast_milk for only_breast_milk, _ in FEEDING_ANSWERS.values())
 

@@ -14,11 +14,11 @@ from sproutline.functions.plausibility import MIN_AGE_DAYS, is_plausible
 from sproutline.models.regression import fit_log_linear, within
 from sproutline.plans.records import document_fields
 from sproutline.schemas import BIRTH_WEIGHT, GESTATION, PATIENT, PC, PESO, SEX, TALLA
-from sproutline.sources.storage import side_by_side
+from sproutline.storage import side_by_side
 
 EXAM_FIELDS = {TALLA: "ERN_Talla", PC: "ERN_PC"}
 
-# Documents whose id ends in one of these digits are kept out of training, to judge the estimates by.
+# Documents whose id ends in one of these digits are kept out of training, to evaluate the estimates.
 HELD_OUT_DIGITS = ("0", "5", "a")
 
 # No newborn weighs more than this. Beyond it, gestation alone has to carry the estimate.

@@ -13,7 +13,7 @@ from sproutline.functions.bands import INNER_DEVIATIONS, in_curve_unit, sex_name
 from sproutline.plans.series import cohort_means, per_measure
 from sproutline.schemas import AGE, DOUBLE, LONG, SEX, SEX_NAMES, STRING, record
 from sproutline.sources.curves import deviation_files, write_curve_files
-from sproutline.sources.storage import Scratch, materialise
+from sproutline.storage import Scratch, materialise
 
 STANDARD = "local"
 FIRST_DAY, LAST_DAY = 224, 643

@@ -1,4 +1,4 @@
-"""Predictions for single infants. A fifth of the patients is held out of training, to judge them by."""
+"""Predictions for single infants. A fifth of the patients is held out of training, to evaluate them."""
 
 from __future__ import annotations
 

@@ -17,8 +17,8 @@ from sproutline.models import (
     trajectories,
 )
 from sproutline.schemas import PATIENT
-from sproutline.sources.storage import Scratch, materialise, output_folder, write_table
 from sproutline.sources.tables import STAGE_TABLES, read_table, read_tables
+from sproutline.storage import Scratch, materialise, output_folder, write_table
 
 
 def site_measurement_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sproutline.models.regression import require_examples
 from sproutline.plans.series import cohort_means
 from sproutline.schemas import AGE, DOUBLE, LONG, MILESTONE_WEEKS, PATIENT, STRING, TERM_DAY, WEEK, WEIGHT, record
-from sproutline.sources.tables import small_table
+from sproutline.summaries import small_table
 
 # The model describes infancy. Later weeks are rare, and mostly mistyped dates.
 FIRST_WEEK, LAST_WEEK = 24, 104

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sproutline.plans.series import cohort_means
 from sproutline.schemas import MEASURES, SEX, SEX_NAMES, SITE, WEEK
-from sproutline.sources.tables import fetch_summary, small_table
+from sproutline.summaries import fetch_summary, small_table
 
 MAX_CELLS = 5_000_000
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators.joins import spread_join
-from sproutline.sources.storage import Scratch, materialise
+from sproutline.storage import Scratch, materialise
 
 # A value that passes a limit by less than this lies on it, as far as floating point can tell.
 _SLACK = 1e-10

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.values import all_present
 from sproutline.operators.joins import spread_join
-from sproutline.sources.storage import Scratch, materialise
+from sproutline.storage import Scratch, materialise
 
 
 def links_by_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.values import all_of
+from sproutline.operators.sizing import estimated_bytes, within_broadcast_threshold
 
-LOOKUP_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_PIECE = 200_000
 MAX_PIECES = 100_000
 MAX_HOT_KEYS = 10_000
@@ -19,16 +19,6 @@ FILTER_WORDS = 1 << 20
 MIN_SIZE_RATIO_TO_FILTER = 8
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimiser's estimate of a frame's size, which rests on the sizes of its files."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if it is small; a larger one is joined through a shuffle."""
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= max_bytes else lookup
-
-
 def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """All rows that agree with a row of ``wanted`` in its columns, and maybe others, without a shuffle.
 
@@ -67,8 +57,7 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated partners")
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(other) <= threshold:
+    if within_broadcast_threshold(other):
         return rows.join(F.broadcast(other), list(keys), how)
 
     key_hash = _hash_of(rows.select(*keys)).alias("_key_hash")
@@ -93,9 +82,7 @@ def spread_join(
     return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
 
 
-def nearby_pairs(
-    rows: DataFrame, identifier: str, equal: Sequence[str], within: Mapping[str, float]
-) -> DataFrame:
+def nearby_pairs(rows: DataFrame, identifier: str, equal: Sequence[str], within: Mapping[str, float]) -> DataFrame:
     """Every pair of rows that agree on ``equal`` and differ by at most ``within[c]`` in each column c.
 
     Returns the two rows as the structs ``a`` and ``b``, with the smaller identifier in ``a``. Rows are

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sproutline.operators.joins import spread_join
 from sproutline.operators.ordering import number_rows
 from sproutline.schemas import DOUBLE, record
-from sproutline.sources.storage import materialise
+from sproutline.storage import materialise
 
 
 def nearest_neighbours(

@@ -12,8 +12,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sproutline.sources.storage import checkpoint
-from sproutline.sources.tables import small_table
+from sproutline.storage import checkpoint
+from sproutline.summaries import small_table
 
 # monotonically_increasing_id() is the partition number times this, plus the row's place in the partition.
 _PLACES_PER_SLICE = 1 << 33

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.values import any_of
 from sproutline.operators.joins import spread_join
-from sproutline.sources.storage import materialise
+from sproutline.storage import materialise
 
 # Histogram bins are equally wide on a logarithmic scale: about 0.1% of their values.
 BINS_PER_LOG_UNIT = 1024
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, float]
-) -> DataFrame:
+def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, float]) -> DataFrame:
     """One row per key with the number ``n`` of its non-null values and the named percentiles.
 
     Percentile P lies at position ``(n - 1) * P / 100`` of the ascending values, linear between

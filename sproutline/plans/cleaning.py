@@ -12,7 +12,7 @@ from sproutline.plans import records
 from sproutline.plans.patients import sheet_by_code
 from sproutline.schemas import PATIENT, SITE_AND_CODE, VISIT_FIELDS
 from sproutline.sources.reports import report_lines
-from sproutline.sources.tables import small_table
+from sproutline.summaries import small_table
 
 VISIT_CHECK, CODE_CHECK = "Antropometria", "Identificacion_codigo"
 
@@ -69,9 +69,7 @@ def duplicate_audit(candidates: DataFrame, patients: DataFrame, sheet: DataFrame
     keyless = patients.unionByName(sheet_keys, allowMissingColumns=True).where(~has_key)
 
     def findings(rows: DataFrame, check: str, reason: str) -> DataFrame:
-        return rows.select(
-            F.lit(check).alias("table_name"), F.lit(reason).alias("reason"), PATIENT, *SITE_AND_CODE
-        )
+        return rows.select(F.lit(check).alias("table_name"), F.lit(reason).alias("reason"), PATIENT, *SITE_AND_CODE)
 
     matches = spread_join(sheet_keys.where(has_key), overmatched, SITE_AND_CODE)
     return (

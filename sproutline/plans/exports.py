@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sproutline.plans.records import document_fields, is_complete_visit, visit_count
 from sproutline.schemas import VISITS
 from sproutline.sources.documents import document_versions, parse_exports, refused_lines
-from sproutline.sources.storage import Scratch, side_by_side, write_table
+from sproutline.storage import Scratch, side_by_side, write_table
 
 
 def land_exports(exports: DataFrame, output_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from sproutline.plans import cleaning, exports, patients, records, series, stage
 from sproutline.schemas import PATIENT, SEX, SITE_AND_CODE
 from sproutline.sources.feeding import typed_sheet
 from sproutline.sources.reports import write_report
-from sproutline.sources.storage import Scratch, output_folder, side_by_side, write_table
 from sproutline.sources.tables import STAGE_TABLES, read_table, read_tables
+from sproutline.storage import Scratch, output_folder, side_by_side, write_table
 
 
 def birth_records(spark: SparkSession, data_dir: str) -> DataFrame:

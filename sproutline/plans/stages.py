@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from sproutline.sources.documents import read_documents
 from sproutline.sources.feeding import read_feeding_sheet
 from sproutline.sources.files import fingerprint
 from sproutline.sources.reports import write_report
-from sproutline.sources.storage import Location, Scratch, is_finished, side_by_side, write_table
+from sproutline.storage import Location, Scratch, is_finished, side_by_side, write_table
+
+log = logging.getLogger(__name__)
 
 # The names under which the charts and their users expect the outputs.
 MEASUREMENT_TABLE = "antropometrias_nacimiento_evoluciones"
@@ -56,9 +59,10 @@ def normalise(
     paths = [documents_path, codes_path, sheet_path]
     inputs = {"paths": paths, "files": fingerprint(spark, *paths)}
     done = {"finished": True, "inputs": inputs}
-    if resume and _progress(spark, output_dir) == done:
-        if all(is_finished(spark, f"{output_dir}/{name}") for name in FIRST_STAGE_OUTPUTS):
-            return read_stage_tables(spark, output_dir)[0]
+    outputs_finished = all(is_finished(spark, f"{output_dir}/{name}") for name in FIRST_STAGE_OUTPUTS)
+    if resume and outputs_finished and _progress(spark, output_dir) == done:
+        log.info("Skipping the first stage: %s already holds its outputs for these inputs", output_dir)
+        return read_stage_tables(spark, output_dir)[0]
 
     progress = Location(spark, f"{output_dir}/{PROGRESS_FILE}")
     progress.write_text(json.dumps({"finished": False, "inputs": inputs}))

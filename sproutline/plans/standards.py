@@ -15,7 +15,8 @@ from sproutline.functions.bands import (
     standard_name,
 )
 from sproutline.functions.values import any_of, nan_to_null
-from sproutline.operators.joins import broadcast_if_small, spread_join
+from sproutline.operators.joins import spread_join
+from sproutline.operators.sizing import broadcast_if_small
 from sproutline.plans.series import cohort_means, fill_weeks
 from sproutline.plans.validation import keep_cohort, milestone_rows, milestones, valid_measurements
 from sproutline.schemas import (
@@ -116,13 +117,12 @@ def weekly_bands(
 
 def with_tenth_percentiles(rows: DataFrame, percentile_curves: DataFrame) -> DataFrame:
     """Add the tenth percentiles at each row's exact age, as ``p10_<measure>_<sex code>`` for both sexes."""
-    columns = [
-        F.max(F.when((F.col("measure") == m.name) & (F.col("sex") == sex), F.col("p10"))).alias(
-            f"p10_{m.name}_{code}"
-        )
-        for m in MEASURES
-        for code, sex in SEX_NAMES.items()
-    ]
+
+    def of_curve(measure: Measure, code: int) -> Column:
+        is_curve = (F.col("measure") == measure.name) & (F.col("sex") == SEX_NAMES[code])
+        return F.max(F.when(is_curve, F.col("p10"))).alias(f"p10_{measure.name}_{code}")
+
+    columns = (of_curve(measure, code) for measure in MEASURES for code in SEX_NAMES)
     lookup = percentile_curves.groupBy(F.col("days").alias(AGE)).agg(*columns)
     return rows.join(broadcast_if_small(lookup), AGE, "left")
 

@@ -16,7 +16,7 @@ from sproutline.functions.values import all_of, any_of, nan_to_null
 from sproutline.operators.joins import spread_join
 from sproutline.schemas import AGE, ARRIVAL, BIRTH, HEAD, LENGTH, NUMBER, PATIENT, PC, PESO, SEX, TALLA, WEIGHT
 from sproutline.sources.reports import report_lines
-from sproutline.sources.tables import small_table
+from sproutline.summaries import small_table
 
 # The fixed wording of the report.
 PATIENT_HEADING = "Filas pacientes eliminadas por %s: %s"
@@ -118,11 +118,11 @@ def validation_failures(measurements: DataFrame, patients: DataFrame) -> DataFra
         listed = failing.select(failed.alias("failed"), PATIENT, number.alias(NUMBER))
         return listed.where(F.isnotnull("failed")).select("failed.*", PATIENT, NUMBER)
 
-    judged_patients = patients.join(patient_milestones(measurements), PATIENT, "left")
+    checked_patients = patients.join(patient_milestones(measurements), PATIENT, "left")
     cohort = validated_patients(measurements, patients).select(PATIENT, F.lit(True).alias("in_cohort"))
-    judged_measurements = spread_join(measurements, cohort, [PATIENT], "left")
-    return failures(judged_patients, patient_rules(), F.lit(None).cast("long")).unionByName(
-        failures(judged_measurements, measurement_rules(), F.col(NUMBER))
+    checked_measurements = spread_join(measurements, cohort, [PATIENT], "left")
+    return failures(checked_patients, patient_rules(), F.lit(None).cast("long")).unionByName(
+        failures(checked_measurements, measurement_rules(), F.col(NUMBER))
     )
 
 

@@ -15,17 +15,7 @@ from sproutline.operators.keys import unique_on
 from sproutline.plans import records
 from sproutline.plans.patients import patient_candidates, sheet_by_code
 from sproutline.plans.validation import patient_milestones
-from sproutline.schemas import (
-    BIRTH_TIME,
-    CODE,
-    PATIENT,
-    SITE,
-    SITE_AND_CODE,
-    VISIT,
-    VISIT_FIELDS,
-    VISIT_TIME,
-    VISITS,
-)
+from sproutline.schemas import BIRTH_TIME, CODE, PATIENT, SITE, SITE_AND_CODE, VISIT, VISIT_FIELDS, VISIT_TIME, VISITS
 
 # What can become of a document on its way into the cohort, in the order in which it is decided.
 OUTCOMES = (
@@ -141,7 +131,7 @@ def site_data_quality(documents: DataFrame) -> DataFrame:
 def visit_sequence_audit(documents: DataFrame) -> DataFrame:
     """Patients whose visit numbers repeat, skip, start at 0 or disagree with the dates.
 
-    Such lists put the wrong visit in the place of the birth or the arrival. Each is judged inside its
+    Such lists put the wrong visit in the place of the birth or the arrival. Each is checked inside its
     own document, so nothing is shuffled.
     """
 

@@ -144,7 +144,7 @@ def weight_spikes(
     """The days whose weight is a typing error, in the order in which they are removed.
 
     Weights are compared as ratios to the median of their day. The point that is furthest, by more than
-    ``max_factor``, from what its neighbours predict goes first, and the rest are judged again without
+    ``max_factor``, from what its neighbours predict goes first, and the rest are assessed again without
     it, so that a spike does not take its innocent neighbours with it. A series has at most one point
     per day of the curves, and only those uneven enough to hold a spike are handed to Python.
     """

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sproutline.quality import curves, documents, duplicates, export_profile, measurements
 from sproutline.sources.curves import curve_catalogue, curve_lines, deviation_curves
 from sproutline.sources.feeding import read_raw_tables
-from sproutline.sources.storage import materialise, output_folder, write_table
 from sproutline.sources.tables import STAGE_TABLES, read_table, read_tables
+from sproutline.storage import materialise, output_folder, write_table
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

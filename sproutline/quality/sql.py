@@ -52,7 +52,7 @@ FROM steps"""
 
 SITE_DATA_QUALITY = f"""
 WITH {DOCUMENTS},
-judged AS (
+assessed AS (
     SELECT *, if({IS_COMPLETE}, if(AN_Peso > 500 AND AN_PC > 15 AND AN_Talla > 25, 'good', 'implausible'),
         'incomplete') AS verdict
     FROM doc_visits
@@ -63,7 +63,7 @@ sites AS (
         count(*) FILTER (verdict = 'implausible') AS implausible,
         count(*) FILTER (verdict <> 'good') / nullif(count(verdict), 0) AS bad_share,
         avg((AN_Talla * 2 = floor(AN_Talla * 2))::INT) FILTER (verdict = 'good') AS rounded_share
-    FROM docs LEFT JOIN judged USING (Paciente_ID) GROUP BY 1
+    FROM docs LEFT JOIN assessed USING (Paciente_ID) GROUP BY 1
 )
 SELECT *, CASE WHEN visits > 0 THEN 1 + (SELECT count(*) FROM sites o WHERE o.bad_share < s.bad_share) END
     AS quality_rank
@@ -72,7 +72,7 @@ FROM sites s"""
 VISIT_SEQUENCE_AUDIT = f"""
 WITH {DOCUMENTS},
 dated AS (SELECT * FROM doc_visits WHERE V_id IS NOT NULL AND seen IS NOT NULL),
-judged AS (
+assessed AS (
     SELECT *, EXISTS (
         SELECT 1 FROM dated o WHERE o.Paciente_ID = v.Paciente_ID AND o.V_id < v.V_id AND o.seen > v.seen
     ) AS overtaken
@@ -82,7 +82,7 @@ SELECT Paciente_ID, count(*) AS visits, count(*) - count(DISTINCT V_id) AS repea
     greatest(max(V_id), 0) - count(DISTINCT V_id) FILTER (V_id >= 1) AS skipped_numbers,
     count(*) FILTER (V_id = 0) AS numbered_zero, count(*) FILTER (seen < born) AS before_birth,
     count(*) FILTER (overtaken) AS out_of_order
-FROM judged JOIN docs USING (Paciente_ID) GROUP BY 1
+FROM assessed JOIN docs USING (Paciente_ID) GROUP BY 1
 HAVING repeated_numbers + skipped_numbers + numbered_zero + before_birth + out_of_order > 0"""
 
 NEAR_DUPLICATE_BIRTHS = f"""
@@ -157,7 +157,7 @@ WHERE edaddestete IS NOT NULL AND pesodesteteoxigeno IS NOT NULL"""
 
 CURVE_FILE_CHECKS = f"""
 WITH {CURVE_CELLS},
-judged AS (
+assessed AS (
     SELECT path, line_no, count(*) - count(value) AS bad, bad = 0 AND bool_or(value <= lower) AS unordered
     FROM (SELECT *, lag(value) OVER (PARTITION BY path, line_no ORDER BY place) AS lower FROM file_cells)
     GROUP BY 1, 2
@@ -168,7 +168,7 @@ SELECT path, path IN (SELECT path FROM curve_files) AS present, count(line_no) A
     count(DISTINCT days) FILTER (copies > 1) AS repeated_days,
     coalesce(max(days) - min(days) + 1 - count(DISTINCT days), 0) AS missing_days,
     coalesce(sum(bad), 0)::BIGINT AS bad_values, count(*) FILTER (unordered) AS unordered_lines
-FROM expected LEFT JOIN counted USING (path) LEFT JOIN judged USING (path, line_no) GROUP BY path"""
+FROM expected LEFT JOIN counted USING (path) LEFT JOIN assessed USING (path, line_no) GROUP BY path"""
 
 CURVE_COVERAGE_GAPS = f"""
 WITH {WEEKS}

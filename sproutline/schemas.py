@@ -110,9 +110,7 @@ WRAPPED_DATE = record(**{"$date": record(**{"$numberLong": STRING})})
 
 PATIENT_DOCUMENTS = record(
     _id=STRING,
-    Identificacion=record(
-        Iden_FechaParto=WRAPPED_DATE, Iden_PesoParto=DOUBLE, Iden_Sexo=LONG, Iden_Sede=LONG
-    ),
+    Identificacion=record(Iden_FechaParto=WRAPPED_DATE, Iden_PesoParto=DOUBLE, Iden_Sexo=LONG, Iden_Sede=LONG),
     ExamenRecienNacido=record(ERN_Talla=DOUBLE, ERN_PC=DOUBLE),
     HospitalizacionDiagnostico=record(HD_TotalDiasHospital=LONG),
     Pediatria=record(
@@ -136,13 +134,9 @@ PATIENT_EXPORTS = record(export_id=LONG, exported_at=TIMESTAMP, line=STRING)
 
 VISIT_VALUES = record(V_id=LONG, AN_timestamp=TIMESTAMP, AN_Talla=DOUBLE, AN_Peso=DOUBLE, AN_PC=DOUBLE)
 PATIENT_VISITS = record(record(Paciente_ID=STRING), VISIT_VALUES)
-VISIT_FEED = record(
-    record(feed_id=LONG, Paciente_ID=STRING, Iden_Sede=LONG), VISIT_VALUES, received_at=TIMESTAMP
-)
+VISIT_FEED = record(record(feed_id=LONG, Paciente_ID=STRING, Iden_Sede=LONG), VISIT_VALUES, received_at=TIMESTAMP)
 
-MEASUREMENTS = record(
-    Paciente_ID=STRING, AC_Num=LONG, AC_Talla=DOUBLE, AC_Peso=DOUBLE, AC_PC=DOUBLE, AC_EG_Dias=LONG
-)
+MEASUREMENTS = record(Paciente_ID=STRING, AC_Num=LONG, AC_Talla=DOUBLE, AC_Peso=DOUBLE, AC_PC=DOUBLE, AC_EG_Dias=LONG)
 
 ENRICHED_PATIENTS = record(
     record(Paciente_ID=STRING, Iden_Sexo=LONG, HD_TotalDiasHospital=LONG, Iden_Sede=LONG, Iden_Codigo=LONG),
@@ -165,8 +159,6 @@ WEEKLY_BANDS = record(WEEKLY_SERIES, **dict.fromkeys(BAND_LABELS, STRING))
 # Thresholds of the deviation curves, from -3 to +3 standard deviations.
 DEVIATIONS = ("des_3Neg", "des_2Neg", "des_1Neg", "des_0", "des_1", "des_2", "des_3")
 
-SD_CURVES = record(
-    standard=STRING, sex=STRING, measure=STRING, days=LONG, **dict.fromkeys(DEVIATIONS, DOUBLE)
-)
+SD_CURVES = record(standard=STRING, sex=STRING, measure=STRING, days=LONG, **dict.fromkeys(DEVIATIONS, DOUBLE))
 PERCENTILE_CURVES = record(sex=STRING, measure=STRING, days=LONG, p10=DOUBLE)
 CURVE_FILES = record(path=STRING, content=STRING)

@@ -14,8 +14,8 @@ from sproutline.functions.bands import FENTON, STANDARDS
 from sproutline.functions.values import decimal_number, first_true
 from sproutline.schemas import DEVIATIONS, MEASURES, SEX_NAMES
 from sproutline.sources.files import read_files
-from sproutline.sources.storage import Location, materialise, side_by_side, write_table
-from sproutline.sources.tables import fetch_summary, small_table
+from sproutline.storage import Location, materialise, side_by_side, write_table
+from sproutline.summaries import fetch_summary, small_table
 
 CURVE_KEY = ("standard", "sex", "measure", "days")
 MAX_WRITTEN_LINES = 200_000
@@ -122,7 +122,7 @@ def load_curves(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
 
 
 def require_curve_files(spark: SparkSession, folder: str) -> None:
-    """Refuse an incomplete folder: every value that a missing file should judge would become an outlier."""
+    """Refuse an incomplete folder: every value that a missing file should cover would become an outlier."""
     if missing := [file.path for file in ALL_FILES if not Location(spark, f"{folder}/{file.path}").exists()]:
         raise FileNotFoundError(f"{folder} lacks {len(missing)} of the curve files, such as {missing[0]}")
 

@@ -12,9 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from sproutline.functions.values import decimal_integer, decimal_number
 from sproutline.schemas import CODE, FEEDING_CELLS, FEEDING_VARIABLES, LONG, SITE, STRING, TIMESTAMP, record
 from sproutline.sources.files import read_files
-from sproutline.sources.storage import Location, Scratch, side_by_side, write_table
 from sproutline.sources.tables import read_tables
 from sproutline.sources.xlsx import first_sheet_rows
+from sproutline.storage import Location, Scratch, side_by_side, write_table
 
 WORKBOOK_PATTERN = "*.[xX][lL][sS][xX]"
 

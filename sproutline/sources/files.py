@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.sources.storage import Location
+from sproutline.storage import Location
 
 
 def read_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators.ordering import number_rows
-from sproutline.sources.storage import replacing
+from sproutline.storage import replacing
 
 
 def report_lines(headings: DataFrame, entries: DataFrame, entry_text: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 import posixpath
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sproutline.operators.joins import estimated_bytes, possible_matches, spread_join
+from sproutline.operators.joins import possible_matches, spread_join
+from sproutline.operators.sizing import estimated_bytes
 from sproutline.schemas import BOOLEAN, LONG, record
-from sproutline.sources.storage import SUCCESS_MARKER, Location, replacing
+from sproutline.storage import SUCCESS_MARKER, Location, replacing
+
+log = logging.getLogger(__name__)
 
 # A folder holds the whole table, one write's changes, or all the changes since the last snapshot.
 _SNAPSHOT, _CHANGE, _DIGEST = "snapshot", "change", "digest"
@@ -74,6 +78,7 @@ class StoredTable:
         versions = [folder.version for folder in finished]
         version = max(versions, default=-1) + 1 if self.pinned_version is None else self.pinned_version
         if version in versions:
+            log.info("Version %d of %s is already stored", version, self.path)
             return
         live = self._live(finished)
         change = rows.to(self.schema).withColumn("_removed", F.lit(False))
@@ -89,6 +94,7 @@ class StoredTable:
             change = change.where(~F.col("_removed"))
         stamped = change.withColumn("_version", F.lit(version).cast("long"))
         replacing(stamped).parquet(f"{self.path}/{version:010d}.{kind}")
+        log.info("Stored version %d of %s as a %s", version, self.path, kind)
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a reader nor a replay needs any more, for a retention job to expire."""

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline import schemas
@@ -36,21 +33,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Follow a table as a stream of its files."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """Follow a table as a stream of its files. A backlog is worked off in batches of bounded size."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def small_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
-    """A frame of constants or fitted parameters, sent through Arrow so that Spark knows its size."""
-    return spark.createDataFrame(pa.table(columns))
-
-
-def fetch_summary(summary: DataFrame, max_rows: int) -> pa.Table:
-    """Bring a summary into this process, refusing one that is larger than its purpose allows."""
-    rows = summary.limit(max_rows + 1).toArrow()
-    if len(rows) > max_rows:
-        raise ValueError(f"Expected a summary of at most {max_rows} rows of {', '.join(summary.columns)}")
-    return rows

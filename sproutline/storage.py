@@ -6,6 +6,7 @@ can reach, so that losing an executor never loses them.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -15,6 +16,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+log = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -87,6 +90,7 @@ def replacing(frame: DataFrame) -> DataFrameWriter:
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as written."""
     replacing(frame).parquet(path)
+    log.info("Wrote %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

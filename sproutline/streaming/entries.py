@@ -1,4 +1,4 @@
-"""Streams that judge each feed entry on its own and append it to a table."""
+"""Streams that handle each feed entry on its own and append it to a table."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from sproutline.schemas import (
     VISIT_TIME,
     record,
 )
-from sproutline.sources.storage import Scratch, side_by_side
+from sproutline.storage import Scratch, side_by_side
 from sproutline.streaming.job import StreamJob, first_deliveries
 
 LABELLED_VISITS = record(

@@ -12,14 +12,8 @@ from sproutline.incremental.merge import changed_rows, newer_rows
 from sproutline.operators.ordering import scan_in_order
 from sproutline.plans.records import measurements
 from sproutline.schemas import LONG, MEASUREMENTS, PATIENT, STRING, TIMESTAMP, VISIT, VISITS, record
-from sproutline.sources.documents import (
-    REFUSED_LINES,
-    VERSION_ORDER,
-    document_versions,
-    parse_exports,
-    refused_lines,
-)
-from sproutline.sources.storage import Scratch, side_by_side
+from sproutline.sources.documents import REFUSED_LINES, VERSION_ORDER, document_versions, parse_exports, refused_lines
+from sproutline.storage import Scratch, side_by_side
 from sproutline.streaming.job import StreamJob, first_deliveries
 
 _VERSION = record(export_id=LONG, exported_at=TIMESTAMP)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sproutline.sources.storage import Scratch
 from sproutline.sources.stored import StoredTable
+from sproutline.storage import Scratch
 
 # Entries can arrive, or arrive again, months late and must still count once, so no watermark may expire
 # state. RocksDB keeps it off the heap, and its changelog keeps each checkpoint as small as its batch.

@@ -23,7 +23,7 @@ from sproutline.schemas import (
     VISIT_VALUES,
     record,
 )
-from sproutline.sources.storage import Scratch
+from sproutline.storage import Scratch
 from sproutline.streaming.job import StreamJob
 
 CURRENT_VISITS = record(PATIENT_VISITS, received_at=TIMESTAMP, feed_id=LONG)

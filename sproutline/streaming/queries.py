@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sproutline.sources.storage import output_folder
 from sproutline.sources.tables import read_table, read_tables, stream_table
+from sproutline.storage import output_folder
 from sproutline.streaming.entries import VisitBands, VisitIngest
 from sproutline.streaming.exports import ExportConfirmation, ExportMeasurements
 from sproutline.streaming.patients import PatientStatus, WeightLossAlerts

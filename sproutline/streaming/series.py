@@ -24,7 +24,7 @@ from sproutline.schemas import (
     WEEK,
     record,
 )
-from sproutline.sources.storage import Scratch
+from sproutline.storage import Scratch
 from sproutline.streaming.job import StreamJob, first_deliveries
 
 FEED_WEEKS = record(Paciente_ID=STRING, Semana=LONG, **dict.fromkeys(SIZES, DOUBLE), observations=LONG)

@@ -21,18 +21,18 @@ def spikes(points: Sequence[tuple[int, float]]) -> Iterator[tuple]:
     """Day, turn, ratio, expected ratio and factor of each point that is removed from a series."""
     points, turn = sorted(points), 0
     while len(points) >= 3:
-        judged = []
+        assessed = []
         for place, (day, ratio) in enumerate(points):
             if place in (0, len(points) - 1):
                 expected = statistics.mean(r for _, r in (points[1:3] if place == 0 else points[-3:-1]))
             else:
                 (day_0, ratio_0), (day_1, ratio_1) = points[place - 1], points[place + 1]
                 expected = (ratio_0 * (day_1 - day) + ratio_1 * (day - day_0)) / (day_1 - day_0)
-            judged.append((day, ratio, expected, max(ratio / expected, expected / ratio)))
-        worst = max(factor for *_, factor in judged)
+            assessed.append((day, ratio, expected, max(ratio / expected, expected / ratio)))
+        worst = max(factor for *_, factor in assessed)
         if worst <= 1.5:
             return
-        day, ratio, expected, factor = next(point for point in judged if point[-1] >= worst - 1e-9)
+        day, ratio, expected, factor = next(point for point in assessed if point[-1] >= worst - 1e-9)
         points.remove((day, ratio))
         turn += 1
         yield day, turn, ratio, expected, factor

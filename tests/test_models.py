@@ -1,4 +1,4 @@
-"""The models, judged on held-out patients or on made-up cohorts in which the truth is known."""
+"""The models, evaluated on held-out patients or on made-up cohorts in which the truth is known."""
 
 import numpy as np
 import pandas as pd
@@ -12,8 +12,8 @@ from sproutline.functions.bands import INNER_DEVIATIONS
 from sproutline.models import feeding_effect, imputation, local_curves, prediction, shared_shape, trajectories
 from sproutline.models.regression import NoTrainingDataError
 from sproutline.plans import sql
-from sproutline.sources.storage import materialise
 from sproutline.sources.tables import STAGE_TABLES, read_table, read_tables
+from sproutline.storage import materialise
 from tests.builders import NAN, document, frame, measurement, patient
 from tests.comparing import assert_same_rows, rows, run_sql
 

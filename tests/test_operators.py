@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from sproutline.operators.clipping import clip_outliers
 from sproutline.operators.components import connected_components, links_by_key
-from sproutline.operators.joins import broadcast_if_small, nearby_pairs, possible_matches, spread_join
+from sproutline.operators.joins import nearby_pairs, possible_matches, spread_join
 from sproutline.operators.keys import newest, repeated_on, unique_on
 from sproutline.operators.neighbours import nearest_neighbours
 from sproutline.operators.ordering import number_rows, scan_in_order
 from sproutline.operators.quantiles import exact_percentiles
+from sproutline.operators.sizing import broadcast_if_small, on_all_cores
 from tests.brute_force import clipped
 from tests.builders import frame
 from tests.comparing import assert_same_rows, nearly, rows
@@ -71,6 +72,12 @@ def test_only_small_lookups_are_broadcast(cluster, skewed, size, broadcast):
     assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
 
 
+def test_only_small_inputs_are_dealt_out_to_all_cores(spark):
+    small, large = spark.range(0, 100, 1, 1), spark.range(10**12)
+    assert on_all_cores(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert on_all_cores(large) is large
+
+
 def test_unique_and_repeated_rows_together_are_all_rows(cluster):
     values = [(1, 7, "a"), (1, 7, "b"), (2, 7, "c"), (None, None, "d"), (None, None, "d"), (None, 7, "e")]
     table = frame(cluster, "site long, code long, name string", values)

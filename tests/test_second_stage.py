@@ -68,7 +68,7 @@ def test_every_band_has_its_colour_and_a_value_on_a_threshold_takes_the_upper_on
     ]
 
 
-def test_weeks_are_judged_on_their_first_day(spark, curves):
+def test_weeks_are_charted_on_their_first_day(spark, curves):
     ages = {"a": 171, "b": 286, "c": 287}
     measured = [measurement(name, number, age, 3000.0) for name, age in ages.items() for number in (0, 1)]
     bands = standards.weekly_bands(*stage(spark, measured, map(patient, ages)), curves)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sproutline.sources.storage import Scratch, new_folder, shared_folder
 from sproutline.sources.stored import StoredTable
+from sproutline.storage import Scratch, new_folder, shared_folder
 from tests.builders import frame
 from tests.comparing import rows
 
