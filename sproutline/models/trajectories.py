@@ -22,10 +22,7 @@ RATIOS = tuple(f"ratio_{week}" for week in MILESTONE_WEEKS)
 
 
 def similar_growth_curves(measurements: DataFrame, patients: DataFrame, k: int = 5) -> DataFrame:
-    """For each infant, ``k`` others of the same sex with the closest weights, in kg, from term to 3 months.
-
-    The search is approximate; the distances it reports are exact.
-    """
+    """For each infant, the ``k`` others of the same sex with the closest weights, in kg, from term to 3 months."""
     weights = [f"peso_{week}" for week in EARLY_WEEKS]
     subjects = milestone_snapshots(measurements, patients, EARLY_WEEKS).dropna(subset=weights)
     in_kg = subjects.withColumns({name: F.col(name) / PESO.units_per_curve_unit for name in weights})

@@ -1,105 +1,106 @@
-"""Nearest neighbours of every point among all others, in a few dimensions."""
+"""The exact nearest neighbours of every point among all others, in a few dimensions."""
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.operators.joins import spread_join
-from sproutline.operators.ordering import number_rows
-from sproutline.schemas import DOUBLE, record
+from sproutline.operators.sizing import on_all_cores
 from sproutline.storage import materialise
 
+# How many points on each side, along the Z-order curve, a first guess looks at for every neighbour sought.
+GUESSES_PER_NEIGHBOUR = 3
+
 
 def nearest_neighbours(
-    points: DataFrame,
-    identifier: str,
-    group: str,
-    coordinates: Sequence[str],
-    *,
-    k: int,
-    resolution: float,
-    orderings: int = 5,
-    block_size: int = 512,
+    points: DataFrame, identifier: str, group: str, coordinates: Sequence[str], *, k: int, resolution: float
 ) -> DataFrame:
-    """For each point, ``k`` others of its group, or all if there are fewer, by Euclidean distance.
+    """For each point, the ``k`` closest others of its group, or all if there are fewer; ties go by id.
 
-    Returns ``identifier``, ``neighbour_no``, ``neighbour_id`` and the exact ``distance``. Points are
-    sorted along Z-order curves, which keep close points close, and cut into blocks of equal size that
-    are searched on their own. A true neighbour is missed only if each of the ``orderings``, turned and
-    shifted at random, puts a cut between the two (Zhang, Li and Jestes, EDBT 2012). The work is linear
-    in the number of points, however many coincide. ``resolution`` is the smallest step that matters.
+    Returns ``identifier``, ``neighbour_no``, ``neighbour_id`` and the Euclidean ``distance``. A glance
+    along a Z-order curve gives each point a radius that surely holds its neighbours (Connor and Kumar,
+    IEEE TVCG 2010). That radius is then searched in a grid with cells of matching size, so a point
+    meets a few hundred others whether it lies in a crowd or far out. ``resolution``, about the smallest
+    step between coordinates, affects only the speed.
     """
-    if not 1 <= len(coordinates) <= 5 or block_size < 2 * (k + 1):
-        raise ValueError("Needs one to five coordinates, and blocks of at least 2 * (k + 1) points")
-    stored = materialise(points.select(identifier, group, *coordinates))
-    sequence = ["_ordering", group]
-    placed = _on_z_order_curves(stored, coordinates, resolution, orderings)
-    numbered = number_rows(placed, [*sequence, "_z", identifier], "_n")
-    extents = numbered.groupBy(*sequence).agg(F.min("_n").alias("_start"), F.count("*").alias("_points"))
-    share_before = (F.col("_n") - F.col("_start")) / F.col("_points")
-    block = F.floor(share_before * F.ceil(F.col("_points") / block_size))
-
-    id_type = points.schema[identifier].dataType
-    candidates = (
-        spread_join(numbered, materialise(extents), sequence)
-        .select(*sequence, block.alias("_block"), identifier, *coordinates)
-        .groupBy(*sequence, "_block")
-        .applyInArrow(
-            lambda members: _search_block(members, identifier, coordinates, k),
-            record(**{identifier: id_type}, neighbour_id=id_type, distance=DOUBLE),
-        )
+    if not 2 <= len(coordinates) <= 5:
+        raise ValueError("Grids only help in two to five dimensions")
+    axes = [f"x{axis}" for axis in range(len(coordinates))]
+    place = ["group", *axes]
+    located = materialise(points.select(identifier, group, *coordinates).toDF("id", *place))
+
+    # A place is searched once, for k + 1 points, since each point there must leave itself out.
+    # Of the points that share a place, only that many can be anybody's neighbour.
+    sought = k + 1
+    at_place = Window.partitionBy(*place)
+    numbered = located.withColumn("copy", F.row_number().over(at_place.orderBy("id")))
+    targets = materialise(_with_radius(numbered.where(F.col("copy") <= sought), axes, sought, resolution))
+
+    closest = (
+        _within_radius(targets, axes)
+        .withColumn("rank", F.row_number().over(at_place.orderBy("distance", "id")))
+        .where(F.col("rank") <= sought)
+        .groupBy(*place)
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("closest"))
     )
-    # A point has at most k candidates from each ordering.
-    closest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour_id"))), 1, k)
-    ranked = candidates.groupBy(identifier).agg(closest.alias("closest")).select("*", F.posexplode("closest"))
-    rank = (F.col("pos") + 1).cast("long").alias("neighbour_no")
-    return ranked.select(identifier, rank, "col.neighbour_id", "col.distance")
+    others = F.slice(F.filter("closest", lambda other: other["id"] != F.col("id")), 1, k)
+    listed = spread_join(located, closest, place).select("id", F.posexplode(others))
+    ranked = listed.select("id", (F.col("pos") + 1).cast("long"), "col.id", "col.distance")
+    return ranked.toDF(identifier, "neighbour_no", "neighbour_id", "distance")
 
 
-def _on_z_order_curves(points: DataFrame, coordinates: Sequence[str], resolution: float, curves: int) -> DataFrame:
-    """Each point once per ``_ordering``, with its place ``_z`` on that ordering's curve."""
-    dimensions, random = len(coordinates), np.random.default_rng(0)
-    cells = 2 ** min(50, 62 // dimensions)
-    rotations = np.linalg.qr(random.normal(size=(curves, dimensions, dimensions))).Q / resolution
+def _distance(axes: Sequence[str], other: Callable[[str], Column]) -> Column:
+    offsets = (F.col(axis) - other(axis) for axis in axes)
+    return F.sqrt(reduce(operator.add, (offset * offset for offset in offsets)))
 
-    def of_ordering(values: np.ndarray) -> Column:
-        return F.get(F.lit(values), "_ordering")
 
-    def digits(axis: int) -> Column:
-        parts = (F.col(name) * of_ordering(rotations[:, axis, index]) for index, name in enumerate(coordinates))
-        position = reduce(operator.add, parts, of_ordering(random.uniform(0, cells, curves)))
+def _with_radius(targets: DataFrame, axes: Sequence[str], sought: int, resolution: float) -> DataFrame:
+    """Add a ``radius`` that holds ``sought`` points, and the ``level``: cells 2 ** level wide fit its ball.
+
+    A point with too few others beside it on the curve gets an infinite radius and meets its whole group.
+    """
+
+    def digits(index: int) -> Column:
+        steps = F.floor(F.col(axes[index]) / resolution).bitwiseAND(2 ** (62 // len(axes)) - 1)
         # Binary digits read in base 2^d move d places apart, which leaves room for the other axes.
-        spaced = F.conv(F.bin(F.floor(position).bitwiseAND(cells - 1)), 2**dimensions, 10)
-        return F.shiftleft(spaced.cast("long"), axis)
-
-    copies = points.withColumn("_ordering", F.explode(F.sequence(F.lit(0), F.lit(curves - 1))))
-    return copies.withColumn("_z", reduce(operator.add, map(digits, range(dimensions))))
-
-
-def _search_block(members: pa.Table, identifier: str, coordinates: Sequence[str], k: int) -> pa.Table:
-    members = members.sort_by(identifier)
-    axes = (members[name].to_numpy() for name in coordinates)
-    squared = np.nan_to_num(sum((axis[:, None] - axis) ** 2 for axis in axes), nan=np.finfo(float).max)
-    np.fill_diagonal(squared, np.inf)
-    everyone = np.arange(len(members))
-    found = min(k, len(members) - 1)
-    nearest, distances = np.empty((found, len(members)), int), np.empty((found, len(members)))
-    for rank in range(found):
-        nearest[rank] = squared.argmin(axis=1)
-        distances[rank] = np.sqrt(squared[everyone, nearest[rank]])
-        squared[everyone, nearest[rank]] = np.inf
-    ids = members[identifier]
-    return pa.table(
-        {
-            identifier: ids.take(np.tile(everyone, found)),
-            "neighbour_id": ids.take(nearest.ravel()),
-            "distance": distances.ravel(),
-        }
+        return F.shiftleft(F.conv(F.bin(steps), 2 ** len(axes), 10).cast("long"), index)
+
+    reach = GUESSES_PER_NEIGHBOUR * sought
+    nearby = Window.partitionBy("stretch", "group").orderBy("z_order").rowsBetween(-reach, reach)
+    distances = F.sort_array(F.transform("guesses", lambda guess: _distance(axes, guess.getField)))
+    return (
+        targets.withColumn("z_order", reduce(operator.add, map(digits, range(len(axes)))))
+        .repartitionByRange("group", "z_order", "id")
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumn("guesses", F.collect_list(F.struct(*axes)).over(nearby))
+        .select(*targets.columns, F.coalesce(F.get(distances, sought - 1), F.lit(math.inf)).alias("radius"))
+        .withColumn("level", F.ceil(F.log2(F.greatest(2 * F.col("radius"), F.lit(resolution)))))
     )
+
+
+def _within_radius(targets: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each distinct place with the ``id`` and ``distance`` of every target within its radius."""
+    centres = targets.where(F.col("copy") == 1).select("group", *axes, "radius", "level")
+    # Levels are binary exponents, so there are a dozen or two.
+    levels = F.lit([row["level"] for row in centres.select("level").distinct().collect()]).cast("array<long>")
+    positions = (F.col(axis).alias(f"other_{axis}") for axis in axes)
+    filed = on_all_cores(targets).select("id", "group", *positions, F.explode(levels).alias("level"))
+    probes = on_all_cores(centres)
+
+    width, margin = F.pow(2, "level"), F.col("radius") * 1.001
+    for axis in axes:
+        first, last = (F.floor((F.col(axis) + side * margin) / width) for side in (-1, 1))
+        probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
+        filed = filed.withColumn(f"cell_{axis}", F.floor(F.col(f"other_{axis}") / width))
+
+    # The wide cell of a far-out point can hold most of the others; the join spreads such cells.
+    cell = ["group", "level", *(f"cell_{axis}" for axis in axes)]
+    pairs = spread_join(filed, materialise(probes), cell, rows_per_piece=20_000)
+    measured = pairs.withColumn("distance", _distance(axes, lambda axis: F.col(f"other_{axis}")))
+    return measured.where(F.col("distance") <= F.col("radius"))

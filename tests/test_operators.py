@@ -92,6 +92,16 @@ def test_rows_are_numbered_in_order_without_gathering_equal_ones(skewed):
     assert largest_partition(numbered) < ROWS / 4
 
 
+def test_results_stay_the_same_when_all_shuffle_output_is_lost(cluster, skewed):
+    labels = frame(cluster, "key string, label long", [("hot", 1), ("7", 2)])
+    joined = spread_join(skewed, labels, ["key"], "left", rows_per_piece=250)
+    results = [joined.rdd, number_rows(joined, ["key"], "n").rdd]
+    before = [set(result.collect()) for result in results]
+    runtime = cluster.sparkContext._jsc.sc().env()
+    runtime.mapOutputTracker().removeOutputsOnHost(runtime.blockManager().blockManagerId().host())
+    assert [set(result.collect()) for result in results] == before
+
+
 def test_a_scan_equals_windows_over_whole_groups(skewed):
     keyed = skewed.fillna({"key": "sparse"})
     keyed = keyed.withColumn("value", F.expr("if(key = 'sparse', if(id IN (2, 11999), id, NULL), value)"))
@@ -172,9 +182,22 @@ def test_neighbours_are_complete_for_tiny_groups_and_masses_of_equal_points(clus
     found = nearest_neighbours(table, "id", "kind", ["x", "y"], k=3, resolution=0.01)
     crowd = found.where("id < 1500 AND neighbour_id < 1500 AND neighbour_id != id AND distance = 0")
     assert crowd.select("id", "neighbour_id").distinct().count() == 3 * 1500
+    assert rows(found.where("id IN (1, 1499)"), "neighbour_id") == [(0,), (0,), (1,), (2,), (2,), (3,)]
     assert rows(found.where("id IN (2000, 2001, 2002)")) == [
         (2001, 1, 2002, 5.0),
         (2001, 2, 2003, 5.0),
         (2002, 1, 2001, 5.0),
         (2002, 2, 2003, 10.0),
     ]
+
+
+def test_neighbours_are_exact_in_crowds_on_lattices_and_far_out(cluster):
+    chance = np.random.default_rng(8)
+    parts = [chance.normal(0, 1e-4, (300, 3)), chance.integers(-3, 4, (500, 3)), chance.standard_cauchy((700, 3)) ** 3]
+    places = np.vstack(parts)
+    distances = np.sqrt(((places[:, None] - places) ** 2).sum(axis=2)) + np.diag(np.full(len(places), np.inf))
+    expected = np.argsort(distances, axis=1, kind="stable")[:, :4]
+    points = [(number, 0, *place) for number, place in enumerate(places.tolist())]
+    table = frame(cluster, "id long, kind long, x double, y double, z double", points)
+    found = nearest_neighbours(table, "id", "kind", ["x", "y", "z"], k=4, resolution=0.01)
+    assert [row[2] for row in rows(found)] == expected.ravel().tolist()

@@ -1,7 +1,6 @@
 """Iterative and approximate queries against exact answers computed in memory."""
 
 import math
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -95,17 +94,10 @@ def test_similar_curves_are_the_true_nearest_with_exact_distances(tables):
         WITH {WEEKS} SELECT Paciente_ID, Iden_Sexo, list(AC_Peso / 1000 ORDER BY Semana) FROM weeks
         WHERE Semana IN (40, 44, 48, 53) GROUP BY ALL HAVING count(*) = 4"""
     subjects = {patient: (sex, np.array(curve)) for patient, sex, curve in fetch(statement, tables)}
-    of_sex = {sex: np.array([c for s, c in subjects.values() if s == sex]) for sex in {s for s, _ in subjects.values()}}
-    found = rows(QUERIES["similar_growth_curves"](*tables))
-
-    wanted = +Counter({patient: min(5, len(of_sex[sex]) - 1) for patient, (sex, _) in subjects.items()})
-    assert Counter(patient for patient, _ in {(row[0], row[2]) for row in found}) == wanted
-    assert [row[:2] for row in found] == [(p, n + 1) for p in sorted(wanted) for n in range(wanted[p])]
-    assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
-    missed = 0
-    for patient, _, neighbour, distance in found:
-        (sex, curve), (other_sex, other_curve) = subjects[patient], subjects[neighbour]
-        assert neighbour != patient and other_sex == sex
-        assert distance == pytest.approx(math.dist(curve, other_curve), abs=1e-12)
-        missed += distance > np.sort(np.linalg.norm(of_sex[sex] - curve, axis=1))[:6][-1] + 1e-9
-    assert missed <= 0.02 * len(found)
+    expected = []
+    for patient, (sex, curve) in sorted(subjects.items()):
+        peers = sorted(other for other in subjects if other != patient and subjects[other][0] == sex)
+        distances = np.sqrt(((np.reshape([subjects[other][1] for other in peers], (-1, 4)) - curve) ** 2).sum(axis=1))
+        nearest = np.argsort(distances, kind="stable")[:5]
+        expected += [(patient, rank, peers[index], distances[index]) for rank, index in enumerate(nearest, 1)]
+    assert rows(QUERIES["similar_growth_curves"](*tables)) == nearly(expected, abs=1e-12)

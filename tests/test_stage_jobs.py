@@ -122,6 +122,12 @@ def test_a_table_that_lacks_its_finishing_mark_is_not_read(spark, tmp_path):
         stages.read_stage_tables(spark, str(tmp_path))
 
 
+def test_missing_curves_are_reported_before_any_work_is_done(spark, inputs, tmp_path):
+    with pytest.raises(SystemExit, match="lacks 18 of the curve files"):
+        main(["run", *inputs[:3], str(tmp_path / "nowhere"), str(tmp_path / "out")])
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_broken_document_file_stops_the_first_stage(spark, inputs, tmp_path):
     # Deliberately cut short.
     Path(inputs[0]).write_text(json_array([INFANT, INFANT])[:-40])
