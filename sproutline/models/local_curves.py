@@ -31,6 +31,9 @@ _TREND_STIFFNESS, _SPREAD_STIFFNESS = 1e6, 1e5
 _MAX_WEIGHT = 5000
 _MIN_LOG_STEP = 1e-3
 
+# In kg or cm. Larger values count as this, so that one in a thinly measured week cannot swamp the smoother.
+_ABSURD_SIZE = 1000.0
+
 
 def fit_local_curves(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     """Thresholds from -2 to +2 deviations for each sex, measure and day, which never fall or cross.
@@ -41,7 +44,7 @@ def fit_local_curves(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     """
     means = cohort_means(measurements, patients.where(F.col(SEX).isin(*SEX_NAMES)), AGE)
     day = F.least(F.col(AGE), F.lit(int(_DAYS[-1]) + 1)).alias("days")
-    sizes = per_measure(log_value=lambda measure: F.log(in_curve_unit(measure)))
+    sizes = per_measure(log_value=lambda measure: F.log(F.least(in_curve_unit(measure), F.lit(_ABSURD_SIZE))))
     with Scratch(measurements.sparkSession) as scratch:
         values = scratch.keep(means.select(sex_name(F.col(SEX)).alias("sex"), day, sizes))
         medians = _period_quantiles(values, F.col("log_value"), [0.5], 7)

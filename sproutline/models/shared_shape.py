@@ -24,8 +24,9 @@ from sproutline.plans.series import cohort_means
 from sproutline.schemas import AGE, DOUBLE, LONG, MILESTONE_WEEKS, PATIENT, STRING, TERM_DAY, WEEK, WEIGHT, record
 from sproutline.summaries import small_table
 
-# The model describes infancy. Later weeks are rare, and mostly mistyped dates.
+# The model describes infancy. Later weeks and greater weights are rare, and mostly typing errors.
 FIRST_WEEK, LAST_WEEK = 24, 104
+MAX_GRAMS = 30_000
 
 # The shape is a cubic B-spline with a coefficient on each of these days since term.
 _KNOT_STEP = 35.0
@@ -64,7 +65,8 @@ def weight_series(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     """Each cohort patient's observed weeks as two lists: the days since term, and the log weights."""
     means = cohort_means(measurements, patients, WEEK, (F.avg(AGE) - TERM_DAY).alias("days"))
     points = F.sort_array(F.collect_list(F.struct("days", F.log(WEIGHT).alias("log_weights"))))
-    series = means.where(F.col(WEEK) <= LAST_WEEK).groupBy(PATIENT).agg(points.alias("points"))
+    usable = means.where((F.col(WEEK) <= LAST_WEEK) & (F.col(WEIGHT) <= MAX_GRAMS))
+    series = usable.groupBy(PATIENT).agg(points.alias("points"))
     return series.select(PATIENT, "points.days", "points.log_weights")
 
 

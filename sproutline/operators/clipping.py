@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators.joins import spread_join
+from sproutline.operators.sizing import LOOKUP_BROADCAST_BYTES
 from sproutline.storage import Scratch, materialise
 
 # A value that passes a limit by less than this lies on it, as far as floating point can tell.
@@ -35,7 +36,8 @@ def clip_outliers(rows: DataFrame, keys: Sequence[str], value: str, deviations:
         )
         state, settled = shrinking.columns, []
         for passes in itertools.count():
-            survivors = spread_join(counts, shrinking, keys).where(F.col(value).between(F.col("low"), F.col("high")))
+            candidates = spread_join(counts, shrinking, keys, max_broadcast_bytes=LOOKUP_BROADCAST_BYTES)
+            survivors = candidates.where(F.col(value).between(F.col("low"), F.col("high")))
             groups = scratch.keep(_narrowed(survivors, state, value, deviations))
             settled.append(groups.where(~F.col("shrinks")).withColumn("passes", F.lit(passes).cast("long")))
             shrinking = groups.where("shrinks").select(*state)

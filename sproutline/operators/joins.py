@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.values import all_of
-from sproutline.operators.sizing import estimated_bytes, within_broadcast_threshold
+from sproutline.operators.sizing import broadcast_threshold, estimated_bytes
 
-ROWS_PER_PIECE = 200_000
+ROWS_PER_PIECE = 20_000
 MAX_PIECES = 100_000
 MAX_HOT_KEYS = 10_000
 
@@ -47,17 +47,19 @@ def spread_join(
     *,
     rows_per_piece: int = ROWS_PER_PIECE,
     spread_by: Column | None = None,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``rows``, null included, overloads a task.
 
-    If ``other`` is within the session's broadcast threshold, ``rows`` is not shuffled at all. Otherwise
-    the busiest keys are cut into pieces of about ``rows_per_piece`` rows, and their partners in ``other``
-    are repeated for each piece. Rows are dealt to pieces by ``spread_by``, or else by their input
-    partition, which separates even identical rows and is the same when a task is run again.
+    If ``other`` is within ``max_broadcast_bytes``, by default the session's threshold, ``rows`` is not
+    shuffled at all. Otherwise the busiest keys are cut into pieces of about ``rows_per_piece`` rows, and
+    their partners in ``other`` are repeated for each piece. Rows are dealt to pieces by ``spread_by``, or
+    else by their input partition, which separates even identical rows and is the same when a task is rerun.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the repeated partners")
-    if within_broadcast_threshold(other):
+    limit = broadcast_threshold(rows.sparkSession) if max_broadcast_bytes is None else max_broadcast_bytes
+    if estimated_bytes(other) <= limit:
         return rows.join(F.broadcast(other), list(keys), how)
 
     key_hash = _hash_of(rows.select(*keys)).alias("_key_hash")

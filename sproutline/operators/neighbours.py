@@ -101,6 +101,6 @@ def _within_radius(targets: DataFrame, axes: Sequence[str]) -> DataFrame:
 
     # The wide cell of a far-out point can hold most of the others; the join spreads such cells.
     cell = ["group", "level", *(f"cell_{axis}" for axis in axes)]
-    pairs = spread_join(filed, materialise(probes), cell, rows_per_piece=20_000)
+    pairs = spread_join(filed, materialise(probes), cell)
     measured = pairs.withColumn("distance", _distance(axes, lambda axis: F.col(f"other_{axis}")))
     return measured.where(F.col("distance") <= F.col("radius"))

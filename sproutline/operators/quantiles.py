@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.values import any_of
 from sproutline.operators.joins import spread_join
+from sproutline.operators.sizing import LOOKUP_BROADCAST_BYTES
 from sproutline.storage import materialise
 
 # Histogram bins are equally wide on a logarithmic scale: about 0.1% of their values.
@@ -48,7 +49,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     )
     wanted_bins = materialise(histogram.where(any_of(holds(rank) for rank in ranks)).drop("count"))
     ranked_values = (
-        spread_join(binned, wanted_bins, bin_key)
+        spread_join(binned, wanted_bins, bin_key, max_broadcast_bytes=LOOKUP_BROADCAST_BYTES)
         .groupBy(*bin_key, "n", "_before", value)
         .count()
         .withColumn("_before", F.col("_before") + counted_before(bin_key, value))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOOKUP_BROADCAST_BYTES = 32 << 20
@@ -16,10 +16,9 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def within_broadcast_threshold(frame: DataFrame) -> bool:
-    """Whether a frame is no larger than the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= threshold
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +44,11 @@ ENTRY = "id: %s"
 
 def null_audit(documents: DataFrame, code_documents: DataFrame) -> DataFrame:
     """One row per section or visit that is dropped for a missing value, naming its first null field."""
+    codes = records.code_fields(code_documents)
+    fields = NULL_CHECKS | {CODE_CHECK: codes.drop(PATIENT).columns}
 
     def findings(rows: DataFrame, *checks: str) -> DataFrame:
-        verdicts = rows.select(PATIENT, *(first_missing(NULL_CHECKS[check]).alias(check) for check in checks))
+        verdicts = rows.select(PATIENT, *(first_missing(fields[check]).alias(check) for check in checks))
         listed = verdicts.unpivot(PATIENT, list(checks), "table_name", "column_name")
         return listed.where(F.isnotnull("column_name")).select("table_name", "column_name", PATIENT)
 
@@ -52,7 +56,7 @@ def null_audit(documents: DataFrame, code_documents: DataFrame) -> DataFrame:
     return (
         findings(records.document_fields(documents), *once_per_document)
         .unionByName(findings(records.listed_visits(documents), VISIT_CHECK))
-        .unionByName(findings(records.code_fields(code_documents), CODE_CHECK))
+        .unionByName(findings(codes, CODE_CHECK))
     )
 
 
@@ -79,11 +83,13 @@ def duplicate_audit(candidates: DataFrame, patients: DataFrame, sheet: DataFrame
     )
 
 
-def cleaning_report(nulls: DataFrame, duplicates: DataFrame) -> DataFrame:
+def cleaning_report(
+    nulls: DataFrame, duplicates: DataFrame, code_fields: Sequence[str] = records.IDENTITY_CODE
+) -> DataFrame:
     """The numbered lines that list the ids in a :func:`null_audit` and a :func:`duplicate_audit`."""
     null_headings = {
         f"{check}.{field}": NULLS_HEADING.format(check, field)
-        for check, fields in NULL_CHECKS.items()
+        for check, fields in (NULL_CHECKS | {CODE_CHECK: code_fields}).items()
         for field in fields
     }
     outline = {

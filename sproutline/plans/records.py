@@ -68,14 +68,13 @@ def complete_section(documents: DataFrame, section: tuple[str, ...], *also: str)
 
 
 def code_fields(code_documents: DataFrame) -> DataFrame:
-    """The site and code of each code document, as far as it has them."""
-    fields = (f"Identificacion.{name}" for name in IDENTITY_CODE)
-    return code_documents.select(F.col("_id").alias(PATIENT), *fields)
+    """The code, the site and any further declared fields of each code document, as far as it has them."""
+    return code_documents.select(F.col("_id").alias(PATIENT), "Identificacion.*")
 
 
 def identity_codes(code_documents: DataFrame) -> DataFrame:
-    """The patients who have both a site and a code; a code means nothing without its site."""
-    return code_fields(code_documents).where(all_present(IDENTITY_CODE))
+    """The patients whose code document is complete; a code means nothing without its site."""
+    return code_fields(code_documents).dropna()
 
 
 def visit_fields(visit: Column) -> dict[str, Column]:

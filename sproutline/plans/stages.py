@@ -7,6 +7,7 @@ import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sproutline.plans.cleaning import cleaning_report, duplicate_audit, null_audit
 from sproutline.plans.patients import enriched_patients, patient_candidates, patient_table
@@ -49,15 +50,17 @@ def normalise(
     sheet_path: str,
     output_dir: str,
     *,
+    code_schema: StructType = CODE_DOCUMENTS,
     resume: bool = False,
 ) -> DataFrame:
     """First stage: write the measurement table, both patient tables, the audits and the cleaning report.
 
     Returns the written measurements. All earlier outputs are replaced, unless ``resume`` is set and
-    they come from a finished run over the same, unchanged input files.
+    they come from a finished run over the same, unchanged input files. Fields that a wider ``code_schema``
+    declares beside site and code are required just like them, and are added to the patient table.
     """
     paths = [documents_path, codes_path, sheet_path]
-    inputs = {"paths": paths, "files": fingerprint(spark, *paths)}
+    inputs = {"paths": paths, "files": fingerprint(spark, *paths), "code_schema": code_schema.simpleString()}
     done = {"finished": True, "inputs": inputs}
     outputs_finished = all(is_finished(spark, f"{output_dir}/{name}") for name in FIRST_STAGE_OUTPUTS)
     if resume and outputs_finished and _progress(spark, output_dir) == done:
@@ -71,7 +74,7 @@ def normalise(
         documents, codes, sheet = side_by_side(
             spark,
             lambda: scratch.keep(read_documents(spark, documents_path).drop("Notas")),
-            lambda: scratch.keep(read_documents(spark, codes_path, CODE_DOCUMENTS)),
+            lambda: scratch.keep(read_documents(spark, codes_path, code_schema)),
             lambda: scratch.keep(read_feeding_sheet(spark, sheet_path)),
         )
         candidates, written, nulls = side_by_side(
@@ -86,7 +89,8 @@ def normalise(
             lambda: write_table(duplicate_audit(candidates, patients, sheet), f"{output_dir}/duplicate_audit"),
             lambda: write_table(enriched_patients(patients, sheet), f"{output_dir}/{ENRICHED_PATIENT_TABLE}"),
         )
-    write_report(cleaning_report(nulls, duplicates), f"{output_dir}/{CLEANING_REPORT}")
+    code_fields = code_schema["Identificacion"].dataType.names
+    write_report(cleaning_report(nulls, duplicates, code_fields), f"{output_dir}/{CLEANING_REPORT}")
     progress.write_text(json.dumps(done))
     return written
 

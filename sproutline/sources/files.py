@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sproutline.storage import Location
+from sproutline.summaries import small_table
 
 
 def read_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
     """``path`` (relative), ``delivered_at`` and ``content`` of a file, or of the files below a folder."""
-    files = _listing(spark, location, pattern)
+    files = _with_empty_files(_listing(spark, location, pattern))
     relative = F.substr("path", F.lit(len(Location(spark, location).qualified()) + 2))
     return files.select(
         F.when(relative != "", relative).otherwise(F.substring_index("path", "/", -1)).alias("path"),
@@ -28,3 +32,11 @@ def fingerprint(spark: SparkSession, *locations: str) -> str:
 
 def _listing(spark: SparkSession, locations: str | list[str], pattern: str) -> DataFrame:
     return spark.read.load(locations, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+
+
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of no bytes but gives them no row, which would hide an upload that failed."""
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = small_table(files.sparkSession, path=pa.array(paths, pa.string()))
+    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True)

@@ -13,43 +13,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sproutline.operators.joins import possible_matches, spread_join
-from sproutline.operators.sizing import estimated_bytes
 from sproutline.schemas import BOOLEAN, LONG, record
 from sproutline.storage import SUCCESS_MARKER, Location, replacing
 
 log = logging.getLogger(__name__)
 
-# A folder holds the whole table, one write's changes, or all the changes since the last snapshot.
-_SNAPSHOT, _CHANGE, _DIGEST = "snapshot", "change", "digest"
-
-# Which of the folders in use a new one of each kind takes the place of.
-_FOLDED = {_SNAPSHOT: slice(0, None), _CHANGE: slice(0, 0), _DIGEST: slice(1, None)}
-
-# A new snapshot rewrites every row, which pays once the changes have grown to this share of the old one.
-_CHANGED_SHARE_FOR_SNAPSHOT = 0.25
+# A folder is rewritten only once the later ones add up to this share of its size. A row is then copied a
+# logarithmic number of times in its life, however small the writes are beside the table.
+_GROWTH_BEFORE_FOLDING = 0.5
 
 
 class _Folder(NamedTuple):
+    """What the writes ``first`` to ``version`` changed, taken together."""
+
     version: int
-    kind: str
+    first: int
     path: str
 
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
-    """A table kept as numbered Parquet folders: a snapshot, followed by the changes made since.
+    """A table kept as a series of numbered Parquet folders.
 
     A write adds one folder with only the rows it changes, and counts once Spark has marked that folder
     finished; a crash therefore leaves the table as it was. Readers take each key from the last folder
-    that mentions it. So that they need not open many, every ``max_changes`` changes are folded into
-    one folder. A table has one writer at a time, and no key holds very many rows.
+    that mentions it. So that they never open more than ``max_folders``, a write now and then folds the
+    small recent folders into its own. A table has one writer at a time, and no key holds very many rows.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
-    max_changes: int = 16
+    max_folders: int = 24
     pinned_version: int | None = None
 
     def at(self, version: int) -> StoredTable:
@@ -75,26 +71,29 @@ class StoredTable:
         In a table without keys, the rows are appended. Columns go by name; absent ones are null.
         """
         finished = self._finished_folders()
-        versions = [folder.version for folder in finished]
-        version = max(versions, default=-1) + 1 if self.pinned_version is None else self.pinned_version
-        if version in versions:
+        next_version = finished[-1].version + 1 if finished else 0
+        version = next_version if self.pinned_version is None else self.pinned_version
+        if version < next_version:
             log.info("Version %d of %s is already stored", version, self.path)
             return
         live = self._live(finished)
         change = rows.to(self.schema).withColumn("_removed", F.lit(False))
-        if live and remove is not None:
+        if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias("_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
 
-        kind = self._next_kind(live)
-        if folded := live[_FOLDED[kind]]:
-            untouched = self._keyed(self._latest(folded)).join(self._keyed(change), "_key", "left_anti")
-            change = change.unionByName(untouched.select(*change.columns))
-        if kind == _SNAPSHOT:
+        folded = self._due_for_folding(live)
+        if folded:
+            earlier = self._latest(folded)
+            if self.keys:
+                earlier = self._keyed(earlier).join(self._keyed(change), "_key", "left_anti")
+            change = change.unionByName(earlier.select(*change.columns))
+        if folded == live:
             change = change.where(~F.col("_removed"))
-        stamped = change.withColumn("_version", F.lit(version).cast("long"))
-        replacing(stamped).parquet(f"{self.path}/{version:010d}.{kind}")
-        log.info("Stored version %d of %s as a %s", version, self.path, kind)
+
+        folder = f"{self.path}/{version:010d}-from-{folded[0].first if folded else version}"
+        replacing(change.withColumn("_version", F.lit(version).cast("long"))).parquet(folder)
+        log.info("Wrote %s", folder)
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a reader nor a replay needs any more, for a retention job to expire."""
@@ -102,13 +101,13 @@ class StoredTable:
         needed = {*self._live(finished), *self._live(finished[:-1])}
         return [folder.path for folder in finished if folder not in needed]
 
-    def _next_kind(self, live: Sequence[_Folder]) -> str:
-        if not live:
-            return _SNAPSHOT
-        if not self.keys or len(live) <= self.max_changes:
-            return _CHANGE
-        snapshot, changes = (estimated_bytes(self._scan(folders)) for folders in (live[:1], live[1:]))
-        return _SNAPSHOT if changes >= _CHANGED_SHARE_FOR_SNAPSHOT * snapshot else _DIGEST
+    def _due_for_folding(self, live: list[_Folder]) -> list[_Folder]:
+        """The last folders, whose place the next one should take."""
+        if len(live) < self.max_folders:
+            return []
+        sizes = [Location(self.spark, folder.path).size() for folder in live]
+        outgrown = (i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= _GROWTH_BEFORE_FOLDING * size)
+        return live[next(outgrown, len(live) - 1) :]
 
     def _latest(self, folders: Sequence[_Folder], wanted: DataFrame | None = None) -> DataFrame:
         """What the last of the folders to mention each key says about it, removals included."""
@@ -134,18 +133,14 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
     def _finished_folders(self) -> list[_Folder]:
-        folders = []
-        for marker in Location(self.spark, f"{self.path}/[0-9]*.*/{SUCCESS_MARKER}").matches():
-            path = posixpath.dirname(marker)
-            version, kind = posixpath.basename(path).split(".")
-            folders.append(_Folder(int(version), kind, path))
-        return folders
+        markers = Location(self.spark, f"{self.path}/*-from-*/{SUCCESS_MARKER}").matches()
+        paths = map(posixpath.dirname, markers)
+        return [_Folder(*map(int, posixpath.basename(path).split("-from-")), path) for path in paths]
 
     def _live(self, finished: Sequence[_Folder]) -> list[_Folder]:
-        """The last snapshot that this view may see, and the changes after it."""
+        """The folders that this view may see and that no later one of those has folded in."""
         live: list[_Folder] = []
         for folder in finished:
             if self.pinned_version is None or folder.version < self.pinned_version:
-                del live[_FOLDED[folder.kind]]
-                live.append(folder)
+                live = [*(earlier for earlier in live if earlier.version < folder.first), folder]
         return live

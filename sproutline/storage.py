@@ -39,6 +39,10 @@ class Location:
         """The existing paths that match this location as a glob pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._files.globStatus(self._path) or ())
 
+    def size(self) -> int:
+        """The bytes in this file, or in all the files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -6,6 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -72,8 +74,24 @@ class StreamJob(ABC):
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """A stream of feed entries in which each ``feed_id`` appears once. Only the ids are kept as state."""
-    return feed.dropDuplicates(["feed_id"])
+    """A stream of feed entries in which each ``feed_id`` appears once."""
+    return first_of_each(feed, ["feed_id"])
+
+
+def first_of_each(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """A stream in which each key appears once, ever. Only the keys are kept as state.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` shuffles every copy, so a sender stuck in a retry
+    loop would swamp one task. Copies are therefore thinned out within each Arrow batch first.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("place", pa.array(np.arange(len(batch))))
+            firsts = places.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(keys)
 
 
 @contextmanager

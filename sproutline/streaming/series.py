@@ -25,7 +25,7 @@ from sproutline.schemas import (
     record,
 )
 from sproutline.storage import Scratch
-from sproutline.streaming.job import StreamJob, first_deliveries
+from sproutline.streaming.job import StreamJob, first_deliveries, first_of_each
 
 FEED_WEEKS = record(Paciente_ID=STRING, Semana=LONG, **dict.fromkeys(SIZES, DOUBLE), observations=LONG)
 EPISODES = record(
@@ -95,7 +95,8 @@ class CareEpisodes(StreamJob):
         self.episodes = self.table("episodes", EPISODES, [PATIENT])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        entries = first_deliveries(feed.dropna(subset=[PATIENT, VISIT_TIME]))
+        dated = feed.dropna(subset=[PATIENT, VISIT_TIME])
+        entries = first_deliveries(dated.select("feed_id", PATIENT, SITE, VISIT_TIME))
         as_spans = entries.select(PATIENT, VISIT_TIME, VISIT_TIME, F.lit(1).cast("long"), SITE, "feed_id")
         return as_spans.toDF(*EPISODES.names)
 
@@ -127,9 +128,10 @@ class SiteWeeklyLoad(StreamJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         dated = feed.dropna(subset=VISIT_TIME).withColumn("week_start", utc_week_start(VISIT_TIME))
-        sightings = dated.select(*self.weeks.keys, PATIENT).dropna(subset=PATIENT).dropDuplicates()
+        sighting = [*self.weeks.keys, PATIENT]
+        sightings = first_of_each(dated.select(*sighting).dropna(subset=PATIENT), sighting)
         return (
-            first_deliveries(dated.drop(PATIENT))
+            first_deliveries(dated.select("feed_id", *self.weeks.keys, VISIT, VISIT_TIME, "received_at"))
             .unionByName(sightings, allowMissingColumns=True)
             .groupBy(*self.weeks.keys)
             .agg(

@@ -77,7 +77,7 @@ def test_a_refresh_rewrites_only_touched_patients_and_leaves_no_stale_week(spark
     store.refresh(frame(spark, "visit_feed", feed))
     weeks = store.bands.read().groupBy("Paciente_ID", "refreshed").count()
     assert rows(weeks) == [("joins", True, 1), ("shortened", True, 2), ("untouched", False, 4)]
-    assert spark.read.parquet(f"{tmp_path}/bands/*.change").where("Paciente_ID = 'untouched'").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/bands/*-from-1").where("Paciente_ID = 'untouched'").isEmpty()
 
 
 def test_workbooks_load_in_any_order_and_loading_one_again_changes_nothing(spark, tmp_path):

@@ -91,6 +91,7 @@ def test_workbooks_are_typed_by_header_and_broken_files_are_set_aside(spark, tmp
         "site 7/año 100%.xlsx": good,
         "header only.xlsx": workbook([KEYS]),
         "cut short.xlsx": good[:-30],
+        "empty.xlsx": b"",
         "no site.xlsx": workbook([["Iden_Codigo", "iden_sede"], [1, 1]]),
         "late header.xlsx": workbook({2: KEYS, 3: [1, 1]}),
     }
@@ -102,6 +103,7 @@ def test_workbooks_are_typed_by_header_and_broken_files_are_set_aside(spark, tmp
     ]
     assert rows(spark.read.parquet(f"{tmp_path}/out/refused_workbooks")) == [
         ("cut short.xlsx", "not a complete workbook (BadZipFile)"),
+        ("empty.xlsx", "not a complete workbook (BadZipFile)"),
         ("late header.xlsx", "the header lacks Iden_Codigo and Iden_Sede"),
         ("no site.xlsx", "the header lacks Iden_Sede"),
     ]

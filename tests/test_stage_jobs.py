@@ -8,6 +8,7 @@ import pytest
 
 from sproutline.__main__ import main
 from sproutline.plans import sql, stages
+from sproutline.schemas import LONG, STRING, record
 from tests import builders
 from tests.awkward_tables import awkward_tables
 from tests.builders import as_json, code_document, document, visit, workbook, write_files
@@ -122,6 +123,18 @@ def test_a_table_that_lacks_its_finishing_mark_is_not_read(spark, tmp_path):
         stages.read_stage_tables(spark, str(tmp_path))
 
 
+def test_further_code_fields_are_required_and_carried_when_declared(spark, inputs, tmp_path):
+    codes = [code_document(name, 1, code) for code, name in enumerate(["01", "02"])]
+    codes[0]["Identificacion"]["Iden_Ciudad"] = "Norte"
+    write_files(tmp_path, {"codes.json": json_array(codes), "patients.json": json_array([INFANT, document("02")])})
+    schema = record(_id=STRING, Identificacion=record(Iden_Codigo=LONG, Iden_Sede=LONG, Iden_Ciudad=STRING))
+    stages.normalise(spark, *inputs[:3], str(tmp_path / "out"), code_schema=schema)
+    patients = spark.read.parquet(f"{tmp_path}/out/{stages.PATIENT_TABLE}")
+    assert rows(patients, "Paciente_ID", "Iden_Codigo", "Iden_Ciudad") == [("01", 0, "Norte"), ("02", None, None)]
+    heading, listed = report_text(tmp_path / "out" / stages.CLEANING_REPORT)[3:5]
+    assert "'Identificacion_codigo', en la columna 'Iden_Ciudad'" in heading and listed == "id: 02"
+
+
 def test_missing_curves_are_reported_before_any_work_is_done(spark, inputs, tmp_path):
     with pytest.raises(SystemExit, match="lacks 18 of the curve files"):
         main(["run", *inputs[:3], str(tmp_path / "nowhere"), str(tmp_path / "out")])

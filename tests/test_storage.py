@@ -40,9 +40,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("max_changes", [1, 32])
-def test_writes_replace_and_remove_all_rows_of_a_key(cluster, pairs, tmp_path, max_changes):
-    table = stored(cluster, tmp_path, max_changes=max_changes)
+@pytest.mark.parametrize("max_folders", [1, 2, 24])
+def test_writes_replace_and_remove_all_rows_of_a_key(cluster, pairs, tmp_path, max_folders):
+    table = stored(cluster, tmp_path, max_folders=max_folders)
     assert rows(table.read()) == [] and table.superseded_folders() == []
     table.write(pairs(("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4), ("e", 0), ("e", 0)))
     table.write(pairs(("a", 5), (None, 6)), remove=pairs(("a", 0), ("b", 0), ("c", 0)))
@@ -51,7 +51,7 @@ def test_writes_replace_and_remove_all_rows_of_a_key(cluster, pairs, tmp_path, m
     assert rows(table.read()) == [(None, 6), ("b", 7), ("b", 8), ("d", 9), ("e", 0), ("e", 0)]
     assert rows(table.read(only=pairs(("a", 0), ("b", 0), ("b", 0)).select("key"))) == [("b", 7), ("b", 8)]
     superseded = [Path(folder).name for folder in table.superseded_folders()]
-    assert superseded == (["0000000000.snapshot", "0000000001.change"] if max_changes == 1 else [])
+    assert [name[:10] for name in superseded] == (["0000000000", "0000000001"] if max_folders <= 2 else [])
 
 
 def test_a_few_keys_of_a_large_table_are_read_as_they_now_stand(cluster, pairs, tmp_path):
@@ -68,15 +68,22 @@ def test_a_few_keys_of_a_large_table_are_read_as_they_now_stand(cluster, pairs,
 
 
 def test_a_few_changes_are_folded_together_without_rewriting_a_large_table(spark, tmp_path):
-    table = stored(spark, tmp_path, max_changes=2)
+    table = stored(spark, tmp_path, max_folders=3)
     table.write(spark.range(100_000).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value")))
     for step in range(1, 6):
         table.write(frame(spark, COLUMNS, [("0", -step)]), remove=frame(spark, COLUMNS, [(str(step), None)]))
-    kinds = [folder.suffix for folder in sorted(tmp_path.iterdir())]
-    assert kinds == [".snapshot", ".change", ".change", ".digest", ".change", ".digest"]
+    assert [int(folder.name.split("-")[-1]) for folder in sorted(tmp_path.iterdir())] == [0, 1, 2, 1, 4, 1]
     assert rows(table.read().where("value < 7")) == [("0", -5), ("6", 6)]
 
 
+def test_folding_keeps_every_appended_row(spark, tmp_path):
+    table = stored(spark, tmp_path, keys=(), max_folders=2)
+    for _ in range(5):
+        table.write(frame(spark, COLUMNS, [("a", 1)]))
+    assert rows(table.read()) == [("a", 1)] * 5
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+
+
 def test_a_replayed_step_sees_the_same_past_and_writes_once(cluster, pairs, tmp_path):
     table = stored(cluster, tmp_path, keys=())
     for version in (0, 1, 1):

@@ -1,5 +1,7 @@
 """Streams must end the same however their input is cut, ordered, repeated or interrupted."""
 
+import dataclasses
+
 import pytest
 
 from sproutline.catalogue import QUERIES
@@ -7,6 +9,7 @@ from sproutline.sources.tables import stream_table
 from sproutline.streaming import sql
 from sproutline.streaming.job import STATE_STORE_DEFAULTS
 from sproutline.streaming.series import CareEpisodes
+from tests.awkward_tables import awkward_tables
 from tests.builders import document, entry, export, moment, visit, write_tables
 from tests.comparing import assert_same_rows, rows, run_sql
 from tests.deliveries import run_in_pieces
@@ -23,6 +26,25 @@ def test_a_stream_that_crashes_between_batches_equals_the_batch_query(spark, awk
     assert_same_rows(run_in_pieces(spark, name, tmp_path), run_sql(getattr(sql, name.upper()), awkward_dir))
 
 
+def test_a_mass_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    folder = write_tables(tmp_path, visit_feed=[entry(1, "a", 1, 0), entry(2, "a", 2, 9)] * 15_000)
+    job = CareEpisodes(spark, str(tmp_path / "out"))
+    query = job.start(stream_table(spark, folder, "visit_feed"))
+    query.awaitTermination()
+    assert rows(job.result(), "entries") == [(2,)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_a_backlog_of_many_small_batches_ends_like_one_large_batch(spark, awkward_dir, tmp_path):
+    for piece in range(9):
+        write_tables(tmp_path, visit_feed=awkward_tables()["visit_feed"][piece::9])
+    job = CareEpisodes(spark, str(tmp_path / "out"))
+    job.episodes = dataclasses.replace(job.episodes, max_folders=3)
+    result = job.catch_up(stream_table(spark, str(tmp_path), "visit_feed", bytes_per_batch=1))
+    assert_same_rows(result, run_sql(sql.STREAM_CARE_EPISODES, awkward_dir))
+    assert job.episodes.superseded_folders()
+
+
 def test_alerts_are_raised_revised_and_withdrawn(deliver):
     def alerts_after(*feed):
         return rows(deliver("stream_weight_loss_alerts", visit_feed=feed), "V_id", "previous_V_id", "loss_grams")
