@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sproutline.plans import cleaning, exports, patients, records, series, stages, standards, validation
+from sproutline import outputs
+from sproutline.plans import cleaning, exports, patients, records, series, standards, validation
 from sproutline.schemas import PATIENT, SEX, SITE_AND_CODE
 from sproutline.sources.feeding import typed_sheet
 from sproutline.sources.reports import write_report
@@ -63,20 +64,20 @@ def scan_patient_exports(spark: SparkSession, data_dir: str, output_dir: str | N
 def patient_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the patients whose site and code are unambiguous."""
     table = patients.patient_table(_candidates(spark, data_dir))
-    return write_table(table, f"{output_folder(spark, output_dir)}/{stages.PATIENT_TABLE}")
+    return write_table(table, f"{output_folder(spark, output_dir)}/{outputs.PATIENT_TABLE}")
 
 
 def enriched_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the patients with their feeding and oxygen answers."""
     unambiguous = patients.patient_table(_candidates(spark, data_dir))
     table = patients.enriched_patients(unambiguous, _sheet(spark, data_dir))
-    return write_table(table, f"{output_folder(spark, output_dir)}/{stages.ENRICHED_PATIENT_TABLE}")
+    return write_table(table, f"{output_folder(spark, output_dir)}/{outputs.ENRICHED_PATIENT_TABLE}")
 
 
 def null_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the list of sections and visits that are dropped for a missing value."""
     audit = cleaning.null_audit(*read_tables(spark, data_dir, "patient_docs", "code_docs"))
-    return write_table(audit, f"{output_folder(spark, output_dir)}/null_audit")
+    return write_table(audit, f"{output_folder(spark, output_dir)}/{outputs.NULL_AUDIT}")
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,7 +85,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     with Scratch(spark) as scratch:
         candidates = scratch.keep(_candidates(spark, data_dir))
         audit = cleaning.duplicate_audit(candidates, patients.patient_table(candidates), _sheet(spark, data_dir))
-        return write_table(audit, f"{output_folder(spark, output_dir)}/duplicate_audit")
+        return write_table(audit, f"{output_folder(spark, output_dir)}/{outputs.DUPLICATE_AUDIT}")
 
 
 def cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,7 +94,7 @@ def cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     audits = side_by_side(
         spark, lambda: null_audit(spark, data_dir, folder), lambda: duplicate_audit(spark, data_dir, folder)
     )
-    return write_report(cleaning.cleaning_report(*audits), f"{folder}/{stages.CLEANING_REPORT}")
+    return write_report(cleaning.cleaning_report(*audits), f"{folder}/{outputs.CLEANING_REPORT}")
 
 
 def validated_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def validated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_failures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every patient and measurement that validation removes, under each rule it fails."""
     failures = validation.validation_failures(*read_tables(spark, data_dir, *STAGE_TABLES))
-    return write_table(failures, f"{output_folder(spark, output_dir)}/validation_failures")
+    return write_table(failures, f"{output_folder(spark, output_dir)}/{outputs.VALIDATION_FAILURES}")
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,13 +123,13 @@ def validation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the validation failures and their text report; returns the report's lines."""
     folder = output_folder(spark, output_dir)
     lines = validation.validation_report(validation_failures(spark, data_dir, folder))
-    return write_report(lines, f"{folder}/{stages.VALIDATION_REPORT}")
+    return write_report(lines, f"{folder}/{outputs.VALIDATION_REPORT}")
 
 
 def growth_restriction_flags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the cohort's patients with their restriction flags for birth and arrival."""
     flagged = standards.restriction_flags(*read_tables(spark, data_dir, *STAGE_TABLES, "percentile_curves"))
-    return write_table(flagged, f"{output_folder(spark, output_dir)}/{stages.FLAGGED_PATIENT_TABLE}")
+    return write_table(flagged, f"{output_folder(spark, output_dir)}/{outputs.FLAGGED_PATIENT_TABLE}")
 
 
 def weekly_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sproutline.outputs import (
+    APPLIED_DEVIATIONS,
+    APPLIED_PERCENTILES,
+    BAND_TABLE,
+    CLEANING_REPORT,
+    DUPLICATE_AUDIT,
+    ENRICHED_PATIENT_TABLE,
+    FLAGGED_PATIENT_TABLE,
+    MEASUREMENT_TABLE,
+    NULL_AUDIT,
+    PATIENT_TABLE,
+    VALIDATION_FAILURES,
+    VALIDATION_REPORT,
+)
 from sproutline.plans.cleaning import cleaning_report, duplicate_audit, null_audit
 from sproutline.plans.patients import enriched_patients, patient_candidates, patient_table
 from sproutline.plans.records import measurements
@@ -24,15 +38,6 @@ from sproutline.storage import Location, Scratch, is_finished, side_by_side, wri
 
 log = logging.getLogger(__name__)
 
-# The names under which the charts and their users expect the outputs.
-MEASUREMENT_TABLE = "antropometrias_nacimiento_evoluciones"
-PATIENT_TABLE = "pacientes"
-ENRICHED_PATIENT_TABLE = "pacientes_alim_ox"
-CLEANING_REPORT = "reporte.txt"
-FLAGGED_PATIENT_TABLE = "pacientes_banderas"
-BAND_TABLE = "ant_interpoladas_rangos"
-VALIDATION_REPORT = "reporte_antropometrias.txt"
-
 FIRST_STAGE_OUTPUTS = (MEASUREMENT_TABLE, PATIENT_TABLE, ENRICHED_PATIENT_TABLE, CLEANING_REPORT)
 
 # Says whether the first stage's last run reached its end, and which inputs it had.
@@ -81,12 +86,12 @@ def normalise(
             spark,
             lambda: scratch.keep(patient_candidates(documents, codes)),
             lambda: write_table(measurements(documents), f"{output_dir}/{MEASUREMENT_TABLE}"),
-            lambda: write_table(null_audit(documents, codes), f"{output_dir}/null_audit"),
+            lambda: write_table(null_audit(documents, codes), f"{output_dir}/{NULL_AUDIT}"),
         )
         patients = write_table(patient_table(candidates), f"{output_dir}/{PATIENT_TABLE}")
         duplicates, _ = side_by_side(
             spark,
-            lambda: write_table(duplicate_audit(candidates, patients, sheet), f"{output_dir}/duplicate_audit"),
+            lambda: write_table(duplicate_audit(candidates, patients, sheet), f"{output_dir}/{DUPLICATE_AUDIT}"),
             lambda: write_table(enriched_patients(patients, sheet), f"{output_dir}/{ENRICHED_PATIENT_TABLE}"),
         )
     code_fields = code_schema["Identificacion"].dataType.names
@@ -120,7 +125,8 @@ def annotate(
 ) -> DataFrame:
     """Second stage: write the weekly bands, the flagged patients, the failures and the validation report.
 
-    Returns the written bands. See ``weekly_bands`` and ``read_curves`` for the options.
+    The curves that were applied are saved beside them. Returns the written bands. See ``weekly_bands``
+    and ``read_curves`` for the options.
     """
     measured, patients = read_stage_tables(spark, stage_dir)
     deviations, percentiles = read_curves(
@@ -136,10 +142,14 @@ def annotate(
         write_table(restriction_flags(measured, patients, percentiles), f"{output_dir}/{FLAGGED_PATIENT_TABLE}")
 
     def write_failures() -> None:
-        failures = write_table(validation_failures(measured, patients), f"{output_dir}/validation_failures")
+        failures = write_table(validation_failures(measured, patients), f"{output_dir}/{VALIDATION_FAILURES}")
         write_report(validation_report(failures), f"{output_dir}/{VALIDATION_REPORT}")
 
-    return side_by_side(spark, write_bands, write_flags, write_failures)[0]
+    def write_curves() -> None:
+        write_table(deviations, f"{output_dir}/{APPLIED_DEVIATIONS}")
+        write_table(percentiles, f"{output_dir}/{APPLIED_PERCENTILES}")
+
+    return side_by_side(spark, write_bands, write_flags, write_failures, write_curves)[0]
 
 
 def run_both_stages(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sproutline import schemas
+from sproutline import outputs, schemas
+from sproutline.storage import Location, is_finished
 
 SCHEMAS = {
     "patient_docs": schemas.PATIENT_DOCUMENTS,
@@ -22,10 +23,22 @@ SCHEMAS = {
 
 STAGE_TABLES = ("stage_measurements", "stage_patients")
 
+# What the two stages call these tables, so that analyses can run straight on their output folder.
+AS_STAGE_OUTPUT = {
+    "stage_measurements": outputs.MEASUREMENT_TABLE,
+    "stage_patients": outputs.ENRICHED_PATIENT_TABLE,
+    "sd_curves": outputs.APPLIED_DEVIATIONS,
+    "percentile_curves": outputs.APPLIED_PERCENTILES,
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the file or folder ``<data_dir>/<name>.parquet``, or else the stages' finished table of that kind."""
+    path = f"{data_dir}/{name}.parquet"
+    if name in AS_STAGE_OUTPUT and not Location(spark, path).exists():
+        written = f"{data_dir}/{AS_STAGE_OUTPUT[name]}"
+        path = written if is_finished(spark, written) else path
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

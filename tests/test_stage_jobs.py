@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from sproutline import outputs
 from sproutline.__main__ import main
 from sproutline.plans import sql, stages
 from sproutline.schemas import LONG, STRING, record
@@ -62,22 +63,22 @@ def test_both_stages_write_every_output(cluster, awkward_dir, tmp_path):
         str(out),
     )
     assert_same_rows(bands, run_sql(sql.DOCUMENT_GROWTH_BANDS, awkward_dir))
-    stored_order = pq.read_table(out / stages.BAND_TABLE, columns=["Paciente_ID", "AC_EG_Dias"])
+    stored_order = pq.read_table(out / outputs.BAND_TABLE, columns=["Paciente_ID", "AC_EG_Dias"])
     assert stored_order.equals(stored_order.sort_by([(name, "ascending") for name in stored_order.column_names]))
 
     between_stages = builders.write_tables(
         tmp_path / "between",
-        stage_measurements=pq.read_table(out / stages.MEASUREMENT_TABLE).to_pylist(),
-        stage_patients=pq.read_table(out / stages.ENRICHED_PATIENT_TABLE).to_pylist(),
+        stage_measurements=pq.read_table(out / outputs.MEASUREMENT_TABLE).to_pylist(),
+        stage_patients=pq.read_table(out / outputs.ENRICHED_PATIENT_TABLE).to_pylist(),
         percentile_curves=tables["percentile_curves"],
     )
     for name, statement, source in [
-        (stages.MEASUREMENT_TABLE, sql.MEASUREMENTS, awkward_dir),
-        (stages.PATIENT_TABLE, sql.PATIENT_TABLE, awkward_dir),
-        (stages.ENRICHED_PATIENT_TABLE, sql.ENRICHED_PATIENTS, awkward_dir),
-        (stages.CLEANING_REPORT, sql.CLEANING_REPORT, awkward_dir),
-        (stages.FLAGGED_PATIENT_TABLE, sql.GROWTH_RESTRICTION_FLAGS, between_stages),
-        (stages.VALIDATION_REPORT, sql.VALIDATION_REPORT, between_stages),
+        (outputs.MEASUREMENT_TABLE, sql.MEASUREMENTS, awkward_dir),
+        (outputs.PATIENT_TABLE, sql.PATIENT_TABLE, awkward_dir),
+        (outputs.ENRICHED_PATIENT_TABLE, sql.ENRICHED_PATIENTS, awkward_dir),
+        (outputs.CLEANING_REPORT, sql.CLEANING_REPORT, awkward_dir),
+        (outputs.FLAGGED_PATIENT_TABLE, sql.GROWTH_RESTRICTION_FLAGS, between_stages),
+        (outputs.VALIDATION_REPORT, sql.VALIDATION_REPORT, between_stages),
     ]:
         expected = run_sql(statement, source)
         if name.endswith(".txt"):
@@ -89,16 +90,18 @@ def test_both_stages_write_every_output(cluster, awkward_dir, tmp_path):
 def test_the_command_line_charts_one_infant_and_a_rerun_replaces_everything(spark, inputs, tmp_path):
     out = tmp_path / "out"
     main(["run", *inputs, str(out)])
-    assert rows(spark.read.parquet(str(out / stages.BAND_TABLE)), *WEEK_COLUMNS) == INFANT_WEEKS
-    flagged = spark.read.parquet(str(out / stages.FLAGGED_PATIENT_TABLE))
+    assert rows(spark.read.parquet(str(out / outputs.BAND_TABLE)), *WEEK_COLUMNS) == INFANT_WEEKS
+    flagged = spark.read.parquet(str(out / outputs.FLAGGED_PATIENT_TABLE))
     assert rows(flagged, "LME40", "LME3m", "RCIU_Peso", "RCEU_Peso") == [(1.0, None, True, False)]
+    main(["query", "growth_bands", str(out), str(tmp_path / "analysis")])
+    assert rows(spark.read.parquet(f"{tmp_path}/analysis/result"), *WEEK_COLUMNS) == INFANT_WEEKS
 
     Path(inputs[0]).write_text("[]")
     main(["run", *inputs, str(out)])
-    assert pq.read_table(out / stages.BAND_TABLE).shape == (0, 16)
-    assert pq.read_table(out / stages.FLAGGED_PATIENT_TABLE).shape == (0, 20)
-    assert len(report_text(out / stages.CLEANING_REPORT)) == 4
-    assert [line[-3:] for line in report_text(out / stages.VALIDATION_REPORT)] == [": 0"] * 12
+    assert pq.read_table(out / outputs.BAND_TABLE).shape == (0, 16)
+    assert pq.read_table(out / outputs.FLAGGED_PATIENT_TABLE).shape == (0, 20)
+    assert len(report_text(out / outputs.CLEANING_REPORT)) == 4
+    assert [line[-3:] for line in report_text(out / outputs.VALIDATION_REPORT)] == [": 0"] * 12
 
 
 def test_a_restart_repeats_an_unfinished_first_stage_and_skips_a_finished_one(spark, inputs, tmp_path, monkeypatch):
@@ -129,9 +132,9 @@ def test_further_code_fields_are_required_and_carried_when_declared(spark, input
     write_files(tmp_path, {"codes.json": json_array(codes), "patients.json": json_array([INFANT, document("02")])})
     schema = record(_id=STRING, Identificacion=record(Iden_Codigo=LONG, Iden_Sede=LONG, Iden_Ciudad=STRING))
     stages.normalise(spark, *inputs[:3], str(tmp_path / "out"), code_schema=schema)
-    patients = spark.read.parquet(f"{tmp_path}/out/{stages.PATIENT_TABLE}")
+    patients = spark.read.parquet(f"{tmp_path}/out/{outputs.PATIENT_TABLE}")
     assert rows(patients, "Paciente_ID", "Iden_Codigo", "Iden_Ciudad") == [("01", 0, "Norte"), ("02", None, None)]
-    heading, listed = report_text(tmp_path / "out" / stages.CLEANING_REPORT)[3:5]
+    heading, listed = report_text(tmp_path / "out" / outputs.CLEANING_REPORT)[3:5]
     assert "'Identificacion_codigo', en la columna 'Iden_Ciudad'" in heading and listed == "id: 02"
 
 
@@ -153,5 +156,5 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, c
     main(["list"])
     assert "patient_table" in capsys.readouterr().out
     main(["query", "patient_table", awkward_dir, str(tmp_path)])
-    for written in ("result", stages.PATIENT_TABLE):
+    for written in ("result", outputs.PATIENT_TABLE):
         assert_same_rows(pq.read_table(tmp_path / written), run_sql(sql.PATIENT_TABLE, awkward_dir))
