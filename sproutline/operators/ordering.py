@@ -21,13 +21,17 @@ _PLACES_PER_SLICE = 1 << 33
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ascending ``order``. The result's partitions are in that order too."""
-    sliced = _sorted_slices(rows, order)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    slices = range(max(sizes, default=0) + 1)
-    starts = list(accumulate((sizes.get(index, 0) for index in slices[:-1]), initial=1))
-    first_numbers = small_table(rows.sparkSession, _slice=list(slices), _first=starts)
-    number = F.col("_first") + F.col("_place") % _PLACES_PER_SLICE
-    return sliced.join(F.broadcast(first_numbers), "_slice").select(number.alias(name), *rows.columns)
+    sliced = _with_earlier_slices(_sorted_slices(rows, order), F.count("*"))
+    number = F.col("_earlier") + F.col("_place") % _PLACES_PER_SLICE + 1
+    return sliced.select(number.alias(name), *rows.columns)
+
+
+def lay_end_to_end(rows: DataFrame, order: Sequence[str], length: str, name: str) -> DataFrame:
+    """Add where each row starts: the sum of the integer ``length`` over all rows before it in ``order``."""
+    sliced = _with_earlier_slices(_sorted_slices(rows, order), F.sum(length))
+    so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.col("_earlier") + F.sum(length).over(so_far) - F.col(length)
+    return sliced.select(*rows.columns, start.alias(name))
 
 
 def scan_in_order(
@@ -78,6 +82,15 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(ranged.sortWithinPartitions(*order).withColumns(places).drop("_origin"))
 
 
+def _with_earlier_slices(sliced: DataFrame, total: Column) -> DataFrame:
+    """Add ``_earlier``, the sum of an integer aggregate over the slices before the row's own."""
+    totals = dict(sliced.groupBy("_slice").agg(total).collect())
+    slices = range(max(totals, default=0) + 1)
+    earlier = list(accumulate((totals.get(index, 0) for index in slices[:-1]), initial=0))
+    one_per_slice = small_table(sliced.sparkSession, _slice=list(slices), _earlier=earlier)
+    return sliced.join(F.broadcast(one_per_slice), "_slice")
+
+
 def _border_rows(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of each slice's first and last key: the only keys that can continue in another slice."""
     key = F.struct(*keys)
