@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.llm.frames import attach, utf8
-from sproutline.storage import write_table
 
 # When each rule fails. A rule's bit is its place here, so add new rules at the end: stored ledgers rely on it.
 RULES = {
@@ -104,8 +103,10 @@ def with_ledger(docs: DataFrame) -> DataFrame:
 
 
 def write_ledger(docs: DataFrame, path: str) -> DataFrame:
-    """Store the ledger, without the texts, and return it as stored."""
-    return write_table(with_ledger(docs.select("doc_id", "text")).drop("text"), path)
+    """Store the ledger, without the texts, in a new folder, and return it as stored."""
+    ledger = with_ledger(docs.select("doc_id", "text")).drop("text")
+    ledger.write.parquet(path)
+    return docs.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

@@ -1,17 +1,21 @@
-"""Each corpus operator with its production settings, over the ``documents`` table of a folder.
+"""The corpus operators with their production settings, over the ``documents`` table of a folder.
 
 The results are reports with one row per document, in which digests stand for the texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.llm import jaccard, quality, repeats
-from sproutline.llm.frames import read_documents
+from sproutline.llm import jaccard, mixing, pieces, pii, quality, repeats, secret_scan, sharding
+from sproutline.llm.frames import or_empty, read_documents
+from sproutline.llm.pii_candidates import CERTAIN, KINDS
 from sproutline.storage import new_folder
 
+SOURCE_WEIGHTS = (5, 2, 1)
+N_SHARDS = 64
+
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ledger entry, and the verdicts of the minimal and of the standard policy."""
@@ -19,12 +23,56 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.apply_policy(ledger.withColumn("base_failed", ~quality.MINIMAL.keeps(F.col("failed_bits"))))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document for a mix as large as the corpus, with at most three epochs."""
+    recipe = mixing.Recipe(mixing.cycling_weights(SOURCE_WEIGHTS))
+    mix = mixing.plan_mix(read_documents(spark, data_dir), recipe)
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as shards in shared storage, and list what their files hold."""
+    placed = sharding.assign_shards(read_documents(spark, data_dir), range(N_SHARDS))
+    written = sharding.write_shards(placed, new_folder(spark, "shards"))
+    return written.select("doc_id", "shard", "slot", _sha256("text").alias("text_sha256"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many candidates and secrets each document has, by the starter forest, with ``source`` as its path."""
+    forest = secret_scan.train(secret_scan.starter_findings(spark))
+    scanned = secret_scan.scan(read_documents(spark, data_dir), forest, path="source")
+    return scanned.select("doc_id", "n_candidates", "n_secrets", _sha256("redacted").alias("redacted_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that need no model."""
+    scanned = pii.scan(read_documents(spark, data_dir).select("doc_id", "text"), pii.train(pii.starter_examples(spark)))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return scanned.select(
+        "doc_id",
+        *map(count, CERTAIN),
+        _sha256(_listed(certain)).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        _sha256("redacted").alias("redacted_sha256"),
+    )
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 85% between sets of four-word shingles."""
     classes = jaccard.jaccard_classes(read_documents(spark, data_dir), words=4, min_percent=85)
     return classes.members.select("doc_id", "n_shingles", "component_id")
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of the ids and of the text that they decode to."""
+    encoded = pieces.encode_documents(read_documents(spark, data_dir), pieces.Codec(), decode_again=True)
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", _sha256("decoded").alias("decoded_sha256"))
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occur earlier in the corpus."""
     return repeats.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), min_bytes=100).select(
@@ -34,3 +82,17 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _sha256(text: Column | str) -> Column:
+    return F.sha2(or_empty(text), 256)
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end`` with commas between, by kind and then by start."""
+
+    def entry(span: Column) -> Column:
+        written = F.concat_ws(":", span["kind"], span["start"], span["end"])
+        return F.struct(F.array_position(F.lit(KINDS), span["kind"]), span["start"], written.alias("written"))
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["written"], ",")
