@@ -12,18 +12,14 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame
 
-from sproutline.sources.tables import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
