@@ -115,7 +115,9 @@ def _with_candidates(docs: DataFrame, path: str | None) -> DataFrame:
     values = F.when(text.rlike("[0-9=:-]"), F.regexp_extract_all(text, F.lit(CANDIDATE), 0)).otherwise(nothing)
 
     def candidate(value: Column, place: Column) -> Column:
-        before = F.substring_index(F.right(gaps[place], F.lit(_CONTEXT_CHARS)), "\n", -1)
+        # The word before may itself be a candidate, as in "Authorization: Bearer ...".
+        leading = F.concat_ws("", F.get("values", place - 1), gaps[place])
+        before = F.substring_index(F.right(leading, F.lit(_CONTEXT_CHARS)), "\n", -1)
         after = F.substring_index(F.left(gaps[place + 1], F.lit(_CONTEXT_CHARS)), "\n", 1)
         return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), F.length(gaps[place]).alias("gap"))
 

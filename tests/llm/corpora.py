@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.builders import frame
+
 ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "Ünï cödé 語 😀\x00\x1c\x85 x", "a\n\nb\r\na\n", "x" * 3000, "ab " * 900)
 
 
@@ -22,14 +25,18 @@ def prose(seed: int, words: int = 120) -> str:
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:
     """The texts as documents, numbered from 0 unless ids are given."""
     rows = list(enumerate(texts) if ids is None else zip(ids, texts, strict=True))
-    return table(spark, rows, "doc_id long, text string")
-
-
-def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """Rows in a few partitions, held by Spark so that reading them again needs no Python."""
-    return spark.createDataFrame(rows, schema).coalesce(3).cache()
+    return frame(spark, "doc_id long, text string", rows).repartition(3)
 
 
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
     """Add string columns named like an operator's own, and one whose name needs quoting."""
     return docs.withColumns({name: F.lit("extra") for name in (*names, "row", "a.b")})
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def sha256(text: str | bytes) -> str:
+    return hashlib.sha256(text.encode() if isinstance(text, str) else text).hexdigest()
