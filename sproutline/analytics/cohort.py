@@ -125,8 +125,7 @@ def growth_by_feeding(measurements: DataFrame, patients: DataFrame) -> DataFrame
 
     by_week = (F.when(F.col(WEEK) == week, feeding(*answers)) for week, answers in FEEDING_ANSWERS.items())
     return (
-        cohort_weeks(measurements, patients)
-        .where(F.col(WEEK).isin(*FEEDING_ANSWERS))
+        cohort_weeks(measurements, patients, FEEDING_ANSWERS)
         .groupBy(WEEK, SEX, F.coalesce(*by_week, F.lit("unknown")).alias("feeding"))
         .agg(
             F.count("*").alias("patients"),

@@ -9,7 +9,7 @@ from sproutline.functions.dates import completed_weeks
 from sproutline.operators.clipping import clip_outliers
 from sproutline.operators.joins import spread_join
 from sproutline.operators.quantiles import exact_percentiles
-from sproutline.plans.series import cohort_means, cohort_weeks, per_measure
+from sproutline.plans.series import cohort_means, fill_weeks, per_measure
 from sproutline.plans.validation import valid_measurements
 from sproutline.schemas import AGE, PATIENT, SEX, SEX_NAMES, SITE, WEEK, WEIGHT
 
@@ -21,7 +21,8 @@ SITE_PERCENTILES = (10, 50, 90)
 def cohort_percentile_curves(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     """Exact percentiles of the cohort's weekly values, by sex, week and measure."""
     percents = {f"p{percent}": percent for percent in CHART_PERCENTILES}
-    curves = exact_percentiles(_values(cohort_weeks(measurements, patients)), NORM_KEY, "value", percents)
+    weeks = fill_weeks(cohort_means(measurements, patients.select(PATIENT, SEX), WEEK), reused=True)
+    curves = exact_percentiles(_values(weeks), NORM_KEY, "value", percents)
     return curves.withColumnRenamed("n", "patients")
 
 

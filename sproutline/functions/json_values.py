@@ -2,58 +2,71 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from sproutline.functions.values import decimal_integer, decimal_number
+from sproutline.functions.values import decimal_integer, decimal_number, let
 from sproutline.schemas import DOUBLE, LONG, STRING, record
 
-_END_MARK = "nothing follows the line"
+# JSON allows a key twice in one object, and the last counts. Spark refuses that unless its session says so.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# Spark's parser stops after the first value and ignores what follows. A text is therefore parsed as the first
+# element of a list whose second must turn out to be this mark, which no input can know.
+_END_MARK = uuid.uuid4().hex
 
-def parse_line(line: Column, kind: StructType) -> Column:
-    """Parse a line :func:`with_shape`, inside an envelope that :func:`sole_object` opens.
 
-    Spark's parser stops after the first value and ignores what follows. In the envelope, anything
-    that trails the value either breaks the syntax or keeps the parser from reaching the end mark.
-    """
-    envelope = F.concat(F.lit('{"values": ['), line, F.lit(f'], "{_END_MARK}": ""}}'))
-    return with_shape(F.try_parse_json(envelope), record(values=ArrayType(kind), **{_END_MARK: STRING}))
+def sole_object(line: Column, kind: StructType) -> Column:
+    """A line :func:`with_shape` if it holds one JSON object and nothing else, otherwise null."""
+
+    def opened(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, with_shape(F.try_variant_get(pair, "$[0]", "variant"), kind))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), line, F.lit(f', "{_END_MARK}"]'))), opened)
+
+
+def sole_array(text: Column) -> Column:
+    """The elements, as variants, of a text that holds one JSON array and nothing else, otherwise null."""
 
+    def opened(pair: Column) -> Column:
+        return F.when(F.get(F.get(pair, 1), 0).try_cast(STRING) == _END_MARK, F.get(pair, 0))
 
-def sole_object(parsed: Column) -> Column:
-    """The object of a :func:`parse_line` if the line held exactly one and nothing else, otherwise null."""
-    return F.when(parsed[_END_MARK].isNotNull() & (F.array_size(parsed["values"]) == 1), parsed["values"][0])
+    return let(F.from_json(F.concat(F.lit("["), text, F.lit(f', ["{_END_MARK}"]]')), "array<array<variant>>"), opened)
 
 
 def with_shape(value: Column, kind: DataType) -> Column:
-    """A variant as the objects, lists and strings of ``kind``; numbers stay variants for now.
+    """A variant as the objects and lists of ``kind``; the values in them stay variants for now.
 
     Keys are case-sensitive, unknown keys are dropped, and a part of the wrong shape becomes null.
     """
-    return value.try_cast(_numbers_as_variants(kind))
+    return value.try_cast(_values_as_variants(kind))
 
 
-def with_numbers(shaped: Column, kind: DataType) -> Column:
-    """Finish :func:`with_shape`: read JSON numbers and quoted plain decimals, truncating for integers."""
-    if _numbers_as_variants(kind) == kind:
-        return shaped
+def with_values(shaped: Column, kind: DataType) -> Column:
+    """Finish :func:`with_shape`: read strings, JSON numbers and quoted plain decimals, truncating for integers."""
     if isinstance(kind, ArrayType):
-        return F.transform(shaped, lambda element: with_numbers(element, kind.elementType))
+        return F.transform(shaped, lambda element: with_values(element, kind.elementType))
     if isinstance(kind, StructType):
-        fields = [with_numbers(shaped[field.name], field.dataType).alias(field.name) for field in kind]
+        fields = [with_values(shaped[field.name], field.dataType).alias(field.name) for field in kind]
         return F.when(F.isnotnull(shaped), F.struct(*fields))
-    # As JSON text, strings keep their quotes, so only true numbers survive the cast.
-    number, string = F.to_json(shaped), shaped.try_cast(STRING)
+    # As JSON text, strings keep their quotes, so only true numbers survive a cast and only containers open.
+    written, string = F.to_json(shaped), shaped.try_cast(STRING)
+    if kind == STRING:
+        return F.when(~F.left(written, F.lit(1)).isin("{", "["), string)
     if kind == DOUBLE:
-        return F.coalesce(number.try_cast(DOUBLE), decimal_number(string))
-    return F.coalesce(number.try_cast(LONG), decimal_integer(string), number.try_cast(DOUBLE).try_cast(LONG))
+        return F.coalesce(written.try_cast(DOUBLE), decimal_number(string))
+    if kind == LONG:
+        return F.coalesce(written.try_cast(LONG), decimal_integer(string), written.try_cast(DOUBLE).try_cast(LONG))
+    return shaped.try_cast(kind)
 
 
-def _numbers_as_variants(kind: DataType) -> DataType:
+def _values_as_variants(kind: DataType) -> DataType:
     if isinstance(kind, ArrayType):
-        return ArrayType(_numbers_as_variants(kind.elementType))
+        return ArrayType(_values_as_variants(kind.elementType))
     if isinstance(kind, StructType):
-        return record(**{field.name: _numbers_as_variants(field.dataType) for field in kind})
-    return VariantType() if kind in (LONG, DOUBLE) else kind
+        return record(**{field.name: _values_as_variants(field.dataType) for field in kind})
+    return VariantType()

@@ -11,6 +11,9 @@ from sproutline.schemas import AGE, MEASURES, SEX, UNDEFINED_SEX, Measure
 # 24 weeks and 3 days.
 MIN_AGE_DAYS = 171
 
+# Beyond this many deviations from the median, a size is more likely mistyped than real.
+IMPLAUSIBLE_DEVIATIONS = 5
+
 
 def is_plausible(column: str, measure: Measure) -> Column:
     """True for a number strictly above the measure's lower limit; NaN is not one."""
@@ -30,3 +33,8 @@ def is_plausible_visit() -> Column:
 def has_defined_sex() -> Column:
     """False only for the code "undefined". Unknown codes pass, and later find no curve."""
     return ~F.col(SEX).eqNullSafe(UNDEFINED_SEX)
+
+
+def credibility(score: Column) -> Column:
+    """The weight of a deviation score in a fit: 0.98 at ±3, a half at ±5, and next to nothing for a wrong unit."""
+    return 1 / (1 + (score / IMPLAUSIBLE_DEVIATIONS) ** 8)

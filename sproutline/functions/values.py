@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -52,6 +52,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body or its lambdas mention it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def nan_to_null(value: Column | str) -> Column:
     """NaN means "missing" in the records, but Spark would order it above every number."""
     return F.nanvl(value, F.lit(None))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.operators.joins import spread_join
+from sproutline.operators.sizing import LOOKUP_BROADCAST_BYTES, estimated_bytes
+from sproutline.storage import materialise
 
 
 def unique_on(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,6 +25,15 @@ def repeated_on(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread_join(keyed, repeated, ["_key"], "left_semi").drop("_key")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each value of a key that is never null. Of wide rows, only the repeated ones are shuffled."""
+    repeated = materialise(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    if estimated_bytes(repeated) > LOOKUP_BROADCAST_BYTES:
+        return rows.dropDuplicates([key])
+    single, copied = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.union(copied.dropDuplicates([key])).select(*rows.columns)
+
+
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that comes last in ``order``; null comes before every value."""
     winner = F.max_by(_rest(rows, keys), F.struct(*order)).alias("_rest")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,20 +10,32 @@ from pyspark.sql import functions as F
 from sproutline.functions.values import on_line
 
 
-def fill_gaps(points: DataFrame, key: str, axis: str, values: Sequence[str]) -> DataFrame:
-    """Give each key a row at every integer of ``axis`` from its first point to its last.
+def segments(points: DataFrame, key: str, axis: str, values: Sequence[str]) -> DataFrame:
+    """Each point with the next one of its key. After this, filling the gaps needs no shuffle.
 
     ``points`` has one row per key and position, so a key's window is bounded by the length of the axis
-    however many raw rows it had. ``values`` are interpolated linearly and never extrapolated; other
-    columns repeat the point before. Adds ``observed``, true on the given points, and ``step``, the
-    distance from the key's first point.
+    however many raw rows it had.
     """
     series = Window.partitionBy(key).orderBy(axis)
-    start, end, here = F.col(axis), F.col(f"_next_{axis}"), F.col("_here")
     ahead = {f"_next_{name}": F.lead(name).over(series) for name in (axis, *values)}
-    segments = points.withColumns({**ahead, "_origin": F.first(axis).over(series)})
-    grid = segments.withColumn("_here", F.explode(F.sequence(start, F.coalesce(end - 1, start))))
+    return points.withColumns({**ahead, "_origin": F.first(axis).over(series)})
+
+
+def fill_gaps(spans: DataFrame, axis: str, values: Sequence[str], only: Collection[int] | None = None) -> DataFrame:
+    """The points of some :func:`segments`, and a row at every integer between them, or ``only`` at some.
+
+    ``values`` are interpolated linearly and never extrapolated; other columns repeat the point before. Adds
+    ``observed``, true on the given points, and ``step``, the distance from the key's first point.
+    """
+    start, end, here = F.col(axis), F.col(f"_next_{axis}"), F.col("_here")
+    if only is None:
+        positions = F.sequence(start, F.coalesce(end - 1, start))
+    else:
+        inside = (F.when((start < wanted) & (wanted < end), wanted).otherwise(start - 1) for wanted in set(only))
+        positions = F.array_remove(F.array(start, *inside), start - 1)
     filled = {name: on_line(here, start, F.col(name), end, F.col(f"_next_{name}")) for name in values}
-    return grid.withColumns(
-        {**filled, axis: here, "observed": here == start, "step": here - F.col("_origin")}
-    ).drop(*ahead, "_origin", "_here")
+    return (
+        spans.withColumn("_here", F.explode(positions))
+        .withColumns({**filled, axis: here, "observed": here == start, "step": here - F.col("_origin")})
+        .drop(*(f"_next_{name}" for name in (axis, *values)), "_origin", "_here")
+    )

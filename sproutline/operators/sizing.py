@@ -21,6 +21,11 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The session's ``spark.sql.files.maxPartitionBytes``: how much of a table one task reads."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
     """Mark a lookup table for broadcast if it is small; a larger one is joined through a shuffle."""
     return F.broadcast(lookup) if estimated_bytes(lookup) <= max_bytes else lookup

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sproutline.functions.json_values import JSON_SETTINGS
+from sproutline.operators.keys import without_copies
+from sproutline.operators.sizing import on_all_cores
 from sproutline.plans.records import document_fields, is_complete_visit, visit_count
 from sproutline.schemas import VISITS
+from sproutline.session import settings_applied
 from sproutline.sources.documents import document_versions, parse_exports, refused_lines
 from sproutline.storage import Scratch, side_by_side, write_table
 
@@ -17,8 +21,8 @@ def land_exports(exports: DataFrame, output_dir: str) -> DataFrame:
     Returns one row per export with its status and, if that is ``ok``, its main fields and visit counts.
     """
     spark = exports.sparkSession
-    with Scratch(spark) as scratch:
-        parsed = scratch.keep(parse_exports(exports.dropDuplicates(["export_id"])))
+    with Scratch(spark) as scratch, settings_applied(spark, JSON_SETTINGS):
+        parsed = scratch.keep(parse_exports(on_all_cores(without_copies(exports, "export_id"))))
         documents, refused = side_by_side(
             spark,
             lambda: write_table(document_versions(parsed), f"{output_dir}/documents"),

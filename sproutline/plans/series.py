@@ -6,15 +6,16 @@ third of all measurements therefore reaches the windows as one row per week, lik
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions.dates import completed_weeks
-from sproutline.operators.resample import fill_gaps
+from sproutline.operators.resample import fill_gaps, segments
 from sproutline.plans.validation import keep_cohort, milestones, valid_measurements
 from sproutline.schemas import AGE, MEASURES, NUMBER, PATIENT, SIZES, WEEK, WEEKLY_SERIES, Measure
+from sproutline.storage import materialise
 
 
 def observed_means(measurements: DataFrame, axis: str, *aggregates: Column) -> DataFrame:
@@ -32,19 +33,25 @@ def cohort_means(measurements: DataFrame, patients: DataFrame, axis: str, *aggre
     return keep_cohort(means.withColumns(ever), patients)
 
 
-def fill_weeks(means: DataFrame) -> DataFrame:
-    """Weekly means without gaps. The age becomes the week's first day, and ``AC_Num`` counts weeks from 0."""
+def fill_weeks(means: DataFrame, only: Collection[int] | None = None, *, reused: bool = False) -> DataFrame:
+    """Weekly means without gaps. The age becomes the week's first day, and ``AC_Num`` counts weeks from 0.
+
+    ``only`` names the few empty weeks that are wanted. A result that is ``reused`` stores its observed
+    weeks, and each use then only fills them.
+    """
+    spans = segments(means, PATIENT, WEEK, SIZES)
     return (
-        fill_gaps(means, PATIENT, WEEK, SIZES)
+        fill_gaps(materialise(spans) if reused else spans, WEEK, SIZES, only)
         .withColumnRenamed("step", NUMBER)
         .withColumn(AGE, F.col(WEEK) * 7)
         .withColumn("observations", F.when(F.col("observed"), F.col("observations")).otherwise(0))
     )
 
 
-def cohort_weeks(measurements: DataFrame, patients: DataFrame) -> DataFrame:
-    """Every week of every cohort patient, with the patient columns: the base of most analyses."""
-    return fill_weeks(cohort_means(measurements, patients, WEEK))
+def cohort_weeks(measurements: DataFrame, patients: DataFrame, only: Collection[int] | None = None) -> DataFrame:
+    """Every week, or ``only`` some, of every cohort patient, with the patient columns: the base of most analyses."""
+    weeks = fill_weeks(cohort_means(measurements, patients, WEEK), only)
+    return weeks if only is None else weeks.where(F.col(WEEK).isin(*only))
 
 
 def weekly_series(measurements: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def weekly_series(measurements: DataFrame) -> DataFrame:
 
 def daily_series(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     """Every day from each cohort patient's first valid measurement to the last."""
-    days = fill_gaps(cohort_means(measurements, patients, AGE), PATIENT, AGE, SIZES)
+    days = fill_gaps(segments(cohort_means(measurements, patients, AGE), PATIENT, AGE, SIZES), AGE, SIZES)
     return days.select(PATIENT, AGE, *SIZES, "observed")
 
 

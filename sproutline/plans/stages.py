@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sproutline.functions.json_values import JSON_SETTINGS
 from sproutline.outputs import (
     APPLIED_DEVIATIONS,
     APPLIED_PERCENTILES,
@@ -20,17 +21,20 @@ from sproutline.outputs import (
     MEASUREMENT_TABLE,
     NULL_AUDIT,
     PATIENT_TABLE,
+    REJECTED_CURVE_LINES,
+    UNIDENTIFIED_DOCUMENTS,
     VALIDATION_FAILURES,
     VALIDATION_REPORT,
 )
 from sproutline.plans.cleaning import cleaning_report, duplicate_audit, null_audit
 from sproutline.plans.patients import enriched_patients, patient_candidates, patient_table
 from sproutline.plans.records import measurements
-from sproutline.plans.standards import restriction_flags, weekly_bands
+from sproutline.plans.standards import flag_cohort, milestone_summaries, weekly_bands
 from sproutline.plans.validation import validation_failures, validation_report
 from sproutline.schemas import CODE_DOCUMENTS, ENRICHED_PATIENTS, MEASUREMENTS
+from sproutline.session import settings_applied
 from sproutline.sources.curves import read_curves, require_curve_files
-from sproutline.sources.documents import read_documents
+from sproutline.sources.documents import identified, read_documents, unidentified
 from sproutline.sources.feeding import read_feeding_sheet
 from sproutline.sources.files import fingerprint
 from sproutline.sources.reports import write_report
@@ -63,6 +67,7 @@ def normalise(
     Returns the written measurements. All earlier outputs are replaced, unless ``resume`` is set and
     they come from a finished run over the same, unchanged input files. Fields that a wider ``code_schema``
     declares beside site and code are required just like them, and are added to the patient table.
+    Documents without an id are warned of and set aside in a table of their own.
     """
     paths = [documents_path, codes_path, sheet_path]
     inputs = {"paths": paths, "files": fingerprint(spark, *paths), "code_schema": code_schema.simpleString()}
@@ -74,16 +79,18 @@ def normalise(
 
     progress = Location(spark, f"{output_dir}/{PROGRESS_FILE}")
     progress.write_text(json.dumps({"finished": False, "inputs": inputs}))
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, settings_applied(spark, JSON_SETTINGS):
         # Every input feeds several outputs, so each is parsed once, into columns that they can prune.
-        documents, codes, sheet = side_by_side(
+        all_documents, all_codes, sheet = side_by_side(
             spark,
             lambda: scratch.keep(read_documents(spark, documents_path).drop("Notas")),
             lambda: scratch.keep(read_documents(spark, codes_path, code_schema)),
             lambda: scratch.keep(read_feeding_sheet(spark, sheet_path)),
         )
-        candidates, written, nulls = side_by_side(
+        documents, codes = identified(all_documents), identified(all_codes)
+        _, candidates, written, nulls = side_by_side(
             spark,
+            lambda: _set_aside(unidentified(all_documents).union(unidentified(all_codes)), output_dir),
             lambda: scratch.keep(patient_candidates(documents, codes)),
             lambda: write_table(measurements(documents), f"{output_dir}/{MEASUREMENT_TABLE}"),
             lambda: write_table(null_audit(documents, codes), f"{output_dir}/{NULL_AUDIT}"),
@@ -129,27 +136,27 @@ def annotate(
     and ``read_curves`` for the options.
     """
     measured, patients = read_stage_tables(spark, stage_dir)
-    deviations, percentiles = read_curves(
-        spark, curve_dir, deviation_unit=deviation_unit, percentile_unit=percentile_unit
-    )
+    units = {"deviation_unit": deviation_unit, "percentile_unit": percentile_unit}
+    deviations, percentiles = read_curves(spark, curve_dir, rejected_path=f"{output_dir}/{REJECTED_CURVE_LINES}", **units)
 
-    def write_bands() -> DataFrame:
+    def write_cohort_and_bands(summaries: DataFrame) -> DataFrame:
+        cohort = write_table(flag_cohort(summaries, patients), f"{output_dir}/{FLAGGED_PATIENT_TABLE}")
         options = {"uncovered_as_outlier": uncovered_as_outlier, "last_week": last_week}
-        bands = weekly_bands(measured, patients, deviations, ordered=True, **options)
+        bands = weekly_bands(measured, cohort, deviations, ordered=True, validated=True, **options)
         return write_table(bands, f"{output_dir}/{BAND_TABLE}")
 
-    def write_flags() -> None:
-        write_table(restriction_flags(measured, patients, percentiles), f"{output_dir}/{FLAGGED_PATIENT_TABLE}")
-
-    def write_failures() -> None:
-        failures = write_table(validation_failures(measured, patients), f"{output_dir}/{VALIDATION_FAILURES}")
+    def write_failures(summaries: DataFrame) -> None:
+        failures = write_table(validation_failures(measured, patients, summaries), f"{output_dir}/{VALIDATION_FAILURES}")
         write_report(validation_report(failures), f"{output_dir}/{VALIDATION_REPORT}")
 
-    def write_curves() -> None:
-        write_table(deviations, f"{output_dir}/{APPLIED_DEVIATIONS}")
-        write_table(percentiles, f"{output_dir}/{APPLIED_PERCENTILES}")
-
-    return side_by_side(spark, write_bands, write_flags, write_failures, write_curves)[0]
+    with Scratch(spark) as scratch:
+        summaries, *_ = side_by_side(
+            spark,
+            lambda: scratch.keep(milestone_summaries(measured, percentiles)),
+            lambda: write_table(deviations, f"{output_dir}/{APPLIED_DEVIATIONS}"),
+            lambda: write_table(percentiles, f"{output_dir}/{APPLIED_PERCENTILES}"),
+        )
+        return side_by_side(spark, lambda: write_cohort_and_bands(summaries), lambda: write_failures(summaries))[0]
 
 
 def run_both_stages(
@@ -167,6 +174,12 @@ def run_both_stages(
     return annotate(spark, output_dir, curve_dir, output_dir, **annotate_options)
 
 
+def _set_aside(documents: DataFrame, output_dir: str) -> None:
+    path = f"{output_dir}/{UNIDENTIFIED_DOCUMENTS}"
+    if count := write_table(documents, path).count():
+        log.warning("%d documents have no id, and are set aside in %s", count, path)
+
+
 def _progress(spark: SparkSession, stage_dir: str) -> dict | None:
     """What the first stage last noted in a folder; None if it never ran there."""
     note = Location(spark, f"{stage_dir}/{PROGRESS_FILE}")

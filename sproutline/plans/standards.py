@@ -17,7 +17,7 @@ from sproutline.functions.bands import (
 from sproutline.functions.values import any_of, nan_to_null
 from sproutline.operators.joins import spread_join
 from sproutline.operators.sizing import broadcast_if_small
-from sproutline.plans.series import cohort_means, fill_weeks
+from sproutline.plans.series import cohort_means, fill_weeks, observed_means
 from sproutline.plans.validation import keep_cohort, milestone_rows, milestones, valid_measurements
 from sproutline.schemas import (
     AGE,
@@ -39,6 +39,7 @@ from sproutline.schemas import (
 
 # Growth restriction before birth (RCIU) and between birth and arrival (RCEU), with the row that shows it.
 RESTRICTIONS = {"RCIU": BIRTH, "RCEU": ARRIVAL}
+_FLAGS = {f"{prefix}_{m.label}": (number, m) for prefix, number in RESTRICTIONS.items() for m in MEASURES}
 
 
 def with_sex(rows: DataFrame, patients: DataFrame, how: str = "inner") -> DataFrame:
@@ -99,14 +100,20 @@ def weekly_bands(
     uncovered_as_outlier: bool = True,
     last_week: int | None = None,
     ordered: bool = False,
+    validated: bool = False,
 ) -> DataFrame:
     """The chart table: every week of every cohort patient, weight in kg, with the band of each measure.
 
     One mistyped year adds hundreds of filled weeks to a series; ``last_week`` ignores measurements
     after that week of age. ``ordered`` sorts by patient and age. Only the observed weeks are shuffled
-    for that, before filling and labelling make the table several times larger.
+    for that, before filling and labelling make the table several times larger. ``validated`` says that
+    ``patients`` already is the cohort.
     """
-    means = cohort_means(measurements, patients.select(PATIENT, SEX), WEEK)
+    sexes = patients.select(PATIENT, SEX)
+    if validated:
+        means = observed_means(measurements, WEEK).join(sexes, PATIENT)
+    else:
+        means = cohort_means(measurements, sexes, WEEK)
     if last_week is not None:
         means = means.where(F.col(WEEK) <= last_week)
     weeks = fill_weeks(means.repartitionByRange(PATIENT) if ordered else means)
@@ -137,22 +144,32 @@ def restriction_flags(
 ) -> DataFrame:
     """The cohort's patients, flagged for each size below the tenth percentile at birth or on arrival.
 
-    Any valid row of that milestone can set a flag; a day or sex without a curve sets none. Rows are
-    compared with both sexes' curves and reduced to one per patient before the patient's own sex is
-    looked up, so measurements are never joined to patients. ``aggregates`` are further columns to
-    compute from each patient's birth and arrival rows.
+    Any valid row of that milestone can set a flag; a day or sex without a curve sets none. ``aggregates``
+    are further columns to compute from each patient's birth and arrival rows.
     """
-    below, flags = [], []
-    for prefix, number in RESTRICTIONS.items():
-        for measure in MEASURES:
-            flag, value = f"{prefix}_{measure.label}", F.when(F.col(NUMBER) == number, F.col(measure.column))
-            for code in SEX_NAMES:
-                below.append(F.bool_or(value < F.col(f"p10_{measure.name}_{code}")).alias(f"{flag}_{code}"))
-            for_own_sex = any_of((F.col(SEX) == code) & F.col(f"{flag}_{code}") for code in SEX_NAMES)
-            flags.append(for_own_sex.eqNullSafe(True).alias(flag))
+    return flag_cohort(milestone_summaries(measurements, percentile_curves, **aggregates), patients, *aggregates)
 
+
+def milestone_summaries(measurements: DataFrame, percentile_curves: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each patient's ``milestones``, and the flags that they would get as a boy and as a girl.
+
+    Rows are so reduced before the patient's own sex is looked up, and are never joined to patients.
+    """
+    below = [
+        F.bool_or((F.col(NUMBER) == number) & (F.col(m.column) < F.col(f"p10_{m.name}_{code}"))).alias(f"{flag}_{code}")
+        for flag, (number, m) in _FLAGS.items()
+        for code in SEX_NAMES
+    ]
     rows = with_tenth_percentiles(milestone_rows(measurements), percentile_curves)
     extra = (column.alias(name) for name, column in aggregates.items())
-    summaries = rows.groupBy(PATIENT).agg(*milestones(), *below, *extra)
+    return rows.groupBy(PATIENT).agg(*milestones(), *below, *extra)
+
+
+def flag_cohort(summaries: DataFrame, patients: DataFrame, *carry: str) -> DataFrame:
+    """The cohort's patients with those flags of their :func:`milestone_summaries` that fit their sex."""
+    flags = (
+        any_of((F.col(SEX) == code) & F.col(f"{flag}_{code}") for code in SEX_NAMES).eqNullSafe(True).alias(flag)
+        for flag in _FLAGS
+    )
     columns = (nan_to_null(name).alias(name) if kind == "double" else name for name, kind in patients.dtypes)
-    return keep_cohort(summaries, patients).select(*columns, *flags, *aggregates)
+    return keep_cohort(summaries, patients).select(*columns, *flags, *carry)

@@ -16,6 +16,7 @@ from sproutline.functions.values import all_of, any_of, nan_to_null
 from sproutline.operators.joins import spread_join
 from sproutline.schemas import AGE, ARRIVAL, BIRTH, HEAD, LENGTH, NUMBER, PATIENT, PC, PESO, SEX, TALLA, WEIGHT
 from sproutline.sources.reports import report_lines
+from sproutline.storage import materialise
 from sproutline.summaries import small_table
 
 # The fixed wording of the report.
@@ -109,8 +110,11 @@ def validated_measurements(measurements: DataFrame, patients: DataFrame, *carry:
     return spread_join(valid_measurements(measurements), cohort, [PATIENT])
 
 
-def validation_failures(measurements: DataFrame, patients: DataFrame) -> DataFrame:
-    """One row for every patient or measurement and every rule that it fails."""
+def validation_failures(measurements: DataFrame, patients: DataFrame, reached: DataFrame | None = None) -> DataFrame:
+    """One row for every patient or measurement and every rule that it fails.
+
+    ``reached`` is a stored table of the :func:`patient_milestones`, if the caller has one.
+    """
 
     def failures(rows: DataFrame, rules: list[Rule], number: Column) -> DataFrame:
         failed = F.explode(F.array(*(F.when(rule.fails, rule.labelled()) for rule in rules)))
@@ -118,8 +122,9 @@ def validation_failures(measurements: DataFrame, patients: DataFrame) -> DataFra
         listed = failing.select(failed.alias("failed"), PATIENT, number.alias(NUMBER))
         return listed.where(F.isnotnull("failed")).select("failed.*", PATIENT, NUMBER)
 
-    checked_patients = patients.join(patient_milestones(measurements), PATIENT, "left")
-    cohort = validated_patients(measurements, patients).select(PATIENT, F.lit(True).alias("in_cohort"))
+    reached = materialise(patient_milestones(measurements)) if reached is None else reached
+    checked_patients = patients.join(reached, PATIENT, "left")
+    cohort = keep_cohort(reached, patients).select(PATIENT, F.lit(True).alias("in_cohort"))
     checked_measurements = spread_join(measurements, cohort, [PATIENT], "left")
     return failures(checked_patients, patient_rules(), F.lit(None).cast("long")).unionByName(
         failures(checked_measurements, measurement_rules(), F.col(NUMBER))

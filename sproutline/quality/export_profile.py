@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NoReturn
@@ -12,20 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from sproutline.operators.keys import without_copies
+from sproutline.operators.sizing import on_all_cores
 from sproutline.schemas import LONG, STRING, record
 
 PROFILE = record(path=STRING, json_type=STRING, occurrences=LONG, exports=LONG)
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_STRING_BRACKET_OR_OTHER = re.compile(r'"(?:[^"\\]|\\.)*+"|[^"\[\]{}]+|.', re.DOTALL)
+_HALF_CHARACTER = re.compile(r"[\ud800-\udfff]")
 
 
 def export_field_profile(exports: DataFrame) -> DataFrame:
     """Every path and JSON type in the distinct exports, with its occurrences and the exports that have it.
 
     Paths join keys with dots and mark list elements with ``[]``. Their depth is unknown, so documents
-    are walked in Python; each batch is reduced to its counts there, and Spark adds those up.
+    are walked in Python; each batch is reduced to its counts there, and Spark adds those up. Half of an
+    escaped surrogate pair in a key becomes U+FFFD.
     """
-    partial = exports.dropDuplicates(["export_id"]).select("line").dropna().mapInArrow(_profile, PROFILE)
+    partial = on_all_cores(without_copies(exports, "export_id")).select("line").dropna().mapInArrow(_profile, PROFILE)
     totals = (F.sum(name).alias(name) for name in ("occurrences", "exports"))
     return partial.groupBy("path", "json_type").agg(*totals)
 
@@ -45,13 +51,16 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fields(decoder: json.JSONDecoder, line: str) -> list[tuple[str, str]]:
     """The path and type of every value below the root; none unless the line is one JSON object."""
     try:
-        root = decoder.decode(line)
-    except (ValueError, RecursionError):
+        try:
+            root = decoder.decode(line)
+        except RecursionError:
+            root = _decode_level_by_level(line)
+    except ValueError:
         return []
     fields, pending = [], list(root.items()) if isinstance(root, dict) else []
     while pending:
         path, value = pending.pop()
-        fields.append((path, _JSON_TYPES[type(value)]))
+        fields.append((path if path.isascii() else _HALF_CHARACTER.sub("\ufffd", path), _JSON_TYPES[type(value)]))
         if isinstance(value, dict):
             pending += [(f"{path}.{key}", member) for key, member in value.items()]
         elif isinstance(value, list):
@@ -59,5 +68,25 @@ def _fields(decoder: json.JSONDecoder, line: str) -> list[tuple[str, str]]:
     return fields
 
 
+def _decode_level_by_level(line: str) -> object:
+    """Decode JSON of any depth: each container by itself, with NaN standing in for those inside it."""
+    unfinished: list[tuple[list[str], list]] = [([], [])]
+
+    def finish() -> object:
+        texts, inner = unfinished.pop()
+        inner.reverse()
+        return json.loads("".join(texts), parse_int=float, parse_constant=lambda name: inner.pop() if inner else _refuse(name))
+
+    for token in _STRING_BRACKET_OR_OTHER.findall(line):
+        if token in ("[", "{"):
+            unfinished.append(([], []))
+        unfinished[-1][0].append(token)
+        if token in ("]", "}"):
+            container = finish()
+            unfinished[-1][0].append(" NaN ")
+            unfinished[-1][1].append(container)
+    return finish()
+
+
 def _refuse(token: str) -> NoReturn:
     raise ValueError(f"{token} is not JSON")

@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from sproutline.functions.json_values import JSON_SETTINGS
+
 SETTINGS = {
+    **JSON_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,7 +25,7 @@ SETTINGS = {
 
 
 def build_session(name: str = "sproutline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Results never depend on these settings; only speed and tidiness do."""
+    """Start or join a session. The jobs give the same results in any other; only speed and tidiness differ."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions.bands import FENTON, STANDARDS
 from sproutline.functions.values import decimal_number, first_true
+from sproutline.outputs import REJECTED_CURVE_LINES
 from sproutline.schemas import DEVIATIONS, MEASURES, SEX_NAMES
-from sproutline.sources.files import read_files
-from sproutline.storage import Location, materialise, side_by_side, write_table
-from sproutline.summaries import fetch_summary, small_table
+from sproutline.sources.files import visible_files
+from sproutline.storage import Location, Scratch, materialise, side_by_side, write_table
+from sproutline.summaries import small_table
+
+log = logging.getLogger(__name__)
 
 CURVE_KEY = ("standard", "sex", "measure", "days")
-MAX_WRITTEN_LINES = 200_000
 
 
 class CurveFile(NamedTuple):
@@ -50,15 +51,16 @@ PERCENTILE_FILES = _files(
 ALL_FILES = DEVIATION_FILES + PERCENTILE_FILES
 
 
-def expected_files(spark: SparkSession) -> DataFrame:
-    """The eighteen files of a complete delivery."""
-    return small_table(spark, **dict(zip(CurveFile._fields, map(list, zip(*ALL_FILES)))))
+def expected_files(spark: SparkSession, files: Sequence[CurveFile] = ALL_FILES) -> DataFrame:
+    """A table of curve files, by default the eighteen of a complete delivery."""
+    return small_table(spark, **dict(zip(CurveFile._fields, map(list, zip(*files)))))
 
 
 def read_curve_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` and text ``content`` of the CSV files below a folder."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return read_files(spark, folder, "*.csv").select("path", text.alias("content"))
+    relative = F.substr("path", F.lit(len(Location(spark, folder).qualified()) + 2))
+    return visible_files(spark, folder, "*.csv").select(relative.alias("path"), text.alias("content"))
 
 
 def curve_lines(files: DataFrame) -> DataFrame:
@@ -95,6 +97,11 @@ def curve_catalogue(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnull("reason")).select(*CURVE_KEY, cells)
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that the catalogue leaves out, each with its ``path`` and the ``reason``."""
+    return lines.where(F.isnotnull("reason")).select("path", "reason", "line")
+
+
 def deviation_curves(catalogue: DataFrame) -> DataFrame:
     """The catalogue's deviation curves, with one column per threshold."""
     deviations = catalogue.where(F.col("threshold").isin(*DEVIATIONS))
@@ -112,11 +119,10 @@ def tenth_percentiles(catalogue: DataFrame) -> DataFrame:
 def load_curves(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Write the tables ``curve_catalogue`` and ``rejected_curve_lines``, and return the catalogue."""
     lines = curve_lines(read_curve_files(spark, folder))
-    rejected = lines.where(F.isnotnull("reason")).select("path", "reason", "line")
     catalogue, _ = side_by_side(
         spark,
         lambda: write_table(curve_catalogue(lines), f"{output_dir}/curve_catalogue"),
-        lambda: write_table(rejected, f"{output_dir}/rejected_curve_lines"),
+        lambda: write_table(rejected_lines(lines), f"{output_dir}/{REJECTED_CURVE_LINES}"),
     )
     return catalogue
 
@@ -128,15 +134,24 @@ def require_curve_files(spark: SparkSession, folder: str) -> None:
 
 
 def read_curves(
-    spark: SparkSession, folder: str, *, deviation_unit: str = "kg", percentile_unit: str = "g"
+    spark: SparkSession,
+    folder: str,
+    *,
+    deviation_unit: str = "kg",
+    percentile_unit: str = "g",
+    rejected_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The deviation curves (weight in kg) and tenth percentiles (weight in grams) of a complete folder.
 
-    The units, ``g`` or ``kg``, say how the files state weight.
+    The units, ``g`` or ``kg``, say how the files state weight. A rejected line leaves its day without a
+    curve, so it is warned of, and written to the table ``rejected_path`` if that is given.
     """
     require_curve_files(spark, folder)
-    catalogue = materialise(curve_catalogue(curve_lines(read_curve_files(spark, folder))))
-    value = F.col("value")
+    lines = materialise(curve_lines(read_curve_files(spark, folder)))
+    rejected = write_table(rejected_lines(lines), rejected_path) if rejected_path else rejected_lines(lines)
+    if example := rejected.first():
+        log.warning("%d curve lines are rejected, such as one in %s (%s): %s", rejected.count(), *example)
+    catalogue, value = curve_catalogue(lines), F.col("value")
 
     def converted(weight: Column) -> DataFrame:
         return catalogue.withColumn("value", F.when(F.col("measure") == "peso", weight).otherwise(value))
@@ -148,18 +163,24 @@ def read_curves(
 
 
 def write_curve_files(curves: DataFrame, files: Sequence[CurveFile], folder: str) -> None:
-    """Write curves, which have one row per day and so are small, as the given CSV files."""
-    rows = fetch_summary(curves, MAX_WRITTEN_LINES).to_pylist()
-    days_of = defaultdict(list)
-    for row in sorted(rows, key=lambda row: row["days"]):
-        days_of[row["standard"], row["sex"], row["measure"]].append(row)
-
-    def text(number: float | None) -> str:
-        return "" if number is None else np.format_float_positional(number, trim="-")
-
-    for file in files:
-        lines = [["", "days", *file.headings]]
-        for index, row in enumerate(days_of[file.standard, file.sex, file.measure]):
-            lines.append([str(index), str(row["days"]), *(text(row[name]) for name in file.thresholds)])
-        content = "".join(",".join(cells) + "\n" for cells in lines)
-        Location(curves.sparkSession, f"{folder}/{file.path}").write_text(content)
+    """Write curves as the given CSV files. Spark writes them, and each is then copied to its exact name."""
+    spark, names = curves.sparkSession, sorted({name for file in files for name in file.thresholds})
+
+    def plain_decimal(name: str) -> Column:
+        # No double has more decimal places than this.
+        return F.when(F.isnotnull(name), F.regexp_replace(F.format_string("%.340f", name), r"\.?0+$", ""))
+
+    text_of = F.map_from_arrays(F.lit(names), F.array(*map(plain_decimal, names)))
+    index = F.row_number().over(Window.partitionBy("path").orderBy("days")) - 1
+    cells = F.array_join(F.transform("thresholds", lambda name: text_of[name]), ",", "")
+    listed = expected_files(spark, files)
+    data = curves.join(F.broadcast(listed), list(CURVE_KEY[:-1])).select("path", index, F.concat_ws(",", index, "days", cells))
+    headers = listed.select("path", F.lit(-1), F.concat_ws(",", F.lit(",days"), "headings"))
+    number = F.array_position(F.lit([file.path for file in files]), F.col("path"))
+    lines = data.union(headers).toDF("path", "index", "line").withColumn("file", number)
+    with Scratch(spark) as scratch:
+        in_order = lines.repartition("file").sortWithinPartitions("file", "index").select("file", "line")
+        in_order.write.option("maxRecordsPerFile", 0).partitionBy("file").text(scratch.qualified())
+        for place, file in enumerate(files, 1):
+            (part,) = Location(spark, f"{scratch.qualified()}/file={place}/part-*").matches()
+            Location(spark, part).copy_to(Location(spark, f"{folder}/{file.path}"))

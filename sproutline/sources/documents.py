@@ -2,47 +2,61 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType
 
-from sproutline.functions.json_values import parse_line, sole_object, with_numbers, with_shape
+from sproutline.functions.json_values import sole_array, sole_object, with_shape, with_values
 from sproutline.functions.values import evaluated_once, first_true
 from sproutline.schemas import PATIENT_DOCUMENTS, PATIENT_EXPORTS, STRING, record
+from sproutline.sources.files import refuse_hidden_files
 
 # Of a patient's exported versions, the one that comes last in this order is the newest.
 VERSION_ORDER = ("exported_at", "export_id")
 
 REFUSED_LINES = record(PATIENT_EXPORTS, status=STRING)
 
+# White space, and the byte order mark with which some editors begin a file.
+_BLANKS = " \t\r\n\ufeff"
+
 
 def read_documents(spark: SparkSession, path: str, schema: StructType = PATIENT_DOCUMENTS) -> DataFrame:
-    """Read a file or folder of JSON documents into ``schema``, unwrapping ``_id.$oid``.
+    """Read the JSON documents in a file, or below a folder, into ``schema``, unwrapping ``_id.$oid``.
 
-    Either each file holds one JSON array, or all hold one document per line. An array is read by one
-    task, so a large collection should come as many files or as lines. A bad value becomes null, but a
-    file that is not JSON stops the job: going on would lose patients without a trace.
+    Each file holds either one JSON array or one document per line. An array is read by one task, so a
+    large collection should come as many files or as lines. A bad value becomes null, but a file that is
+    anything else stops the job: going on would lose patients without a trace. A document without an id
+    keeps its ``file`` and ``text`` in the further column ``unidentified``, which is otherwise null.
     """
-    _let_last_repeated_key_count(spark)
-    sections = record(**dict.fromkeys(schema.names, VariantType()))
-    raw = spark.read.json(path, sections, multiLine=_holds_arrays(spark, path), mode="FAILFAST")
-    shaped = raw.select(*(with_shape(F.col(f.name), f.dataType).alias(f.name) for f in _wrapped(schema)))
-    return shaped.select(*_typed_sections(schema))
+    refuse_hidden_files(spark, path, "json")
+    refusal = F.raise_error(F.concat("file", F.lit(" holds neither one JSON array nor one document per line")))
+    elements = _as_arrays(spark, path).select("file", F.explode(F.coalesce(sole_array(F.col("text")), refusal)))
+    shaped = elements.withColumn("_document", evaluated_once(with_shape(F.col("col"), _wrapped(schema))))
+    unidentified = F.when(_patient_id().isNull(), F.struct("file", F.to_json("col").alias("text")))
+    return shaped.select(*_typed_sections(schema), unidentified.alias("unidentified"))
+
+
+def identified(documents: DataFrame) -> DataFrame:
+    """The rows of :func:`read_documents` that have an id."""
+    return documents.where(F.isnull("unidentified")).drop("unidentified")
+
+
+def unidentified(documents: DataFrame) -> DataFrame:
+    """The ``file`` and ``text`` of the other rows of :func:`read_documents`."""
+    return documents.where(F.isnotnull("unidentified")).select("unidentified.*")
 
 
 def parse_exports(exports: DataFrame, schema: StructType = PATIENT_DOCUMENTS) -> DataFrame:
     """Add a ``status`` and the columns of a document ``schema`` to rows that hold a JSON ``line``.
 
     The status is ``malformed`` unless the line is one complete JSON object, ``no_id`` if that has no
-    patient id, and otherwise ``ok``; the raw text is kept only if it is not.
+    patient id, and otherwise ``ok``; the raw text is kept only if it is not. Like :func:`read_documents`,
+    this accepts a repeated key only if it is computed under ``JSON_SETTINGS``, as it is in all jobs.
     """
-    _let_last_repeated_key_count(exports.sparkSession)
-    shaped = (
-        exports.withColumn("_parsed", evaluated_once(parse_line(F.col("line"), _wrapped(schema))))
-        .withColumn("_document", sole_object(F.col("_parsed")))
-        .select("*", "_document.*")
-    )
-    status = first_true({"malformed": F.isnull("_document"), "no_id": F.col("_id")["$oid"].isNull()})
+    shaped = exports.withColumn("_document", evaluated_once(sole_object(F.col("line"), _wrapped(schema))))
+    status = first_true({"malformed": F.isnull("_document"), "no_id": _patient_id().isNull()})
     parsed = shaped.select(*exports.columns, status.otherwise("ok").alias("status"), *_typed_sections(schema))
     return parsed.withColumn("line", F.when(F.col("status") != "ok", F.col("line")))
 
@@ -57,15 +71,26 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select(*REFUSED_LINES.names).distinct()
 
 
-def _holds_arrays(spark: SparkSession, path: str) -> bool:
-    """Whether a bracket precedes a file's first object. Read as an array, lines would end after the first."""
-    opening = spark.read.text(path, lineSep="{").where("_metadata.file_block_start = 0").first()
-    return opening is not None and "[" in opening["value"]
+def _as_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of each ``file`` that opens with a bracket, and each line of the other files in brackets."""
+    file, content = F.col("_metadata.file_path"), F.btrim("value", F.lit(_BLANKS))
+    lines, whole = (spark.read.text(path, wholetext=is_array, recursiveFileLookup=True) for is_array in (False, True))
+    lines = lines.where(content != "")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    openings = lines.select(file.alias("file"), content.startswith("[").alias("opens_array"), place.alias("place"))
+    forms = openings.groupBy("file").agg(F.min_by("opens_array", "place").alias("is_array"))
+
+    # Files are named only where both forms occur, and then only those of the rarer one.
+    counts = dict(forms.groupBy("is_array").count().collect()) or {False: 0}
+    usual = max(counts, key=counts.get)
+    others = [row["file"] for row in forms.where(F.col("is_array") != usual).collect()] if len(counts) > 1 else []
 
+    def read(is_array: bool) -> DataFrame:
+        rows, text = (whole, content) if is_array else (lines, F.concat(F.lit("["), content, F.lit("]")))
+        own = rows.where(~file.isin(others) if is_array == usual else file.isin(others))
+        return own.select(file.alias("file"), text.alias("text")).where(F.col("text") != "")
 
-def _let_last_repeated_key_count(spark: SparkSession) -> None:
-    """JSON allows a key twice in one object. Spark refuses that, and only a session setting says otherwise."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return reduce(DataFrame.union, map(read, counts))
 
 
 def _wrapped(schema: StructType) -> StructType:
@@ -73,8 +98,12 @@ def _wrapped(schema: StructType) -> StructType:
     return StructType([wrapped_id if field.name == "_id" else field for field in schema])
 
 
+def _patient_id() -> Column:
+    return with_values(F.col("_document._id")["$oid"], STRING)
+
+
 def _typed_sections(schema: StructType) -> list[Column]:
     return [
-        (F.col("_id")["$oid"] if f.name == "_id" else with_numbers(F.col(f.name), f.dataType)).alias(f.name)
+        (_patient_id() if f.name == "_id" else with_values(F.col("_document")[f.name], f.dataType)).alias(f.name)
         for f in schema
     ]

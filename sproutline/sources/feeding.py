@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,12 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sproutline.functions.values import decimal_integer, decimal_number
 from sproutline.schemas import CODE, FEEDING_CELLS, FEEDING_VARIABLES, LONG, SITE, STRING, TIMESTAMP, record
-from sproutline.sources.files import read_files
+from sproutline.sources.files import list_files, read_files, refuse_hidden_files
 from sproutline.sources.tables import read_tables
 from sproutline.sources.xlsx import first_sheet_rows
 from sproutline.storage import Location, Scratch, side_by_side, write_table
 
-WORKBOOK_PATTERN = "*.[xX][lL][sS][xX]"
+log = logging.getLogger(__name__)
+
+SHEET_FORMATS = ("xlsx", "csv", "parquet")
 
 _DECODED = record(record(path=STRING, delivered_at=TIMESTAMP, row_no=LONG), FEEDING_CELLS, reason=STRING)
 _ROWS_PER_BATCH = 10_000
@@ -60,23 +63,40 @@ def ingest_workbooks(spark: SparkSession, folder: str, output_dir: str) -> DataF
 
 
 def read_feeding_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The typed sheet in a file, or a folder of files, of one format: XLSX, CSV or Parquet.
+    """The typed sheet in a file, or in the files below a folder, of one format: XLSX, CSV or Parquet.
 
     An unusable workbook stops the job here, since its patients would silently lose their answers.
     """
-    if _holds(spark, path, "xlsx"):
-        decoded = decode_workbooks(read_files(spark, path, WORKBOOK_PATTERN))
+    kind = _sheet_format(spark, path)
+    if kind == "xlsx":
+        decoded = decode_workbooks(read_files(spark, path, r"(?i)\.xlsx$"))
         usable = F.assert_true(F.isnull("reason"), F.concat_ws(": ", "path", "reason")).isNull()
         return decoded.where(usable).select(*FEEDING_CELLS.names)
-    if _holds(spark, path, "csv"):
-        cells = spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"')
+    refuse_hidden_files(spark, path, kind)
+    in_any_case = "".join(f"[{letter}{letter.upper()}]" for letter in kind)
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{in_any_case}")
+    if kind == "csv":
+        cells = reader.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"')
         absent = {name: F.lit(None).cast("string") for name in FEEDING_VARIABLES if name not in cells.columns}
         return typed_sheet(cells.withColumns(absent).select(*FEEDING_CELLS.names))
-    return typed_sheet(spark.read.schema(FEEDING_CELLS).parquet(path))
-
-
-def _holds(spark: SparkSession, path: str, extension: str) -> bool:
-    return path.lower().endswith(f".{extension}") or bool(Location(spark, f"{path}/*.{extension}").matches())
+    return typed_sheet(reader.schema(FEEDING_CELLS).parquet(path))
+
+
+def _sheet_format(spark: SparkSession, path: str) -> str:
+    """The one format of the sheets at a path, judged from the same listing that is then read."""
+    named = path.rpartition(".")[2].lower()
+    if named in SHEET_FORMATS and not Location(spark, f"{path}/*").has_matches():
+        return named
+    extension = F.lower(F.substring_index("path", ".", -1))
+    kinds = list_files(spark, path).groupBy(F.when(extension.isin(*SHEET_FORMATS), extension))
+    examples = dict(kinds.agg(F.min("path")).collect())
+    if stray := examples.pop(None, None):
+        log.warning("Ignoring files below %s that are no sheets, such as %s", path, stray)
+    if not examples:
+        raise FileNotFoundError(f"{path} holds no XLSX, CSV or Parquet file")
+    if len(examples) > 1:
+        raise ValueError(f"{path} mixes formats: {' and '.join(sorted(examples.values()))}")
+    return next(iter(examples))
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,42 +1,107 @@
-"""Folders of whole files as tables."""
+"""Folders of whole files as tables.
+
+Spark's own file sources pass over empty files, and over all names that begin with an underscore or a dot.
+Uploads can have any name, so here the executors list and open them through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import itertools
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from sproutline.schemas import BOOLEAN, STRING, TIMESTAMP, WORKBOOK_FILES, record
 from sproutline.storage import Location
-from sproutline.summaries import small_table
 
+_ENTRIES = record(path=STRING, delivered_at=TIMESTAMP, stored_as=STRING, is_folder=BOOLEAN)
+
+# The checksums, markers and work folders that Hadoop and Spark leave beside the files they write.
+_BOOKKEEPING = r"(^|/)(\.[^/]*\.crc$|_SUCCESS$|_temporary/|_spark_metadata/)"
+
+_BYTES_PER_BATCH = 16 << 20
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """``path`` (relative), ``delivered_at`` and ``stored_as`` of a file, or of all files below a folder."""
+    if not Location(spark, location).exists():
+        raise FileNotFoundError(f"{location} does not exist")
+    system, root = _file_system(spark, location)
+
+    def entries(infos: list[fs.FileInfo]) -> pa.RecordBatch:
+        paths = [info.path.removeprefix(root).lstrip("/") or info.base_name for info in infos]
+        details = ([info.mtime for info in infos], [info.path for info in infos], [not info.is_file for info in infos])
+        return pa.record_batch([paths, *details], schema=to_arrow_schema(_ENTRIES))
+
+    def top_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            itself = system.get_file_info(root)
+            yield entries([itself] if itself.is_file else system.get_file_info(fs.FileSelector(root)))
+
+    def below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.cast(to_arrow_schema(_ENTRIES))
+            for folder in batch["stored_as"].filter(batch["is_folder"]).to_pylist():
+                yield entries(system.get_file_info(fs.FileSelector(folder, recursive=True)))
+
+    top = spark.range(0, 1, 1, 1).mapInArrow(top_level, _ENTRIES).repartition(spark.sparkContext.defaultParallelism)
+    return top.mapInArrow(below, _ENTRIES).where(~F.col("is_folder") & ~F.col("path").rlike(_BOOKKEEPING)).drop("is_folder")
 
-def read_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """``path`` (relative), ``delivered_at`` and ``content`` of a file, or of the files below a folder."""
-    files = _with_empty_files(_listing(spark, location, pattern))
-    relative = F.substr("path", F.lit(len(Location(spark, location).qualified()) + 2))
-    return files.select(
-        F.when(relative != "", relative).otherwise(F.substring_index("path", "/", -1)).alias("path"),
-        F.col("modificationTime").alias("delivered_at"),
-        "content",
-    )
+
+def read_files(spark: SparkSession, location: str, pattern: str = "") -> DataFrame:
+    """``path``, ``delivered_at`` and ``content`` of the listed files whose path has a match of the pattern."""
+    system, _ = _file_system(spark, location)
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with system.open_input_stream(file["stored_as"], compression=None) as stream:
+                pending.append({**file, "content": stream.read()})
+            size += len(pending[-1]["content"])
+            if size >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(pending, to_arrow_schema(WORKBOOK_FILES))
+                pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, to_arrow_schema(WORKBOOK_FILES))
+
+    files = list_files(spark, location).where(F.col("path").rlike(pattern))
+    return files.repartition(spark.sparkContext.defaultParallelism).mapInArrow(contents, WORKBOOK_FILES)
+
+
+def refuse_hidden_files(spark: SparkSession, folder: str, extension: str) -> None:
+    """Raise if Spark's readers would pass over a file of this kind, for its name or that of a subfolder."""
+    for level in _levels(spark, folder):
+        hidden = f"{level}/[_.]*"
+        for pattern in (hidden, *(f"{inside}/*" for inside in _levels(spark, hidden))):
+            for path in Location(spark, pattern).matches():
+                if re.search(rf"(?i)\.{extension}[^/]*$", path) and not re.search(_BOOKKEEPING, path):
+                    raise ValueError(f"Spark would skip {path}: no name in its path may begin with '_' or '.'")
+
+
+def visible_files(spark: SparkSession, locations: str | list[str], pattern: str = "*") -> DataFrame:
+    """Spark's own table of the files below some locations: ``path``, ``length``, ``content`` and more."""
+    return spark.read.load(locations, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
 def fingerprint(spark: SparkSession, *locations: str) -> str:
     """A digest of the names, sizes and modification times of files. Their content is not read."""
     digests = F.xxhash64("path", "length", "modificationTime")
-    files, digest = _listing(spark, list(locations), "*").agg(F.count("*"), F.bit_xor(digests)).first()
-    return f"{files} files, digest {digest}"
+    files, digest = visible_files(spark, list(locations)).agg(F.count("*"), F.bit_xor(digests)).first()
+    sizes = [Location(spark, match).size() for location in locations for match in Location(spark, location).matches()]
+    return f"{files} files, digest {digest}, {sum(sizes)} bytes with the hidden ones"
 
 
-def _listing(spark: SparkSession, locations: str | list[str], pattern: str) -> DataFrame:
-    return spark.read.load(locations, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+def _levels(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Patterns for a folder and for each level of subfolders below it, as far as these hold anything."""
+    levels = (folder + "/*" * depth for depth in itertools.count())
+    return itertools.takewhile(lambda level: Location(spark, f"{level}/*").has_matches(), levels)
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes but gives them no row, which would hide an upload that failed."""
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = small_table(files.sparkSession, path=pa.array(paths, pa.string()))
-    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
+def _file_system(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = Location(spark, location).qualified().partition(":")
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")

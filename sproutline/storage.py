@@ -25,6 +25,7 @@ class Location:
     """A file or folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -39,10 +40,19 @@ class Location:
         """The existing paths that match this location as a glob pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._files.globStatus(self._path) or ())
 
+    def has_matches(self) -> bool:
+        """Whether any path matches this location as a glob pattern."""
+        return bool(self._files.globStatus(self._path))
+
     def size(self) -> int:
         """The bytes in this file, or in all the files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def copy_to(self, target: Location) -> None:
+        """Copy this file, in place of any file at the target."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        hadoop.FileUtil.copy(self._files, self._path, target._files, target._path, False, self._files.getConf())
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -63,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sproutline-"))
     return configured or context.getCheckpointDir()
@@ -107,7 +117,6 @@ class Scratch(Location):
     """A new folder of intermediate tables in shared storage, removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
         self._folder = new_folder(spark, "scratch")
         super().__init__(spark, self._folder)
 

@@ -7,6 +7,7 @@ import pytest
 from sproutline.catalogue import QUERIES
 from sproutline.sources.documents import document_versions, parse_exports
 from sproutline.sources.tables import read_table
+from tests.watching import before_each_write, scans
 
 
 @pytest.fixture
@@ -64,6 +65,29 @@ def test_all_rules_are_counted_in_one_scan_of_each_table(plan_of):
     assert operators(plan_of("rule_failure_counts"), "Scan") == 2
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("band_measurements", 1),
+        ("approx_site_percentiles", 1),
+        ("cohort_percentile_curves", 1),
+        ("validated_measurements", 2),
+        ("measurement_z_scores", 2),
+        ("validation_failures", 2),
+    ],
+)
+def test_measurements_are_scanned_once_and_at_most_again_for_the_cohort(cluster, sample_dir, name, expected):
+    frames = []
+    with before_each_write(frames.append):
+        frames.append(QUERIES[name](cluster, sample_dir))
+    assert sum(scans(frame, "stage_measurements") for frame in frames) == expected
+
+
+@pytest.mark.parametrize("name", ["milestone_snapshots", "growth_by_feeding"])
+def test_milestones_do_not_fill_the_weeks_between_them(plan_of, name):
+    assert "sequence(" not in plan_of(name)
+
+
 def test_a_filtered_export_is_parsed_once(cluster, sample_dir):
     versions = document_versions(parse_exports(read_table(cluster, sample_dir, "patient_exports")))
     plan = versions.where("Identificacion.Iden_Sexo = 1")._jdf.queryExecution().optimizedPlan().toString()

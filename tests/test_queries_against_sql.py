@@ -14,6 +14,7 @@ from sproutline.plans import sql as plans_sql
 from sproutline.quality import sql as quality_sql
 from sproutline.streaming import sql as streaming_sql
 from tests.comparing import assert_same_rows, run_sql
+from tests.watching import before_each_write, physical_plan
 
 # Which session reads which folder. The awkward tables take the paths that large data would.
 SETUPS = {"sample_dir": "spark", "awkward_dir": "cluster", "empty_dir": "spark"}
@@ -93,29 +94,37 @@ SQL_OF = {
 }
 
 
+def assert_scalable(frame) -> None:
+    plan = physical_plan(frame)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+
+
 def compare(session, name: str, folder: str) -> int:
     result, expected = QUERIES[name](session, folder), run_sql(SQL_OF[name], folder)
     assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(result)
     return expected.num_rows
 
 
 @pytest.fixture(scope="module")
 def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected comparisons, run several at a time because none of them can fill the machine."""
+    """The selected comparisons, run several at a time because none of them can fill the machine.
+
+    The plan of everything that a query writes on its way is checked before the write.
+    """
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            compare,
-            request.getfixturevalue(SETUPS[case["tables"]]),
-            case["name"],
-            request.getfixturevalue(case["tables"]),
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with before_each_write(assert_scalable):
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                compare,
+                request.getfixturevalue(SETUPS[case["tables"]]),
+                case["name"],
+                request.getfixturevalue(case["tables"]),
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SQL_OF)

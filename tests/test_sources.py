@@ -3,10 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
+from sproutline.functions.json_values import JSON_SETTINGS
 from sproutline.plans.exports import land_exports
 from sproutline.quality.export_profile import export_field_profile
 from sproutline.sources import curves, sql
-from sproutline.sources.documents import parse_exports, read_documents
+from sproutline.sources.documents import identified, parse_exports, read_documents, unidentified
 from sproutline.sources.feeding import ingest_workbooks, read_feeding_sheet, typed_sheet
 from sproutline.sources.tables import read_table
 from tests import builders
@@ -31,6 +32,7 @@ def test_only_one_complete_object_with_an_id_is_a_document(spark):
         '{"_id": "a"}': "no_id",
         **dict.fromkeys([None, "", "null", f"[{good}]", good[:-1], good.replace('"', "'")], "malformed"),
         **dict.fromkeys([good + good, f"{good},{good}", f"{good} x", f"{good}]", '{"a": NaN}'], "malformed"),
+        **dict.fromkeys([f'{good}], "x": [1', f'{good}, "x"]', f'{good}, "'], "malformed"),
     }
     parsed = parse_exports(exports(spark, statuses))
     assert rows(parsed, "export_id", "status") == list(enumerate(statuses.values()))
@@ -51,10 +53,90 @@ def test_documents_survive_the_trip_through_json_files(spark, tmp_path, json_lin
     documents = [document("a", [visit(1, 3), None]) | {"Notas": 'niña "bien"\n'}, document("b", None), {"_id": "c"}]
     texts = list(map(as_json, documents))
     write_files(tmp_path, {"documents.json": "\n".join(texts) if json_lines else "[\n" + ",\n".join(texts) + "]"})
-    read = read_documents(spark, str(tmp_path))
+    read = identified(read_documents(spark, str(tmp_path)))
     assert rows(read) == rows(frame(spark, "patient_docs", documents))
 
 
+def test_an_object_or_a_list_is_no_string(spark):
+    values = {'"1"': "1", "1": "1", '"{a}"': "{a}", '{"x": 1}': None, "[]": None, "null": None}
+    lines = [as_json(document("a", chosen="?")).replace('"?"', value) for value in values]
+    chosen = "Pediatria.ExamenInicialPediatria.EIP_EdadGestacionalAlNacer.EIP_EG_Selecciono"
+    assert rows(parse_exports(exports(spark, lines)), "export_id", chosen) == list(enumerate(values.values()))
+
+
+@pytest.mark.parametrize("arrays", [1, 3])
+def test_each_file_is_read_in_its_own_form(spark, tmp_path, arrays):
+    texts = [[as_json(document(f"{file}{place}")) for place in range(3)] for file in range(4)]
+    files = {f"array {n}%.json": "\ufeff \n[\n" + ",\n".join(some) + "]\n" for n, some in enumerate(texts[:arrays])}
+    files |= {f"later/lines{n}.json": "\n" + "\r\n\n".join(some) for n, some in enumerate(texts[arrays:])}
+    read = read_documents(spark, write_files(tmp_path, files | {"blank.json": " \n"}))
+    assert rows(read, "_id") == [(f"{file}{place}",) for file in range(4) for place in range(3)]
+
+
+@pytest.mark.parametrize("layout", ["[{0}][{0}]", "[{0}]\n[{0}]", "[{0}],[{0}]", "[{0}]\n{0}", "{0}{0}", "{0}\n{0}]", "[{0}"])
+def test_a_file_with_anything_after_its_documents_is_refused(spark, tmp_path, layout):
+    write_files(tmp_path, {"odd.json": layout.format(as_json(document("a")))})
+    with pytest.raises(Exception, match="odd.json holds neither"):
+        read_documents(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("name", ["_late.json", "site/_late/deep/a.json", ".a.JSON.gz"])
+def test_documents_that_spark_would_skip_are_refused(spark, tmp_path, name):
+    write_files(tmp_path, {"a.json": "[]", "_SUCCESS": "", ".a.json.crc": "", name: "[]"})
+    with pytest.raises(ValueError, match=name):
+        read_documents(spark, str(tmp_path))
+
+
+def test_documents_without_an_id_keep_their_text(spark, tmp_path):
+    read = read_documents(spark, write_files(tmp_path, {"a.json": '[{"_id": {"$oid": "a"}}, {"_id":"b"}, 7]'}))
+    assert rows(identified(read), "_id") == [("a",)] and rows(unidentified(read), "text") == [("7",), ('{"_id":"b"}',)]
+
+
+def test_a_job_accepts_repeated_keys_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session, (setting,) = spark.newSession(), JSON_SETTINGS
+    session.conf.set(setting, "false")
+    landed = land_exports(exports(session, ['{"_id": null, "_id": {"$oid": "a"}}']), str(tmp_path))
+    assert rows(landed, "Paciente_ID") == [("a",)] and session.conf.get(setting) == "false"
+
+
+def test_the_profile_survives_half_a_character_and_extreme_depth(spark):
+    deep = "[" * 20_000 + '"]"' + "]" * 20_000
+    lines = ['{"\\ud83d": 1}', f'{{"a": {deep}, "a": [1, {{"b": null}}]}}', f'{{"c": {deep}, "d": NaN}}', f'{{"c": {deep}']
+    assert rows(export_field_profile(exports(spark, lines)), "path", "json_type") == [
+        ("a", "array"),
+        ("a[]", "number"),
+        ("a[]", "object"),
+        ("a[].b", "null"),
+        ("\ufffd", "number"),
+    ]
+
+
+def test_workbooks_load_whatever_their_names_and_folders(spark, tmp_path):
+    names = ["A.XLSX", "_b.xlsx", "_late/c.xlsx", "site7/a.xlsx", "site8/deep/.a.xlsx"]
+    folder = write_files(tmp_path / "in", {name: workbook([KEYS, [code, 1]]) for code, name in enumerate(names)})
+    assert rows(ingest_workbooks(spark, folder, str(tmp_path / "out")), "Iden_Codigo", "path") == list(enumerate(names))
+    assert rows(read_feeding_sheet(spark, folder), "Iden_Codigo") == [(code,) for code in range(5)]
+
+
+@pytest.mark.parametrize(
+    ("names", "complaint"),
+    [(["notes.txt"], "holds no XLSX"), (["a.csv", "b/c.xlsx"], "mixes formats"), (["a.CSV", "_b/c.csv"], "would skip")],
+)
+def test_a_sheet_folder_that_cannot_be_read_whole_is_refused(spark, tmp_path, names, complaint):
+    with pytest.raises((FileNotFoundError, ValueError), match=complaint):
+        read_feeding_sheet(spark, write_files(tmp_path, dict.fromkeys(names, "x")))
+
+
+def test_curves_of_any_length_are_written_in_order_as_plain_decimals(spark, tmp_path):
+    file = curves.PERCENTILE_FILES[0]
+    keys = (f"'{getattr(file, name)}' AS {name}" for name in ("standard", "sex", "measure"))
+    days = spark.range(210_000).selectExpr(*keys, "id AS days", "get(array(1e-7, 1e22, 100d), int(id)) AS p10")
+    curves.write_curve_files(days, [file], str(tmp_path))
+    lines = (tmp_path / file.path).read_text().splitlines()
+    assert lines[:4] == [",days,10", "0,0,0.0000001", f"1,1,{10**22}", "2,2,100"]
+    assert lines[4:] == [f"{day},{day}," for day in range(3, 210_000)]
+
+
 def test_exports_land_as_nested_documents_or_in_quarantine(spark, tmp_path):
     lines = exports(spark, [document("a", [visit(1, 3), visit(2, 9, None)]), "cut sho", "{}"])
     summary = land_exports(lines.union(lines), str(tmp_path))

@@ -14,6 +14,7 @@ from tests import builders
 from tests.awkward_tables import awkward_tables
 from tests.builders import as_json, code_document, document, visit, workbook, write_files
 from tests.comparing import assert_same_rows, rows, run_sql
+from tests.watching import before_each_write, scans
 
 INFANT = document("01", [visit(1, 3, 2200, 45, 32), visit(2, 28, 3700, 50.5, 35.5)])
 INFANT_WEEKS = [
@@ -138,6 +139,27 @@ def test_further_code_fields_are_required_and_carried_when_declared(spark, input
     assert "'Identificacion_codigo', en la columna 'Iden_Ciudad'" in heading and listed == "id: 02"
 
 
+def test_documents_without_an_id_and_rejected_curve_lines_are_reported(spark, inputs, tmp_path, caplog):
+    Path(inputs[0]).write_text(json_array([INFANT, INFANT | {"_id": None}]))
+    curve = next(Path(inputs[-1]).rglob("*_pc_ninos_who.csv"))
+    curve.write_text(curve.read_text() + "0,300,1,2,3,4,5,6,7\n")
+    out = tmp_path / "out"
+    stages.run_both_stages(spark, *inputs, str(out))
+    assert pq.read_table(out / outputs.MEASUREMENT_TABLE)["Paciente_ID"].to_pylist() == ["01"] * 3
+    assert [file[-13:] for file in pq.read_table(out / outputs.UNIDENTIFIED_DOCUMENTS)["file"].to_pylist()] == ["patients.json"]
+    assert pq.read_table(out / outputs.REJECTED_CURVE_LINES)["reason"].to_pylist() == ["repeated_day"] * 2
+    assert "1 documents have no id" in caplog.text and "2 curve lines are rejected" in caplog.text
+
+
+def test_the_second_stage_works_out_the_cohort_once(cluster, inputs, tmp_path):
+    out = str(tmp_path / "out")
+    stages.normalise(cluster, *inputs[:3], out)
+    written = []
+    with before_each_write(written.append):
+        stages.annotate(cluster, out, inputs[-1], out)
+    assert sum(scans(frame, outputs.MEASUREMENT_TABLE) for frame in written) == 3
+
+
 def test_missing_curves_are_reported_before_any_work_is_done(spark, inputs, tmp_path):
     with pytest.raises(SystemExit, match="lacks 18 of the curve files"):
         main(["run", *inputs[:3], str(tmp_path / "nowhere"), str(tmp_path / "out")])
