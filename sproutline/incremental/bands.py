@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from sproutline.incremental.feed import complete_entries
 from sproutline.incremental.visits import VisitStore
-from sproutline.operators.joins import possible_matches
-from sproutline.plans.records import birth_records, measurements, measurements_of_visits
+from sproutline.plans.records import measurements, measurements_of_visits
 from sproutline.plans.standards import weekly_bands
 from sproutline.schemas import BOOLEAN, ENRICHED_PATIENTS, PATIENT, WEEKLY_BANDS, record
 from sproutline.sources.stored import StoredTable
@@ -22,7 +21,7 @@ class BandStore:
         self.spark = spark
         self.documents = documents
         self.sd_curves = sd_curves
-        self.visit_store = VisitStore(spark, folder, documents)
+        self.visit_store = VisitStore(spark, folder, documents, lookup=[PATIENT])
         self.patients = StoredTable(spark, f"{folder}/patients", ENRICHED_PATIENTS, [PATIENT])
         self.bands = StoredTable(spark, f"{folder}/bands", record(WEEKLY_BANDS, refreshed=BOOLEAN), [PATIENT])
 
@@ -44,7 +43,7 @@ class BandStore:
         alone; repeating a refresh that stopped between the two tables therefore completes it.
         """
         entered = complete_entries(feed).select(PATIENT).distinct()
-        candidates = possible_matches(birth_records(self.documents), entered)
+        candidates = self.visit_store.births.covering(entered)
         with Scratch(self.spark) as scratch:
             births, _ = side_by_side(
                 self.spark,
@@ -52,6 +51,6 @@ class BandStore:
                 lambda: self.visit_store.merge(feed),
             )
             touched = births.select(PATIENT)
-            measured = measurements_of_visits(births, self.visit_store.visits.read_at_least(touched))
-            bands = weekly_bands(measured, self.patients.read_at_least(touched), self.sd_curves)
+            measured = measurements_of_visits(births, self.visit_store.visits.read(only=touched))
+            bands = weekly_bands(measured, self.patients.read(only=touched), self.sd_curves)
             self.bands.write(bands.withColumn("refreshed", F.lit(True)), remove=touched)

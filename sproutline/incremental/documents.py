@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sproutline.functions.json_values import JSON_SETTINGS
 from sproutline.incremental.merge import seed, upsert
 from sproutline.operators.sizing import on_all_cores
 from sproutline.plans.records import document_fields, visit_count
@@ -19,6 +20,7 @@ from sproutline.schemas import (
     TIMESTAMP,
     record,
 )
+from sproutline.session import settings_applied
 from sproutline.sources.documents import REFUSED_LINES, VERSION_ORDER, document_versions, parse_exports, refused_lines
 from sproutline.sources.stored import StoredTable
 from sproutline.storage import Scratch, side_by_side
@@ -40,7 +42,7 @@ class DocumentStore:
 
     def merge(self, exports: DataFrame) -> None:
         """Replace whole documents by newer exports, and quarantine the lines that are no document."""
-        with Scratch(self.spark) as scratch:
+        with Scratch(self.spark) as scratch, settings_applied(self.spark, JSON_SETTINGS):
             parsed = scratch.keep(parse_exports(on_all_cores(exports)))
             side_by_side(
                 self.spark,

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.plausibility import MIN_AGE_DAYS, is_plausible_visit
 from sproutline.functions.values import first_true, nan_to_null
+from sproutline.incremental.births import BirthIndex
 from sproutline.operators.joins import spread_join
-from sproutline.plans.records import birth_records, visit_age
+from sproutline.plans.records import visit_age
 from sproutline.schemas import AGE, BIRTH_TIME, GESTATION, PATIENT, SEX, VISIT, VISIT_FIELDS, VISIT_MEASURES
 
 VISIT_KEY = (PATIENT, VISIT)
@@ -17,12 +18,12 @@ VISIT_KEY = (PATIENT, VISIT)
 ENTRY_ORDER = ("received_at", "feed_id")
 
 
-def screen_entries(feed: DataFrame, documents: DataFrame, **faults: Column) -> DataFrame:
+def screen_entries(feed: DataFrame, births: BirthIndex, **faults: Column) -> DataFrame:
     """Add the first ``reason`` to refuse each entry, or null.
 
     Missing values come first, then the given ``faults``, and last a patient without a document.
     """
-    known = documents.select(F.col("_id").alias(PATIENT), F.lit(True).alias("_known"))
+    known = births.covering(feed).select(PATIENT, F.lit(True).alias("_known"))
     entries = feed.withColumns({name: nan_to_null(name) for name in VISIT_MEASURES})
     missing = {f"null_{name}": F.isnull(name) for name in (PATIENT, *VISIT_FIELDS)}
     reason = first_true({**missing, **faults, "unknown_patient": F.isnull("_known")})
@@ -39,8 +40,8 @@ def usable_entries(feed: DataFrame) -> DataFrame:
     return complete_entries(feed).where(is_plausible_visit())
 
 
-def aged_entries(feed: DataFrame, documents: DataFrame) -> DataFrame:
+def aged_entries(feed: DataFrame, births: BirthIndex) -> DataFrame:
     """Entries with the sex and age that their patient's document gives, if that age is plausible."""
-    births = birth_records(documents).select(PATIENT, SEX, BIRTH_TIME, GESTATION)
-    aged = spread_join(feed, births, [PATIENT]).select(*feed.columns, SEX, visit_age().alias(AGE))
+    born = births.covering(feed).select(PATIENT, SEX, BIRTH_TIME, GESTATION)
+    aged = spread_join(feed, born, [PATIENT]).select(*feed.columns, SEX, visit_age().alias(AGE))
     return aged.where(F.col(AGE) >= MIN_AGE_DAYS)

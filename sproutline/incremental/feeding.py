@@ -30,7 +30,7 @@ class FeedingStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.current = StoredTable(spark, f"{folder}/current", CURRENT_RECORDS, SITE_AND_CODE)
-        self.history = StoredTable(spark, f"{folder}/history", DELIVERED_ROWS)
+        self.history = StoredTable(spark, f"{folder}/history", DELIVERED_ROWS, lookup=SITE_AND_CODE)
         self.quarantine = StoredTable(
             spark, f"{folder}/quarantine", record(REFUSED_ROWS, copies=LONG), [*_ANSWERS.names, "row_no"]
         )

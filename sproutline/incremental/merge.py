@@ -20,7 +20,7 @@ def newer_rows(table: StoredTable, incoming: DataFrame, order: Sequence[str], *s
     are added; they are null for a new key.
     """
     keys, version = list(table.keys), F.struct(*order)
-    held = table.read_at_least(incoming.select(*keys)).select(*keys, version.alias("_held"), *stored)
+    held = table.read(only=incoming).select(*keys, version.alias("_held"), *stored)
     rivals = newest(incoming, keys, order).join(held.distinct(), keys, "left")
     return rivals.where(F.isnull("_held") | (version > F.col("_held"))).drop("_held")
 

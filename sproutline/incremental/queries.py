@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sproutline.functions.json_values import JSON_SETTINGS
 from sproutline.incremental.bands import BandStore
 from sproutline.incremental.documents import DocumentStore
 from sproutline.incremental.feeding import FeedingStore
@@ -15,6 +16,7 @@ from sproutline.incremental.history import identity_history, visit_changes
 from sproutline.incremental.visits import VisitStore
 from sproutline.operators.sizing import on_all_cores
 from sproutline.plans.patients import enriched_patients, patient_candidates, patient_table
+from sproutline.session import settings_applied
 from sproutline.sources.documents import document_versions, parse_exports
 from sproutline.sources.feeding import decode_workbooks, read_raw_tables, typed_sheet
 from sproutline.sources.tables import read_table, read_tables
@@ -57,13 +59,15 @@ def refresh_growth_bands(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def patient_identity_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the validity-dated history of each patient's sex, site and birth weight."""
-    history = identity_history(_versions(spark, data_dir))
+    with settings_applied(spark, JSON_SETTINGS):
+        history = identity_history(_versions(spark, data_dir))
     return write_table(history, f"{output_folder(spark, output_dir)}/identity_history")
 
 
 def export_visit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of visits added, removed and corrected by successive exports."""
-    return visit_changes(_versions(spark, data_dir))
+    with settings_applied(spark, JSON_SETTINGS):
+        return visit_changes(_versions(spark, data_dir))
 
 
 def _versions(spark: SparkSession, data_dir: str) -> DataFrame:

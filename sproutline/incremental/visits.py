@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sproutline.incremental.births import BirthIndex
 from sproutline.incremental.feed import ENTRY_ORDER, VISIT_KEY, screen_entries
 from sproutline.incremental.merge import seed, upsert
 from sproutline.plans.records import complete_visits
@@ -19,10 +22,11 @@ REFUSED_ENTRIES = record(VISIT_FEED, reason=STRING)
 class VisitStore:
     """A folder with the tables ``visits`` and ``quarantine``. Every step can safely be repeated."""
 
-    def __init__(self, spark: SparkSession, folder: str, documents: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, documents: DataFrame, lookup: Sequence[str] = VISIT_KEY):
         self.spark = spark
         self.documents = documents
-        self.visits = StoredTable(spark, f"{folder}/visits", STORED_VISITS, VISIT_KEY)
+        self.births = BirthIndex(documents, folder)
+        self.visits = StoredTable(spark, f"{folder}/visits", STORED_VISITS, VISIT_KEY, lookup)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", REFUSED_ENTRIES, ["feed_id"])
 
     def seed(self) -> None:
@@ -35,7 +39,7 @@ class VisitStore:
         Entries that are incomplete, or whose patient has no document, go to the quarantine.
         """
         with Scratch(self.spark) as scratch:
-            screened = scratch.keep(screen_entries(feed, self.documents))
+            screened = scratch.keep(screen_entries(feed, self.births))
             side_by_side(
                 self.spark,
                 lambda: upsert(self.visits, screened.where(F.isnull("reason")), ENTRY_ORDER),

@@ -8,80 +8,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.functions.values import all_of
-from sproutline.operators.sizing import broadcast_threshold, estimated_bytes
-
-ROWS_PER_PIECE = 20_000
-MAX_PIECES = 100_000
-MAX_HOT_KEYS = 10_000
-
-# A Bloom filter of this many 64-bit words lets through about 2% of other rows at five million keys.
-FILTER_WORDS = 1 << 20
-MIN_SIZE_RATIO_TO_FILTER = 8
-
-
-def possible_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows that agree with a row of ``wanted`` in its columns, and maybe others, without a shuffle.
-
-    This keeps a join with a small delivery from shuffling a whole stored table, also when the delivery
-    is too large to broadcast: what is broadcast is a Bloom filter of fixed size. If ``wanted`` is not
-    much smaller than ``rows``, filtering would not pay and all rows are returned.
-    """
-    keys = rows.select(*wanted.columns)
-    if estimated_bytes(wanted) * MIN_SIZE_RATIO_TO_FILTER > estimated_bytes(keys):
-        return rows
-    key_hash = _hash_of(keys)
-    word, mask = F.pmod(key_hash, F.lit(FILTER_WORDS)), F.lit(0)
-    for unused_bits in (32, 40, 48):
-        place = F.shiftright(key_hash, unused_bits).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    has_all_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), has_all_bits, "left_semi")
+from sproutline.operators.sizing import LOOKUP_BROADCAST_BYTES, broadcast_threshold, estimated_bytes
+from sproutline.storage import materialise
 
 
 def spread_join(
-    rows: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    rows_per_piece: int = ROWS_PER_PIECE,
-    spread_by: Column | None = None,
-    max_broadcast_bytes: int | None = None,
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, max_broadcast_bytes: int | None = None
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``rows``, null included, overloads a task.
 
     If ``other`` is within ``max_broadcast_bytes``, by default the session's threshold, ``rows`` is not
-    shuffled at all. Otherwise the busiest keys are cut into pieces of about ``rows_per_piece`` rows, and
-    their partners in ``other`` are repeated for each piece. Rows are dealt to pieces by ``spread_by``, or
-    else by their input partition, which separates even identical rows and is the same when a task is rerun.
+    shuffled at all. Otherwise Spark's adaptive skew join splits the large partitions. It does that only if
+    both sides are shuffled for this join alone; joining on a hash of the keys as well makes sure they are.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would return the repeated partners")
+        raise ValueError(f"The rows of a {how} join cannot be split")
     limit = broadcast_threshold(rows.sparkSession) if max_broadcast_bytes is None else max_broadcast_bytes
     if estimated_bytes(other) <= limit:
         return rows.join(F.broadcast(other), list(keys), how)
+    key_hash = F.hash(*(F.col(key.name).cast(key.dataType) for key in rows.select(*keys).schema))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, other))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
-    key_hash = _hash_of(rows.select(*keys)).alias("_key_hash")
-    pieces = F.least(F.ceil(F.col("count") / rows_per_piece), F.lit(MAX_PIECES))
-    # The limit bounds the broadcast. Keys beyond it are joined in one piece, like all quiet keys.
-    hot_keys = (
-        rows.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > rows_per_piece)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", pieces.alias("_pieces"))
-    )
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, rows_per_piece: int, salt: Column
+) -> DataFrame:
+    """A :func:`spread_join` for keys with many rows on both sides, whose cost Spark cannot tell from their size.
+
+    The rows of each busy key are dealt by ``salt`` into pieces of about ``rows_per_piece``, and their
+    partners in ``other`` are repeated for each piece. Counting the keys takes one more pass over ``rows``.
+    """
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_piece).alias("_pieces"))
+    busy = materialise(counts.where(F.col("_pieces") > 1))
 
     def with_piece(side: DataFrame, piece: Column) -> DataFrame:
-        counted = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return counted.fillna({"_pieces": 1}).withColumn("_piece", piece).drop("_key_hash", "_pieces")
+        counted = spread_join(side, busy, keys, "left", max_broadcast_bytes=LOOKUP_BROADCAST_BYTES)
+        return counted.fillna({"_pieces": 1}).withColumn("_piece", piece).drop("_pieces")
 
-    dealt = with_piece(rows, F.pmod(F.spark_partition_id() if spread_by is None else spread_by, "_pieces"))
-    partners = possible_matches(other, rows.select(*keys))
-    repeated = with_piece(partners, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
+    repeated = with_piece(other, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    return spread_join(with_piece(rows, F.pmod(salt, "_pieces")), repeated, [*keys, "_piece"], how).drop("_piece")
 
 
 def nearby_pairs(rows: DataFrame, identifier: str, equal: Sequence[str], within: Mapping[str, float]) -> DataFrame:
@@ -100,18 +66,13 @@ def nearby_pairs(rows: DataFrame, identifier: str, equal: Sequence[str], within:
         probing = probing.withColumn(f"_cell_{name}", F.explode(reached))
     cell = [*equal, *(f"_cell_{name}" for name in within)]
     whole_row = F.struct(*rows.columns)
-    candidates = spread_join(
+    candidates = salted_join(
         probing.select(*cell, whole_row.alias("a")),
         filed.select(*cell, whole_row.alias("b")),
         cell,
         rows_per_piece=500,
-        spread_by=F.xxhash64(F.col("a")[identifier]),
+        salt=F.xxhash64(F.col("a")[identifier]),
     )
     a, b = F.col("a"), F.col("b")
     close = all_of(F.abs(a[name] - b[name]) <= tolerance for name, tolerance in within.items())
     return candidates.where((a[identifier] < b[identifier]) & close).select(a, b)
-
-
-def _hash_of(keys: DataFrame) -> Column:
-    """A hash of these columns that is the same on another frame, even if that types them differently."""
-    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys.schema))

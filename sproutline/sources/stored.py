@@ -5,14 +5,16 @@ from __future__ import annotations
 import dataclasses
 import logging
 import posixpath
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sproutline.operators.joins import possible_matches, spread_join
+from sproutline.operators.joins import spread_join
+from sproutline.operators.sizing import split_bytes
 from sproutline.schemas import BOOLEAN, LONG, record
 from sproutline.storage import SUCCESS_MARKER, Location, replacing
 
@@ -24,10 +26,11 @@ _GROWTH_BEFORE_FOLDING = 0.5
 
 
 class _Folder(NamedTuple):
-    """What the writes ``first`` to ``version`` changed, taken together."""
+    """What the writes ``first`` to ``version`` changed, taken together, in so many ``buckets``."""
 
     version: int
     first: int
+    buckets: int
     path: str
 
 
@@ -38,13 +41,18 @@ class StoredTable:
     A write adds one folder with only the rows it changes, and counts once Spark has marked that folder
     finished; a crash therefore leaves the table as it was. Readers take each key from the last folder
     that mentions it. So that they never open more than ``max_folders``, a write now and then folds the
-    small recent folders into its own. A table has one writer at a time, and no key holds very many rows.
+    small recent folders into its own. A table has one writer at a time.
+
+    A folder larger than one task's input is partitioned into buckets of about that size, by a hash of the
+    ``lookup`` columns. These default to the keys, and must never change for a key. Reading some of their
+    values opens only those values' buckets, so a delivery costs what it touches however large the table is.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
+    lookup: Sequence[str] = ()
     max_folders: int = 24
     pinned_version: int | None = None
 
@@ -55,14 +63,13 @@ class StoredTable:
         """
         return dataclasses.replace(self, pinned_version=version)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with a row of ``only`` in all its columns."""
-        rows = self.read_at_least(only)
-        return rows if only is None else spread_join(rows, only.distinct(), only.columns, "left_semi").to(self.schema)
+    def next_version(self) -> int:
+        """The number of the write after the last finished one."""
+        return max((folder.version + 1 for folder in self._finished_folders()), default=0)
 
-    def read_at_least(self, wanted: DataFrame | None) -> DataFrame:
-        """Like :meth:`read`, but cheaper and with some further rows, for a caller that joins anyway."""
-        latest = self._latest(self._live(self._finished_folders()), wanted)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those that agree with a row of ``only`` in the lookup columns."""
+        latest = self._latest(self._live(self._finished_folders()), only)
         return latest.where(~F.col("_removed")).select(*self.schema.names)
 
     def write(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
@@ -70,13 +77,26 @@ class StoredTable:
 
         In a table without keys, the rows are appended. Columns go by name; absent ones are null.
         """
-        finished = self._finished_folders()
-        next_version = finished[-1].version + 1 if finished else 0
+        next_version = self.next_version()
         version = next_version if self.pinned_version is None else self.pinned_version
         if version < next_version:
             log.info("Version %d of %s is already stored", version, self.path)
-            return
-        live = self._live(finished)
+        else:
+            self._add_folder(version, rows, remove)
+        self._bucket_if_large(self._finished_folders()[-1])
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a reader nor a replay needs any more, for a retention job to expire."""
+        finished = self._finished_folders()
+        needed = {*self._live(finished), *self.at(self.next_version() - 1)._live(finished)}
+        return [folder.path for folder in finished if folder not in needed]
+
+    @property
+    def _lookup(self) -> list[str]:
+        return list(self.lookup or self.keys)
+
+    def _add_folder(self, version: int, rows: DataFrame, remove: DataFrame | None) -> None:
+        live = self._live(self._finished_folders())
         change = rows.to(self.schema).withColumn("_removed", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.keys, F.lit(True).alias("_removed"))
@@ -95,11 +115,19 @@ class StoredTable:
         replacing(change.withColumn("_version", F.lit(version).cast("long"))).parquet(folder)
         log.info("Wrote %s", folder)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that neither a reader nor a replay needs any more, for a retention job to expire."""
-        finished = self._finished_folders()
-        needed = {*self._live(finished), *self._live(finished[:-1])}
-        return [folder.path for folder in finished if folder not in needed]
+    def _bucket_if_large(self, folder: _Folder) -> None:
+        """Write the same version again in buckets, which supersedes the plain folder once it is finished."""
+        if self._lookup and folder.buckets == 1:
+            buckets = 1 << (Location(self.spark, folder.path).size() // split_bytes(self.spark)).bit_length()
+            if buckets > 1:
+                rows = self._scan([folder.path]).withColumn("_bucket", self._bucket(buckets))
+                in_order = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self._lookup)
+                replacing(in_order).partitionBy("_bucket").parquet(f"{folder.path}-in-{buckets}")
+
+    def _bucket(self, buckets: int) -> Column:
+        """Numbers of buckets are powers of two, so a row's bucket among many tells its bucket among fewer."""
+        values = (F.col(name).cast(self.schema[name].dataType) for name in self._lookup)
+        return F.pmod(F.xxhash64(*values), F.lit(buckets))
 
     def _due_for_folding(self, live: list[_Folder]) -> list[_Folder]:
         """The last folders, whose place the next one should take."""
@@ -109,33 +137,46 @@ class StoredTable:
         outgrown = (i for i, size in enumerate(sizes) if sum(sizes[i + 1 :]) >= _GROWTH_BEFORE_FOLDING * size)
         return live[next(outgrown, len(live) - 1) :]
 
-    def _latest(self, folders: Sequence[_Folder], wanted: DataFrame | None = None) -> DataFrame:
+    def _latest(self, folders: Sequence[_Folder], only: DataFrame | None = None) -> DataFrame:
         """What the last of the folders to mention each key says about it, removals included."""
-        rows, changes = self._scan(folders), self._scan(folders[1:])
-        if wanted is not None:
-            rows = possible_matches(rows, wanted)
-            if set(wanted.columns) <= set(self.keys):
-                changes = possible_matches(changes, wanted)
-        if self.keys and len(folders) > 1:
+        paths = self._paths_to_read(folders, only)
+        rows, changes = self._scan(paths), self._scan(paths[1:])
+        if only is not None:
+            wanted = only.select(*self._lookup).distinct()
+            rows, changes = (spread_join(some, wanted, self._lookup, "left_semi") for some in (rows, changes))
+        if self.keys and len(paths) > 1:
             latest = self._keyed(changes).groupBy("_key").agg(F.max("_version").alias("_latest"))
-            dated = self._keyed(rows).join(latest, "_key", "left")
+            dated = spread_join(self._keyed(rows), latest, ["_key"], "left")
             rows = dated.where(F.col("_version") == F.coalesce("_latest", "_version"))
         return rows
 
+    def _paths_to_read(self, folders: Sequence[_Folder], only: DataFrame | None) -> list[str]:
+        """For each folder that may hold wanted rows, its path or a pattern of the buckets that may."""
+        most = max((folder.buckets for folder in folders), default=1)
+        if only is None or most == 1:
+            return [folder.path for folder in folders]
+        touched = [bucket for (bucket,) in only.select(self._bucket(most)).distinct().collect()]
+
+        def pattern(folder: _Folder) -> str:
+            numbers = ",".join({str(bucket % folder.buckets) for bucket in touched})
+            return folder.path if folder.buckets == 1 else f"{folder.path}/_bucket={{{numbers}}}"
+
+        return [path for path in map(pattern, folders) if Location(self.spark, path).has_matches()]
+
     def _keyed(self, rows: DataFrame) -> DataFrame:
         """Keys are compared as a struct, in which nulls are equal."""
         return rows.withColumn("_key", F.struct(*self.keys))
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = record(self.schema, _removed=BOOLEAN, _version=LONG)
-        if not folders:
+        if not paths:
             return self.spark.range(0).to(schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _finished_folders(self) -> list[_Folder]:
         markers = Location(self.spark, f"{self.path}/*-from-*/{SUCCESS_MARKER}").matches()
-        paths = map(posixpath.dirname, markers)
-        return [_Folder(*map(int, posixpath.basename(path).split("-from-")), path) for path in paths]
+        names = (re.search(r"(\d+)-from-(\d+)(?:-in-(\d+))?$", posixpath.dirname(marker)) for marker in markers)
+        return sorted(_Folder(*map(int, name.groups(default=1)), name.string) for name in names)
 
     def _live(self, finished: Sequence[_Folder]) -> list[_Folder]:
         """The folders that this view may see and that no later one of those has folded in."""

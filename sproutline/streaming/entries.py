@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.bands import thresholds_reached
 from sproutline.functions.plausibility import is_plausible_visit
+from sproutline.incremental.births import BirthIndex
 from sproutline.incremental.feed import aged_entries, screen_entries, usable_entries
 from sproutline.incremental.visits import REFUSED_ENTRIES
 from sproutline.plans.standards import tenth_percentile, with_curves, with_tenth_percentiles
@@ -43,7 +44,7 @@ class VisitIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, documents: DataFrame):
         super().__init__(spark, folder)
-        self.documents = documents
+        self.births = BirthIndex(documents, folder)
         self.accepted = self.table("accepted", VISIT_FEED)
         self.quarantine = self.table("quarantine", REFUSED_ENTRIES)
 
@@ -52,7 +53,7 @@ class VisitIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         faults = {"implausible": ~is_plausible_visit(), "future_date": F.col(VISIT_TIME) > F.col("received_at")}
-        screened = scratch.keep(screen_entries(batch, self.documents, **faults))
+        screened = scratch.keep(screen_entries(batch, self.births, **faults))
         side_by_side(
             self.spark,
             lambda: self.accepted.at(batch_id).write(screened.where(F.isnull("reason"))),
@@ -76,7 +77,7 @@ class VisitBands(StreamJob):
         percentile_curves: DataFrame,
     ):
         super().__init__(spark, folder)
-        self.documents = documents
+        self.births = BirthIndex(documents, folder)
         self.sd_curves = sd_curves
         self.percentile_curves = percentile_curves
         self.labelled = self.table("labelled_visits", LABELLED_VISITS)
@@ -91,7 +92,7 @@ class VisitBands(StreamJob):
             "band": thresholds_reached(grams / PESO.units_per_curve_unit, F.col(PESO.name)),
             "arrival_restricted": is_restricted.eqNullSafe(True),
         }
-        charted = with_curves(aged_entries(batch, self.documents), self.sd_curves)
+        charted = with_curves(aged_entries(batch, self.births), self.sd_curves)
         labelled = with_tenth_percentiles(charted, self.percentile_curves).withColumns(labels)
         self.labelled.at(batch_id).write(labelled)
 

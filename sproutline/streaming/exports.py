@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -19,8 +19,8 @@ from sproutline.streaming.job import StreamJob, first_deliveries
 _VERSION = record(export_id=LONG, exported_at=TIMESTAMP)
 _ENTRIES = record(feed_id=LONG, Paciente_ID=STRING, V_id=LONG, received_at=TIMESTAMP)
 _VISIT_NUMBERS = record(_id=STRING, Antropometria=ArrayType(record(V_id=LONG)))
-LISTINGS = record(record(Paciente_ID=STRING, V_id=LONG), _VERSION)
-CONFIRMATIONS = record(_ENTRIES, _VERSION)
+LISTINGS = record(record(Paciente_ID=STRING, V_id=LONG), _VERSION, period=LONG)
+CONFIRMATIONS = record(_ENTRIES, _VERSION, period=LONG)
 
 
 class ExportMeasurements(StreamJob):
@@ -59,14 +59,15 @@ class ExportConfirmation(StreamJob):
 
     Either side may come first, by any margin. A stream-stream join would pair every entry of a
     catch-all record with each of its exports; here both are laid on one time line per visit, where
-    an entry only looks at the next export.
+    an entry only looks at the next export. Both are stored by visit and by period of ``window_days``,
+    so a batch reads back only its own visits' rows from its own and the adjoining periods.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_days: int = 30):
         super().__init__(spark, folder)
         self.window = window_days * MICROS_PER_DAY
-        self.listings = self.table("listings", LISTINGS)
-        self.confirmations = self.table("confirmations", CONFIRMATIONS, ["feed_id"])
+        self.listings = self.table("listings", LISTINGS, lookup=[*VISIT_KEY, "period"])
+        self.confirmations = self.table("confirmations", CONFIRMATIONS, ["feed_id"], lookup=[*VISIT_KEY, "period"])
 
     def prepare(self, feed: DataFrame, exports: DataFrame) -> DataFrame:
         entries = first_deliveries(feed.select(*_ENTRIES.names).dropna())
@@ -76,29 +77,28 @@ class ExportConfirmation(StreamJob):
         return entries.unionByName(listings, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        new_entries, new_listings = batch.dropna(subset="feed_id"), batch.dropna(subset="export_id")
-        self.listings.at(batch_id).write(new_listings)
+        dated = batch.withColumn("period", F.floor(F.unix_micros(F.coalesce("received_at", "exported_at")) / self.window))
+        new_entries, new_listings = dated.dropna(subset="feed_id"), dated.dropna(subset="export_id").to(LISTINGS)
+        listings, confirmations = self.listings.at(batch_id), self.confirmations.at(batch_id)
 
-        # Only stored rows within one window of the batch can matter; the scans skip the rest.
-        moment = F.unix_micros(F.coalesce("received_at", "exported_at"))
-        reach = batch.agg(F.min(moment) - self.window, F.max(moment) + self.window).first()
-
-        def in_reach(time: str) -> Column:
-            return F.col(time).between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in reach))
-
-        confirmations = self.confirmations.at(batch_id)
-        stored = scratch.keep(confirmations.read(only=new_listings.select(*VISIT_KEY)).where(in_reach("received_at")))
-        listings = self.listings.at(batch_id + 1).read_at_least(batch.select(*VISIT_KEY))
-        entries = new_entries.unionByName(stored).select(*_ENTRIES.names)
-        matched = next_listings(entries, listings.where(in_reach("exported_at")), self.window)
-        confirmations.write(changed_rows(matched, stored))
+        stored = scratch.keep(confirmations.read(only=_and_adjoining_period(new_listings, -1)))
+        candidates = new_listings.union(listings.read(only=_and_adjoining_period(new_entries, 1)))
+        matched = next_listings(new_entries.unionByName(stored), candidates, self.window)
+        side_by_side(
+            self.spark,
+            lambda: confirmations.write(changed_rows(matched, stored)),
+            lambda: listings.write(new_listings.distinct()),
+        )
 
     def result(self) -> DataFrame:
-        return self.confirmations.read().drop("received_at")
+        return self.confirmations.read().drop("received_at", "period")
 
 
 def next_listings(entries: DataFrame, listings: DataFrame, window_micros: int) -> DataFrame:
-    """An as-of join: each entry with the first listing of its visit from then until the window closes."""
+    """An as-of join: each entry with the first listing of its visit from then until the window closes.
+
+    An entry that already names an export keeps it, unless one of these listings is earlier.
+    """
     line = entries.withColumn("moment", F.col("received_at")).unionByName(
         listings.select(*VISIT_KEY, F.col("exported_at").alias("moment"), F.struct(*VERSION_ORDER).alias("listing")),
         allowMissingColumns=True,
@@ -106,4 +106,10 @@ def next_listings(entries: DataFrame, listings: DataFrame, window_micros: int) -
     # An entry's null listing sorts first, which puts it before the exports of the same instant.
     scanned = scan_in_order(line, VISIT_KEY, ["moment", "listing"], following={"next": "listing"})
     in_time = F.when(micros_between("received_at", "next.exported_at") <= window_micros, F.col("next"))
-    return scanned.dropna(subset="feed_id").select(*entries.columns, *(in_time[c].alias(c) for c in _VERSION.names))
+    earliest = F.least(in_time, F.when(F.isnotnull("export_id"), F.struct(*VERSION_ORDER)))
+    matched = scanned.dropna(subset="feed_id").withColumns({name: earliest[name] for name in VERSION_ORDER})
+    return matched.select(*entries.columns)
+
+
+def _and_adjoining_period(rows: DataFrame, step: int) -> DataFrame:
+    return rows.withColumn("period", F.explode(F.array("period", F.col("period") + step)))

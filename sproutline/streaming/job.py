@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from sproutline.functions.json_values import JSON_SETTINGS
+from sproutline.session import settings_applied
 from sproutline.sources.stored import StoredTable
-from sproutline.storage import Scratch
+from sproutline.storage import Location, Scratch
 
 # Entries can arrive, or arrive again, months late and must still count once, so no watermark may expire
 # state. RocksDB keeps it off the heap, and its changelog keeps each checkpoint as small as its batch.
@@ -25,6 +26,13 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark keeps a query's id in the first file. The second is a copy, which names the writer of the tables.
+_QUERY_ID, _OWNER = "checkpoint/metadata", "_written_by"
+
+
+class LostCheckpointError(RuntimeError):
+    """A stream's tables are ahead of its checkpoint, so that new batches would be taken for replays."""
+
 
 class StreamJob(ABC):
     """A stream that maintains stored tables in one folder, next to its checkpoint.
@@ -38,6 +46,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -53,9 +62,12 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, to run ``every`` interval or else until nothing is waiting."""
+        if self._note(_OWNER) not in ("", self._note(_QUERY_ID)):
+            raise LostCheckpointError(f"The tables in {self.folder} were written under another checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        with _defaults(self.spark, STATE_STORE_DEFAULTS):
+        chosen = {name: self.spark.conf.get(name, None) or value for name, value in STATE_STORE_DEFAULTS.items()}
+        with settings_applied(self.spark, chosen | JSON_SETTINGS):
             return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -63,11 +75,20 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, schema: StructType, keys: Sequence[str] = (), lookup: Sequence[str] = ()) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, lookup))
+        return self._tables[-1]
+
+    def _note(self, name: str) -> str:
+        file = Location(self.spark, f"{self.folder}/{name}")
+        return file.read_text() if file.exists() else ""
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if any(table.next_version() > batch_id + 1 for table in self._tables):
+            raise LostCheckpointError(f"The tables in {self.folder} are ahead of batch {batch_id} of their checkpoint")
+        if not self._note(_OWNER):
+            Location(self.spark, f"{self.folder}/{_OWNER}").write_text(self._note(_QUERY_ID))
         # Landing the batch runs its stateful plan only once, and gives the joins that follow its true size.
         with Scratch(self.spark) as scratch:
             self.apply(scratch.keep(batch), batch_id, scratch)
@@ -92,16 +113,3 @@ def first_of_each(stream: DataFrame, keys: list[str]) -> DataFrame:
             yield batch.take(firsts["place_min"].combine_chunks())
 
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates(keys)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those settings on which the session has made no choice of its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,16 +1,24 @@
-"""Streams that follow each patient's visits as corrections replace them."""
+"""Streams that follow each patient's visits as corrections replace them.
+
+Visits are filed by patient and day, and each such day is summed up in one row. A batch reads the visits of
+the days that it changes and only the summaries of the others, so a catch-all record with a third of all
+visits, which every batch touches, is never read or sorted whole.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions.dates import MICROS_PER_DAY
 from sproutline.incremental.feed import ENTRY_ORDER, VISIT_KEY, usable_entries
-from sproutline.incremental.merge import changed_rows, newer_rows
+from sproutline.incremental.merge import newer_rows
+from sproutline.operators.joins import spread_join
 from sproutline.operators.ordering import scan_in_order
 from sproutline.schemas import (
-    BOOLEAN,
     DOUBLE,
     LONG,
     PATIENT,
@@ -19,14 +27,16 @@ from sproutline.schemas import (
     TIMESTAMP,
     VISIT,
     VISIT_FIELDS,
+    VISIT_MEASURES,
     VISIT_TIME,
     VISIT_VALUES,
     record,
 )
-from sproutline.storage import Scratch
+from sproutline.storage import Scratch, side_by_side
 from sproutline.streaming.job import StreamJob
 
-CURRENT_VISITS = record(PATIENT_VISITS, received_at=TIMESTAMP, feed_id=LONG)
+VISIT_VERSIONS = record(Paciente_ID=STRING, V_id=LONG, received_at=TIMESTAMP, feed_id=LONG, filed_day=LONG)
+DAY_SUMMARIES = record(Paciente_ID=STRING, day=LONG, visits=LONG, first=VISIT_VALUES, last=VISIT_VALUES)
 ALERTS = record(
     Paciente_ID=STRING,
     V_id=LONG,
@@ -36,22 +46,19 @@ ALERTS = record(
     loss_grams=DOUBLE,
     loss_share=DOUBLE,
 )
-STATUSES = record(record(Paciente_ID=STRING, visits=LONG), VISIT_VALUES, overdue=BOOLEAN)
+STATUSES = record(record(Paciente_ID=STRING, visits=LONG), VISIT_VALUES)
 
 VISIT_ORDER = (VISIT_TIME, VISIT)
+PATIENT_DAY = (PATIENT, "day")
 
 
-def weight_losses(visits: DataFrame) -> DataFrame:
-    """The visits at which the infant weighs less than at the visit just before."""
-    weighed = visits.select(PATIENT, VISIT, VISIT_TIME, "AN_Peso")
-    previous = {"previous_V_id": VISIT, "previous_weight": "AN_Peso"}
-    loss = F.col("previous_weight") - F.col("AN_Peso")
-    return (
-        scan_in_order(weighed, [PATIENT], VISIT_ORDER, previous=previous)
-        .where(F.col("AN_Peso") < F.col("previous_weight"))
-        .withColumns({"loss_grams": loss, "loss_share": loss / F.col("previous_weight")})
-        .select(*ALERTS.names)
-    )
+class _Change(NamedTuple):
+    """A ``batch``, the patient days it ``touched``, their ``visits`` now, and all ``days`` of those patients."""
+
+    batch: DataFrame
+    touched: DataFrame
+    visits: DataFrame
+    days: DataFrame
 
 
 class _FollowsVisits(StreamJob):
@@ -59,66 +66,105 @@ class _FollowsVisits(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.visits = self.table("visits", CURRENT_VISITS, VISIT_KEY)
+        self.versions = self.table("versions", VISIT_VERSIONS, VISIT_KEY)
+        self.visits = self.table("visits", record(PATIENT_VISITS, day=LONG), [*PATIENT_DAY, VISIT], PATIENT_DAY)
+        self.days = self.table("days", DAY_SUMMARIES, PATIENT_DAY, lookup=[PATIENT])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select(*CURRENT_VISITS.names)
+        return feed.select(*PATIENT_VISITS.names, *ENTRY_ORDER)
+
+    @abstractmethod
+    def follow(self, change: _Change, batch_id: int) -> None:
+        """Bring the job's own tables up to date."""
 
-    def _store_visits(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Apply a batch; returns the patients it touches and all the visits that they now have."""
-        entries, visits = usable_entries(batch), self.visits.at(batch_id)
-        visits.write(newer_rows(visits, entries, ENTRY_ORDER))
-        touched = entries.select(PATIENT).distinct()
-        return touched, self.visits.at(batch_id + 1).read(only=touched)
+    def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        versions, visits, days = (table.at(batch_id) for table in (self.versions, self.visits, self.days))
+        entries = usable_entries(batch).withColumn("day", F.floor(F.unix_micros(VISIT_TIME) / MICROS_PER_DAY))
+        newer = scratch.keep(newer_rows(versions, entries, ENTRY_ORDER, "filed_day"))
+        replaced = newer.select(PATIENT, F.col("filed_day").alias("day"), VISIT).dropna()
+        touched = newer.select(*PATIENT_DAY).union(replaced.select(*PATIENT_DAY)).distinct()
+
+        unchanged = visits.read(only=touched).join(replaced, replaced.columns, "left_anti")
+        current = scratch.keep(unchanged.to(visits.schema).union(newer.to(visits.schema)))
+        summaries = scratch.keep(_summarise_days(current))
+        other_days = days.read(only=newer).join(touched, list(PATIENT_DAY), "left_anti")
+        side_by_side(
+            self.spark,
+            lambda: self.follow(_Change(batch, touched, current, summaries.unionByName(other_days)), batch_id),
+            lambda: versions.write(newer.withColumn("filed_day", F.col("day"))),
+            lambda: visits.write(newer, remove=replaced),
+            lambda: days.write(summaries, remove=replaced),
+        )
 
 
 class WeightLossAlerts(_FollowsVisits):
-    """Raises an alert for each weight loss, and revises or withdraws it when later entries say otherwise."""
+    """Raises an alert for each weight loss, and revises or withdraws it when later entries say otherwise.
+
+    An alert about two visits of one day is filed under that day, and the others under no day.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.alerts = self.table("alerts", ALERTS, VISIT_KEY)
+        self.alerts = self.table("alerts", record(ALERTS, day=LONG), PATIENT_DAY)
 
-    def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        touched, visits = self._store_visits(batch, batch_id)
-        alerts = self.alerts.at(batch_id)
-        raised, due = scratch.keep(alerts.read(only=touched)), scratch.keep(weight_losses(visits))
-        alerts.write(changed_rows(due, raised), remove=raised.join(due, list(VISIT_KEY), "left_anti"))
+    def follow(self, change: _Change, batch_id: int) -> None:
+        crowded_days = change.days.where("visits > 1").select(*PATIENT_DAY)
+        crowded = spread_join(change.visits, crowded_days, PATIENT_DAY, "left_semi")
+        visits = crowded.select(*PATIENT_DAY, F.struct(*VISIT_FIELDS).alias("visit"), *VISIT_ORDER)
+        within_days = scan_in_order(visits, PATIENT_DAY, VISIT_ORDER, previous={"previous": "visit"})
+
+        no_day = F.lit(None).cast("long")
+        previous = F.lag("last").over(Window.partitionBy(PATIENT).orderBy("day"))
+        between_days = change.days.withColumns({"visit": F.col("first"), "previous": previous, "day": no_day})
+        reviewed = change.touched.union(change.touched.withColumn("day", no_day).distinct())
+        self.alerts.at(batch_id).write(_losses(within_days).union(_losses(between_days)), remove=reviewed)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("day")
 
 
 class PatientStatus(_FollowsVisits):
     """Keeps each patient's latest visit, and marks those not seen for more than ``overdue_days``.
 
-    "Now" is the latest arrival time in the feed, so a replay gives the same answer as the live run.
+    "Now" is the latest arrival time in the feed, so a replay gives the same answer as the live run. It is
+    stored once and applied on reading, so the passing of time rewrites nobody.
     """
 
     def __init__(self, spark: SparkSession, folder: str, overdue_days: int = 90):
         super().__init__(spark, folder)
         self.patience = overdue_days * MICROS_PER_DAY
         self.statuses = self.table("statuses", STATUSES, [PATIENT])
-        self.clock = self.table("clock", record(source=STRING, micros=LONG), ["source"])
+        self.clock = self.table("clock", record(micros=LONG))
 
-    def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        touched, visits = self._store_visits(batch, batch_id)
-        statuses = self.statuses.at(batch_id)
-        now = F.lit(self._advance_clock(batch, batch_id))
-        is_overdue = F.col(VISIT_TIME) < F.timestamp_micros(now - self.patience)
-
-        latest = F.max_by(F.struct(*VISIT_FIELDS), F.struct(*VISIT_ORDER)).alias("latest")
-        seen = visits.groupBy(PATIENT).agg(F.count("*").alias("visits"), latest)
-        lapsed = statuses.read().where(~F.col("overdue") & is_overdue).join(touched, PATIENT, "left_anti")
-        revised = seen.select(PATIENT, "visits", "latest.*").unionByName(lapsed.drop("overdue"))
-        statuses.write(revised.withColumn("overdue", is_overdue))
+    def follow(self, change: _Change, batch_id: int) -> None:
+        seen = change.days.groupBy(PATIENT).agg(F.sum("visits").alias("visits"), F.max_by("last", "day").alias("latest"))
+        self.statuses.at(batch_id).write(seen.select(PATIENT, "visits", "latest.*"))
+        self.clock.at(batch_id).write(change.batch.agg(F.unix_micros(F.max("received_at")).alias("micros")))
 
     def result(self) -> DataFrame:
-        return self.statuses.read()
-
-    def _advance_clock(self, batch: DataFrame, batch_id: int) -> int | None:
-        clock = self.clock.at(batch_id)
-        times = batch.select(F.unix_micros("received_at").alias("micros")).union(clock.read().select("micros"))
-        now = times.agg(F.lit("visit_feed").alias("source"), F.max("micros").alias("micros"))
-        clock.write(now)
-        return self.clock.at(batch_id + 1).read().first()["micros"]
+        now = F.lit(self.clock.read().agg(F.max("micros")).first()[0]).cast("long")
+        return self.statuses.read().withColumn("overdue", F.unix_micros(VISIT_TIME) < now - self.patience)
+
+
+def _summarise_days(visits: DataFrame) -> DataFrame:
+    # Visits compare by time and number, which come first in this struct and never tie.
+    visit = F.struct(*VISIT_ORDER, *VISIT_MEASURES)
+
+    def fields(outermost: Column) -> Column:
+        return F.struct(*(outermost[name].alias(name) for name in VISIT_FIELDS))
+
+    return visits.groupBy(*PATIENT_DAY).agg(
+        F.count("*").alias("visits"), fields(F.min(visit)).alias("first"), fields(F.max(visit)).alias("last")
+    )
+
+
+def _losses(steps: DataFrame) -> DataFrame:
+    """An alert for each ``visit`` at which the infant weighs less than at the ``previous`` one."""
+    loss = F.col("previous.AN_Peso") - F.col("visit.AN_Peso")
+    return steps.where("visit.AN_Peso < previous.AN_Peso").select(
+        *PATIENT_DAY,
+        "visit.*",
+        F.col("previous")[VISIT].alias("previous_V_id"),
+        loss.alias("loss_grams"),
+        (loss / F.col("previous.AN_Peso")).alias("loss_share"),
+    )

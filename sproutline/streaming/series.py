@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sproutline.functions.dates import MICROS_PER_DAY, micros_between, utc_week_start
+from sproutline.incremental.births import BirthIndex
 from sproutline.incremental.feed import aged_entries, usable_entries
 from sproutline.incremental.merge import changed_rows
 from sproutline.plans.series import fill_weeks, observed_means
@@ -56,8 +57,8 @@ class WeeklySeries(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, documents: DataFrame):
         super().__init__(spark, folder)
-        self.documents = documents
-        self.weeks = self.table("weeks", FEED_WEEKS, [PATIENT, WEEK])
+        self.births = BirthIndex(documents, folder)
+        self.weeks = self.table("weeks", FEED_WEEKS, [PATIENT, WEEK], lookup=[PATIENT])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return first_deliveries(usable_entries(feed))
@@ -68,9 +69,9 @@ class WeeklySeries(StreamJob):
             return F.when(F.count("*") == 1, F.max(size)).otherwise(weighted).alias(size)
 
         weeks = self.weeks.at(batch_id)
-        entries = aged_entries(batch, self.documents)
+        entries = aged_entries(batch, self.births)
         arrived = observed_means(entries.withColumnsRenamed({m.visit_column: m.column for m in MEASURES}), WEEK)
-        stored = scratch.keep(weeks.read(only=batch.select(PATIENT)))
+        stored = scratch.keep(weeks.read(only=batch))
         means = (
             arrived.unionByName(stored.where(F.col("observations") > 0))
             .groupBy(PATIENT, WEEK)
@@ -103,7 +104,7 @@ class CareEpisodes(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         episodes = self.episodes.at(batch_id)
         period = F.floor(F.unix_micros("first_visit") / self.gap)
-        spans = _joined(batch, period).unionByName(episodes.read(only=batch.select(PATIENT)))
+        spans = _joined(batch, period).unionByName(episodes.read(only=batch))
         so_far = Window.partitionBy(PATIENT).orderBy("first_visit")
         covered_until = F.max("last_visit").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
         spans = spans.withColumn("after_absence", micros_between(covered_until, "first_visit") > self.gap)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sproutline.session import settings_applied
 from sproutline.sources.stored import StoredTable
 from sproutline.storage import Scratch, new_folder, shared_folder
 from tests.builders import frame
@@ -34,8 +35,9 @@ def test_scratch_lies_in_the_configured_folder_and_removes_only_itself(spark):
     assert set(shared.iterdir()) == before
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -59,12 +61,14 @@ def test_a_few_keys_of_a_large_table_are_read_as_they_now_stand(cluster, pairs,
         return numbers.select(F.col("id").cast("string").alias("key"), F.lit(value).alias("value"))
 
     table = stored(cluster, tmp_path)
-    table.write(keyed(cluster.range(30_000), 0))
-    table.write(keyed(cluster.range(1, 30_000, 3), 1), remove=keyed(cluster.range(2, 30_000, 3), 0))
+    with settings_applied(cluster, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        table.write(keyed(cluster.range(30_000), 0))
+        table.write(keyed(cluster.range(1, 30_000, 3), 1), remove=keyed(cluster.range(2, 30_000, 3), 0))
     wanted = pairs(("9", 0), ("10", 0), ("11", 0))
-    assert rows(table.read(only=wanted.select("key"))) == [("10", 1), ("9", 0)]
-    assert rows(table.read(only=wanted)) == [("9", 0)]
-    assert table.read_at_least(wanted.select("key")).count() < 10
+    assert rows(table.read(only=wanted)) == [("10", 1), ("9", 0)]
+    assert len(table.read(only=wanted).inputFiles()) <= 6 < len(table.read().inputFiles()) / 4
+    assert table.read().count() == 20_000 and table.read(only=wanted.limit(0)).isEmpty()
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["0000000000-from-0", "0000000001-from-1"]
 
 
 def test_a_few_changes_are_folded_together_without_rewriting_a_large_table(spark, tmp_path):

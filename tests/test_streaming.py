@@ -1,13 +1,14 @@
 """Streams must end the same however their input is cut, ordered, repeated or interrupted."""
 
 import dataclasses
+import shutil
 
 import pytest
 
 from sproutline.catalogue import QUERIES
 from sproutline.sources.tables import stream_table
 from sproutline.streaming import sql
-from sproutline.streaming.job import STATE_STORE_DEFAULTS
+from sproutline.streaming.job import STATE_STORE_DEFAULTS, LostCheckpointError
 from sproutline.streaming.series import CareEpisodes
 from tests.awkward_tables import awkward_tables
 from tests.builders import document, entry, export, moment, visit, write_tables
@@ -82,6 +83,31 @@ def test_an_entry_and_its_export_may_arrive_in_either_order(deliver):
     assert confirmed_after(patient_exports=[export(8, 0, listing)]) == [(1, 8), (2, 8)]
 
 
+def test_delivering_an_old_export_again_does_not_erase_a_later_confirmation(deliver):
+    def confirmed_after(**tables):
+        return rows(deliver("stream_export_confirmation", **tables), "feed_id", "export_id")
+
+    old, confirming = (export(number, day, document("a", [visit(1, 0)])) for number, day in ((8, 0), (9, 40)))
+    assert confirmed_after(visit_feed=[entry(1, "a", 1, 25)], patient_exports=[old, confirming]) == [(1, 9)]
+    assert confirmed_after(patient_exports=[old]) == [(1, 9)]
+
+
+def test_a_stream_refuses_a_lost_or_outdated_checkpoint(spark, tmp_path):
+    def run(folder, *feed):
+        return QUERIES["stream_care_episodes"](spark, write_tables(tmp_path, visit_feed=feed), str(tmp_path / folder))
+
+    run("out", entry(1, "a", 1, 0))
+    shutil.copytree(tmp_path / "out/checkpoint", tmp_path / "restored/checkpoint")
+    run("out", entry(2, "b", 1, 0))
+    assert run("out", entry(3, "c", 1, 0)).count() == 3
+    for folder in ("lost", "restored"):
+        shutil.copytree(tmp_path / "out", tmp_path / folder, ignore=shutil.ignore_patterns("checkpoint"), dirs_exist_ok=True)
+    with pytest.raises(LostCheckpointError):
+        run("lost")
+    with pytest.raises(Exception, match="ahead of batch 1"):
+        run("restored")
+
+
 def test_a_running_stream_joins_two_episodes_when_a_late_visit_bridges_them(spark, tmp_path):
     folder = write_tables(tmp_path, visit_feed=[entry(1, "a", 1, 0), entry(2, "a", 3, 180, Iden_Sede=7)])
     job = CareEpisodes(spark, str(tmp_path / "out"))
