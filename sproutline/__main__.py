@@ -10,12 +10,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sproutline.catalogue import QUERIES
-from sproutline.models.regression import NoTrainingDataError
+from sproutline.models.regression import UnsettledFitError
 from sproutline.plans import stages
 from sproutline.session import build_session
 from sproutline.sources.curves import load_curves
 from sproutline.sources.feeding import ingest_workbooks
 from sproutline.storage import write_table
+from sproutline.streaming.job import LostCheckpointError
 
 LOCATIONS = {
     "documents_path": "JSON file or folder of patient documents",
@@ -48,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sproutline").setLevel(logging.INFO)
     try:
         job(SparkSession.getActiveSession() or build_session(), **options)
-    except (FileNotFoundError, NoTrainingDataError, stages.UnfinishedStageError) as problem:
+    except (FileNotFoundError, LostCheckpointError, UnsettledFitError, stages.UnfinishedStageError) as problem:
         raise SystemExit(f"sproutline: {problem}") from problem
 
 

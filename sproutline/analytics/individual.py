@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.bands import INNER_DEVIATIONS, TOLERANCE, in_curve_unit, thresholds_reached, z_score
 from sproutline.functions.dates import completed_weeks
-from sproutline.functions.plausibility import is_valid_measurement
+from sproutline.functions.plausibility import IMPLAUSIBLE_DEVIATIONS, credibility, is_valid_measurement
 from sproutline.functions.values import first_true
-from sproutline.plans.series import cohort_weeks, observed_means
+from sproutline.plans.series import cohort_means, cohort_weeks, fill_weeks, observed_means
 from sproutline.plans.standards import with_curves
 from sproutline.plans.validation import keep_cohort, milestones, valid_measurements, validated_measurements
 from sproutline.schemas import (
@@ -94,7 +94,7 @@ def milestone_snapshots(
 ) -> DataFrame:
     """One wide row per cohort patient with ``<measure>_<week>``; null outside the patient's follow-up."""
     sizes = (at_week(week, F.col(m.column)).alias(f"{m.name}_{week}") for week in weeks for m in MEASURES)
-    return cohort_weeks(measurements, patients).groupBy(PATIENT, SITE, SEX).agg(*sizes)
+    return fill_weeks(cohort_means(measurements, patients, WEEK), weeks).groupBy(PATIENT, SITE, SEX).agg(*sizes)
 
 
 def low_weight_episodes(measurements: DataFrame, patients: DataFrame, sd_curves: DataFrame) -> DataFrame:
@@ -149,27 +149,41 @@ def conditional_weight_gain(measurements: DataFrame, patients: DataFrame, sd_cur
     Very light and very heavy infants drift towards the median whatever is done, so a change of band
     overrates the first and wrongly alarms about the second. ``gain_score`` is the standardised residual
     from the cohort's own regression (Cole, Arch. Dis. Child. 1995); ``slow_gain`` marks scores below the
-    fifth normal percentile. Infants beyond five deviations at either age are taken for typing errors.
+    fifth normal percentile. Everyone is scored. Extreme weights count for less in the regression, and
+    infants beyond five deviations at either age are marked ``implausible``.
     """
     weeks = {"z_term": TERM_WEEK, "z_six_months": SIX_MONTHS}
     earlier, later = map(F.col, weeks)
     scores = materialise(
-        with_curves(cohort_weeks(measurements, patients).where(F.col(WEEK).isin(*weeks.values())), sd_curves)
+        with_curves(cohort_weeks(measurements, patients, weeks.values()), sd_curves)
         .withColumn("z", z_score(in_curve_unit(PESO), F.col(PESO.name)))
         .groupBy(PATIENT, SEX)
         .agg(*(at_week(week, F.col("z")).alias(name) for name, week in weeks.items()))
-        .where((F.abs(earlier) <= 5) & (F.abs(later) <= 5))
+        .dropna()
     )
-    unexplained = F.var_pop(later) * (1 - F.regr_r2(later, earlier))
+    weight = credibility(earlier) * credibility(later)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(F.when(weight > 0, weight * value)), F.sum(weight))
+
+    def covariance(one: Column, other: Column) -> Column:
+        return mean(one * other) - mean(one) * mean(other)
+
+    slope = covariance(earlier, later) / F.when(covariance(earlier, earlier) > TOLERANCE, covariance(earlier, earlier))
+    unexplained = covariance(later, later) - slope * covariance(earlier, later)
     one_line_per_sex = scores.groupBy(SEX).agg(
-        F.regr_slope(later, earlier).alias("slope"),
-        F.regr_intercept(later, earlier).alias("intercept"),
+        slope.alias("slope"),
+        (mean(later) - slope * mean(earlier)).alias("intercept"),
         F.sqrt(F.when(unexplained > TOLERANCE, unexplained)).alias("spread"),
     )
     gain = (later - F.col("intercept") - F.col("slope") * earlier) / F.col("spread")
     # Only the two sexes that have curves have scores.
     return scores.join(F.broadcast(one_line_per_sex), SEX).select(
-        PATIENT, *weeks, gain.alias("gain_score"), (gain < NormalDist().inv_cdf(0.05)).alias("slow_gain")
+        PATIENT,
+        *weeks,
+        gain.alias("gain_score"),
+        (gain < NormalDist().inv_cdf(0.05)).alias("slow_gain"),
+        (F.greatest(F.abs(earlier), F.abs(later)) > IMPLAUSIBLE_DEVIATIONS + TOLERANCE).alias("implausible"),
     )
 
 

@@ -120,16 +120,22 @@ scored AS (
     FROM (SELECT *, {own_thresholds("c")} AS peso_steps FROM weeks JOIN sd_curves c ON {on_curve("c", "'peso'")})
 ),
 pairs AS (
-    SELECT Paciente_ID, Iden_Sexo, a.z_peso AS x, b.z_peso AS y
-    FROM scored a JOIN scored b USING (Paciente_ID, Iden_Sexo)
-    WHERE a.Semana = 40 AND b.Semana = 66 AND abs(a.z_peso) <= 5 AND abs(b.z_peso) <= 5
+    SELECT Paciente_ID, Iden_Sexo, a.z_peso AS x, b.z_peso AS y, 1 / (1 + pow(x / 5, 8)) / (1 + pow(y / 5, 8)) AS w
+    FROM scored a JOIN scored b USING (Paciente_ID, Iden_Sexo) WHERE a.Semana = 40 AND b.Semana = 66
 ),
-residuals AS (
-    SELECT *, y - avg(y) OVER sex - covar_pop(x, y) OVER sex / var_pop(x) OVER sex * (x - avg(x) OVER sex) AS rest
+centred AS (
+    SELECT *, w / sum(w) OVER sex AS share, x - sum(w * x) OVER sex / sum(w) OVER sex AS dx,
+        y - sum(w * y) OVER sex / sum(w) OVER sex AS dy
     FROM pairs WINDOW sex AS (PARTITION BY Iden_Sexo)
 ),
-gains AS (SELECT *, rest / stddev_pop(rest) OVER (PARTITION BY Iden_Sexo) AS gain_score FROM residuals)
-SELECT Paciente_ID, x AS z_term, y AS z_six_months, gain_score, gain_score < -1.644853627 AS slow_gain FROM gains"""
+residuals AS (
+    SELECT *, dy - dx * sum(w * dx * dy) OVER sex / sum(w * dx * dx) OVER sex AS rest
+    FROM centred WINDOW sex AS (PARTITION BY Iden_Sexo)
+),
+gains AS (SELECT *, rest / sqrt(sum(share * rest * rest) OVER (PARTITION BY Iden_Sexo)) AS gain_score FROM residuals)
+SELECT Paciente_ID, x AS z_term, y AS z_six_months, gain_score, gain_score < -1.644853627 AS slow_gain,
+    greatest(abs(x), abs(y)) > 5 + 1e-9 AS implausible
+FROM gains"""
 
 EARLY_WEIGHT_GAIN_FITS = f"""
 WITH {STAGE}, {COHORT}

@@ -2,9 +2,10 @@
 
 Breastfed infants differ from the others, and those who stay in follow-up differ from those who leave, so
 a plain comparison misleads. The estimate here is doubly robust (Bang and Robins, Biometrics 2005). One
-model gives each infant's chance of ending up, measured, in their feeding group; its inverse weighs both
-groups back to the whole cohort. Another predicts the outcome from the same background, and only what it
-leaves unexplained is compared. It is observational all the same: unrecorded causes remain in it.
+model gives each infant's chances of ending up, measured, in either feeding group; weighing an infant by the
+chance of the other group makes the two alike (overlap weights: Li, Morgan and Zaslavsky, JASA 2018). Another
+predicts the outcome from the same background, and only what it leaves unexplained is compared. The effect is
+that on infants who might have been fed either way. It is observational: unrecorded causes remain in it.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from sproutline.analytics.individual import at_week
 from sproutline.functions.bands import in_curve_unit, z_score
-from sproutline.functions.values import all_present, clamp
-from sproutline.models.regression import feature_stages, require_examples, within
+from sproutline.functions.plausibility import IMPLAUSIBLE_DEVIATIONS, credibility
+from sproutline.functions.values import all_present
+from sproutline.models.regression import feature_stages, within
 from sproutline.plans.series import cohort_means, fill_weeks, per_measure
 from sproutline.plans.standards import with_curves
 from sproutline.schemas import (
@@ -49,7 +51,7 @@ _WEEKS_EARLY = f"(280 - {within('gestation', 171, 300)}) / 7"
 BACKGROUND = {
     "weeks_early": _WEEKS_EARLY,
     "weeks_early_squared": f"pow({_WEEKS_EARLY} - 6, 2)",
-    **{f"birth_{m.name}": f"birth_z_{m.name}" for m in MEASURES},
+    **{f"birth_{m.name}": f"tanh(birth_z_{m.name} / 10)" for m in MEASURES},
     "birth_uncharted": "birth_z_peso IS NULL",
     "boy": f"{SEX} = 1",
     "oxygen": "oxigenoalaentrada = 1",
@@ -58,27 +60,25 @@ BACKGROUND = {
     "stay_unknown": f"{HOSPITAL_DAYS} IS NULL",
 }
 
-# The largest sites each get an indicator of their own, and any further ones share the baseline.
-MAX_SITE_INDICATORS = 2000
-
-# Keeps one improbable infant from standing for hundreds.
-MIN_CHANCE = 0.02
+# Every site gets an indicator of its own: a vector can have no more entries than this.
+_ALL_SITES = 2**31 - 1
 
 _NOT_EXCLUSIVE, _EXCLUSIVE, _UNSEEN = 0.0, 1.0, 2.0
 _OUTCOMES = {measure: f"z_{measure.name}" for measure in MEASURES}
+_NAMES = [measure.name for measure in MEASURES]
 
 
 def study_subjects(measurements: DataFrame, patients: DataFrame, sd_curves: DataFrame) -> DataFrame:
     """Each charted cohort patient's background and answers, with scores at birth and six months.
 
-    The six-month scores ``z_<measure>`` are null for those who left earlier. Scores are clamped to ±5.
+    The six-month scores ``z_<measure>`` are null for those who left earlier.
     """
     sizes = F.struct(AGE, *SIZES)
     birth = F.min(F.when(F.col(NUMBER) == BIRTH, sizes)).alias("birth")
     background = [PATIENT, SEX, SITE, HOSPITAL_DAYS, "oxigenoalaentrada", *EXPOSURES]
     moments = {"birth_z": F.min("birth"), "z": at_week(SIX_MONTHS, sizes)}
     measured = (
-        fill_weeks(cohort_means(measurements, patients.where(F.col(SEX).isin(*SEX_NAMES)), WEEK, birth))
+        fill_weeks(cohort_means(measurements, patients.where(F.col(SEX).isin(*SEX_NAMES)), WEEK, birth), [SIX_MONTHS])
         .groupBy(*background)
         .agg(*(sizes_then.alias(moment) for moment, sizes_then in moments.items()))
         .unpivot(background, list(moments), "moment", "sizes")
@@ -89,9 +89,9 @@ def study_subjects(measurements: DataFrame, patients: DataFrame, sd_curves: Data
     def at(moment: str, name: str) -> Column:
         return F.max(F.when(F.col("moment") == moment, F.col(name)))
 
-    clamped = (clamp(at(moment, name), -5.0, 5.0).alias(f"{moment}_{name}") for moment in moments for name in scores)
+    by_moment = (at(moment, name).alias(f"{moment}_{name}") for moment in moments for name in scores)
     scored = with_curves(measured, sd_curves).withColumns(scores)
-    return scored.groupBy(*background).agg(at("birth_z", AGE).alias("gestation"), *clamped)
+    return scored.groupBy(*background).agg(at("birth_z", AGE).alias("gestation"), *by_moment)
 
 
 def breastfeeding_effects(subjects: DataFrame, confidence: float = 0.95) -> DataFrame:
@@ -100,10 +100,12 @@ def breastfeeding_effects(subjects: DataFrame, confidence: float = 0.95) -> Data
     ``subjects`` are stored :func:`study_subjects`. Each row has the sizes of both groups, their crude
     difference, and the adjusted ``effect`` with its standard error and confidence interval. The
     exposure at term precedes all the growth it is compared with; the later ones may partly follow it.
+    Outcomes count by their ``credibility``, and ``implausible`` tells how many have less than half of it.
+    The estimates are null where a group is empty, and no subjects give no rows.
     """
     spark = subjects.sparkSession
     with Scratch(spark) as scratch:
-        described = scratch.keep(_with_background(require_examples(subjects, "feeding effects")))
+        described = scratch.keep(subjects if subjects.isEmpty() else _with_background(subjects))
         arms = side_by_side(spark, *(partial(_adjusted_arms, described, each, scratch) for each in EXPOSURES))
 
     def of(arm: float, name: str) -> Column:
@@ -116,6 +118,7 @@ def breastfeeding_effects(subjects: DataFrame, confidence: float = 0.95) -> Data
         .agg(
             F.coalesce(of(_EXCLUSIVE, "patients"), F.lit(0)).alias("exclusive"),
             F.coalesce(of(_NOT_EXCLUSIVE, "patients"), F.lit(0)).alias("not_exclusive"),
+            F.sum(F.when(F.col("arm") != _UNSEEN, F.col("implausible")).otherwise(0)).alias("implausible"),
             (of(_EXCLUSIVE, "crude") - of(_NOT_EXCLUSIVE, "crude")).alias("crude_difference"),
             (of(_EXCLUSIVE, "adjusted") - of(_NOT_EXCLUSIVE, "adjusted")).alias("effect"),
             F.sqrt(of(_EXCLUSIVE, "variance") + of(_NOT_EXCLUSIVE, "variance")).alias("std_error"),
@@ -126,7 +129,7 @@ def breastfeeding_effects(subjects: DataFrame, confidence: float = 0.95) -> Data
 
 def _with_background(subjects: DataFrame) -> DataFrame:
     """The subjects' exposures and outcomes, with all that is adjusted for as the vector ``background``."""
-    sites = CountVectorizer(inputCol="site", outputCol="site_indicators", vocabSize=MAX_SITE_INDICATORS)
+    sites = CountVectorizer(inputCol="site", outputCol="site_indicators", vocabSize=_ALL_SITES)
     background = VectorAssembler(inputCols=["features", "site_indicators"], outputCol="background")
     located = subjects.withColumn("site", F.array(F.col(SITE).cast("string")))
     encoder = Pipeline(stages=[sites, *feature_stages(BACKGROUND), background]).fit(located)
@@ -137,35 +140,46 @@ def _adjusted_arms(described: DataFrame, exposure: str, scratch: Scratch) -> Dat
     """Per feeding group and measure: the crude mean, and the weighted mean residual with its variance."""
     is_seen = F.col(exposure).isin(_NOT_EXCLUSIVE, _EXCLUSIVE) & all_present(_OUTCOMES.values())
     infants = described.withColumn("arm", F.when(is_seen, F.col(exposure)).otherwise(_UNSEEN))
-    seen = require_examples(infants.where(is_seen), f"the effect of {exposure}")
-
-    selection = LogisticRegression(featuresCol="background", labelCol="arm", regParam=0.002, tol=1e-4)
-    chance = F.greatest(F.get(vector_to_array(F.col("probability")), F.col("arm").cast("int")), F.lit(MIN_CHANCE))
-    weighted = selection.fit(infants).transform(seen).withColumn("weight", 1 / chance)
-    causes = VectorAssembler(inputCols=["arm", "background"], outputCol="causes")
-    rows = scratch.keep(causes.transform(weighted).select("arm", "weight", "causes", *_OUTCOMES.values()))
-
-    explained = rows
-    for measure, outcome in _OUTCOMES.items():
-        learner = LinearRegression(featuresCol="causes", labelCol=outcome, predictionCol=measure.name)
-        model = learner.setRegParam(1e-4).fit(rows)
-        from_background = F.col(measure.name) - float(model.coefficients[0]) * F.col("arm")
-        explained = model.transform(explained).withColumn(measure.name, F.col(outcome) - from_background)
-    # Residuals are smaller than true errors by the degrees of freedom that the regression used up.
-    inflation = model.summary.numInstances / max(model.summary.degreesOfFreedom, 1)
-
-    weight, rest = F.col("weight"), F.col("rest")
-    mean = F.sum(weight * rest) / F.sum(weight)
+    if infants.where(is_seen).select("arm").distinct().count() == 2:
+        residuals, inflation = _residuals(infants, scratch)
+    else:
+        residuals, inflation = infants.withColumns(dict.fromkeys(["overlap", *_NAMES], F.lit(None).cast("double"))), 1.0
+
+    score, rest = F.col("score"), F.col("rest")
+    trust = F.nullif(credibility(score), F.lit(0.0))
+    weight = F.col("overlap") * trust
+    mean = F.try_divide(F.sum(weight * rest), F.sum(weight))
     spread = F.sum((weight * rest) ** 2) - 2 * mean * F.sum(weight**2 * rest) + mean**2 * F.sum(weight**2)
     outcomes = per_measure(score=lambda m: F.col(_OUTCOMES[m]), rest=lambda m: F.col(m.name))
     arms = (
-        explained.select(F.lit(exposure).alias("exposure"), "arm", "weight", outcomes)
+        residuals.select(F.lit(exposure).alias("exposure"), "arm", "overlap", outcomes)
         .groupBy("exposure", "arm", "measure")
         .agg(
             F.count("*").alias("patients"),
-            F.avg("score").alias("crude"),
+            F.count_if(F.abs(score) > IMPLAUSIBLE_DEVIATIONS).alias("implausible"),
+            (F.sum(trust * score) / F.sum(trust)).alias("crude"),
             mean.alias("adjusted"),
-            (inflation * spread / F.sum(weight) ** 2).alias("variance"),
+            F.try_divide(inflation * spread, F.sum(weight) ** 2).alias("variance"),
         )
     )
     return materialise(arms)
+
+
+def _residuals(infants: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
+    """The measured infants' ``overlap`` weights, and by measure what their background leaves unexplained.
+
+    Residuals are smaller than true errors by the degrees of freedom that the regression used up; the factor
+    that makes up for this in their variance is returned too.
+    """
+    selection = LogisticRegression(featuresCol="background", labelCol="arm", regParam=0.002, tol=1e-4).fit(infants)
+    chances = vector_to_array(F.col("probability"))
+    overlap = F.get(chances, 1 - F.col("arm").cast("int")) / (chances[0] + chances[1])
+    weighted = selection.transform(infants.where(F.col("arm") != _UNSEEN)).withColumn("overlap", overlap)
+    causes = VectorAssembler(inputCols=["arm", "background"], outputCol="causes")
+    rows = explained = scratch.keep(causes.transform(weighted).select("arm", "overlap", "causes", *_OUTCOMES.values()))
+    for measure, outcome in _OUTCOMES.items():
+        learner = LinearRegression(featuresCol="causes", labelCol=outcome, predictionCol=measure.name, weightCol="trust")
+        model = learner.setRegParam(1e-4).fit(rows.withColumn("trust", credibility(F.col(outcome))).where("trust > 0"))
+        from_background = F.col(measure.name) - float(model.coefficients[0]) * F.col("arm")
+        explained = model.transform(explained).withColumn(measure.name, F.col(outcome) - from_background)
+    return explained, model.summary.numInstances / max(model.summary.degreesOfFreedom, 1)

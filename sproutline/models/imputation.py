@@ -36,6 +36,9 @@ BIRTH_FEATURES = {
     "girl": f"{SEX} = 2",
 }
 
+# For collections without a usable exam: the rough sizes of a newborn of 2 kg, scaled by weight.
+FALLBACKS = {TALLA: f"44 * exp(0.3 * coalesce({_WEIGHT}, 0))", PC: f"31 * exp(0.25 * coalesce({_WEIGHT}, 0))"}
+
 
 def observed_births(documents: DataFrame) -> DataFrame:
     """Births with a plausible weight and gestation, and whichever exam measures are plausible too."""
@@ -54,7 +57,7 @@ def observed_births(documents: DataFrame) -> DataFrame:
 def estimate_birth_measures(births: DataFrame) -> DataFrame:
     """Learn from :func:`observed_births`, and give each of them both estimates, always plausible ones."""
     learn = partial(fit_log_linear, births.where(~F.col("held_out")), BIRTH_FEATURES)
-    fits = (partial(learn, f"observed_{measure.name}", f"estimated_{measure.name}") for measure in EXAM_FIELDS)
+    fits = (partial(learn, f"observed_{m.name}", f"estimated_{m.name}", FALLBACKS[m]) for m in EXAM_FIELDS)
     estimated = births
     for measure, model in zip(EXAM_FIELDS, side_by_side(births.sparkSession, *fits)):
         name, smallest = f"estimated_{measure.name}", F.lit(measure.plausible_above + 0.1)

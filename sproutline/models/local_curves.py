@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from statistics import NormalDist
 
 import numpy as np
@@ -28,11 +29,13 @@ _DAY_OF_CURVE = record(sex=STRING, measure=STRING, days=LONG)
 # Weekly medians are noisy and need firm smoothing. Four-weekly quantiles are already averages of many
 # values; smoothing them as firmly would blur away the corrections that they bring to the trend.
 _TREND_STIFFNESS, _SPREAD_STIFFNESS = 1e6, 1e5
-_MAX_WEIGHT = 5000
 _MIN_LOG_STEP = 1e-3
 
-# In kg or cm. Larger values count as this, so that one in a thinly measured week cannot swamp the smoother.
-_ABSURD_SIZE = 1000.0
+# Periods weigh in proportion to their values, the fullest this much, so a larger cohort is smoothed alike.
+_FULLEST_WEIGHT = 5000
+
+# In successive refits, a period that lies this far from the line, as a logarithm, loses half its weight.
+_OUTLIER_SCALES = (1.0, 0.5, 0.25)
 
 
 def fit_local_curves(measurements: DataFrame, patients: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def fit_local_curves(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     """
     means = cohort_means(measurements, patients.where(F.col(SEX).isin(*SEX_NAMES)), AGE)
     day = F.least(F.col(AGE), F.lit(int(_DAYS[-1]) + 1)).alias("days")
-    sizes = per_measure(log_value=lambda measure: F.log(F.least(in_curve_unit(measure), F.lit(_ABSURD_SIZE))))
+    sizes = per_measure(log_value=lambda measure: F.log(F.least(in_curve_unit(measure), F.lit(sys.float_info.max))))
     with Scratch(measurements.sparkSession) as scratch:
         values = scratch.keep(means.select(sex_name(F.col(SEX)).alias("sex"), day, sizes))
         medians = _period_quantiles(values, F.col("log_value"), [0.5], 7)
@@ -77,14 +80,26 @@ def _period_quantiles(values: DataFrame, value: Column, shares: list[float], day
 
 
 def _smoothed(periods: pd.DataFrame, stiffness: float) -> np.ndarray:
-    """The periods' quantiles as smooth daily lines, by a Whittaker smoother (Eilers, Anal. Chem. 2003)."""
+    """The periods' quantiles as smooth daily lines, by a Whittaker smoother (Eilers, Anal. Chem. 2003).
+
+    Each line starts flat and is refitted with Cauchy weights, so a wild value in a thin period has little pull.
+    """
     places = np.clip(periods["middle"], _DAYS[0], _DAYS[-1]).to_numpy() - _DAYS[0]
     # Far later days are mostly mistyped dates, and count only where there is nothing else.
-    weights = np.where(periods["middle"] > _DAYS[-1], 1e-3, np.minimum(periods["weight"], _MAX_WEIGHT))
-    identity = np.eye(len(_DAYS))
-    seen, slope, bend = identity[places], np.diff(identity, 1, axis=0), np.diff(identity, 2, axis=0)
-    system = (seen.T * weights) @ seen + slope.T @ slope + stiffness * bend.T @ bend
-    return np.linalg.solve(system, (seen.T * weights) @ np.stack(periods["quantiles"]))
+    shares = np.where(periods["middle"] > _DAYS[-1], 1e-6, 1.0) * periods["weight"].to_numpy()
+    weights = _FULLEST_WEIGHT * shares / shares.max()
+    slope, bend = (np.diff(np.eye(len(_DAYS)), order, axis=0) for order in (1, 2))
+    penalty = slope.T @ slope + stiffness * bend.T @ bend
+
+    def line_through(levels: np.ndarray) -> np.ndarray:
+        line = np.full(len(_DAYS), np.quantile(levels, 0.5, weights=weights, method="inverted_cdf"))
+        for scale in _OUTLIER_SCALES:
+            trust = weights / (1 + ((levels - line[places]) / scale) ** 2)
+            support, pull = (np.bincount(places, amounts, len(_DAYS)) for amounts in (trust, trust * levels))
+            line = np.linalg.solve(np.diag(support) + penalty, pull)
+        return line
+
+    return np.column_stack([line_through(levels) for levels in np.stack(periods["quantiles"]).T])
 
 
 def _trend(curve: tuple, medians: pd.DataFrame) -> pd.DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.analytics.individual import at_week
-from sproutline.models.regression import feature_stages, fit_log_linear, require_examples, within
+from sproutline.models.regression import feature_stages, fit_log_linear, rule_of_thumb, within
 from sproutline.plans.series import cohort_means, fill_weeks
 from sproutline.plans.standards import restriction_flags, tenth_percentile, with_tenth_percentiles
 from sproutline.schemas import (
@@ -62,6 +62,11 @@ ARRIVAL_FEATURES = {
     **_BACKGROUND,
 }
 
+# For cohorts without a labelled infant. A typical one weighs about 7.3 kg at six months and keeps about half
+# of their departure from the typical at term; restriction on arrival mostly continues that at birth.
+SIX_MONTH_FALLBACK = f"7300 * exp(0.5 * coalesce({SIX_MONTH_FEATURES['mean_peso']}, 0))"
+ARRIVAL_FALLBACK = f"coalesce(1 / (1 + exp(20 * {ARRIVAL_FEATURES['weight_margin']})), 0.1)"
+
 
 def is_held_out() -> Column:
     """Every fifth patient code is kept out of training."""
@@ -77,7 +82,7 @@ def term_profiles(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     means = cohort_means(measurements, patients, WEEK, F.avg(AGE).alias("age"))
     early_week = F.when(F.col("observed") & (F.col(WEEK) <= TERM_WEEK), F.struct("age", *SIZES))
     profiles = (
-        fill_weeks(means)
+        fill_weeks(means, [SIX_MONTHS])
         .groupBy(PATIENT, CODE, SEX, HOSPITAL_DAYS)
         .agg(
             F.sort_array(F.collect_list(early_week)).alias("early"),
@@ -105,7 +110,8 @@ def _believable_at_term(measure: Measure) -> Column:
 
 def train_six_month_weight(profiles: DataFrame) -> PipelineModel:
     """A model that adds ``predicted_peso`` to :func:`term_profiles`."""
-    return fit_log_linear(profiles.where(~F.col("held_out")), SIX_MONTH_FEATURES, "actual_peso", "predicted_peso")
+    training = profiles.where(~F.col("held_out"))
+    return fit_log_linear(training, SIX_MONTH_FEATURES, "actual_peso", "predicted_peso", SIX_MONTH_FALLBACK)
 
 
 def score_six_month_weight(model: PipelineModel, profiles: DataFrame) -> DataFrame:
@@ -131,12 +137,16 @@ def birth_profiles(measurements: DataFrame, patients: DataFrame, percentile_curv
 
 def train_arrival_restriction(profiles: DataFrame) -> PipelineModel:
     """A logistic model of weight restriction on arrival, for :func:`birth_profiles`."""
-    training = require_examples(profiles.where(~F.col("held_out")), "restriction on arrival")
+    training = profiles.where(~F.col("held_out"))
+    if training.isEmpty():
+        return rule_of_thumb(ARRIVAL_FALLBACK, "risk")
     pipeline = Pipeline(stages=[*feature_stages(ARRIVAL_FEATURES), LogisticRegression(regParam=1e-3, tol=1e-7)])
     return pipeline.fit(training.withColumn("label", F.col("RCEU_Peso").cast("double")))
 
 
 def score_arrival_restriction(model: PipelineModel, profiles: DataFrame) -> DataFrame:
     """Each patient's ``risk`` of arriving below the tenth weight percentile, beside what happened."""
-    risk = (1 - vector_to_array(F.col("probability"))[0]).alias("risk")
-    return model.transform(profiles).select(PATIENT, "held_out", "RCEU_Peso", risk)
+    scored = model.transform(profiles)
+    if "probability" in scored.columns:
+        scored = scored.withColumn("risk", 1 - vector_to_array(F.col("probability"))[0])
+    return scored.select(PATIENT, "held_out", "RCEU_Peso", "risk")

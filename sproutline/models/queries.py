@@ -78,8 +78,12 @@ def shared_shape_growth_model(spark: SparkSession, data_dir: str, output_dir: st
     with Scratch(spark) as scratch:
         series = scratch.keep(shared_shape.weight_series(*read_tables(spark, data_dir, *STAGE_TABLES)))
         model = shared_shape.fit_shared_shape(series)
-        write_table(shared_shape.common_curve(spark, model), f"{folder}/common_curve")
-        return write_table(shared_shape.infant_fits(model, series), f"{folder}/infant_fits")
+        if model is None:
+            curve, fits = (spark.range(0).to(schema) for schema in (shared_shape.CURVE, shared_shape.FITS))
+        else:
+            curve, fits = shared_shape.common_curve(spark, model), shared_shape.infant_fits(model, series)
+        write_table(curve, f"{folder}/common_curve")
+        return write_table(fits, f"{folder}/infant_fits")
 
 
 def breastfeeding_growth_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel, Transformer
@@ -10,9 +11,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
 
-class NoTrainingDataError(ValueError):
-    """There is no example to learn from."""
+
+class UnsettledFitError(RuntimeError):
+    """An iterative fit was still moving after all the passes that it was allowed."""
 
 
 def within(expression: str, low: float, high: float) -> str:
@@ -29,24 +32,26 @@ def feature_stages(features: Mapping[str, str]) -> list[Transformer]:
     ]
 
 
-def require_examples(training: DataFrame, purpose: str) -> DataFrame:
-    """The training rows, unless there are none."""
-    if training.isEmpty():
-        raise NoTrainingDataError(f"No examples from which to learn {purpose}")
-    return training
+def rule_of_thumb(formula: str, prediction: str) -> PipelineModel:
+    """The model to use when there is no example to learn from: a fixed SQL formula."""
+    log.warning("No examples from which to learn %s; using a rule of thumb", prediction)
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, double({formula}) AS {prediction} FROM __THIS__")])
 
 
 def fit_log_linear(
-    rows: DataFrame, features: Mapping[str, str], label: str, prediction: str, refits: int = 2
+    rows: DataFrame, features: Mapping[str, str], label: str, prediction: str, fallback: str, refits: int = 2
 ) -> PipelineModel:
     """Regress the logarithm of a positive ``label``; the model adds ``prediction`` in the label's unit.
 
     Each refit weighs rows down by the size of their last residual (Cauchy weights), which takes the
     pull out of mistyped labels. Predictions stay within those for the training rows, so an unheard-of
     combination of features cannot run away. Nothing is sampled: the same rows give the same model.
+    Without any label, the model is the :func:`rule_of_thumb` of the formula ``fallback``.
     """
     stages = feature_stages(features)
-    labelled = require_examples(rows.where(F.col(label) < float("inf")), label)
+    labelled = rows.where(F.col(label) < float("inf"))
+    if labelled.isEmpty():
+        return rule_of_thumb(fallback, prediction)
     training = PipelineModel(stages).transform(labelled).select("features", F.log(label).alias("label"))
     learner = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight", predictionCol="log_estimate")
     model = learner.fit(training.withColumn("weight", F.lit(1.0)))

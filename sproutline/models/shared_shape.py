@@ -11,6 +11,7 @@ from which the shape and the distribution are updated.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,18 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.models.regression import require_examples
+from sproutline.models.regression import UnsettledFitError
 from sproutline.plans.series import cohort_means
 from sproutline.schemas import AGE, DOUBLE, LONG, MILESTONE_WEEKS, PATIENT, STRING, TERM_DAY, WEEK, WEIGHT, record
 from sproutline.summaries import small_table
 
-# The model describes infancy. Later weeks and greater weights are rare, and mostly typing errors.
-FIRST_WEEK, LAST_WEEK = 24, 104
-MAX_GRAMS = 30_000
-
-# The shape is a cubic B-spline with a coefficient on each of these days since term.
-_KNOT_STEP = 35.0
-_KNOTS = _KNOT_STEP * np.arange(-6, 18)
+# The shape is a cubic B-spline on an axis that runs like the days around term and ever slower later on. Its
+# knots so lie five weeks apart in infancy, and yet reach every age, however mistyped.
+_KNOT_STEP, _AXIS_SCALE = 35.0, 600.0
+_KNOTS = _KNOT_STEP * np.arange(-6, 30)
 _STIFFNESS = 1e3
 
 # Residuals follow Student's t with this many degrees of freedom, so a mistyped weight has little pull.
@@ -42,6 +40,7 @@ FITS = record(
     **dict.fromkeys((*_EFFECT_NAMES, "size_se", "typical_error"), DOUBLE),
     **{f"fitted_peso_{week}": DOUBLE for week in MILESTONE_WEEKS},
 )
+CURVE = record(days=LONG, peso=DOUBLE)
 
 
 class SharedShape(NamedTuple):
@@ -64,24 +63,34 @@ class SharedShape(NamedTuple):
 def weight_series(measurements: DataFrame, patients: DataFrame) -> DataFrame:
     """Each cohort patient's observed weeks as two lists: the days since term, and the log weights."""
     means = cohort_means(measurements, patients, WEEK, (F.avg(AGE) - TERM_DAY).alias("days"))
-    points = F.sort_array(F.collect_list(F.struct("days", F.log(WEIGHT).alias("log_weights"))))
-    usable = means.where((F.col(WEEK) <= LAST_WEEK) & (F.col(WEIGHT) <= MAX_GRAMS))
-    series = usable.groupBy(PATIENT).agg(points.alias("points"))
+    log_weights = F.log(F.least(WEIGHT, F.lit(sys.float_info.max))).alias("log_weights")
+    series = means.groupBy(PATIENT).agg(F.sort_array(F.collect_list(F.struct("days", log_weights))).alias("points"))
     return series.select(PATIENT, "points.days", "points.log_weights")
 
 
-def fit_shared_shape(series: DataFrame, max_passes: int = 12, settled: float = 0.001) -> SharedShape:
-    """Fit the model to stored :func:`weight_series`, until the curve moves by less than ``settled``."""
-    points = require_examples(series, "a growth curve").select(F.inline(F.arrays_zip("days", "log_weights")))
-    monthly = points.groupBy(F.floor(F.col("days") / _KNOT_STEP)).avg("days", "log_weights").collect()
-    _, days, log_weights = zip(*sorted(monthly))
-    model = SharedShape(np.interp(_KNOTS, days, log_weights), np.diag([0.12, 8.0, 0.15]) ** 2, 0.04**2)
+def fit_shared_shape(series: DataFrame, max_passes: int = 200, settled: float = 0.001) -> SharedShape | None:
+    """Fit the model to all points of stored :func:`weight_series`; None if there are none.
+
+    It has settled once the curve moves by less than ``settled`` at the average point. The steps are halved
+    whenever they stop shrinking, which keeps a small or wild cohort from swinging between two fits.
+    """
+    points = series.select(F.inline(F.arrays_zip("days", "log_weights")))
+    stretch = F.floor(_AXIS_SCALE * F.atan(F.col("days") / _AXIS_SCALE) / _KNOT_STEP)
+    medians = (F.percentile_approx(name, 0.5) for name in points.columns)
+    stretches = sorted(points.groupBy(stretch).agg(F.count("*"), *medians).collect())
+    if not stretches:
+        return None
+    _, counts, days, log_weights = map(np.array, zip(*stretches))
+    basis, _ = _spline_basis(days)
+    model = SharedShape(np.interp(_KNOTS, _on_axis(days), log_weights), np.diag([0.12, 8.0, 0.15]) ** 2, 0.04**2)
+    pace, move = 1.0, np.inf
     for _ in range(max_passes):
-        model, earlier = _improved(model, series), model
-        basis, _ = _spline_basis(np.array(days))
-        if np.abs(basis @ (model.coefficients - earlier.coefficients)).mean() < settled:
-            break
-    return model
+        model, earlier = _improved(model, series, pace), model
+        move, earlier_move = np.average(np.abs(basis @ (model.coefficients - earlier.coefficients)), weights=counts), move
+        if move < settled:
+            return model
+        pace = pace if move < earlier_move else pace / 2
+    raise UnsettledFitError(f"The common curve was still moving after {max_passes} passes")
 
 
 def infant_fits(model: SharedShape, series: DataFrame) -> DataFrame:
@@ -104,9 +113,9 @@ def infant_fits(model: SharedShape, series: DataFrame) -> DataFrame:
     return series.mapInArrow(describe, FITS)
 
 
-def common_curve(spark: SparkSession, model: SharedShape) -> DataFrame:
-    """The weight in grams of the average infant on each day of age."""
-    ages = np.arange(7 * FIRST_WEEK, 7 * LAST_WEEK + 7)
+def common_curve(spark: SparkSession, model: SharedShape, weeks: range = range(24, 105)) -> DataFrame:
+    """The weight in grams of the average infant on each day of some weeks of age."""
+    ages = np.arange(7 * weeks.start, 7 * weeks.stop)
     log_weights, _, _ = model.log_weight(ages - TERM_DAY, np.zeros((len(ages), 3)))
     return small_table(spark, days=ages, peso=np.exp(log_weights))
 
@@ -150,7 +159,7 @@ class _Infants:
         }
 
 
-def _improved(model: SharedShape, series: DataFrame) -> SharedShape:
+def _improved(model: SharedShape, series: DataFrame, pace: float) -> SharedShape:
     """One pass of expectation maximisation over all infants."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,17 +179,22 @@ def _improved(model: SharedShape, series: DataFrame) -> SharedShape:
     step = np.linalg.solve(system, equations[:, -1] - penalty @ model.coefficients)
     infants, points = totals["counts"]
     noise = model.noise * totals["residuals"][0] / points
-    return SharedShape(model.coefficients + step, np.reshape(totals["effects"], (3, 3)) / infants, noise)
+    return SharedShape(model.coefficients + pace * step, np.reshape(totals["effects"], (3, 3)) / infants, noise)
+
+
+def _on_axis(days: np.ndarray) -> np.ndarray:
+    return _AXIS_SCALE * np.arctan(days / _AXIS_SCALE)
 
 
 def _spline_basis(days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cubic B-splines and their slopes at each day. The shape is flat beyond its knots."""
-    position = (days - _KNOTS[1]) / _KNOT_STEP
+    position = (_on_axis(days) - _KNOTS[1]) / _KNOT_STEP
     inside = np.clip(position, 0, len(_KNOTS) - 3 - 1e-9)
     first, part = inside.astype(int), inside % 1
     blend = np.array([[1, 4, 1, 0], [-3, 0, 3, 0], [3, -6, 3, 0], [-1, 3, -3, 1]]) / 6
     powers = np.vander(part, 4, increasing=True)
-    steepness = (powers[:, :3] * [1, 2, 3]) @ blend[1:] * (position == inside)[:, None] / _KNOT_STEP
+    knots_per_day = (position == inside) / _KNOT_STEP / (1 + (days / _AXIS_SCALE) ** 2)
+    steepness = (powers[:, :3] * [1, 2, 3]) @ blend[1:] * knots_per_day[:, None]
     basis, slopes = np.zeros((2, len(days), len(_KNOTS)))
     np.put_along_axis(basis, first[:, None] + np.arange(4), powers @ blend, axis=1)
     np.put_along_axis(slopes, first[:, None] + np.arange(4), steepness, axis=1)

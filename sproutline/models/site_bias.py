@@ -2,63 +2,77 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sproutline.operators.sizing import broadcast_if_small
 from sproutline.plans.series import cohort_means
 from sproutline.schemas import MEASURES, SEX, SEX_NAMES, SITE, WEEK
-from sproutline.summaries import fetch_summary, small_table
+from sproutline.storage import Scratch
+from sproutline.summaries import small_table
 
-MAX_CELLS = 5_000_000
+_NAMES = [measure.name for measure in MEASURES]
 
 
 def site_measurement_bias(measurements: DataFrame, patients: DataFrame, shrinkage: float = 1.0) -> DataFrame:
     """Per measure and site, the factor by which it reads high once sex and week of age are allowed for.
 
     Log weekly means are fitted as a level per sex and week plus a ridge-penalised effect per site. The
-    fit depends on the data only through a count and a sum per site, sex and week. Spark reduces the
-    cohort to those cells, whose number does not grow with the patients, and they are solved exactly.
+    fit depends on the data only through a count and a sum per site, sex and week. Those cells stay in
+    Spark, which reduces them to one equation per site in each step of the solution.
     """
+    spark = measurements.sparkSession
     means = cohort_means(measurements, patients.where(F.col(SEX).isin(*SEX_NAMES)), WEEK)
-    stratum = (F.col(WEEK) * len(SEX_NAMES) + F.col(SEX)).alias("stratum")
-    sums = (F.sum(F.log(measure.column)).alias(measure.name) for measure in MEASURES)
-    cells = fetch_summary(means.groupBy(SITE, stratum).agg(F.count("*").alias("count"), *sums), MAX_CELLS)
-
-    sites, site_of = np.unique(cells[SITE].to_numpy(), return_inverse=True)
-    _, stratum_of = np.unique(cells["stratum"].to_numpy(), return_inverse=True)
-    counts = cells["count"].to_numpy()
-    effects = [_site_effects(site_of, stratum_of, counts, cells[m.name].to_numpy(), shrinkage) for m in MEASURES]
+    logs = (F.avg(F.log(measure.column)).alias(measure.name) for measure in MEASURES)
+    with Scratch(spark) as scratch:
+        cells = scratch.keep(means.groupBy(SITE, SEX, WEEK).agg(F.count("*").alias("count"), *logs))
+        sites, counts, excess = _excess_by_site(cells)
+
+        def response(effects: np.ndarray) -> np.ndarray:
+            trial = broadcast_if_small(small_table(spark, Iden_Sede=sites, **dict(zip(_NAMES, effects.T))))
+            return _excess_by_site(cells.drop(*_NAMES).join(trial, SITE))[2] + shrinkage * effects
+
+        effects = _conjugate_gradients(response, excess, counts[:, None] + shrinkage)
     return small_table(
-        measurements.sparkSession,
-        measure=pa.array([measure.name for measure in MEASURES for _ in sites], pa.string()),
+        spark,
+        measure=pa.array(np.repeat(_NAMES, len(sites)), pa.string()),
         Iden_Sede=np.tile(sites, len(MEASURES)),
-        observations=np.tile(np.bincount(site_of, counts).astype(np.int64), len(MEASURES)),
-        bias_factor=np.exp(np.concatenate(effects)),
+        observations=np.tile(counts, len(MEASURES)),
+        bias_factor=np.exp(effects.T.ravel()),
     )
 
 
-def _site_effects(
-    site_of: np.ndarray, stratum_of: np.ndarray, counts: np.ndarray, sums: np.ndarray, shrinkage: float
-) -> np.ndarray:
-    """Solve the normal equations, with the strata's levels eliminated, by conjugate gradients."""
-
-    def excess_by_site(totals: np.ndarray) -> np.ndarray:
-        levels = np.bincount(stratum_of, totals) / np.bincount(stratum_of, counts)
-        return np.bincount(site_of, totals - counts * levels[stratum_of])
-
-    scale = np.bincount(site_of, counts) + shrinkage
-    effects, residual = np.zeros(len(scale)), excess_by_site(sums)
-    direction, error = residual / scale, residual @ (residual / scale)
-    good_enough = 1e-28 * error
-    for _ in range(10 * len(scale)):
-        if error <= good_enough:
-            break
-        response = excess_by_site(counts * direction[site_of]) + shrinkage * direction
-        step = error / (direction @ response)
-        effects, residual = effects + step * direction, residual - step * response
-        error, earlier_error = residual @ (residual / scale), error
-        direction = residual / scale + direction * error / earlier_error
-    # The exact effects sum to zero. Over billions of observations, float error in the sums would shift them all.
-    return effects - effects.sum() / max(len(effects), 1)
+def _excess_by_site(cells: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sites, their observations, and for each measure how far these sum above their sexes' and weeks' means."""
+    stratum, count = Window.partitionBy(SEX, WEEK), F.col("count")
+    levels = {name: F.sum(count * F.col(name)).over(stratum) / F.sum(count).over(stratum) for name in _NAMES}
+    excess = cells.withColumns({name: count * (F.col(name) - level) for name, level in levels.items()})
+    sites, counts, *sums = excess.groupBy(SITE).sum("count", *_NAMES).toArrow().sort_by(SITE).columns
+    return sites.to_numpy(), counts.to_numpy(), np.column_stack(sums)
+
+
+def _conjugate_gradients(response: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Solve ``response(effects) = target`` for each column at once, among the effects that sum to zero.
+
+    The exact effects do sum to zero. Their common level is barely determined, and float error in the sums
+    of billions of observations would shift it, so it is left out of the search.
+    """
+
+    def correction(residual: np.ndarray) -> np.ndarray:
+        return (residual - np.average(residual, axis=0, weights=1 / scale[:, 0])) / scale
+
+    effects, residual, tiny = np.zeros(target.shape), target, np.finfo(float).tiny
+    if len(target) < 2:
+        return effects
+    direction = step = correction(residual)
+    while np.abs(step).max() > 1e-13:
+        error, change = (scale * step**2).sum(axis=0), response(direction)
+        length = error / ((direction * change).sum(axis=0) + tiny)
+        effects, residual = effects + length * direction, residual - length * change
+        step = correction(residual)
+        direction = step + direction * (scale * step**2).sum(axis=0) / (error + tiny)
+    return effects

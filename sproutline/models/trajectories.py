@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sproutline.analytics.individual import at_week, milestone_snapshots
 from sproutline.functions.bands import in_curve_unit
 from sproutline.functions.values import clamp, count_true
+from sproutline.models.regression import UnsettledFitError
 from sproutline.operators.neighbours import nearest_neighbours
 from sproutline.plans.series import cohort_weeks
 from sproutline.plans.standards import with_curves
@@ -32,7 +33,7 @@ def similar_growth_curves(measurements: DataFrame, patients: DataFrame, k: int =
 def weight_profiles(measurements: DataFrame, patients: DataFrame, sd_curves: DataFrame) -> DataFrame:
     """Weight over the median, clamped to 0.5..1.5, at each milestone, for infants who reach all four."""
     ratio = clamp(F.try_divide(in_curve_unit(PESO), F.col(PESO.name)["des_0"]), 0.5, 1.5)
-    milestones = cohort_weeks(measurements, patients).where(F.col(WEEK).isin(*MILESTONE_WEEKS))
+    milestones = cohort_weeks(measurements, patients, MILESTONE_WEEKS)
     profiles = (
         with_curves(milestones, sd_curves)
         .groupBy(PATIENT)
@@ -42,7 +43,7 @@ def weight_profiles(measurements: DataFrame, patients: DataFrame, sd_curves: Dat
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, settled_share: float = 0.005, max_passes: int = 100
+    profiles: DataFrame, clusters: int = 4, settled_share: float = 0.005, max_passes: int = 1000
 ) -> DataFrame:
     """Add a k-means ``cluster`` to stored :func:`weight_profiles`, numbered from the lightest.
 
@@ -63,9 +64,9 @@ def cluster_profiles(
         proposed = _describe(profiles, proposal, _renumbered(assignment, groups))
         moved, everyone = (sum(group[count] for group in proposed) for count in ("moved", "patients"))
         if len(proposed) == len(groups) and moved <= settled_share * everyone:
-            break
+            return profiles.withColumn("cluster", _renumbered(assignment, groups))
         assignment, groups = proposal, proposed
-    return profiles.withColumn("cluster", _renumbered(assignment, groups))
+    raise UnsettledFitError(f"The clusters were still changing after {max_passes} passes")
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:

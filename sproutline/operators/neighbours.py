@@ -1,36 +1,41 @@
-"""The exact nearest neighbours of every point among all others, in a few dimensions."""
+"""The nearest neighbours of every point among all others, in a few dimensions, at a fixed cost per point."""
 
 from __future__ import annotations
 
-import math
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sproutline.operators.joins import spread_join
+from sproutline.operators.ordering import number_rows
 from sproutline.operators.sizing import on_all_cores
 from sproutline.storage import materialise
 
-# How many points on each side, along the Z-order curve, a first guess looks at for every neighbour sought.
-GUESSES_PER_NEIGHBOUR = 3
+_POINTS_PER_STRETCH = 2048
 
 
 def nearest_neighbours(
-    points: DataFrame, identifier: str, group: str, coordinates: Sequence[str], *, k: int, resolution: float
+    points: DataFrame,
+    identifier: str,
+    group: str,
+    coordinates: Sequence[str],
+    *,
+    k: int,
+    resolution: float,
+    curves: int = 8,
 ) -> DataFrame:
-    """For each point, the ``k`` closest others of its group, or all if there are fewer; ties go by id.
+    """For each point, ``k`` close others of its group, or all if there are fewer; ties go by id.
 
-    Returns ``identifier``, ``neighbour_no``, ``neighbour_id`` and the Euclidean ``distance``. A glance
-    along a Z-order curve gives each point a radius that surely holds its neighbours (Connor and Kumar,
-    IEEE TVCG 2010). That radius is then searched in a grid with cells of matching size, so a point
-    meets a few hundred others whether it lies in a crowd or far out. ``resolution``, about the smallest
-    step between coordinates, affects only the speed.
+    Returns ``identifier``, ``neighbour_no``, ``neighbour_id`` and the exact Euclidean ``distance``. The
+    points are sorted along several shifted Z-order curves (Liao et al., ICDE 2001), and each keeps the
+    closest of those beside it on any. Eight ``curves`` find about 98% of the true neighbours in four
+    dimensions. ``resolution`` is the smallest step between coordinates that matters.
     """
     if not 2 <= len(coordinates) <= 5:
-        raise ValueError("Grids only help in two to five dimensions")
+        raise ValueError("Z-order curves only help in two to five dimensions")
     axes = [f"x{axis}" for axis in range(len(coordinates))]
     place = ["group", *axes]
     located = materialise(points.select(identifier, group, *coordinates).toDF("id", *place))
@@ -38,69 +43,46 @@ def nearest_neighbours(
     # A place is searched once, for k + 1 points, since each point there must leave itself out.
     # Of the points that share a place, only that many can be anybody's neighbour.
     sought = k + 1
-    at_place = Window.partitionBy(*place)
-    numbered = located.withColumn("copy", F.row_number().over(at_place.orderBy("id")))
-    targets = materialise(_with_radius(numbered.where(F.col("copy") <= sought), axes, sought, resolution))
-
-    closest = (
-        _within_radius(targets, axes)
-        .withColumn("rank", F.row_number().over(at_place.orderBy("distance", "id")))
-        .where(F.col("rank") <= sought)
-        .groupBy(*place)
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("closest"))
-    )
+    numbered = located.withColumn("copy", F.row_number().over(Window.partitionBy(*place).orderBy("id")))
+    beside = _beside_on_curves(numbered.where(F.col("copy") <= sought), axes, resolution, curves, reach=sought + 2)
+
+    def measured(other: Column) -> Column:
+        offsets = (F.col(axis) - other[axis] for axis in axes)
+        distance = F.sqrt(reduce(operator.add, (offset * offset for offset in offsets)))
+        return F.struct(distance.alias("distance"), other["id"].alias("id"))
+
+    on_curve = F.slice(F.sort_array(F.transform("candidates", measured)), 1, sought)
+    on_any = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list(on_curve)))), 1, sought)
+    closest = beside.where(F.col("copy") == 1).groupBy(*place).agg(on_any.alias("closest"))
     others = F.slice(F.filter("closest", lambda other: other["id"] != F.col("id")), 1, k)
     listed = spread_join(located, closest, place).select("id", F.posexplode(others))
     ranked = listed.select("id", (F.col("pos") + 1).cast("long"), "col.id", "col.distance")
     return ranked.toDF(identifier, "neighbour_no", "neighbour_id", "distance")
 
 
-def _distance(axes: Sequence[str], other: Callable[[str], Column]) -> Column:
-    offsets = (F.col(axis) - other(axis) for axis in axes)
-    return F.sqrt(reduce(operator.add, (offset * offset for offset in offsets)))
+def _beside_on_curves(targets: DataFrame, axes: Sequence[str], resolution: float, curves: int, reach: int) -> DataFrame:
+    """Each target on each curve with its ``candidates``: itself, and ``reach`` others of its group on each side."""
+    bits = 62 // len(axes)
 
+    def z_order(dropped_bits: int) -> Column:
+        def digits(index: int) -> Column:
+            shift = F.shiftrightunsigned(F.xxhash64("curve", F.lit(index)), 2)
+            steps = F.floor(F.col(axes[index]) / resolution).bitwiseAND(2**62 - 1) + shift
+            part = F.shiftright(steps, dropped_bits).bitwiseAND(2**bits - 1)
+            # Binary digits read in base 2^d move d places apart, which leaves room for the other axes.
+            return F.shiftleft(F.conv(F.bin(part), 2 ** len(axes), 10).cast("long"), index)
 
-def _with_radius(targets: DataFrame, axes: Sequence[str], sought: int, resolution: float) -> DataFrame:
-    """Add a ``radius`` that holds ``sought`` points, and the ``level``: cells 2 ** level wide fit its ball.
+        return reduce(operator.add, map(digits, range(len(axes))))
 
-    A point with too few others beside it on the curve gets an infinite radius and meets its whole group.
-    """
+    on_curves = on_all_cores(targets).withColumn("curve", F.explode(F.lit(list(range(curves)))))
+    placed = on_curves.withColumns({"coarse": z_order(bits), "fine": z_order(0)})
+    lined_up = number_rows(placed, ["curve", "group", "coarse", "fine", *axes, "id"], "number")
 
-    def digits(index: int) -> Column:
-        steps = F.floor(F.col(axes[index]) / resolution).bitwiseAND(2 ** (62 // len(axes)) - 1)
-        # Binary digits read in base 2^d move d places apart, which leaves room for the other axes.
-        return F.shiftleft(F.conv(F.bin(steps), 2 ** len(axes), 10).cast("long"), index)
-
-    reach = GUESSES_PER_NEIGHBOUR * sought
-    nearby = Window.partitionBy("stretch", "group").orderBy("z_order").rowsBetween(-reach, reach)
-    distances = F.sort_array(F.transform("guesses", lambda guess: _distance(axes, guess.getField)))
+    # Points near the end of a stretch also visit the next one, so that none loses its neighbours to the cut.
+    first, own, last = (F.floor((F.col("number") + side * reach) / _POINTS_PER_STRETCH) for side in (-1, 0, 1))
+    nearby = Window.partitionBy("stretch", "curve", "group").orderBy("number").rowsBetween(-reach, reach)
     return (
-        targets.withColumn("z_order", reduce(operator.add, map(digits, range(len(axes)))))
-        .repartitionByRange("group", "z_order", "id")
-        .withColumn("stretch", F.spark_partition_id())
-        .withColumn("guesses", F.collect_list(F.struct(*axes)).over(nearby))
-        .select(*targets.columns, F.coalesce(F.get(distances, sought - 1), F.lit(math.inf)).alias("radius"))
-        .withColumn("level", F.ceil(F.log2(F.greatest(2 * F.col("radius"), F.lit(resolution)))))
+        lined_up.withColumn("stretch", F.explode(F.sequence(first, last)))
+        .withColumn("candidates", F.collect_list(F.struct("id", *axes)).over(nearby))
+        .where(F.col("stretch") == own)
     )
-
-
-def _within_radius(targets: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Each distinct place with the ``id`` and ``distance`` of every target within its radius."""
-    centres = targets.where(F.col("copy") == 1).select("group", *axes, "radius", "level")
-    # Levels are binary exponents, so there are a dozen or two.
-    levels = F.lit([row["level"] for row in centres.select("level").distinct().collect()]).cast("array<long>")
-    positions = (F.col(axis).alias(f"other_{axis}") for axis in axes)
-    filed = on_all_cores(targets).select("id", "group", *positions, F.explode(levels).alias("level"))
-    probes = on_all_cores(centres)
-
-    width, margin = F.pow(2, "level"), F.col("radius") * 1.001
-    for axis in axes:
-        first, last = (F.floor((F.col(axis) + side * margin) / width) for side in (-1, 1))
-        probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
-        filed = filed.withColumn(f"cell_{axis}", F.floor(F.col(f"other_{axis}") / width))
-
-    # The wide cell of a far-out point can hold most of the others; the join spreads such cells.
-    cell = ["group", "level", *(f"cell_{axis}" for axis in axes)]
-    pairs = spread_join(filed, materialise(probes), cell)
-    measured = pairs.withColumn("distance", _distance(axes, lambda axis: F.col(f"other_{axis}")))
-    return measured.where(F.col("distance") <= F.col("radius"))

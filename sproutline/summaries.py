@@ -1,4 +1,4 @@
-"""Moving small tables, such as constants and fitted parameters, between this process and Spark."""
+"""Moving small tables, such as constants and fitted parameters, from this process into Spark."""
 
 from __future__ import annotations
 
@@ -11,11 +11,3 @@ from pyspark.sql import DataFrame, SparkSession
 def small_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A frame of the given columns, sent through Arrow so that Spark knows its size."""
     return spark.createDataFrame(pa.table(columns))
-
-
-def fetch_summary(summary: DataFrame, max_rows: int) -> pa.Table:
-    """Bring a summary into this process, refusing one that is larger than its purpose allows."""
-    rows = summary.limit(max_rows + 1).toArrow()
-    if len(rows) > max_rows:
-        raise ValueError(f"Expected a summary of at most {max_rows} rows of {', '.join(summary.columns)}")
-    return rows

@@ -5,7 +5,20 @@ from datetime import date
 import pytest
 
 from sproutline.analytics import charts, cohort, individual, sites
-from tests.builders import document, flat_sd_curves, frame, measurement, patient, visit
+from sproutline.quality.curves import curve_edition_impact
+from sproutline.quality.documents import source_reconciliation
+from sproutline.sources.feeding import typed_sheet
+from tests.builders import (
+    code_document,
+    document,
+    flat_percentile_curves,
+    flat_sd_curves,
+    frame,
+    measurement,
+    patient,
+    sheet_row,
+    visit,
+)
 from tests.comparing import nearly, rows
 
 WEEK_WITHOUT_CURVE = 35
@@ -13,12 +26,12 @@ WEEK_WITHOUT_CURVE = 35
 
 @pytest.fixture(scope="module")
 def weighed(spark):
-    """Tables for infants, each at a site of their own, who have the given weights from week 30 on."""
+    """Tables for infants, each at a site of their own, who have the given weights from week ``start`` on."""
     curves = frame(spark, "sd_curves", flat_sd_curves(without=[7 * WEEK_WITHOUT_CURVE]))
 
-    def tables(**series: list[float]):
+    def tables(start: int = 30, **series: list[float]):
         measured = [
-            measurement(name, number, 7 * (30 + number), grams)
+            measurement(name, number, 7 * (start + number), grams)
             for name, weights in series.items()
             for number, grams in enumerate(weights)
         ]
@@ -48,6 +61,119 @@ def test_infants_who_leave_follow_up_are_at_risk_until_they_do(weighed):
     assert life_table == [(1, 4, 1, 1, 0.75), (2, 2, 1, 0, 0.375), (3, 1, 0, 1, 0.375)]
 
 
+def test_a_value_on_a_threshold_has_reached_it_and_the_standard_changes_after_week_40(weighed):
+    counted = cohort.band_distribution(*weighed(40, on=[3000, 3000], below=[2999, 2499], also_on=[3000, 3500]))
+    assert rows(counted.where("measure = 'peso'"), "Semana", "standard", "band", "patients", "share") == nearly(
+        [(40, "fenton", 3, 1, 1 / 3), (40, "fenton", 4, 2, 2 / 3), *[(41, "who", band, 1, 1 / 3) for band in (0, 3, 5)]]
+    )
+
+
+def test_the_move_from_week_40_is_a_phase_of_its_own_and_a_gap_in_the_curves_is_no_move(weighed):
+    def moves(*arguments, **series):
+        return rows(cohort.band_transitions(*weighed(*arguments, **series)).where("measure = 'peso'").drop("measure"))
+
+    assert moves(39, a=[2499, 2500, 3000, 3500], b=[2499, 2499, 2999]) == [
+        ("fenton", 0, 0, 1, 0.5),
+        ("fenton", 0, 1, 1, 0.5),
+        ("switch", 0, 2, 1, 1.0),
+        ("switch", 1, 3, 1, 1.0),
+        ("who", 3, 5, 1, 1.0),
+    ]
+    assert moves(WEEK_WITHOUT_CURVE - 1, a=[3000] * 3) == []
+
+
+def test_a_weight_equal_to_the_tenth_percentile_is_not_restricted(spark):
+    infants = [(195, 2199, 2199), (196, 2200, 2199), (223, 2199, 2200), (224, 2200, 2200), (258, 2200, 2200), (259, 2200, 2199)]
+    measured = [measurement(str(days), n, days + n, grams) for days, *both in infants for n, grams in enumerate(both)]
+    prevalence = cohort.restriction_prevalence(
+        frame(spark, "stage_measurements", measured),
+        frame(spark, "stage_patients", [patient(str(days)) for days, *_ in infants]),
+        frame(spark, "percentile_curves", flat_percentile_curves()),
+    )
+    assert rows(prevalence.where("Iden_Sede IS NULL AND Iden_Sexo = 2").drop("Iden_Sede", "Iden_Sexo")) == [
+        (None, 6, 2, 3, 2, 1 / 3, 0.5),
+        ("extreme", 1, 1, 1, 0, 1.0, 1.0),
+        ("moderate", 2, 0, 0, 0, 0.0, 0.0),
+        ("term", 1, 0, 1, 1, 0.0, 1.0),
+        ("very", 2, 1, 1, 1, 0.5, 0.5),
+    ]
+
+
+def test_each_milestone_goes_by_its_own_feeding_answers(spark):
+    answers = {
+        "a": {"LME40": 1, "algoLM40sem": 0, "LME3m": 0, "algoLM3meses": 1},
+        "b": {"LME40": 1, "LME3m": 9, "algoLM3meses": 1},
+        "c": {"LME40": None, "algoLM40sem": 0, "LME3m": 1},
+    }
+    weighings = {"a": [(39, 2800), (54, 5800)], "b": [(40, 3400), (53, 6000)], "c": [(40, 3100), (52, 5000)]}
+    measured = [measurement(name, n, 7 * week, grams) for name in weighings for n, (week, grams) in enumerate(weighings[name])]
+    patients = frame(spark, "stage_patients", [patient(name, **answers[name]) for name in answers])
+    sizes = cohort.growth_by_feeding(frame(spark, "stage_measurements", measured), patients)
+    assert rows(sizes, "Semana", "feeding", "patients", "mean_peso", "sd_peso") == nearly(
+        [
+            (40, "exclusive", 2, 3200.0, 200 * 2**0.5),
+            (40, "none", 1, 3100.0, None),
+            (53, "partial", 1, 5600.0, None),
+            (53, "unknown", 1, 6000.0, None),
+        ]
+    )
+
+
+def test_velocity_averages_a_day_skips_invalid_rows_and_keeps_losses(spark):
+    visits = [(171, 1700, 44, 31), (171, 2100, 44, 31), (175, 500, 44, 31), (181, 2100, 46, 32), (182, 1900, 46, 31)]
+    measured = [measurement("a", 1, *each) for each in visits] + [measurement("b", 1, day) for day in (170, 171)]
+    assert rows(individual.growth_velocity(frame(spark, "stage_measurements", measured))) == nearly(
+        [("a", 171, 181, 20.0, 10.0, 1.4, 0.7), ("a", 181, 182, -200.0, -100.0, 0.0, -7.0)]
+    )
+
+
+def test_gain_is_judged_against_equals_and_a_wild_weight_is_scored_but_has_no_pull(weighed):
+    # In deviations, the first four lie 0.5 off the line "later = 0" on both sides, at -1 and +1 at term.
+    weights = {"a": (2750, 3125), "b": (2750, 2875), "c": (3250, 3125), "d": (3250, 2875), "wild": (3000, 253_000)}
+    series = {name: [at_term, *[None] * 25, later] for name, (at_term, later) in weights.items()}
+    series["starved"] = [253_000, *[None] * 25, 2790]
+    series["spared"] = [253_000, *[None] * 25, 2800]
+    scores = individual.conditional_weight_gain(*weighed(39, **{name: [3000, *some] for name, some in series.items()}))
+    assert rows(scores, "Paciente_ID", "gain_score", "slow_gain", "implausible") == nearly(
+        [
+            *[(name, gain, False, False) for name, gain in zip("abcd", (1.0, -1.0, 1.0, -1.0))],
+            ("spared", -1.6, False, True),
+            ("starved", -1.68, True, True),
+            ("wild", 2000.0, False, True),
+        ]
+    )
+
+
+def test_a_new_edition_moves_values_on_its_changed_threshold_and_loses_incomplete_days(spark, weighed):
+    changes = {280: {"des_0": 3.001}, 287: {"des_2": None}}
+    edition = frame(spark, "sd_curves", [row | changes.get(row["days"], {}) for row in flat_sd_curves()])
+    impact = curve_edition_impact(*weighed(39, a=[3000] * 3, b=[3001] * 2), edition)
+    assert rows(impact.where("measure = 'peso'").drop("measure")) == [
+        ("fenton", 3, 2, 1, 1),
+        ("fenton", 3, 3, 3, 2),
+        ("who", 3, -1, 1, 1),
+    ]
+
+
+def test_each_missing_partner_is_its_own_finding(spark):
+    documents = [document("fine"), document("moved", site=2), document("no site", site=None), document("half"), document("bare")]
+    codes = [("fine", 1, 1), ("moved", 1, 2), ("no site", 1, 1), ("half", 1, None), ("stray", 1, 1)]
+    sheet = [sheet_row(1, " 1.9 "), sheet_row(2, 1), sheet_row(2, 1), sheet_row(1, "#NULL!")]
+    findings = source_reconciliation(
+        frame(spark, "patient_docs", documents),
+        frame(spark, "code_docs", [code_document(*each) for each in codes]),
+        typed_sheet(frame(spark, "feeding_sheet", sheet)),
+    )
+    assert rows(findings) == [
+        ("code_without_doc", "stray", 1, 1),
+        ("code_without_sheet", "moved", 1, 2),
+        ("doc_without_code", "bare", None, None),
+        ("doc_without_code", "half", None, None),
+        ("sheet_without_code", None, 2, 1),
+        ("site_mismatch", "moved", 1, 2),
+    ]
+
+
 def test_charts_go_to_one_folder_per_site_and_a_rerun_leaves_no_old_site(weighed, tmp_path):
     def export(**series):
         exported = charts.export_charts(charts.chart_documents(*weighed(**series)), str(tmp_path))

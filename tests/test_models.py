@@ -10,11 +10,11 @@ from sproutline.analytics.sql import MILESTONE_SNAPSHOTS, WEEKS, long_form
 from sproutline.catalogue import QUERIES
 from sproutline.functions.bands import INNER_DEVIATIONS
 from sproutline.models import feeding_effect, imputation, local_curves, prediction, shared_shape, trajectories
-from sproutline.models.regression import NoTrainingDataError
+from sproutline.models.regression import UnsettledFitError
 from sproutline.plans import sql
 from sproutline.sources.tables import STAGE_TABLES, read_table, read_tables
 from sproutline.storage import materialise
-from tests.builders import NAN, document, frame, measurement, patient
+from tests.builders import NAN, document, flat_percentile_curves, frame, measurement, patient, write_tables
 from tests.comparing import assert_same_rows, rows, run_sql
 
 
@@ -85,10 +85,47 @@ def test_odd_births_get_plausible_estimates_and_held_out_ones_teach_nothing(spar
     assert after.where(plausible).count() == 3
 
 
-@pytest.mark.parametrize("name", ["predict_six_month_weight", "predict_arrival_restriction", "impute_birth_measures"])
-def test_a_model_without_examples_says_so(spark, empty_dir, name):
-    with pytest.raises(NoTrainingDataError):
-        QUERIES[name](spark, empty_dir)
+@pytest.mark.parametrize(
+    ("name", "last_column"),
+    [
+        ("predict_six_month_weight", "predicted_peso"),
+        ("predict_arrival_restriction", "risk"),
+        ("impute_birth_measures", "estimated_pc"),
+        ("growth_trajectory_clusters", "cluster"),
+        ("fit_local_growth_curves", "des_2"),
+        ("shared_shape_growth_model", "fitted_peso_92"),
+        ("breastfeeding_growth_effect", "ci_high"),
+    ],
+)
+def test_empty_tables_give_an_empty_result_with_all_columns(spark, empty_dir, name, last_column):
+    result = QUERIES[name](spark, empty_dir)
+    assert result.collect() == [] and result.columns[-1] == last_column
+
+
+def test_infants_get_estimates_even_if_there_is_nobody_to_learn_from(spark, tmp_path):
+    weights = {"0": 1500.0, "5": 2200.0, "a": 3000.0}
+    folder = write_tables(
+        tmp_path,
+        stage_measurements=[measurement(name, n, 250 + n, grams) for name, grams in weights.items() for n in (0, 1)],
+        stage_patients=[patient(name, code=5) for name in weights],
+        percentile_curves=flat_percentile_curves(),
+        patient_docs=[document(name, weight=grams) for name, grams in weights.items()],
+    )
+    for name, low, high in [
+        ("predict_six_month_weight", 5000, 9000),
+        ("predict_arrival_restriction", 0, 1),
+        ("impute_birth_measures", 27, 36),
+    ]:
+        estimates = [row[-1] for row in rows(QUERIES[name](spark, folder))]
+        assert len(set(estimates)) == 3 and low < min(estimates) and max(estimates) < high
+
+
+def test_a_fit_that_has_not_settled_says_so(spark, sample_dir):
+    measured, patients, curves = read_tables(spark, sample_dir, *STAGE_TABLES, "sd_curves")
+    with pytest.raises(UnsettledFitError):
+        trajectories.cluster_profiles(materialise(trajectories.weight_profiles(measured, patients, curves)), max_passes=1)
+    with pytest.raises(UnsettledFitError):
+        shared_shape.fit_shared_shape(shared_shape.weight_series(measured, patients), max_passes=1)
 
 
 def test_trajectory_clusters_are_settled_ordered_and_tighter_than_quartiles(spark, sample_dir, tmp_path):
@@ -157,6 +194,25 @@ def test_local_curves_are_usable_even_from_a_single_infant(spark, ages):
     assert_usable_curves(curves)
 
 
+def test_smoothing_ignores_the_size_of_the_cohort_and_a_wild_value_in_a_thin_week():
+    weeks = pd.DataFrame({"middle": np.arange(230, 650, 7), "weight": 400})
+    weeks["quantiles"] = [[np.log(day / 100)] for day in weeks["middle"]]
+    line = local_curves._smoothed(weeks, 1e6)
+    np.testing.assert_allclose(local_curves._smoothed(weeks.assign(weight=4e9), 1e6), line)
+    wild = pd.concat([weeks, pd.DataFrame({"middle": [690], "weight": 1, "quantiles": [[700.0]]})])
+    np.testing.assert_allclose(local_curves._smoothed(wild, 1e6), line, atol=0.001)
+
+
+def test_the_shared_shape_model_uses_every_week_however_late_or_heavy(spark):
+    visits = [(250, 2400.0), (280, 3300.0), (460, 7300.0), (640, 9400.0)]
+    measured = [measurement(str(n), number, age, grams + 10 * n) for n in range(30) for number, (age, grams) in enumerate(visits)]
+    measured += [measurement("0", 9, age, grams) for age, grams in [(4000, 5000.0), (10**12, 5000.0), (370, 6e9)]]
+    tables = frame(spark, "stage_measurements", measured), frame(spark, "stage_patients", map(patient, map(str, range(30))))
+    series = materialise(shared_shape.weight_series(*tables))
+    fit = shared_shape.infant_fits(shared_shape.fit_shared_shape(series), series).where("Paciente_ID = '0'").first()
+    assert fit["points"] == 7 and fit["fitted_peso_66"] == pytest.approx(7350, rel=0.03)
+
+
 def test_the_shared_shape_model_recovers_known_effects_despite_typing_errors(spark):
     chance = np.random.default_rng(5)
     effects = chance.normal(0, [0.12, 8, 0.12], (400, 3))
@@ -199,6 +255,7 @@ def test_the_feeding_effect_sees_through_confounding_and_dropout(spark):
     infants = pd.DataFrame({"Iden_Sede": site, "gestation": chance.integers(200, 270, size), "LME40": fed * 1.0})
     infants = infants.assign(Iden_Sexo=1, HD_TotalDiasHospital=3, oxigenoalaentrada=0.0)
     infants = infants.assign(LME3m=chance.choice([0.0, 1.0, 9.0, NAN], size), LME6m=0.0)
+    later[np.flatnonzero(stays & fed)[:20]] = 900
     for measure in ("peso", "talla", "pc"):
         infants = infants.assign(**{f"birth_z_{measure}": birth, f"z_{measure}": later})
 
@@ -206,10 +263,22 @@ def test_the_feeding_effect_sees_through_confounding_and_dropout(spark):
     found = {row["exposure"]: row for row in effects.where("measure = 'peso'").collect()}
     assert found["LME40"]["crude_difference"] > 2 * true_effect
     assert found["LME40"]["ci_low"] < true_effect < found["LME40"]["ci_high"] < found["LME40"]["ci_low"] + 0.1
+    assert found["LME40"]["implausible"] == 20
     assert found["LME3m"]["ci_low"] < 0 < found["LME3m"]["ci_high"]
     assert (found["LME6m"]["exclusive"], found["LME6m"]["effect"]) == (0, None)
 
 
+def test_every_site_is_adjusted_for_and_an_unanswered_question_spoils_no_other(spark):
+    scores = {f"{moment}_{measure}": F.randn(1) for moment in ("birth_z", "z") for measure in ("peso", "talla", "pc")}
+    answers = {"LME40": F.col("id") % 2 * 1.0, "LME3m": F.lit(NAN), "LME6m": F.lit(None).cast("double")}
+    background = dict.fromkeys(("gestation", "Iden_Sexo", "HD_TotalDiasHospital", "oxigenoalaentrada"), F.lit(1))
+    infants = spark.range(2500).withColumns({**scores, **answers, **background, "Iden_Sede": F.col("id")})
+    assert len(feeding_effect._with_background(infants).first()["background"]) == len(feeding_effect.BACKGROUND) + 2500
+    effects = feeding_effect.breastfeeding_effects(materialise(infants.withColumn("Iden_Sede", F.col("id") % 3)))
+    found = rows(effects.where("measure = 'pc'").selectExpr("exposure", "exclusive", "effect IS NULL AS unknown"))
+    assert found == [("LME3m", 0, True), ("LME40", 1250, False), ("LME6m", 0, True)]
+
+
 @pytest.mark.parametrize("name", ["breastfeeding_growth_effect", "shared_shape_growth_model"])
 def test_the_open_ended_models_give_finite_answers_on_awkward_tables(cluster, awkward_dir, name):
     numbers = QUERIES[name](cluster, awkward_dir).toPandas().select_dtypes("number")

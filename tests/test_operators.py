@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sproutline.operators import neighbours
 from sproutline.operators.clipping import clip_outliers
 from sproutline.operators.components import connected_components, links_by_key
-from sproutline.operators.joins import nearby_pairs, possible_matches, spread_join
-from sproutline.operators.keys import newest, repeated_on, unique_on
+from sproutline.operators.joins import nearby_pairs, salted_join, spread_join
+from sproutline.operators.keys import newest, repeated_on, unique_on, without_copies
 from sproutline.operators.neighbours import nearest_neighbours
-from sproutline.operators.ordering import number_rows, scan_in_order
+from sproutline.operators.ordering import lay_end_to_end, number_rows, scan_in_order
 from sproutline.operators.quantiles import exact_percentiles
 from sproutline.operators.sizing import broadcast_if_small, on_all_cores
+from sproutline.session import settings_applied
 from tests.brute_force import clipped
 from tests.builders import frame
 from tests.comparing import assert_same_rows, nearly, rows
@@ -36,23 +38,31 @@ def largest_partition(result) -> int:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_spread_join_equals_a_plain_join(cluster, skewed, how):
+def test_spread_and_salted_joins_equal_a_plain_join(cluster, skewed, how):
     other = frame(cluster, "key string, label long", [("hot", 1), ("hot", 2), ("7", 3), (None, 4), ("absent", 5)])
-    assert_same_rows(spread_join(skewed, other, ["key"], how, rows_per_piece=250), skewed.join(other, "key", how))
+    expected = skewed.join(other, "key", how)
+    assert_same_rows(spread_join(skewed, other, ["key"], how), expected)
+    assert_same_rows(salted_join(skewed, other, ["key"], how, rows_per_piece=250, salt=F.hash("id")), expected)
 
 
 def test_a_spread_join_splits_hot_and_null_keys_even_if_their_rows_are_identical(cluster, skewed):
-    copies, other = skewed.select("key"), frame(cluster, "key string, label long", [("hot", 1)])
-    assert largest_partition(copies.join(other, "key", "left")) >= ROWS / 3
-    assert largest_partition(spread_join(copies, other, ["key"], "left", rows_per_piece=250)) < ROWS / 4
+    copies, other = skewed.select("key"), skewed.groupBy("key").count()
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    copies = copies.where("key = 'hot' OR key IS NULL")
+    with settings_applied(cluster, small_limits):
+        assert largest_partition(copies.join(other, "key", "left").where("count IS NULL OR count > 0")) >= ROWS / 3
+        assert largest_partition(spread_join(copies, other, ["key"], "left").where("count IS NULL OR count > 0")) < ROWS / 4
 
 
-def test_possible_matches_keep_every_true_match_and_few_others_without_a_shuffle(cluster):
-    stored, delivery = cluster.range(1_000_000), cluster.range(0, 1_000_000, 20)
-    kept = possible_matches(stored, delivery.select(F.col("id").cast("int")))
-    assert kept.where("id % 20 = 0").count() == 50_000 and kept.count() < 51_000
-    assert "Exchange hashpartitioning(id" not in kept._jdf.queryExecution().executedPlan().toString()
-    assert possible_matches(delivery, stored) is delivery
+def test_a_salted_join_splits_any_number_of_busy_keys(cluster):
+    entries = cluster.range(12_000 * 8).selectExpr("id DIV 8 AS key", "id")
+    joined = salted_join(entries, cluster.range(12_000).toDF("key"), ["key"], rows_per_piece=1, salt=F.col("id"))
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task").alias("tasks"))
+    assert tasks.where("tasks > 1").count() == 12_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
@@ -86,6 +96,19 @@ def test_unique_and_repeated_rows_together_are_all_rows(cluster):
     assert rows(newest(table, ["code"], ["site", "name"])) == [(None, None, "d"), (2, 7, "c")]
 
 
+def test_copies_are_dropped_and_other_rows_are_not_shuffled(cluster):
+    table = frame(cluster, "line string, id long", [("a", 1), ("b", 2), ("b", 2), (None, 3), (None, 3)])
+    distinct = without_copies(table, "id")
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("LeftAnti") < plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert rows(distinct) == [(None, 3), ("a", 1), ("b", 2)]
+
+
+def test_rows_laid_end_to_end_start_where_the_one_before_ends(cluster):
+    laid = lay_end_to_end(cluster.range(1000).withColumn("length", F.col("id") % 3), ["id"], "length", "start")
+    assert [start for *_, start in rows(laid)] == list(itertools.accumulate((n % 3 for n in range(999)), initial=0))
+
+
 def test_rows_are_numbered_in_order_without_gathering_equal_ones(skewed):
     numbered = number_rows(skewed.select("key"), ["key"], "n")
     assert numbered.collect() == [(n, key) for n, (key,) in enumerate(rows(skewed, "key"), 1)]
@@ -94,7 +117,7 @@ def test_rows_are_numbered_in_order_without_gathering_equal_ones(skewed):
 
 def test_results_stay_the_same_when_all_shuffle_output_is_lost(cluster, skewed):
     labels = frame(cluster, "key string, label long", [("hot", 1), ("7", 2)])
-    joined = spread_join(skewed, labels, ["key"], "left", rows_per_piece=250)
+    joined = spread_join(skewed, labels, ["key"], "left")
     results = [joined.rdd, number_rows(joined, ["key"], "n").rdd]
     before = [set(result.collect()) for result in results]
     runtime = cluster.sparkContext._jsc.sc().env()
@@ -191,13 +214,19 @@ def test_neighbours_are_complete_for_tiny_groups_and_masses_of_equal_points(clus
     ]
 
 
-def test_neighbours_are_exact_in_crowds_on_lattices_and_far_out(cluster):
+def test_neighbours_are_found_at_a_fixed_cost_in_crowds_on_lattices_and_far_out(cluster, monkeypatch):
     chance = np.random.default_rng(8)
     parts = [chance.normal(0, 1e-4, (300, 3)), chance.integers(-3, 4, (500, 3)), chance.standard_cauchy((700, 3)) ** 3]
     places = np.vstack(parts)
     distances = np.sqrt(((places[:, None] - places) ** 2).sum(axis=2)) + np.diag(np.full(len(places), np.inf))
-    expected = np.argsort(distances, axis=1, kind="stable")[:, :4]
     points = [(number, 0, *place) for number, place in enumerate(places.tolist())]
     table = frame(cluster, "id long, kind long, x double, y double, z double", points)
-    found = nearest_neighbours(table, "id", "kind", ["x", "y", "z"], k=4, resolution=0.01)
-    assert [row[2] for row in rows(found)] == expected.ravel().tolist()
+    search, searched = neighbours._beside_on_curves, []
+    monkeypatch.setattr(neighbours, "_beside_on_curves", lambda *a, **b: searched.append(search(*a, **b)) or searched[0])
+
+    found = rows(nearest_neighbours(table, "id", "kind", ["x", "y", "z"], k=4, resolution=1e-5))
+    own, rank, other, distance = map(np.array, zip(*found))
+    assert rank.tolist() == [1, 2, 3, 4] * len(places) and len(set(zip(own, other))) == len(found)
+    np.testing.assert_allclose(distance, distances[own, other], rtol=1e-12)
+    assert (distances[own, other] <= np.sort(distances)[own, 3]).mean() > 0.95
+    assert searched[0].agg(F.sum(F.size("candidates"))).first()[0] <= 8 * 15 * len(places)
