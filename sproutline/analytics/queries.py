@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sproutline.analytics import charts, cohort, individual, norms, sites
+from sproutline.analytics import charts, cohort, individual, norms, sites, studies
 from sproutline.sources.tables import STAGE_TABLES, read_table, read_tables
 from sproutline.storage import output_folder
 
@@ -108,3 +108,15 @@ def site_monthly_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_patients_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients by site and year, with totals."""
     return sites.approx_patients_seen(read_table(spark, data_dir, "visit_feed"))
+
+
+def matched_restriction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infants born underweight, each against a control of the same site, sex and similar gestation."""
+    return studies.matched_restriction_pairs(*read_tables(spark, data_dir, *STAGE_TABLES, "percentile_curves"))
+
+
+def pseudonymised_cohort_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the cohort's outcomes under study ids, with birth data that at least five infants share."""
+    folder = output_folder(spark, output_dir)
+    coarsened = studies.coarsened_cohort(*read_tables(spark, data_dir, *STAGE_TABLES))
+    return studies.publish_release(coarsened, f"{folder}/release", f"{folder}/confidential_link")

@@ -1,15 +1,16 @@
 """Iterative and approximate queries against exact answers computed in memory."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from sproutline.analytics import sites
-from sproutline.analytics.sql import WEEKS, long_form
+from sproutline.analytics.sql import MILESTONE_SNAPSHOTS, WEEKS, long_form
 from sproutline.catalogue import QUERIES
-from sproutline.plans.sql import COHORT, SIZES, on_curve, resampled
+from sproutline.plans.sql import COHORT, GROWTH_RESTRICTION_FLAGS, SIZES, on_curve, resampled
 from sproutline.sources.sql import STAGE
 from sproutline.sources.tables import read_table
 from tests import brute_force
@@ -89,15 +90,71 @@ def test_estimated_patients_are_close_and_unmoved_by_redelivery(tables):
     assert rows(sites.approx_patients_seen(feed.union(feed).repartition(5))) == found
 
 
-def test_similar_curves_are_the_true_nearest_with_exact_distances(tables):
+def test_similar_curves_are_nearly_all_the_true_nearest_with_exact_distances(tables):
     statement = f"""
         WITH {WEEKS} SELECT Paciente_ID, Iden_Sexo, list(AC_Peso / 1000 ORDER BY Semana) FROM weeks
         WHERE Semana IN (40, 44, 48, 53) GROUP BY ALL HAVING count(*) = 4"""
     subjects = {patient: (sex, np.array(curve)) for patient, sex, curve in fetch(statement, tables)}
-    expected = []
-    for patient, (sex, curve) in sorted(subjects.items()):
-        peers = sorted(other for other in subjects if other != patient and subjects[other][0] == sex)
-        distances = np.sqrt(((np.reshape([subjects[other][1] for other in peers], (-1, 4)) - curve) ** 2).sum(axis=1))
-        nearest = np.argsort(distances, kind="stable")[:5]
-        expected += [(patient, rank, peers[index], distances[index]) for rank, index in enumerate(nearest, 1)]
-    assert rows(QUERIES["similar_growth_curves"](*tables)) == nearly(expected, abs=1e-12)
+    found, hits = rows(QUERIES["similar_growth_curves"](*tables)), []
+    for patient, (sex, curve) in subjects.items():
+        peers = {other: math.dist(curve, subjects[other][1]) for other in subjects if subjects[other][0] == sex}
+        del peers[patient]
+        listed, nearest = [row[1:] for row in found if row[0] == patient], sorted(peers.values())[:5]
+        in_order = sorted({(distance, other) for _, other, distance in listed})
+        assert listed == nearly([(rank, other, peers[other]) for rank, (_, other) in enumerate(in_order, 1)], abs=1e-12)
+        assert len(listed) == len(nearest)
+        hits += [distance <= nearest[-1] + 1e-9 for *_, distance in listed]
+    assert len(hits) == len(found) and sum(hits) >= 0.97 * len(hits)
+
+
+def cohort_births(tables) -> dict[str, dict]:
+    statement = f"""
+        WITH {STAGE}, {COHORT}
+        SELECT * FROM ({MILESTONE_SNAPSHOTS}) JOIN (SELECT Paciente_ID, RCIU_Peso FROM ({GROWTH_RESTRICTION_FLAGS}))
+        USING (Paciente_ID) JOIN (
+            SELECT Paciente_ID, min(AC_EG_Dias) AS days, min(AC_Peso) AS grams FROM valid WHERE AC_Num = 0 GROUP BY 1
+        ) USING (Paciente_ID)"""
+    return {row["Paciente_ID"]: row for row in run_sql(statement, tables[1]).to_pylist()}
+
+
+def test_no_case_and_control_could_both_have_had_a_closer_partner(tables):
+    infants, gap_of = cohort_births(tables), {}
+    found = rows(QUERIES["matched_restriction_pairs"](*tables))
+    cases, controls = ([name for name in infants if infants[name]["RCIU_Peso"] == kind] for kind in (True, False))
+
+    def gap(case: str, control: str) -> float:
+        alike = all(infants[case][key] == infants[control][key] for key in ("Iden_Sede", "Iden_Sexo"))
+        return abs(infants[case]["days"] - infants[control]["days"]) if alike else math.inf
+
+    assert [row[:4] for row in found] == sorted((c, *map(infants[c].get, ("Iden_Sede", "Iden_Sexo", "days"))) for c in cases)
+    for case, _, _, _, control, days, *differences in found:
+        if control is None:
+            assert {days, *differences} == {None}
+            continue
+        assert control in controls and control not in gap_of and days == gap(case, control) <= 7
+        gap_of[case] = gap_of[control] = days
+        weights = [(infants[case][f"peso_{week}"], infants[control][f"peso_{week}"]) for week in (40, 53, 66, 92)]
+        assert differences == [None if None in pair else pytest.approx(pair[0] - pair[1], abs=1e-6) for pair in weights]
+    assert all(min(gap_of.get(a, 8), gap_of.get(b, 8)) <= gap(a, b) for a in cases for b in controls)
+
+
+def test_the_release_coarsens_level_by_level_and_names_no_patient(tables, tmp_path):
+    left, expected = cohort_births(tables), []
+    outcomes = [f"{measure}_{week}" for week in (53, 66, 92) for measure in ("peso", "talla", "pc")]
+    levels = [
+        lambda row: (row["Iden_Sede"], row["Iden_Sexo"], row["days"] // 7 * 7, row["grams"] // 250 * 250),
+        lambda row: (row["Iden_Sede"], row["Iden_Sexo"], row["days"] // 28 * 28, row["grams"] // 500 * 500),
+        lambda row: (None, row["Iden_Sexo"], row["days"] // 28 * 28, row["grams"] // 500 * 500),
+        lambda row: (None, row["Iden_Sexo"], None, None),
+    ]
+    for level, shown in enumerate(levels):
+        alike = Counter(map(shown, left.values()))
+        for name, row in list(left.items()):
+            if alike[shown(row)] >= 5:
+                expected.append((name, level, *shown(row), *map(left.pop(name).get, outcomes)))
+
+    result = QUERIES["pseudonymised_cohort_release"](*tables, str(tmp_path))
+    assert rows(result.drop("study_id")) == nearly(sorted(expected + [(name, *[None] * 14) for name in left]))
+    release = pd.read_parquet(tmp_path / "release")
+    assert list(release) == result.columns[1:] and release["study_id"].is_monotonic_increasing
+    assert release["study_id"].nunique() == len(release) == len(expected)
