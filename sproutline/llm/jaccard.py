@@ -7,6 +7,7 @@ only the surviving pairs are expanded into members, whose overlap is then counte
 The join runs twice so that a family of n near copies costs about n comparisons, not n²/2. The first pass
 compares each group only with the most central group under each of its prefix shingles. The second takes
 all remaining pairs, except those that the first has already connected. No class is ever split by this.
+Whoever needs every link, and not only the classes, can ask for one pass over all pairs instead.
 """
 
 from __future__ import annotations
@@ -21,32 +22,40 @@ from sproutline.llm.frames import boxed, id_order, unboxed, utf8
 from sproutline.llm.shingles import shingle_set
 from sproutline.llm.workspace import Workspace
 from sproutline.operators.components import connected_components
+from sproutline.operators.joins import salted_join, spread_join
 from sproutline.storage import materialise
 
 # What tells documents apart, even where ids are null or repeated.
 _DOCUMENT = ["order", "text_hash"]
 
+# Where many rows meet many others, they are dealt to tasks in pieces of this size.
+_ROWS_PER_PIECE = 500
+
 
 class Classes(NamedTuple):
     """``members``: each row's ``doc_id``, ``n_shingles``, ``set_id`` and ``component_id``.
 
-    ``links``: enough verified pairs of sets (``child``, ``parent``, ``similarity``) to connect every class.
+    ``links``: verified pairs of different sets (``child``, ``parent``, ``similarity``) that connect every class.
     """
 
     members: DataFrame
     links: DataFrame
 
 
-def jaccard_classes(docs: DataFrame, words: int = 5, min_percent: int = 80) -> Classes:
+def jaccard_classes(docs: DataFrame, words: int = 5, min_percent: int = 80, all_links: bool = False) -> Classes:
     """Link documents whose sets of ``words``-word shingles have a Jaccard similarity of ``min_percent`` or more.
 
     ``component_id`` is the smallest id that a document reaches through links. Documents with equal sets
     share a ``set_id``. A null or wordless text has an empty set and is linked with nothing. Every input row
     gives one member row, also where rows or ids repeat; a null id names a class only if it has no other.
     Texts of any length are compared whole, and an empty table gives empty results.
+
+    ``all_links`` lists every similar pair of sets, and adds ``n_links``, the documents that each is linked
+    with. The classes are the same, but a family of n near copies has about n²/2 links.
     """
-    members, links = _classify(docs, words, min_percent)
-    return Classes(members.select("doc_id", "n_shingles", "set_id", "component_id"), links)
+    members, links = _classify(docs, words, min_percent, all_links)
+    members = members.select("doc_id", "n_shingles", "set_id", "component_id")
+    return Classes(_with_link_counts(members, links) if all_links else members, links)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -60,7 +69,7 @@ def _identity() -> dict[str, Column]:
     return dict(zip(_DOCUMENT, (id_order(), F.xxhash64(utf8()))))
 
 
-def _classify(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def _classify(docs: DataFrame, words: int, percent: int, all_links: bool = False) -> tuple[DataFrame, DataFrame]:
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and min_percent must be from 1 to 100")
     texts = docs.select("doc_id", "text").withColumns(_identity())
@@ -69,17 +78,18 @@ def _classify(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, Dat
         listed = evaluated_once(shingle_set("text", words, share=(100 - percent) / 60))
         profiles = work.keep(texts.withColumn("set", listed).select("doc_id", *_DOCUMENT, "set.*"))
         copies = profiles.groupBy("digest", "size")
-        distinct = copies.agg(F.min(F.struct(*_DOCUMENT, "doc_id")).alias("first"), F.first("shingles").alias("shingles"))
+        first = F.min(F.struct(*_DOCUMENT, "doc_id")).alias("first")
+        distinct = copies.agg(first, F.first("shingles").alias("shingles"))
         sets = work.keep(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
         join = _GroupedPrefixJoin(_rarest_first(texts, _not_ruled_out(sets, percent, work), words, work), percent, work)
-        links = join.verify(join.pairs_with_centres())
+        links = join.verify(join.all_pairs() if all_links else join.pairs_with_centres())
         components = connected_components(links.select("child", "parent"))
-        further = join.verify(join.pairs_across(components))
-        if not further.isEmpty():
+        if not all_links and not (further := join.verify(join.pairs_across(components))).isEmpty():
             stars = components.where("node != component").select("node", "component")
             components = connected_components(further.select("child", "parent").union(stars))
-        return materialise(_label(profiles, sets, components, work)), materialise(links.union(further))
+            links = links.union(further)
+        return materialise(_label(profiles, sets, components, work)), materialise(links)
 
 
 def _not_ruled_out(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
@@ -136,17 +146,17 @@ class _GroupedPrefixJoin:
         keep = self._work.keep
         members = keep(_with_component(self._members, components))
         probes = keep(self._index.drop("head").join(members.select("group", "component").distinct(), "group"))
-        # The smaller set of a pair must be able to match one of its own size, so its prefix is shorter.
-        filed = probes.where("reach >= size")
+        filed = _may_be_the_smaller(probes)
         extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
         summaries = keep(_as_other(filed.groupBy("shingle", "component").agg(*extremes)))
 
-        may_match = _sizes_fit() & (F.col("other_size") <= F.col("size"))
-        reached = probes.join(summaries, "shingle").where(may_match & (F.col("component") != F.col("other_component")))
-        matches = reached.drop("other_size", "other_reach").join(_as_other(filed), ["shingle", "other_component"])
-        cell, other_cell = ["group", "component"], ["other_group", "other_component"]
-        group_pairs = matches.where(may_match).select(*cell, *other_cell).distinct()
-        return group_pairs.join(members, cell).join(_as_other(members), other_cell).select("set_id", "other_set_id")
+        apart = F.col("component") != F.col("other_component")
+        reached = keep(probes.join(summaries, "shingle").where(_may_match() & apart).drop("other_size", "other_reach"))
+        return self._filter_and_expand(reached, filed, ["shingle", "other_component"], members)
+
+    def all_pairs(self) -> DataFrame:
+        """All pairs that pass the filters."""
+        return self._filter_and_expand(self._index, _may_be_the_smaller(self._index), ["shingle"], self._members)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are similar enough, each once."""
@@ -160,6 +170,17 @@ class _GroupedPrefixJoin:
         similar = counted.where(100 * common >= self._percent * union)
         return self._work.keep(similar.select("child", "parent", (common / union).alias("similarity")))
 
+    def _filter_and_expand(self, probes: DataFrame, filed: DataFrame, keys: list[str], members: DataFrame) -> DataFrame:
+        """Pairs of members of the groups, or parts of groups, that meet under the keys and may match."""
+        cell = members.drop("set_id").columns
+        other_cell = [f"other_{name}" for name in cell]
+        meetings = salted_join(probes, _as_other(filed), keys, rows_per_piece=_ROWS_PER_PIECE, salt=F.hash(*cell))
+        group_pairs = meetings.where(_may_match()).select(*cell, *other_cell).distinct()
+        one_side = self._work.keep(group_pairs.join(members, cell))
+        salt = F.hash("set_id")
+        pairs = salted_join(one_side, _as_other(members), other_cell, rows_per_piece=_ROWS_PER_PIECE, salt=salt)
+        return pairs.select("set_id", "other_set_id")
+
 
 def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name if name == "shingle" else f"other_{name}" for name in rows.columns))
@@ -170,6 +191,24 @@ def _sizes_fit() -> Column:
     return (F.col("other_size") <= F.col("reach")) & (F.col("size") <= F.col("other_reach"))
 
 
+def _may_match() -> Column:
+    """The filters, for a pair that is looked at from its larger set."""
+    return _sizes_fit() & (F.col("other_size") <= F.col("size"))
+
+
+def _may_be_the_smaller(index: DataFrame) -> DataFrame:
+    """The smaller set of a pair must be able to match one of its own size, so its prefix is shorter."""
+    return index.where("reach >= size")
+
+
+def _with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    copies = members.where("n_shingles > 0").groupBy("set_id").count()
+    both_ways = links.select("child", "parent").union(links.select("parent", "child")).toDF("linked", "set_id")
+    with_others = spread_join(both_ways, copies, ["set_id"]).select("linked", "count")
+    totals = copies.union(with_others).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+    return spread_join(members, totals, ["set_id"], "left").fillna({"n_links": 0}).select(*members.columns, "n_links")
+
+
 def _with_component(sets: DataFrame, components: DataFrame) -> DataFrame:
     joined = sets.join(components.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
     return joined.withColumn("component", F.coalesce("component", "set_id"))

@@ -1,6 +1,7 @@
 """The grouped prefix join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -19,20 +20,22 @@ def by_brute_force(texts, width, percent):
     for text in texts:
         words = (text or "").encode().lower().split()
         sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))})
-    classes = list(range(len(sets)))
+    classes, links = list(range(len(sets))), Counter()
     for (one, a), (other, b) in combinations(enumerate(sets), 2):
         common = len(a & b)
         if common and 100 * common >= percent * (len(a) + len(b) - common):
+            links.update((one, other))
             low, high = sorted((classes[one], classes[other]))
             classes = [low if label == high else label for label in classes]
-    return [(doc_id, len(sets[doc_id]), label) for doc_id, label in enumerate(classes)]
+    return [(doc_id, len(sets[doc_id]), label, links[doc_id]) for doc_id, label in enumerate(classes)]
 
 
 def edited(text, chance, edits):
     words = text.split()
     for _ in range(edits):
         at = chance.randrange(len(words))
-        words[at : at + chance.randint(0, 2)] = chance.choices(["xa", "xb", f"x{chance.random()}"], k=chance.randint(0, 2))
+        inserted = chance.choices(["xa", "xb", f"x{chance.random()}"], k=chance.randint(0, 2))
+        words[at : at + chance.randint(0, 2)] = inserted
     return " ".join(words)
 
 
@@ -45,8 +48,9 @@ def test_families_near_the_threshold_chains_and_odd_texts(cluster, width, percen
     for _ in range(20):
         texts.append(edited(texts[-1] if len(texts[-1]) > 99 else prose(7), chance, 2))
     chance.shuffle(texts)
-    members = jaccard_classes(documents(cluster, texts), width, percent).members
-    assert rows(members, *COLUMNS) == by_brute_force(texts, width, percent)
+    docs, expected = documents(cluster, texts), by_brute_force(texts, width, percent)
+    assert rows(jaccard_classes(docs, width, percent).members, *COLUMNS) == [row[:3] for row in expected]
+    assert rows(jaccard_classes(docs, width, percent, all_links=True).members, *COLUMNS, "n_links") == expected
 
 
 def test_the_threshold_counts_and_a_large_family_needs_few_links(spark):
@@ -75,4 +79,4 @@ def test_an_empty_table(spark):
 
 def test_the_report_on_the_sample(spark, sample_dir):
     texts = [text for _, text in rows(read_documents(spark, sample_dir), "doc_id", "text")]
-    assert rows(queries.jaccard_join(spark, sample_dir)) == by_brute_force(texts, 4, 85)
+    assert rows(queries.jaccard_join(spark, sample_dir)) == [row[:3] for row in by_brute_force(texts, 4, 85)]
