@@ -43,7 +43,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     log = known.select(*_MESSAGE, "seq", "kind", "role", "text").repartition(*_PART).distinct()
     message = Window.partitionBy(*_MESSAGE)
     step, restart = F.col("step"), F.col("restart")
-    numbered = log.withColumn("step", F.row_number().over(message.orderBy(F.asc_nulls_last("seq"), "kind", "text", "role")))
+    in_order = message.orderBy(F.asc_nulls_last("seq"), "kind", "text", "role")
+    numbered = log.withColumn("step", F.row_number().over(in_order))
     marked = numbered.withColumn("restart", F.max(F.when(F.col("kind") != "delta", step).otherwise(0)).over(message))
     folded = marked.groupBy(*_MESSAGE).agg(
         F.max_by("role", F.when(F.isnotnull("role"), step)).alias("role"),

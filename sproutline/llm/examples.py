@@ -62,7 +62,7 @@ SECRETS: Grammar = {
     ],
     "is": [" = ", "=", ": "],
     "secret_name": ["token", "TOKEN", "api_key", "apiKey", "SECRET_KEY", "password", "client_secret", "passwd", "auth"],
-    "public_name": ["commit", "sha256", "checksum", "md5", "id", "request_id", "integrity", "etag", "uuid", "public_key"],
+    "public_name": "commit sha256 checksum md5 id request_id integrity etag uuid public_key".split(),
     "secret": ["{random}", "{random}", "{issued}", "{base62*10}", "{base62*6}!{base62*5}", "{Word}{d*3}#{base62*3}"],
     "random": ["{hex*32}", "{hex*40}", "{HEX*40}", "{hex*64}", "{base62*20}", "{base62*32}", "{base62}{base64*39}"],
     "issued": [
@@ -170,7 +170,8 @@ def made_examples(spark: SparkSession, grammar: Grammar, count: int, seed: int =
             def choose(turn: Column) -> Column:
                 return choices[F.pmod(F.xxhash64(F.lit(seed), "id", depth, place, turn), F.size(choices)).cast("int")]
 
-            return F.when(place % 2 == 0, part).otherwise(F.array_join(F.transform(F.sequence(F.lit(1), times), choose), ""))
+            chosen = F.array_join(F.transform(F.sequence(F.lit(1), times), choose), "")
+            return F.when(place % 2 == 0, part).otherwise(chosen)
 
         return F.array_join(F.transform(F.split(text, "[{}]"), fill), "")
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.llm.frames import attach, id_order, let, or_empty
+from sproutline.functions.values import let
+from sproutline.llm.frames import attach, id_order, or_empty
 
 _DIGEST_CHARS = 64
 
@@ -26,7 +27,8 @@ def merkle_tree(text: Column | str = "text") -> Column:
         return F.struct(_digest("paragraph", paragraph).alias("digest"), F.length(paragraph).alias("n_chars"))
 
     def crown(sections: Column) -> Column:
-        return F.struct(_digest("document", F.array_join(sections["digest"], "")).alias("root"), sections.alias("sections"))
+        root = _digest("document", F.array_join(sections["digest"], ""))
+        return F.struct(root.alias("root"), sections.alias("sections"))
 
     return let(let(F.transform(F.split(or_empty(text), "\n"), leaf), _sections), crown)
 
@@ -37,7 +39,8 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
     A null text is an empty one, which has one blank paragraph. Each row is hashed by itself in linear time,
     so ids may be null or repeated, and an empty table gives an empty one.
     """
-    return attach(docs, let(merkle_tree(), lambda tree: F.struct(tree["root"].alias("fingerprint"), tree.alias("tree"))))
+    columns = let(merkle_tree(), lambda tree: F.struct(tree["root"].alias("fingerprint"), tree.alias("tree")))
+    return attach(docs, columns)
 
 
 def likeness(tree: Column, other: Column) -> Column:
@@ -49,10 +52,13 @@ def likeness(tree: Column, other: Column) -> Column:
         return F.array_distinct(F.transform(paragraphs, lambda leaf: F.concat(leaf["digest"], leaf["n_chars"] + 1)))
 
     def weight(some: Column) -> Column:
-        return F.aggregate(some, F.lit(0.0), lambda total, leaf: total + F.substr(leaf, F.lit(_DIGEST_CHARS + 1)).cast("int"))
+        sizes = F.transform(some, lambda leaf: F.substr(leaf, F.lit(_DIGEST_CHARS + 1)).cast("int"))
+        return F.aggregate(sizes, F.lit(0.0), lambda total, size: total + size)
 
     shared = weight(F.array_intersect(leaves(tree), leaves(other)))
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(2 * shared / (weight(leaves(tree)) + weight(leaves(other)) + 1))
+    # The differing roots count too, which keeps reordered paragraphs below 1.
+    everything = weight(leaves(tree)) + weight(leaves(other)) + 1
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(2 * shared / everything)
 
 
 def first_edit(tree: Column, other: Column) -> Column:

@@ -81,7 +81,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of the mix, each as often as it is taken. A cut document counts if half of it is taken."""
     times = F.sum(F.expr("(2 * taken + size) div (2 * size)")).alias("times")
-    drawn = materialise(_plan(docs, recipe).documents.where("taken > 0").groupBy(*_DOCUMENT).agg(times).where("times > 0"))
+    taken = _plan(docs, recipe).documents.where("taken > 0")
+    drawn = materialise(taken.groupBy(*_DOCUMENT).agg(times).where("times > 0"))
     once = boxed(docs, **_identity()).join(drawn, _DOCUMENT).dropDuplicates(_DOCUMENT)
     return unboxed(once.select("row", F.explode(F.sequence(F.lit(1), "times"))))
 
@@ -115,8 +116,8 @@ def _targets(measured: DataFrame, recipe: Recipe) -> tuple[DataFrame, int, int]:
 
     Also returns the words of the whole mix and the number of sources.
     """
-    totals = measured.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("unnamed", F.isnull("source"))
-    numbered = number_rows(totals, ["unnamed", "source"], "source_number")
+    totals = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
+    numbered = number_rows(totals.withColumn("unnamed", F.isnull("source")), ["unnamed", "source"], "source_number")
     weighted = numbered.withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0)))
     sources = materialise(lay_end_to_end(weighted, ["source_number"], "source_size", "origin"))
     weight, limit = F.col("weight"), recipe.max_epochs * F.col("source_size")

@@ -36,13 +36,15 @@ class Codec:
     """
 
     def __init__(self, model_path: str | None = None):
-        model = SentencePieceProcessor(model_file=model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+        model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        model = SentencePieceProcessor(model_file=model_path)
         ids = list(range(len(model)))
         names, scores = model.id_to_piece(ids), model.get_score(ids)
         self._is_control, is_byte = np.array(model.is_control(ids)), np.array(model.is_byte(ids))
         is_plain = ~(self._is_control | is_byte | model.is_unknown(ids) | model.is_unused(ids))
         plain = {names[piece]: piece for piece in ids if is_plain[piece]}
-        if is_byte.sum() != 256 or any(_SPACE in name.lstrip(_SPACE) or not set(name) <= plain.keys() for name in plain):
+        within_words = all(_SPACE not in name.lstrip(_SPACE) and set(name) <= plain.keys() for name in plain)
+        if is_byte.sum() != 256 or not within_words:
             raise ValueError("The model must have byte fallback, and pieces that stay within words")
 
         ranks = np.unique(np.negative(scores), return_inverse=True)[1]

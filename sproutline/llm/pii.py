@@ -13,9 +13,9 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sproutline.functions.values import evaluated_once
+from sproutline.functions.values import evaluated_once, let
 from sproutline.llm.examples import PERSONAL_DATA, made_examples
-from sproutline.llm.frames import boxed, let, unboxed, valid_text
+from sproutline.llm.frames import boxed, unboxed, valid_text
 from sproutline.llm.pii_candidates import KINDS, candidates
 from sproutline.llm.trees import Ensemble, features, mentions, share_matching, training_sample
 
@@ -59,9 +59,11 @@ def train(labelled: DataFrame, min_probability: float = 0.5, max_candidates: int
     found = F.col("found")
     is_marked = F.exists("spans", lambda span: (span["start"] == found["start"]) & (span["end"] == found["end"]))
     proposed = labelled.select("text", "spans", F.explode(candidates()).alias("found")).where("NOT found.certain")
-    rows = proposed.select(_features(found).alias("x"), is_marked.alias("label"), "found.kind", F.hash("text").alias("lot"))
+    x, label, lot = _features(found).alias("x"), is_marked.alias("label"), F.hash("text").alias("lot")
+    rows = proposed.select(x, label, "found.kind", lot)
     sample, held_out = training_sample(rows, max_candidates, seed), F.col("lot") % 4 == 0
-    trees = Ensemble.of_boosting(GBTClassifier(maxIter=16, maxDepth=5, stepSize=0.3, seed=seed).fit(sample.where(~held_out)))
+    boosting = GBTClassifier(maxIter=16, maxDepth=5, stepSize=0.3, seed=seed)
+    trees = Ensemble.of_boosting(boosting.fit(sample.where(~held_out)))
     scored = sample.where(held_out).select("kind", "label", trees.scores("array(x)")[0].alias("score"))
     return Detector(trees, dict.fromkeys(KINDS, min_probability) | calibrate(scored, min_probability))
 
@@ -96,14 +98,14 @@ def scan(docs: DataFrame, detector: Detector) -> DataFrame:
         lambda found, score: found.withField("score", F.when(found["certain"], 1.0).otherwise(score)),
     )
     chosen = F.filter(scored, lambda found: found["certain"] | (found["score"] >= threshold_of[found["kind"]]))
-    fields = ("kind", "start", "end", "score", "certain")
+    text, fields = F.col("row.text"), ("kind", "start", "end", "score", "certain")
     results = {
         "spans": F.transform("chosen", lambda found: F.struct(*(found[name].alias(name) for name in fields))),
-        "redacted": F.when(F.size("chosen") > 0, _redacted(valid_text("row.text"), F.col("chosen"))).otherwise(F.col("row.text")),
+        "redacted": F.when(F.size("chosen") > 0, _redacted(valid_text(text), F.col("chosen"))).otherwise(text),
     }
     judged = (
         boxed(docs)
-        .withColumn("candidates", evaluated_once(candidates("row.text")))
+        .withColumn("candidates", evaluated_once(candidates(text)))
         .withColumn("described", F.transform("candidates", lambda found: _features(found)))
         .withColumn("chosen", evaluated_once(chosen))
     )

@@ -21,9 +21,12 @@ CERTAIN = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
+# How people spell out an e-mail address to hide it from harvesters.
+_AT, _DOT = r" ?[\[(]at[\])] ?| at ", r" ?[\[(]dot[\])] ?| dot |\."
+
 # Formats that harmless text has too, so that a model must judge them.
 POSSIBLE = {
-    "email": r"(?<![\w.+-])[\w.+-]{1,64}+(?: ?[\[(]at[\])] ?| at )[\w-]{1,63}+(?:(?: ?[\[(]dot[\])] ?| dot |\.)\w{2,63}+){1,4}",
+    "email": rf"(?<![\w.+-])[\w.+-]{{1,64}}+(?:{_AT})[\w-]{{1,63}}+(?:(?:{_DOT})\w{{2,63}}+){{1,4}}",
     "ip": r"(?<![\w:])[0-9a-fA-F]{1,4}(?:::?[0-9a-fA-F]{1,4}){2,7}\b",
     "card": r"\b\d{4}(?:[ .-]?\d{4}){2}[ .-]?\d{3,4}\b",
     "phone": r"(?<![\w(])(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}\b",

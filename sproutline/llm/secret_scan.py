@@ -80,7 +80,8 @@ def scan(docs: DataFrame, forest: Ensemble, path: str | None = None, threshold:
     to the threshold counts as a secret. Null and empty texts stay as they are. Each row is scanned by itself
     in linear time, so ids may be null or repeated, and an empty table gives an empty one.
     """
-    values = F.zip_with("candidates", "scores", lambda found, score: F.when(score >= threshold, REDACTED).otherwise(found["value"]))
+    tags = F.transform("scores", lambda score: F.when(score >= threshold, REDACTED))
+    values = F.zip_with(tags, "values", lambda tag, value: F.coalesce(tag, value))
     rebuilt = F.array_join(F.zip_with("gaps", values, lambda gap, value: F.concat_ws("", gap, value)), "")
     n_secrets = F.size(F.filter("scores", lambda score: score >= threshold))
     results = {
@@ -119,7 +120,8 @@ def _with_candidates(docs: DataFrame, path: str | None) -> DataFrame:
         leading = F.concat_ws("", F.get("values", place - 1), gaps[place])
         before = F.substring_index(F.right(leading, F.lit(_CONTEXT_CHARS)), "\n", -1)
         after = F.substring_index(F.left(gaps[place + 1], F.lit(_CONTEXT_CHARS)), "\n", 1)
-        return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), F.length(gaps[place]).alias("gap"))
+        gap = F.length(gaps[place]).alias("gap")
+        return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), gap)
 
     return (
         boxed(docs, path=F.col(path).cast("string") if path else F.lit(""))

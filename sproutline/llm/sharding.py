@@ -37,7 +37,9 @@ def lookup_table(shards: Iterable[int], n_slots: int = DEFAULT_SLOTS) -> list[in
     return [owners[slot] for slot in range(n_slots)]
 
 
-def assign_shards(docs: DataFrame, shards: Iterable[int], key: str = "doc_id", n_slots: int = DEFAULT_SLOTS) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, shards: Iterable[int], key: str = "doc_id", n_slots: int = DEFAULT_SLOTS
+) -> DataFrame:
     """Add each row's ``slot`` and ``shard``, without a shuffle.
 
     Only the key counts, so texts may be null or of any length. Equal keys share a shard, as do all null

@@ -36,7 +36,8 @@ judged AS (
     ]::INT[] AS fails
     FROM measured
 )
-SELECT * EXCLUDE (fails), list_sum(list_transform(fails, lambda fail, place: fail << (place - 1)))::BIGINT AS failed_bits,
+SELECT * EXCLUDE (fails),
+    list_sum(list_transform(fails, lambda fail, place: fail << (place - 1)))::BIGINT AS failed_bits,
     list_sum(fails[:2]) > 0 AS base_failed, list_sum(fails[:5]) = 0 AND list_sum(fails[6:]) < 2 AS kept,
     '2-standard' AS policy
 FROM judged"""

@@ -35,7 +35,7 @@ def test_roots_equal_those_of_hashlib_without_any_python_in_the_plan(spark):
 
 
 def test_likeness_is_the_shared_share_and_one_only_for_equal_texts(spark):
-    pairs = [(None, ""), ("aaaa\nbbbb", "aaaa\nbbbb"), ("aaaa\nbbbb", "bbbb\naaaa"), ("aaaa\nbbbb", "aaaa\nc"), ("a", "b")]
+    pairs = [(None, ""), *(("aaaa\nbbbb", other) for other in ("aaaa\nbbbb", "bbbb\naaaa", "aaaa\nc")), ("a", "b")]
     assert compared(spark, merkle.likeness, pairs) == pytest.approx([1, 1, 20 / 21, 10 / 18, 0])
 
 
@@ -43,7 +43,8 @@ def test_descent_finds_the_first_changed_paragraph_wherever_it_is(spark):
     whole, places = "\n".join(LINES), range(1, len(LINES))
     changed = [(whole, "\n".join([*LINES[:place], "new", *LINES[place + 1 :]])) for place in places]
     cut = [("\n".join(LINES[:place]), whole) for place in places]
-    assert compared(spark, merkle.first_edit, [*changed, *cut, (whole, whole), ("", "a")]) == [*places, *places, None, 0]
+    pairs = [*changed, *cut, (whole, whole), ("", "a")]
+    assert compared(spark, merkle.first_edit, pairs) == [*places, *places, None, 0]
 
 
 def test_edits_between_snapshots_are_located_despite_shifted_paragraphs(spark):

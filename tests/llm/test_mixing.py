@@ -7,7 +7,7 @@ import pytest
 
 from sproutline.llm import mixing, queries
 from tests.builders import frame
-from tests.comparing import rows
+from tests.comparing import nearly, rows
 from tests.llm.corpora import with_clashes
 
 SCHEMA = "doc_id long, source string, text string"
@@ -31,7 +31,7 @@ def test_quotas_follow_the_highest_quotients_and_every_block_is_full(cluster):
         quotas[seat // 64, winner] += 1
     assert rows(mix.quotas) == sorted((*key, blocks) for key, blocks in quotas.items())
     totals = mix.documents.groupBy("source", "target").sum("taken")
-    assert rows(totals) == [("a", 3000, 3000), ("b", pytest.approx(74_000 / 3), 24_670), ("c", pytest.approx(37_000 / 3), 12_330)]
+    assert rows(totals) == nearly([("a", 3000, 3000), ("b", 74_000 / 3, 24_670), ("c", 37_000 / 3, 12_330)])
 
     pieces = mix.pieces.collect()
     filled = {(piece.seat, piece.offset + step) for piece in pieces for step in range(piece.n_words)}
@@ -54,7 +54,8 @@ def test_odd_rows_and_the_order_of_sources(spark):
 
 
 def test_the_mix_depends_on_the_seed_but_not_on_partitions(spark):
-    listed = [(doc_id, "big" if doc_id < 80 else "small" if doc_id < 90 else "unwanted", "w w w") for doc_id in range(100)]
+    sources = ["big"] * 80 + ["small"] * 10 + ["unwanted"] * 10
+    listed = [(doc_id, source, "w w w") for doc_id, source in enumerate(sources)]
     docs = with_clashes(frame(spark, SCHEMA, listed), "times", "order")
 
     def mixed(partitions, seed):

@@ -16,6 +16,8 @@ from tests.builders import frame
 from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sha256, with_clashes
 
+# Control ids, spaces, and the three bytes of the character that stands for a space.
+SPECIAL_IDS = [0, 1, 2, 35, 259, 28705, 229, 153, 132]
 FRAGMENTS = st.sampled_from([" ", "  ", " " * 15, "▁", "the", "ing", "aa", "==", "\n", "\r", "<s>", "<0x41>", "語", "1"])
 
 
@@ -37,7 +39,7 @@ def test_any_texts_encode_as_in_the_library(codec, library, texts):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 2, 35, 259, 28705, 229, 153, 132]) | st.integers(0, 300) | st.integers(0, 31_999)))
+@given(st.lists(st.sampled_from(SPECIAL_IDS) | st.integers(0, 300) | st.integers(0, 31_999)))
 def test_any_ids_decode_as_in_the_library(codec, library, ids):
     assert codec.decode(np.array(ids, int)) == library.decode(ids)
 

@@ -40,7 +40,7 @@ def detector(spark):
 
 
 def test_certain_spans_equal_the_plain_patterns_on_random_texts(spark, detector):
-    parts = ["a@b.c", "a", "@", ".", "_", "-", " ", "+", "(", "1", "255", "256", "1.2.3.4", "4111111111111111", "+1 555 0100 22", "é😀"]
+    parts = [*"a@._- +(1", "a@b.c", "255", "256", "1.2.3.4", "4111111111111111", "+1 555 0100 22", "é😀"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 14))) for _ in range(4000)]
     for text, spans in pii.scan(documents(spark, texts), detector).select("text", "spans").collect():
@@ -79,7 +79,7 @@ def test_thresholds_lie_where_held_out_spans_become_likely_enough(spark):
 def test_odd_rows_and_long_texts(spark, detector):
     texts = [*ODD_TEXTS, "a" * 500_000 + " @", "1" * 200_000, "9" * 5000 + ".1.1.1", *["é kim@example.com " * 5000] * 2]
     docs = with_clashes(documents(spark, texts, [None] * len(texts)), "spans", "candidates", "chosen")
-    expected = documents(spark, texts).select(F.replace("text", F.lit("kim@example.com"), F.lit("[EMAIL]")).alias("text"))
+    expected = documents(spark, [text and text.replace("kim@example.com", "[EMAIL]") for text in texts]).select("text")
     assert rows(pii.scan(docs, detector), "redacted") == rows(expected)
     assert pii.scan(documents(spark, []), detector).collect() == []
 

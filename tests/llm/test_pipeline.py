@@ -17,7 +17,8 @@ def test_the_decisions_of_every_stage_take_effect(spark):
     secret = sha256("made up")[:40]
     texts = {doc_id: prose(doc_id) for doc_id in range(14)}
     texts[1] = f'{prose(1, 117)} token = "{secret}"'
-    texts |= {20: texts[0], 21: texts[0] + " more", 22: prose(22).upper(), None: texts[2], **dict(enumerate(ODD_TEXTS, 30))}
+    texts |= {20: texts[0], 21: texts[0] + " more", 22: prose(22).upper(), None: texts[2]}
+    texts |= dict(enumerate(ODD_TEXTS, 30))
     listed = [(doc_id, text, None, "a" if doc_id in range(5) else None, None) for doc_id, text in texts.items()]
     docs = with_clashes(frame(spark, SCHEMA, listed + listed[:2]), "kept", "size", "order", "redacted", "path")
 
@@ -29,10 +30,12 @@ def test_the_decisions_of_every_stage_take_effect(spark):
     assert Counter(row.doc_id for row in good) == Counter([*range(14), 0, 1, 20, 21, None])
     assert sorted(row.doc_id for row in distinct) == list(range(14))
     clean = {doc_id: texts[doc_id].replace(secret, "[SECRET]") for doc_id in range(14)}
-    assert {row.doc_id: (row.text, row.n_chars) for row in redacted} == {key: (text, len(text)) for key, text in clean.items()}
+    assert {row.doc_id: row.text for row in redacted} == clean
+    assert all(row.n_chars == len(row.text) for row in redacted)
     assert Counter(row.source for row in mixed) == {"a": 10, None: 4}
     codec = Codec()
-    assert sorted(codec.decode(np.array(row.token_ids)) for row in tokenised) == sorted(clean[row.doc_id] for row in mixed)
+    decoded = [codec.decode(np.array(row.token_ids)) for row in tokenised]
+    assert sorted(decoded) == sorted(clean[row.doc_id] for row in mixed)
     assert all(row.round_trips for row in tokenised)
 
 

@@ -30,7 +30,8 @@ def test_held_out_sentences_are_told_apart(spark, forest):
 
 
 def test_the_same_value_is_judged_by_its_neighbours(spark, forest):
-    harmless = [f"commit {RANDOM}", f'sha256 = "{RANDOM}"', 'api_key = "insert_your_key_here"', "note: whatever", prose(1)]
+    harmless = [f"commit {RANDOM}", f'sha256 = "{RANDOM}"', 'api_key = "insert_your_key_here"', "note: whatever"]
+    harmless.append(prose(1))
     redacted = {
         f'é😀 token = "{RANDOM}" and commit {RANDOM}': f'é😀 token = "[SECRET]" and commit {RANDOM}',
         "DB_PASSWORD=q7Rz2Kp9xW4m": "DB_PASSWORD=[SECRET]",
