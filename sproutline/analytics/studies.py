@@ -46,7 +46,8 @@ def matched_restriction_pairs(
     gestation = F.min(F.when(F.col(NUMBER) == BIRTH, F.col(AGE)))
     flagged = restriction_flags(measurements, patients, percentile_curves, gestation_days=gestation)
     weights = F.struct(*(f"peso_{week}" for week in MILESTONE_WEEKS)).alias("weights")
-    infants = flagged.select(PATIENT, *_BIRTH_CELL, F.col("RCIU_Peso").alias("is_case"), F.xxhash64(PATIENT).alias("lot"))
+    is_case, lot = F.col("RCIU_Peso").alias("is_case"), F.xxhash64(PATIENT).alias("lot")
+    infants = flagged.select(PATIENT, *_BIRTH_CELL, is_case, lot)
     infants = materialise(infants.join(milestone_snapshots(measurements, patients).select(PATIENT, weights), PATIENT))
     queued = scan_in_order(infants, [*_BIRTH_CELL, "is_case"], ["lot", PATIENT], position="turn")
 
@@ -115,7 +116,8 @@ def _allot(cells: pa.Table, max_gap_days: int) -> pa.Table:
         for days in case_days:
             case, control = (True, days), (False, days + offset)
             if pairs := min(waiting[cell] - served[cell] for cell in (case, control)):
-                allotments.append((rows[0][SITE], rows[0][SEX], days, days + offset, served[case], served[control], pairs))
+                runs = days, days + offset, served[case], served[control], pairs
+                allotments.append((rows[0][SITE], rows[0][SEX], *runs))
                 served.update({case: pairs, control: pairs})
     return pa.Table.from_pylist([dict(zip(_ALLOTMENTS.names, row)) for row in allotments], to_arrow_schema(_ALLOTMENTS))
 

@@ -28,7 +28,8 @@ class BirthIndex:
         spark, size, files = self._births.sparkSession, estimated_bytes(self._births), self._births._jdf.inputFiles()
         if size <= split_bytes(spark) or not len(files):
             return None
-        names = spark._jvm.java.util.HashSet(spark._jvm.java.util.Arrays.asList(files)).hashCode()
+        # The names are hashed where Spark holds them, since there may be millions.
+        names = spark._jvm.scala.Predef.genericWrapArray(files).toSet().hashCode()
         table = StoredTable(spark, f"{self._folder}/births/{size}_{names}", self._births.schema, [PATIENT])
         table.at(0).write(self._births)
         return table

@@ -178,8 +178,9 @@ def _residuals(infants: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
     causes = VectorAssembler(inputCols=["arm", "background"], outputCol="causes")
     rows = explained = scratch.keep(causes.transform(weighted).select("arm", "overlap", "causes", *_OUTCOMES.values()))
     for measure, outcome in _OUTCOMES.items():
-        learner = LinearRegression(featuresCol="causes", labelCol=outcome, predictionCol=measure.name, weightCol="trust")
-        model = learner.setRegParam(1e-4).fit(rows.withColumn("trust", credibility(F.col(outcome))).where("trust > 0"))
+        learner = LinearRegression(featuresCol="causes", labelCol=outcome, predictionCol=measure.name, regParam=1e-4)
+        trusted = rows.withColumn("trust", credibility(F.col(outcome))).where("trust > 0")
+        model = learner.setWeightCol("trust").fit(trusted)
         from_background = F.col(measure.name) - float(model.coefficients[0]) * F.col("arm")
         explained = model.transform(explained).withColumn(measure.name, F.col(outcome) - from_background)
     return explained, model.summary.numInstances / max(model.summary.degreesOfFreedom, 1)

@@ -86,7 +86,8 @@ def fit_shared_shape(series: DataFrame, max_passes: int = 200, settled: float =
     pace, move = 1.0, np.inf
     for _ in range(max_passes):
         model, earlier = _improved(model, series, pace), model
-        move, earlier_move = np.average(np.abs(basis @ (model.coefficients - earlier.coefficients)), weights=counts), move
+        moves = np.abs(basis @ (model.coefficients - earlier.coefficients))
+        move, earlier_move = np.average(moves, weights=counts), move
         if move < settled:
             return model
         pace = pace if move < earlier_move else pace / 2

@@ -55,7 +55,9 @@ def _excess_by_site(cells: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return sites.to_numpy(), counts.to_numpy(), np.column_stack(sums)
 
 
-def _conjugate_gradients(response: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    response: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
     """Solve ``response(effects) = target`` for each column at once, among the effects that sum to zero.
 
     The exact effects do sum to zero. Their common level is barely determined, and float error in the sums

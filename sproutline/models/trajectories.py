@@ -16,7 +16,7 @@ from sproutline.models.regression import UnsettledFitError
 from sproutline.operators.neighbours import nearest_neighbours
 from sproutline.plans.series import cohort_weeks
 from sproutline.plans.standards import with_curves
-from sproutline.schemas import MILESTONE_WEEKS, PATIENT, PESO, SEX, WEEK
+from sproutline.schemas import MILESTONE_WEEKS, PATIENT, PESO, SEX
 
 EARLY_WEEKS = (40, 44, 48, 53)
 RATIOS = tuple(f"ratio_{week}" for week in MILESTONE_WEEKS)

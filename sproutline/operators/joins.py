@@ -13,7 +13,12 @@ from sproutline.storage import materialise
 
 
 def spread_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, max_broadcast_bytes: int | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``rows``, null included, overloads a task.
 

@@ -137,7 +137,8 @@ def annotate(
     """
     measured, patients = read_stage_tables(spark, stage_dir)
     units = {"deviation_unit": deviation_unit, "percentile_unit": percentile_unit}
-    deviations, percentiles = read_curves(spark, curve_dir, rejected_path=f"{output_dir}/{REJECTED_CURVE_LINES}", **units)
+    rejected_path = f"{output_dir}/{REJECTED_CURVE_LINES}"
+    deviations, percentiles = read_curves(spark, curve_dir, rejected_path=rejected_path, **units)
 
     def write_cohort_and_bands(summaries: DataFrame) -> DataFrame:
         cohort = write_table(flag_cohort(summaries, patients), f"{output_dir}/{FLAGGED_PATIENT_TABLE}")
@@ -146,7 +147,8 @@ def annotate(
         return write_table(bands, f"{output_dir}/{BAND_TABLE}")
 
     def write_failures(summaries: DataFrame) -> None:
-        failures = write_table(validation_failures(measured, patients, summaries), f"{output_dir}/{VALIDATION_FAILURES}")
+        failures = validation_failures(measured, patients, summaries)
+        failures = write_table(failures, f"{output_dir}/{VALIDATION_FAILURES}")
         write_report(validation_report(failures), f"{output_dir}/{VALIDATION_REPORT}")
 
     with Scratch(spark) as scratch:

@@ -75,7 +75,11 @@ def _decode_level_by_level(line: str) -> object:
     def finish() -> object:
         texts, inner = unfinished.pop()
         inner.reverse()
-        return json.loads("".join(texts), parse_int=float, parse_constant=lambda name: inner.pop() if inner else _refuse(name))
+
+        def next_inner(name: str) -> object:
+            return inner.pop() if inner else _refuse(name)
+
+        return json.loads("".join(texts), parse_int=float, parse_constant=next_inner)
 
     for token in _STRING_BRACKET_OR_OTHER.findall(line):
         if token in ("[", "{"):

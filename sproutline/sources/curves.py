@@ -174,7 +174,8 @@ def write_curve_files(curves: DataFrame, files: Sequence[CurveFile], folder: str
     index = F.row_number().over(Window.partitionBy("path").orderBy("days")) - 1
     cells = F.array_join(F.transform("thresholds", lambda name: text_of[name]), ",", "")
     listed = expected_files(spark, files)
-    data = curves.join(F.broadcast(listed), list(CURVE_KEY[:-1])).select("path", index, F.concat_ws(",", index, "days", cells))
+    line = F.concat_ws(",", index, "days", cells)
+    data = curves.join(F.broadcast(listed), list(CURVE_KEY[:-1])).select("path", index, line)
     headers = listed.select("path", F.lit(-1), F.concat_ws(",", F.lit(",days"), "headings"))
     number = F.array_position(F.lit([file.path for file in files]), F.col("path"))
     lines = data.union(headers).toDF("path", "index", "line").withColumn("file", number)

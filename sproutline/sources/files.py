@@ -51,7 +51,8 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
                 yield entries(system.get_file_info(fs.FileSelector(folder, recursive=True)))
 
     top = spark.range(0, 1, 1, 1).mapInArrow(top_level, _ENTRIES).repartition(spark.sparkContext.defaultParallelism)
-    return top.mapInArrow(below, _ENTRIES).where(~F.col("is_folder") & ~F.col("path").rlike(_BOOKKEEPING)).drop("is_folder")
+    everything = top.mapInArrow(below, _ENTRIES)
+    return everything.where(~F.col("is_folder") & ~F.col("path").rlike(_BOOKKEEPING)).drop("is_folder")
 
 
 def read_files(spark: SparkSession, location: str, pattern: str = "") -> DataFrame:

@@ -77,7 +77,8 @@ class ExportConfirmation(StreamJob):
         return entries.unionByName(listings, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        dated = batch.withColumn("period", F.floor(F.unix_micros(F.coalesce("received_at", "exported_at")) / self.window))
+        moment = F.unix_micros(F.coalesce("received_at", "exported_at"))
+        dated = batch.withColumn("period", F.floor(moment / self.window))
         new_entries, new_listings = dated.dropna(subset="feed_id"), dated.dropna(subset="export_id").to(LISTINGS)
         listings, confirmations = self.listings.at(batch_id), self.confirmations.at(batch_id)
 

@@ -137,7 +137,8 @@ class PatientStatus(_FollowsVisits):
         self.clock = self.table("clock", record(micros=LONG))
 
     def follow(self, change: _Change, batch_id: int) -> None:
-        seen = change.days.groupBy(PATIENT).agg(F.sum("visits").alias("visits"), F.max_by("last", "day").alias("latest"))
+        visits, latest = F.sum("visits").alias("visits"), F.max_by("last", "day").alias("latest")
+        seen = change.days.groupBy(PATIENT).agg(visits, latest)
         self.statuses.at(batch_id).write(seen.select(PATIENT, "visits", "latest.*"))
         self.clock.at(batch_id).write(change.batch.agg(F.unix_micros(F.max("received_at")).alias("micros")))
 

@@ -83,7 +83,9 @@ def test_the_move_from_week_40_is_a_phase_of_its_own_and_a_gap_in_the_curves_is_
 
 
 def test_a_weight_equal_to_the_tenth_percentile_is_not_restricted(spark):
-    infants = [(195, 2199, 2199), (196, 2200, 2199), (223, 2199, 2200), (224, 2200, 2200), (258, 2200, 2200), (259, 2200, 2199)]
+    low, tenth = 2199, 2200
+    infants = [(195, low, low), (196, tenth, low), (223, low, tenth)]
+    infants += [(224, tenth, tenth), (258, tenth, tenth), (259, tenth, low)]
     measured = [measurement(str(days), n, days + n, grams) for days, *both in infants for n, grams in enumerate(both)]
     prevalence = cohort.restriction_prevalence(
         frame(spark, "stage_measurements", measured),
@@ -106,7 +108,11 @@ def test_each_milestone_goes_by_its_own_feeding_answers(spark):
         "c": {"LME40": None, "algoLM40sem": 0, "LME3m": 1},
     }
     weighings = {"a": [(39, 2800), (54, 5800)], "b": [(40, 3400), (53, 6000)], "c": [(40, 3100), (52, 5000)]}
-    measured = [measurement(name, n, 7 * week, grams) for name in weighings for n, (week, grams) in enumerate(weighings[name])]
+    measured = [
+        measurement(name, number, 7 * week, grams)
+        for name in weighings
+        for number, (week, grams) in enumerate(weighings[name])
+    ]
     patients = frame(spark, "stage_patients", [patient(name, **answers[name]) for name in answers])
     sizes = cohort.growth_by_feeding(frame(spark, "stage_measurements", measured), patients)
     assert rows(sizes, "Semana", "feeding", "patients", "mean_peso", "sd_peso") == nearly(
@@ -156,7 +162,7 @@ def test_a_new_edition_moves_values_on_its_changed_threshold_and_loses_incomplet
 
 
 def test_each_missing_partner_is_its_own_finding(spark):
-    documents = [document("fine"), document("moved", site=2), document("no site", site=None), document("half"), document("bare")]
+    documents = [document("moved", site=2), document("no site", site=None), *map(document, ("fine", "half", "bare"))]
     codes = [("fine", 1, 1), ("moved", 1, 2), ("no site", 1, 1), ("half", 1, None), ("stray", 1, 1)]
     sheet = [sheet_row(1, " 1.9 "), sheet_row(2, 1), sheet_row(2, 1), sheet_row(1, "#NULL!")]
     findings = source_reconciliation(

@@ -122,8 +122,9 @@ def test_infants_get_estimates_even_if_there_is_nobody_to_learn_from(spark, tmp_
 
 def test_a_fit_that_has_not_settled_says_so(spark, sample_dir):
     measured, patients, curves = read_tables(spark, sample_dir, *STAGE_TABLES, "sd_curves")
+    profiles = materialise(trajectories.weight_profiles(measured, patients, curves))
     with pytest.raises(UnsettledFitError):
-        trajectories.cluster_profiles(materialise(trajectories.weight_profiles(measured, patients, curves)), max_passes=1)
+        trajectories.cluster_profiles(profiles, max_passes=1)
     with pytest.raises(UnsettledFitError):
         shared_shape.fit_shared_shape(shared_shape.weight_series(measured, patients), max_passes=1)
 
@@ -205,9 +206,14 @@ def test_smoothing_ignores_the_size_of_the_cohort_and_a_wild_value_in_a_thin_wee
 
 def test_the_shared_shape_model_uses_every_week_however_late_or_heavy(spark):
     visits = [(250, 2400.0), (280, 3300.0), (460, 7300.0), (640, 9400.0)]
-    measured = [measurement(str(n), number, age, grams + 10 * n) for n in range(30) for number, (age, grams) in enumerate(visits)]
+    measured = [
+        measurement(str(name), number, age, grams + 10 * name)
+        for name in range(30)
+        for number, (age, grams) in enumerate(visits)
+    ]
     measured += [measurement("0", 9, age, grams) for age, grams in [(4000, 5000.0), (10**12, 5000.0), (370, 6e9)]]
-    tables = frame(spark, "stage_measurements", measured), frame(spark, "stage_patients", map(patient, map(str, range(30))))
+    patients = [patient(str(name)) for name in range(30)]
+    tables = frame(spark, "stage_measurements", measured), frame(spark, "stage_patients", patients)
     series = materialise(shared_shape.weight_series(*tables))
     fit = shared_shape.infant_fits(shared_shape.fit_shared_shape(series), series).where("Paciente_ID = '0'").first()
     assert fit["points"] == 7 and fit["fitted_peso_66"] == pytest.approx(7350, rel=0.03)

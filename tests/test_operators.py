@@ -54,15 +54,18 @@ def test_a_spread_join_splits_hot_and_null_keys_even_if_their_rows_are_identical
     }
     copies = copies.where("key = 'hot' OR key IS NULL")
     with settings_applied(cluster, small_limits):
-        assert largest_partition(copies.join(other, "key", "left").where("count IS NULL OR count > 0")) >= ROWS / 3
-        assert largest_partition(spread_join(copies, other, ["key"], "left").where("count IS NULL OR count > 0")) < ROWS / 4
+        plain, spread = copies.join(other, "key", "left"), spread_join(copies, other, ["key"], "left")
+        # Without a use for its columns, Spark would leave the join out.
+        uses_count = "count IS NULL OR count > 0"
+        assert largest_partition(plain.where(uses_count)) >= ROWS / 3
+        assert largest_partition(spread.where(uses_count)) < ROWS / 4
 
 
 def test_a_salted_join_splits_any_number_of_busy_keys(cluster):
     entries = cluster.range(12_000 * 8).selectExpr("id DIV 8 AS key", "id")
     joined = salted_join(entries, cluster.range(12_000).toDF("key"), ["key"], rows_per_piece=1, salt=F.col("id"))
-    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task").alias("tasks"))
-    assert tasks.where("tasks > 1").count() == 12_000
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 12_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
@@ -222,7 +225,12 @@ def test_neighbours_are_found_at_a_fixed_cost_in_crowds_on_lattices_and_far_out(
     points = [(number, 0, *place) for number, place in enumerate(places.tolist())]
     table = frame(cluster, "id long, kind long, x double, y double, z double", points)
     search, searched = neighbours._beside_on_curves, []
-    monkeypatch.setattr(neighbours, "_beside_on_curves", lambda *a, **b: searched.append(search(*a, **b)) or searched[0])
+
+    def watched_search(*arguments, **options):
+        searched.append(search(*arguments, **options))
+        return searched[-1]
+
+    monkeypatch.setattr(neighbours, "_beside_on_curves", watched_search)
 
     found = rows(nearest_neighbours(table, "id", "kind", ["x", "y", "z"], k=4, resolution=1e-5))
     own, rank, other, distance = map(np.array, zip(*found))

@@ -126,7 +126,8 @@ def test_no_case_and_control_could_both_have_had_a_closer_partner(tables):
         alike = all(infants[case][key] == infants[control][key] for key in ("Iden_Sede", "Iden_Sexo"))
         return abs(infants[case]["days"] - infants[control]["days"]) if alike else math.inf
 
-    assert [row[:4] for row in found] == sorted((c, *map(infants[c].get, ("Iden_Sede", "Iden_Sexo", "days"))) for c in cases)
+    births = [(case, *map(infants[case].get, ("Iden_Sede", "Iden_Sexo", "days"))) for case in cases]
+    assert [row[:4] for row in found] == sorted(births)
     for case, _, _, _, control, days, *differences in found:
         if control is None:
             assert {days, *differences} == {None}

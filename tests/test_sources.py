@@ -73,7 +73,9 @@ def test_each_file_is_read_in_its_own_form(spark, tmp_path, arrays):
     assert rows(read, "_id") == [(f"{file}{place}",) for file in range(4) for place in range(3)]
 
 
-@pytest.mark.parametrize("layout", ["[{0}][{0}]", "[{0}]\n[{0}]", "[{0}],[{0}]", "[{0}]\n{0}", "{0}{0}", "{0}\n{0}]", "[{0}"])
+@pytest.mark.parametrize(
+    "layout", ["[{0}][{0}]", "[{0}]\n[{0}]", "[{0}],[{0}]", "[{0}]\n{0}", "{0}{0}", "{0}\n{0}]", "[{0}"]
+)
 def test_a_file_with_anything_after_its_documents_is_refused(spark, tmp_path, layout):
     write_files(tmp_path, {"odd.json": layout.format(as_json(document("a")))})
     with pytest.raises(Exception, match="odd.json holds neither"):
@@ -101,7 +103,8 @@ def test_a_job_accepts_repeated_keys_and_leaves_the_session_as_it_was(spark, tmp
 
 def test_the_profile_survives_half_a_character_and_extreme_depth(spark):
     deep = "[" * 20_000 + '"]"' + "]" * 20_000
-    lines = ['{"\\ud83d": 1}', f'{{"a": {deep}, "a": [1, {{"b": null}}]}}', f'{{"c": {deep}, "d": NaN}}', f'{{"c": {deep}']
+    lines = ['{"\\ud83d": 1}', f'{{"a": {deep}, "a": [1, {{"b": null}}]}}']
+    lines += [f'{{"c": {deep}, "d": NaN}}', f'{{"c": {deep}']
     assert rows(export_field_profile(exports(spark, lines)), "path", "json_type") == [
         ("a", "array"),
         ("a[]", "number"),

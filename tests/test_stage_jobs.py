@@ -146,7 +146,8 @@ def test_documents_without_an_id_and_rejected_curve_lines_are_reported(spark, in
     out = tmp_path / "out"
     stages.run_both_stages(spark, *inputs, str(out))
     assert pq.read_table(out / outputs.MEASUREMENT_TABLE)["Paciente_ID"].to_pylist() == ["01"] * 3
-    assert [file[-13:] for file in pq.read_table(out / outputs.UNIDENTIFIED_DOCUMENTS)["file"].to_pylist()] == ["patients.json"]
+    (refused,) = pq.read_table(out / outputs.UNIDENTIFIED_DOCUMENTS).to_pylist()
+    assert refused["file"].endswith("patients.json")
     assert pq.read_table(out / outputs.REJECTED_CURVE_LINES)["reason"].to_pylist() == ["repeated_day"] * 2
     assert "1 documents have no id" in caplog.text and "2 curve lines are rejected" in caplog.text
 

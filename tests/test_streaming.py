@@ -101,7 +101,8 @@ def test_a_stream_refuses_a_lost_or_outdated_checkpoint(spark, tmp_path):
     run("out", entry(2, "b", 1, 0))
     assert run("out", entry(3, "c", 1, 0)).count() == 3
     for folder in ("lost", "restored"):
-        shutil.copytree(tmp_path / "out", tmp_path / folder, ignore=shutil.ignore_patterns("checkpoint"), dirs_exist_ok=True)
+        tables_only = shutil.ignore_patterns("checkpoint")
+        shutil.copytree(tmp_path / "out", tmp_path / folder, ignore=tables_only, dirs_exist_ok=True)
     with pytest.raises(LostCheckpointError):
         run("lost")
     with pytest.raises(Exception, match="ahead of batch 1"):

@@ -26,5 +26,6 @@ def physical_plan(frame: DataFrame) -> str:
 def scans(frame: DataFrame, table: str) -> int:
     """How many leaves of a frame's plan read a folder with this name."""
     leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
-    files = (leaves.apply(place) for place in range(leaves.size()))
-    return sum(table in leaf.relation().location().rootPaths().toString() for leaf in files if "parquet" in leaf.nodeName())
+    nodes = (leaves.apply(place) for place in range(leaves.size()))
+    folders = (node.relation().location().rootPaths().toString() for node in nodes if "parquet" in node.nodeName())
+    return sum(table in folder for folder in folders)
