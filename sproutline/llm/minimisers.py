@@ -6,7 +6,7 @@ window's bytes alone, so equal windows have equal minimisers, and two equal wind
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,12 +30,13 @@ class Runs(NamedTuple):
     minimiser: np.ndarray
 
 
-def window_runs(pieces: Iterable[Piece], width: int, gram: int) -> Iterator[Runs]:
+def window_runs(pieces: Iterable[Piece], width: int) -> Iterator[Runs]:
     """Cover every window of ``width`` bytes in the pieces, given as (owner, start, bytes), by one run."""
+    gram = max(min(width // 3, 32), 1)
     for group in _slabs(pieces, width):
         owners, starts, texts = zip(*group)
         slab, sizes = b"".join(texts), np.array([len(text) for text in texts])
-        hashes = _hashes(slab, gram)
+        hashes = hash_columns(as_integers(slab, gram, slice(len(slab) - gram + 1)))
         least = _sliding_minimum(hashes & ~_INDEX_BITS | np.arange(len(hashes), dtype=np.uint64), width - gram + 1)
         begins = np.cumsum(sizes) - sizes
         stops = begins + sizes - width + 1
@@ -56,6 +57,16 @@ def as_integers(data: bytes, width: int, at: np.ndarray | slice) -> list[np.ndar
     return [eights[skip:][at] & np.uint64(256 ** min(8, width - skip) - 1) for skip in range(0, width, 8)]
 
 
+def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One 64-bit hash for each row of some columns of 64-bit integers."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        hashes ^= hashes >> np.uint64(32)
+        hashes += column.view(np.uint64)
+        hashes *= _GOLDEN_RATIO
+    return hashes
+
+
 def _slabs(pieces: Iterable[Piece], width: int) -> Iterator[list[Piece]]:
     group, size = [], 0
     for owner, start, text in pieces:
@@ -70,15 +81,6 @@ def _slabs(pieces: Iterable[Piece], width: int) -> Iterator[list[Piece]]:
         yield group
 
 
-def _hashes(data: bytes, width: int) -> np.ndarray:
-    hashes = np.zeros(len(data) - width + 1, np.uint64)
-    for column in as_integers(data, width, slice(len(hashes))):
-        hashes ^= hashes >> np.uint64(32)
-        hashes += column
-        hashes *= _GOLDEN_RATIO
-    return hashes
-
-
 def _sliding_minimum(values: np.ndarray, count: int) -> np.ndarray:
     covered = 1
     while covered < count:

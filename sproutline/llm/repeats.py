@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sproutline.llm.frames import boxed, id_order, let, unboxed, utf8
+from sproutline.functions.values import let
+from sproutline.llm.frames import boxed, id_order, unboxed, utf8
 from sproutline.llm.minimisers import window_runs
 from sproutline.llm.suffix_ranks import PAGE_BITS, rank_suffixes
 from sproutline.llm.workspace import Workspace
@@ -17,7 +20,7 @@ from sproutline.operators.ordering import lay_end_to_end
 from sproutline.storage import materialise
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, seed_bytes: int = 25) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, seed_bytes: int = 32) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same text; matches never cross
@@ -65,7 +68,7 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, seed_bytes: int) -> DataF
                 _between(F.col("bytes"), part["start"], part["end"]).alias("bytes"),
             ),
         )
-        ranks = rank_suffixes(once.select(F.inline(stretches)), min_bytes, seed_bytes, work)
+        ranks = rank_suffixes(work.keep(once.select(F.inline(stretches))), min_bytes, seed_bytes, work)
 
         pages = F.explode(F.sequence("first_page", F.col("first_page") + F.col("pages") - 1))
         owners = placed.select("digest", base.alias("base"), pages.alias("page"))
@@ -77,22 +80,30 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, seed_bytes: int) -> DataF
 
 def _suspect_ranges(texts: DataFrame, width: int, work: Workspace) -> DataFrame:
     """Ranges of each text that hold all its repeated windows. Hash collisions can only widen them."""
-    schema = "minimiser long, owner long, start long, length long"
+    schema = "minimiser long, owner long, start long, length long, recurs boolean"
     runs = texts.select("owner", "bytes").mapInArrow(partial(_minimiser_runs, width=width), schema)
-    site = F.xxhash64("owner", "start")
-    sites = runs.groupBy("minimiser").agg((F.min(site) != F.max(site)).alias("several"))
-    recurring = work.keep(sites.where("several").select("minimiser"))
-    return _covered_ranges(runs.join(recurring, "minimiser", "left_semi").drop("minimiser").distinct(), "owner", width)
+    site, equal = F.xxhash64("owner", "start"), Window.partitionBy("minimiser")
+    recurs = F.col("recurs") | (F.min(site).over(equal) != F.max(site).over(equal))
+    return _covered_ranges(runs.withColumn("recurs", recurs).where("recurs").distinct(), "owner", width)
 
 
 def _minimiser_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    pieces = ((owner.as_py(), 0, text.as_py()) for batch in batches for owner, text in zip(*batch.columns))
-    for runs in window_runs(pieces, width, max(min(width // 3, 32), 1)):
-        yield pa.record_batch({name: getattr(runs, name) for name in ("minimiser", "owner", "start", "length")})
+    """The runs of each batch's distinct texts, marked where their minimiser ``recurs`` within the batch.
+
+    Only the first of those still has to meet other batches. The rest get keys of their own, so no key is hot.
+    """
+    for batch in filter(len, batches):
+        owners, places = np.unique(batch["owner"], return_index=True)
+        pieces = ((owner, 0, batch["bytes"][place].as_py()) for owner, place in zip(owners.tolist(), places.tolist()))
+        slabs = [(runs.minimiser, runs.owner, runs.start, runs.length) for runs in window_runs(pieces, width)]
+        minimiser, owner, start, length = map(np.concatenate, zip(*slabs))
+        seen = pd.Series(minimiser)
+        key, recurs = np.where(seen.duplicated(), owner + start, minimiser), seen.duplicated(keep=False).to_numpy()
+        yield pa.record_batch({"minimiser": key, "owner": owner, "start": start, "length": length, "recurs": recurs})
 
 
 def _covered_ranges(runs: DataFrame, text: str, width: int) -> DataFrame:
-    """For each text, the maximal ``ranges`` that its disjoint runs of ``length`` windows from ``start`` cover."""
+    """For each text, the maximal ``ranges`` that its runs of windows cover. Runs are disjoint or equal."""
     in_order = Window.partitionBy(text).orderBy("start")
     start, end = F.col("start"), F.col("start") + F.col("length") + width - 1
     opens = F.coalesce(start > F.lag(end).over(in_order), F.lit(True))

@@ -20,94 +20,128 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.llm.minimisers import as_integers, window_runs
+from sproutline.llm.minimisers import as_integers, hash_columns, window_runs
 from sproutline.llm.workspace import Workspace
 from sproutline.operators.sizing import broadcast_if_small
 
 PAGE_BITS = 16
-BUSY_ROUTE_RUNS = 50_000
+
+# Beyond the first number of runs, a route's copies are merged. If the second is still passed, it is broken up.
+MERGE_ABOVE_RUNS = 2_000
+SPLIT_ABOVE_RUNS = 20_000
+
+# The load of a route is estimated from one in so many runs. It decides how they are ranked, never the ranks.
+_LOAD_SAMPLING = 64
 
 # Runs of pairs end at multiples of 256 ranks, which bounds the number of distinct runs that can overlap.
 _RUN_BITS = 8
-_POSITIONS_AT_ONCE = 100_000
+_POSITIONS_AT_ONCE = 50_000
 
 Batches = Iterator[pa.RecordBatch]
 SortKeys = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list[np.ndarray]]
+Ranking = Callable[[DataFrame], DataFrame]
 
 
 def rank_suffixes(stretches: DataFrame, depth: int, seed_bytes: int, work: Workspace) -> DataFrame:
     """Runs of the positions whose next ``depth`` bytes occur more than once, ranked by where they first do.
 
-    ``stretches`` holds ``bytes`` with the ``position`` of the first; matches lie within single stretches.
-    The first ranks come from comparing ``seed_bytes`` bytes, and no rank rests on a hash.
+    ``stretches`` is a table of ``bytes`` with the ``position`` of the first; matches lie within single
+    stretches. The first ranks come from comparing ``seed_bytes`` bytes, and no rank rests on a hash.
     """
     compared = min(seed_bytes, depth)
-    seed_schema = "route int, prefixes binary, length long, position long"
-    seeds = work.keep(stretches.mapInArrow(partial(_seed_runs, width=compared), seed_schema))
-    ranks = _rerank(_split_busy_routes(seeds, compared, work), ["prefixes"], partial(_prefixes, width=compared), work)
-    work.discard(seeds)
+    ranks = work.keep(_first_ranks(stretches, compared, work).drop("origin"))
+    ranker = _Ranker(["rank", "rank_ahead"], _rank_pairs, work)
     while compared < depth and not ranks.isEmpty():
         offset = min(compared, depth - compared)
         pairs = work.keep(_pair_up(ranks, offset))
         work.discard(ranks)
-        ranks, compared = _rerank(pairs, ["rank", "rank_ahead"], _rank_pairs, work), compared + offset
+        ranks, compared = work.keep(ranker.merging_copies(_as_input(pairs)).drop("origin")), compared + offset
         work.discard(pairs)
     return ranks
 
 
-def _split_busy_routes(seeds: DataFrame, width: int, work: Workspace) -> DataFrame:
-    """Take apart the runs of very common minimisers, and route each position by its whole prefix."""
-    busy = work.keep(seeds.groupBy("route").count().where(F.col("count") > BUSY_ROUTE_RUNS))
+class _Ranker:
+    """Ways to rank the positions of some runs by their keys, leaving out the positions with a unique key.
+
+    The ``content`` of a run determines its keys, and equal keys share a ``route``. A run stands for
+    ``copies`` equal ones, and hands its ``origin`` on to the ranked runs that come of it.
+    """
+
+    def __init__(self, content: Sequence[str], sort_keys: SortKeys, work: Workspace):
+        self._content, self._sort_keys, self._work = content, sort_keys, work
+
+    def by_sorting(self, runs: DataFrame) -> DataFrame:
+        """Bring each route together, and sort its positions."""
+        by_route = runs.repartition("route").sortWithinPartitions("route")
+        schema = "origin long, position long, length long, rank long"
+        return by_route.mapInArrow(partial(_rank_runs, sort_keys=self._sort_keys), schema)
+
+    def merging_copies(self, runs: DataFrame, rank_distinct: Ranking | None = None) -> DataFrame:
+        """Rank only the first of equal runs, and pass its ranks to the others by joins that Spark can split."""
+        identity = ["route", *self._content, "length"]
+        merged = runs.groupBy(*identity).agg(F.min("position").alias("first"), F.sum("copies").alias("copies"))
+        merged, first = self._work.keep(merged), F.col("first")
+        distinct = merged.withColumns({"position": first, "origin": first}).drop("first")
+        ranked = (rank_distinct or self.by_sorting)(distinct)
+        links = runs.join(merged, identity).select("origin", "first", (F.col("position") - first).alias("shift"))
+        passed_on = links.join(ranked.withColumnRenamed("origin", "first"), "first")
+        return passed_on.select("origin", (F.col("position") + F.col("shift")).alias("position"), "length", "rank")
+
+    def by_load(self, runs: DataFrame, max_runs: int, rank_busy: Ranking) -> DataFrame:
+        """Sort the routes of up to about ``max_runs`` runs as they are, and rank the others in another way."""
+        sample = runs.where(F.xxhash64("position") % _LOAD_SAMPLING == 0).groupBy("route").count()
+        busy = self._work.keep(sample.where(F.col("count") * _LOAD_SAMPLING > max_runs).select("route"))
+        if busy.isEmpty():
+            return self.by_sorting(runs)
+        light, heavy = (runs.join(broadcast_if_small(busy), "route", how) for how in ("left_anti", "left_semi"))
+        return self.by_sorting(light).union(rank_busy(self._work.keep(heavy)))
+
+
+def _as_input(runs: DataFrame) -> DataFrame:
+    return runs.withColumns({"origin": F.col("position"), "copies": F.lit(1)})
+
+
+def _first_ranks(stretches: DataFrame, width: int, work: Workspace) -> DataFrame:
+    """Ranks by the first ``width`` bytes. Runs go by their minimiser, or position by position if it is too common."""
+    ranker = _Ranker(["prefixes"], partial(_prefixes, width=width), work)
 
-    def single(step):
-        prefix = F.substring("prefixes", step + 1, width)
-        return F.struct(F.hash(prefix), prefix, F.lit(1).cast("long"), F.col("position") + step).cast(seeds.schema)
+    def position_by_position(runs: DataFrame) -> DataFrame:
+        steps = runs.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length").cast("int") - 1)))
+        prefix, position = F.substring("prefixes", F.col("step") + 1, width), F.col("position") + F.col("step")
+        singles = {"route": F.hash(prefix), "prefixes": prefix, "length": F.lit(1).cast("long"), "position": position}
+        return ranker.merging_copies(steps.withColumns(singles))
 
-    singles = F.transform(F.sequence(F.lit(0), F.col("length").cast("int") - 1), single)
-    runs = F.when(F.isnull("count"), F.array(F.struct(*seeds.columns))).otherwise(singles)
-    return seeds.join(broadcast_if_small(busy), "route", "left").select(F.inline(runs))
+    def rank_busy(runs: DataFrame) -> DataFrame:
+        rank_distinct = partial(ranker.by_load, max_runs=SPLIT_ABOVE_RUNS, rank_busy=position_by_position)
+        return ranker.merging_copies(runs, rank_distinct)
+
+    schema = "route int, prefixes binary, length long, position long"
+    seeds = _as_input(stretches.mapInArrow(partial(_seed_runs, width=width), schema))
+    return ranker.by_load(seeds, MERGE_ABOVE_RUNS, rank_busy)
 
 
 def _pair_up(ranks: DataFrame, offset: int) -> DataFrame:
     """Runs of positions with their own ``rank`` and the ``rank_ahead``, ``offset`` bytes on."""
     first, last = F.col("position") - offset, F.col("position") + F.col("length") - 1
     pages = F.explode(F.sequence(F.shiftright(first, PAGE_BITS), F.shiftright(last, PAGE_BITS)))
-    in_text_order = ranks.withColumn("page", pages).repartition("page").sortWithinPartitions("page", "position")
+    by_page = ranks.withColumn("page", pages).repartition("page").sortWithinPartitions("page")
     schema = "rank long, rank_ahead long, length long, position long"
-    pairs = in_text_order.mapInArrow(partial(_pair_runs, offset=offset), schema)
+    pairs = by_page.mapInArrow(partial(_pair_runs, offset=offset), schema)
     return pairs.withColumn("route", F.xxhash64(F.shiftright("rank", _RUN_BITS), F.col("rank_ahead") - F.col("rank")))
 
 
-def _rerank(runs: DataFrame, content: Sequence[str], sort_keys: SortKeys, work: Workspace) -> DataFrame:
-    """New ranks for the positions whose keys are not unique. Equal keys must share a ``route``.
-
-    Equal runs are merged before the sort and get their ranks back through a join that Spark can split, so a
-    passage with any number of copies is sorted once.
-    """
-    identity = [*content, "length"]
-    distinct = runs.groupBy("route", *identity).agg(F.min("position").alias("position"), F.count("*").alias("copies"))
-    in_key_order = distinct.repartition("route").sortWithinPartitions("route", *content)
-    schema = f"{runs.select(*identity).schema.toDDL()}, skip long, span long, new_rank long"
-    ranked = work.keep(in_key_order.mapInArrow(partial(_rank_runs, identity=identity, sort_keys=sort_keys), schema))
-    joined = runs.join(ranked, identity).select(F.col("position") + F.col("skip"), "span", "new_rank")
-    ranks = work.keep(joined.toDF("position", "length", "rank"))
-    work.discard(ranked)
-    return ranks
-
-
 def _seed_runs(batches: Batches, width: int) -> Batches:
-    pieces = (
-        (0, position.as_py(), text.as_py()) for batch in batches for position, text in zip(batch["position"], batch["bytes"])
-    )
-    for runs in window_runs(pieces, width, max(width // 2, 1)):
+    rows = (row for batch in batches for row in zip(batch["position"], batch["bytes"]))
+    for runs in window_runs(((0, position.as_py(), text.as_py()) for position, text in rows), width):
         ends = runs.index + runs.length + width - 1
-        prefixes = pa.array([runs.slab[begin:end] for begin, end in zip(runs.index.tolist(), ends.tolist())])
-        route = (runs.minimiser >> 16).astype(np.int32)
+        slices = [runs.slab[begin:end] for begin, end in zip(runs.index.tolist(), ends.tolist())]
+        route, prefixes = (runs.minimiser >> 16).astype(np.int32), pa.array(slices, pa.binary())
         yield pa.record_batch({"route": route, "prefixes": prefixes, "length": runs.length, "position": runs.start})
 
 
 def _pair_runs(batches: Batches, offset: int) -> Batches:
-    for runs in _whole_groups(batches, "page"):
+    for pages in _whole_groups(batches, "page"):
+        runs = pages.sort_by([("page", "ascending"), ("position", "ascending")])
         row, step = _unfold(runs)
         page = runs["page"].to_numpy()[row]
         position, rank = (runs[name].to_numpy()[row] + step for name in ("position", "rank"))
@@ -121,21 +155,36 @@ def _pair_runs(batches: Batches, offset: int) -> Batches:
         )
 
 
-def _rank_runs(batches: Batches, identity: Sequence[str], sort_keys: SortKeys) -> Batches:
+def _rank_runs(batches: Batches, sort_keys: SortKeys) -> Batches:
     for runs in _whole_groups(batches, "route"):
         row, step = _unfold(runs)
         position, copies = runs["position"].to_numpy()[row] + step, runs["copies"].to_numpy()[row]
-        keys = sort_keys(runs, row, step)
-        order = np.lexsort(keys)
-        opens = np.r_[True, np.any([np.diff(key[order]) != 0 for key in keys], axis=0)]
+        order, opens = _sort(sort_keys(runs, row, step))
         interval = np.empty_like(order)
         interval[order] = np.cumsum(opens) - 1
         rank = np.minimum.reduceat(position[order], np.flatnonzero(opens))[interval]
         shared = np.bincount(interval, copies)[interval] > 1
-        row, step, rank = row[shared], step[shared], rank[shared]
-        first, length = _fold([step, rank], row)
-        origin = {name: runs[name].take(row[first]) for name in identity}
-        yield pa.record_batch({**origin, "skip": step[first], "span": length, "new_rank": rank[first]})
+        row, position, rank = row[shared], position[shared], rank[shared]
+        first, length = _fold([position, rank], row)
+        origin = runs["origin"].take(row[first])
+        yield pa.record_batch({"origin": origin, "position": position[first], "length": length, "rank": rank[first]})
+
+
+def _sort(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal keys are neighbours, and the places in it that open a new key.
+
+    One sort by a hash nearly always does, and is much faster than the sort by each column that a collision needs.
+    """
+
+    def openings(columns: Sequence[np.ndarray], order: np.ndarray) -> np.ndarray:
+        return np.append(True, np.any([np.diff(column[order]) != 0 for column in columns], axis=0))
+
+    hashes = hash_columns(keys)
+    order = np.argsort(hashes)
+    if np.array_equal(opens := openings(keys, order), openings([hashes], order)):
+        return order, opens
+    order = np.lexsort(keys)
+    return order, openings(keys, order)
 
 
 def _prefixes(runs: pa.RecordBatch, row: np.ndarray, step: np.ndarray, width: int) -> list[np.ndarray]:

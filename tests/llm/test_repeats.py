@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -52,14 +53,22 @@ def test_copies_overlaps_borders_and_long_texts(cluster):
     assert_like_brute_force(cluster, texts, 100)
 
 
-@pytest.mark.parametrize(("width", "seed_bytes", "busy"), [(13, 2, 50_000), (20, 9, 3)])
+@pytest.mark.parametrize(("width", "seed_bytes", "busy"), [(13, 2, 2000), (20, 9, 3)])
 def test_many_doublings_and_split_routes_on_a_two_letter_alphabet(spark, monkeypatch, width, seed_bytes, busy):
-    monkeypatch.setattr(suffix_ranks, "BUSY_ROUTE_RUNS", busy)
+    monkeypatch.setattr(suffix_ranks, "MERGE_ABOVE_RUNS", busy)
+    monkeypatch.setattr(suffix_ranks, "SPLIT_ABOVE_RUNS", busy)
     chance = random.Random(width)
     texts = ["".join(chance.choices("ab", (3, 1), k=chance.randrange(120))) for _ in range(60)]
     assert_like_brute_force(spark, texts, width, seed_bytes=seed_bytes)
 
 
+def test_colliding_hashes_do_not_confuse_the_sort(monkeypatch):
+    monkeypatch.setattr(suffix_ranks, "hash_columns", lambda keys: keys[0] % 2)
+    keys = np.array([3, 1, 2, 3, 1, 4, 2])
+    order, opens = suffix_ranks._sort([keys])
+    assert sorted(keys[order][opens]) == [1, 2, 3, 4]
+
+
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     text, other = prose(1), prose(2)
     docs = documents(spark, [text, text, text, other, text], [None, -5, -5, -5, 1 << 62])
@@ -85,7 +94,7 @@ def test_the_report_on_the_sample(spark, sample_dir):
 @given(st.lists(st.text("ab", max_size=60), max_size=4), st.integers(2, 20))
 def test_runs_cover_each_window_once_and_equal_windows_share_a_minimiser(texts, width):
     covered, minimiser_of = [], {}
-    for runs in window_runs([(owner, 0, text.encode()) for owner, text in enumerate(texts)], width, width // 2):
+    for runs in window_runs([(owner, 0, text.encode()) for owner, text in enumerate(texts)], width):
         for owner, start, length, minimiser in zip(runs.owner, runs.start, runs.length, runs.minimiser):
             windows = {texts[owner][at : at + width] for at in range(start, start + length)}
             assert len(windows) == length
