@@ -35,6 +35,10 @@ class FeedingStore:
             spark, f"{folder}/quarantine", record(REFUSED_ROWS, copies=LONG), [*_ANSWERS.names, "row_no"]
         )
 
+    def is_new(self) -> bool:
+        """Whether no merge has run to its end yet."""
+        return not (self.current.next_version() and self.quarantine.next_version())
+
     def merge(self, *deliveries: DataFrame) -> None:
         """Load whole deliveries, as a typed sheet or decoded workbooks, in any order and any number of times.
 

@@ -43,7 +43,8 @@ def merge_feeding_deliveries(spark: SparkSession, data_dir: str, output_dir: str
     """Load the original sheet and the later workbooks; returns the current record of each site and code."""
     cells, workbooks = read_tables(spark, data_dir, "feeding_sheet", "feeding_workbooks")
     store = FeedingStore(spark, output_folder(spark, output_dir))
-    store.merge(typed_sheet(cells), decode_workbooks(on_all_cores(workbooks)))
+    original = [typed_sheet(cells)] if store.is_new() else []
+    store.merge(*original, decode_workbooks(on_all_cores(workbooks)))
     return store.current.read()
 
 

@@ -22,16 +22,11 @@ MERGES = ["upsert_patient_documents", "merge_visit_feed", "merge_feeding_deliver
 
 def for_each(names, check):
     """Check several jobs at a time, since none of them can fill the machine."""
-
-    def named(name):
-        try:
-            check(name)
-        except Exception as failure:
-            failure.add_note(f"in {name}")
-            raise
-
     with ThreadPoolExecutor(5) as pool:
-        list(pool.map(named, names))
+        checks = {name: pool.submit(check, name) for name in names}
+    failures = {name: done.exception() for name, done in checks.items() if done.exception()}
+    if failures:
+        raise ExceptionGroup(", ".join(failures), list(failures.values()))
 
 
 @pytest.mark.parametrize("halves", [(0, 1, 0), (1, 0)], ids=["in time order, then the old rows again", "in reverse"])
@@ -58,9 +53,11 @@ def test_a_small_delivery_opens_a_small_share_of_a_large_store(spark, sample_dir
         opened.extend((rows := read(table, only)).inputFiles())
         return rows
 
-    # Buckets of a few kilobytes make the sample a large store.
+    # Tiny buckets make the sample a large store. The feeding records are far smaller than the other tables.
+    feeding_session = spark.newSession()
+    bucket_bytes = {spark: 5000, feeding_session: 700}
     for module in ("sources.stored", "incremental.births"):
-        monkeypatch.setattr(f"sproutline.{module}.split_bytes", lambda session: 6000)
+        monkeypatch.setattr(f"sproutline.{module}.split_bytes", bucket_bytes.get)
     monkeypatch.setattr(StoredTable, "read", watched_read)
     patient = pq.read_table(f"{sample_dir}/patient_docs.parquet")["_id"][7].as_py()
     delivery = {
@@ -70,11 +67,11 @@ def test_a_small_delivery_opens_a_small_share_of_a_large_store(spark, sample_dir
     }
 
     def check(name):
-        data = tmp_path / name
+        session, data = feeding_session if "feeding" in name else spark, tmp_path / name
         for table in SCHEMAS:
             (data / f"{table}.parquet").mkdir(parents=True)
             shutil.copyfile(f"{sample_dir}/{table}.parquet", data / f"{table}.parquet/part-0.parquet")
-        QUERIES[name](spark, str(data), str(data / "out"))
+        QUERIES[name](session, str(data), str(data / "out"))
         earlier, seen = {f"file://{file}": file.stat().st_size for file in data.glob("out/**/*.parquet")}, len(opened)
 
         # A stream finds its new files by itself, while a merge is given only the new ones.
@@ -83,7 +80,7 @@ def test_a_small_delivery_opens_a_small_share_of_a_large_store(spark, sample_dir
             write_tables(data / "new", **delivery)
             for table in SCHEMAS.keys() - delivery.keys():
                 Path(data, "new", f"{table}.parquet").symlink_to(data / f"{table}.parquet")
-        result = QUERIES[name](spark, str(data / "new" if name in MERGES else data), str(data / "out"))
+        result = QUERIES[name](session, str(data / "new" if name in MERGES else data), str(data / "out"))
         reads = [file for file in opened[seen:] if file in earlier]
         for file in earlier.keys() & result.inputFiles():
             reads.remove(file)
