@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from sproutline.llm.portions import in_portions
+
 # Texts are worked through in slabs of about this size, so memory does not depend on their length.
 _SLAB_BYTES = 1 << 15
 _INDEX_BITS = np.uint64((1 << 24) - 1)
@@ -33,7 +35,7 @@ class Runs(NamedTuple):
 def window_runs(pieces: Iterable[Piece], width: int) -> Iterator[Runs]:
     """Cover every window of ``width`` bytes in the pieces, given as (owner, start, bytes), by one run."""
     gram = max(min(width // 3, 32), 1)
-    for group in _slabs(pieces, width):
+    for group in in_portions(_cut_to_size(pieces, width), lambda piece: len(piece[2]), _SLAB_BYTES):
         owners, starts, texts = zip(*group)
         slab, sizes = b"".join(texts), np.array([len(text) for text in texts])
         hashes = hash_columns(as_integers(slab, gram, slice(len(slab) - gram + 1)))
@@ -67,18 +69,10 @@ def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
     return hashes
 
 
-def _slabs(pieces: Iterable[Piece], width: int) -> Iterator[list[Piece]]:
-    group, size = [], 0
+def _cut_to_size(pieces: Iterable[Piece], width: int) -> Iterator[Piece]:
     for owner, start, text in pieces:
         for skip in range(0, len(text) - width + 1, _SLAB_BYTES):
-            part = text[skip : skip + _SLAB_BYTES + width - 1]
-            group.append((owner, start + skip, part))
-            size += len(part)
-            if size >= _SLAB_BYTES:
-                yield group
-                group, size = [], 0
-    if group:
-        yield group
+            yield owner, start + skip, text[skip : skip + _SLAB_BYTES + width - 1]
 
 
 def _sliding_minimum(values: np.ndarray, count: int) -> np.ndarray:

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.values import let
 from sproutline.llm.frames import boxed, id_order, unboxed, utf8
-from sproutline.llm.minimisers import window_runs
+from sproutline.llm.minimisers import Runs, window_runs
+from sproutline.llm.portions import in_portions
 from sproutline.llm.suffix_ranks import PAGE_BITS, rank_suffixes
 from sproutline.llm.workspace import Workspace
 from sproutline.operators.ordering import lay_end_to_end
 from sproutline.storage import materialise
 
+_RUNS_AT_ONCE = 500_000
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, seed_bytes: int = 32) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts earlier in the corpus.
@@ -68,7 +71,7 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, seed_bytes: int) -> DataF
                 _between(F.col("bytes"), part["start"], part["end"]).alias("bytes"),
             ),
         )
-        ranks = rank_suffixes(work.keep(once.select(F.inline(stretches))), min_bytes, seed_bytes, work)
+        ranks = rank_suffixes(once.select(F.inline(stretches)), min_bytes, seed_bytes, work)
 
         pages = F.explode(F.sequence("first_page", F.col("first_page") + F.col("pages") - 1))
         owners = placed.select("digest", base.alias("base"), pages.alias("page"))
@@ -88,18 +91,24 @@ def _suspect_ranges(texts: DataFrame, width: int, work: Workspace) -> DataFrame:
 
 
 def _minimiser_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The runs of each batch's distinct texts, marked where their minimiser ``recurs`` within the batch.
-
-    Only the first of those still has to meet other batches. The rest get keys of their own, so no key is hot.
-    """
-    for batch in filter(len, batches):
+    """The runs of each batch's distinct texts, a bounded number at a time."""
+    for batch in batches:
         owners, places = np.unique(batch["owner"], return_index=True)
         pieces = ((owner, 0, batch["bytes"][place].as_py()) for owner, place in zip(owners.tolist(), places.tolist()))
-        slabs = [(runs.minimiser, runs.owner, runs.start, runs.length) for runs in window_runs(pieces, width)]
-        minimiser, owner, start, length = map(np.concatenate, zip(*slabs))
-        seen = pd.Series(minimiser)
-        key, recurs = np.where(seen.duplicated(), owner + start, minimiser), seen.duplicated(keep=False).to_numpy()
-        yield pa.record_batch({"minimiser": key, "owner": owner, "start": start, "length": length, "recurs": recurs})
+        for slabs in in_portions(window_runs(pieces, width), lambda runs: len(runs.start), _RUNS_AT_ONCE):
+            yield _marked_where_recurring(slabs)
+
+
+def _marked_where_recurring(slabs: list[Runs]) -> pa.RecordBatch:
+    """Some runs, with whether their minimiser ``recurs`` among them.
+
+    Only the first with such a minimiser still has to meet other runs. The rest get keys of their own, so
+    that no key is hot.
+    """
+    columns = {name: np.concatenate([getattr(runs, name) for runs in slabs]) for name in ("owner", "start", "length")}
+    minimisers = pd.Series(np.concatenate([runs.minimiser for runs in slabs]))
+    keys = np.where(minimisers.duplicated(), columns["owner"] + columns["start"], minimisers)
+    return pa.record_batch({"minimiser": keys, **columns, "recurs": minimisers.duplicated(keep=False).to_numpy()})
 
 
 def _covered_ranges(runs: DataFrame, text: str, width: int) -> DataFrame:

@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sproutline.llm.minimisers import as_integers, hash_columns, window_runs
-from sproutline.llm.workspace import Workspace
-from sproutline.operators.sizing import broadcast_if_small
+from sproutline.llm.workspace import Workspace, as_lookup
 
 PAGE_BITS = 16
 
 # Beyond the first number of runs, a route's copies are merged. If the second is still passed, it is broken up.
-MERGE_ABOVE_RUNS = 2_000
+MERGE_ABOVE_RUNS = 1_000
 SPLIT_ABOVE_RUNS = 20_000
 
 # The load of a route is estimated from one in so many runs. It decides how they are ranked, never the ranks.
@@ -45,47 +44,46 @@ Ranking = Callable[[DataFrame], DataFrame]
 def rank_suffixes(stretches: DataFrame, depth: int, seed_bytes: int, work: Workspace) -> DataFrame:
     """Runs of the positions whose next ``depth`` bytes occur more than once, ranked by where they first do.
 
-    ``stretches`` is a table of ``bytes`` with the ``position`` of the first; matches lie within single
-    stretches. The first ranks come from comparing ``seed_bytes`` bytes, and no rank rests on a hash.
+    ``stretches`` holds ``bytes`` with the ``position`` of the first; matches lie within single stretches.
+    The first ranks come from comparing ``seed_bytes`` bytes, and no rank rests on a hash.
     """
     compared = min(seed_bytes, depth)
-    ranks = work.keep(_first_ranks(stretches, compared, work).drop("origin"))
-    ranker = _Ranker(["rank", "rank_ahead"], _rank_pairs, work)
-    while compared < depth and not ranks.isEmpty():
+    ranks, ranker = _first_ranks(stretches, compared, work), _Ranker(["rank", "rank_ahead"], _rank_pairs, work)
+    while compared < depth:
         offset = min(compared, depth - compared)
         pairs = work.keep(_pair_up(ranks, offset))
-        work.discard(ranks)
-        ranks, compared = work.keep(ranker.merging_copies(_as_input(pairs)).drop("origin")), compared + offset
-        work.discard(pairs)
+        if pairs.isEmpty():
+            return ranks.limit(0)
+        ranks, compared = ranker.by_load(pairs, MERGE_ABOVE_RUNS, ranker.merging_copies), compared + offset
     return ranks
 
 
 class _Ranker:
     """Ways to rank the positions of some runs by their keys, leaving out the positions with a unique key.
 
-    The ``content`` of a run determines its keys, and equal keys share a ``route``. A run stands for
-    ``copies`` equal ones, and hands its ``origin`` on to the ranked runs that come of it.
+    The ``content`` of a run determines its keys, and equal keys share a ``route``. Merged runs have two
+    more columns: how many ``copies`` they stand for, and an ``origin`` that their ranked runs inherit.
     """
 
     def __init__(self, content: Sequence[str], sort_keys: SortKeys, work: Workspace):
-        self._content, self._sort_keys, self._work = content, sort_keys, work
+        self._identity, self._sort_keys, self._work = ["route", *content, "length"], sort_keys, work
 
     def by_sorting(self, runs: DataFrame) -> DataFrame:
         """Bring each route together, and sort its positions."""
-        by_route = runs.repartition("route").sortWithinPartitions("route")
+        by_route = _as_merged(runs.repartition("route").sortWithinPartitions("route"))
         schema = "origin long, position long, length long, rank long"
         return by_route.mapInArrow(partial(_rank_runs, sort_keys=self._sort_keys), schema)
 
     def merging_copies(self, runs: DataFrame, rank_distinct: Ranking | None = None) -> DataFrame:
-        """Rank only the first of equal runs, and pass its ranks to the others by joins that Spark can split."""
-        identity = ["route", *self._content, "length"]
-        merged = runs.groupBy(*identity).agg(F.min("position").alias("first"), F.sum("copies").alias("copies"))
-        merged, first = self._work.keep(merged), F.col("first")
-        distinct = merged.withColumns({"position": first, "origin": first}).drop("first")
-        ranked = (rank_distinct or self.by_sorting)(distinct)
-        links = runs.join(merged, identity).select("origin", "first", (F.col("position") - first).alias("shift"))
-        passed_on = links.join(ranked.withColumnRenamed("origin", "first"), "first")
-        return passed_on.select("origin", (F.col("position") + F.col("shift")).alias("position"), "length", "rank")
+        """Rank only the first of equal runs, and pass its ranks to the others by a join that Spark can split."""
+        runs, keep, position = _as_merged(runs), self._work.keep, F.col("position")
+        equal_runs = runs.groupBy(*self._identity)
+        merged = keep(equal_runs.agg(F.min(position).alias("origin"), F.sum("copies").alias("copies")))
+        ranked = (rank_distinct or self.by_sorting)(merged.withColumn("position", F.col("origin")))
+        parts = ranked.select("origin", position - F.col("origin"), "length", "rank")
+        known = merged.join(parts.toDF("origin", "skip", "span", "new_rank"), "origin").drop("origin", "copies")
+        passed_on = runs.join(known, self._identity).select("origin", position + F.col("skip"), "span", "new_rank")
+        return keep(passed_on.toDF(*ranked.columns))
 
     def by_load(self, runs: DataFrame, max_runs: int, rank_busy: Ranking) -> DataFrame:
         """Sort the routes of up to about ``max_runs`` runs as they are, and rank the others in another way."""
@@ -93,12 +91,12 @@ class _Ranker:
         busy = self._work.keep(sample.where(F.col("count") * _LOAD_SAMPLING > max_runs).select("route"))
         if busy.isEmpty():
             return self.by_sorting(runs)
-        light, heavy = (runs.join(broadcast_if_small(busy), "route", how) for how in ("left_anti", "left_semi"))
+        light, heavy = (runs.join(as_lookup(busy), "route", how) for how in ("left_anti", "left_semi"))
         return self.by_sorting(light).union(rank_busy(self._work.keep(heavy)))
 
 
-def _as_input(runs: DataFrame) -> DataFrame:
-    return runs.withColumns({"origin": F.col("position"), "copies": F.lit(1)})
+def _as_merged(runs: DataFrame) -> DataFrame:
+    return runs if "copies" in runs.columns else runs.withColumns({"origin": F.col("position"), "copies": F.lit(1)})
 
 
 def _first_ranks(stretches: DataFrame, width: int, work: Workspace) -> DataFrame:
@@ -115,8 +113,11 @@ def _first_ranks(stretches: DataFrame, width: int, work: Workspace) -> DataFrame
         rank_distinct = partial(ranker.by_load, max_runs=SPLIT_ABOVE_RUNS, rank_busy=position_by_position)
         return ranker.merging_copies(runs, rank_distinct)
 
-    schema = "route int, prefixes binary, length long, position long"
-    seeds = _as_input(stretches.mapInArrow(partial(_seed_runs, width=width), schema))
+    # The prefixes of neighbouring runs overlap, so they are stored as places in the text and cut out on reading.
+    schema = "slab binary, runs array<struct<route: int, index: long, length: long, position: long>>"
+    slabs = work.keep(stretches.mapInArrow(partial(_seed_runs, width=width), schema))
+    prefixes = F.substring("slab", (F.col("index") + 1).cast("int"), (F.col("length") + width - 1).cast("int"))
+    seeds = slabs.select("slab", F.inline("runs")).select("route", prefixes.alias("prefixes"), "length", "position")
     return ranker.by_load(seeds, MERGE_ABOVE_RUNS, rank_busy)
 
 
@@ -124,7 +125,7 @@ def _pair_up(ranks: DataFrame, offset: int) -> DataFrame:
     """Runs of positions with their own ``rank`` and the ``rank_ahead``, ``offset`` bytes on."""
     first, last = F.col("position") - offset, F.col("position") + F.col("length") - 1
     pages = F.explode(F.sequence(F.shiftright(first, PAGE_BITS), F.shiftright(last, PAGE_BITS)))
-    by_page = ranks.withColumn("page", pages).repartition("page").sortWithinPartitions("page")
+    by_page = ranks.drop("origin").withColumn("page", pages).repartition("page").sortWithinPartitions("page")
     schema = "rank long, rank_ahead long, length long, position long"
     pairs = by_page.mapInArrow(partial(_pair_runs, offset=offset), schema)
     return pairs.withColumn("route", F.xxhash64(F.shiftright("rank", _RUN_BITS), F.col("rank_ahead") - F.col("rank")))
@@ -133,10 +134,9 @@ def _pair_up(ranks: DataFrame, offset: int) -> DataFrame:
 def _seed_runs(batches: Batches, width: int) -> Batches:
     rows = (row for batch in batches for row in zip(batch["position"], batch["bytes"]))
     for runs in window_runs(((0, position.as_py(), text.as_py()) for position, text in rows), width):
-        ends = runs.index + runs.length + width - 1
-        slices = [runs.slab[begin:end] for begin, end in zip(runs.index.tolist(), ends.tolist())]
-        route, prefixes = (runs.minimiser >> 16).astype(np.int32), pa.array(slices, pa.binary())
-        yield pa.record_batch({"route": route, "prefixes": prefixes, "length": runs.length, "position": runs.start})
+        columns = (runs.minimiser >> 16).astype(np.int32), runs.index, runs.length, runs.start
+        listed = pa.StructArray.from_arrays(columns, ["route", "index", "length", "position"])
+        yield pa.record_batch({"slab": [runs.slab], "runs": pa.ListArray.from_arrays([0, len(listed)], listed)})
 
 
 def _pair_runs(batches: Batches, offset: int) -> Batches:

@@ -6,12 +6,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sproutline.operators.sizing import broadcast_if_small
 from sproutline.session import settings_applied
 from sproutline.storage import Scratch
 
 # Spark otherwise keeps a finished query's shuffle files until the JVM happens to collect its garbage.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Rows here can hold long arrays, and a reader unpacks thousands of rows, or a whole row group, at once.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
+
+# Keys are packed so tightly here that a hash table of them is about ten times the size of their files.
+_BROADCAST_FILE_BYTES = 4 << 20
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """A workspace table, marked for broadcast if its files are small. A larger one is joined through a shuffle."""
+    return broadcast_if_small(table, _BROADCAST_FILE_BYTES)
+
 
 class Workspace(Scratch):
     """Scratch tables in shared storage, where the disk in use is that of one step and not of all so far."""
@@ -24,7 +36,7 @@ class Workspace(Scratch):
         """Write a frame, free the shuffle files behind it, and return it as written."""
         name = uuid.uuid4().hex
         with settings_applied(self._spark, _FREE_SHUFFLE_FILES):
-            frame.write.parquet(f"{self._folder}/{name}", compression="zstd")
+            frame.write.options(**_TABLE_OPTIONS).parquet(f"{self._folder}/{name}")
         table = self._spark.read.schema(frame.schema).parquet(f"{self._folder}/{name}")
         self._names[table] = name
         return table
