@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from sproutline.functions.values import evaluated_once
 from sproutline.llm.frames import boxed, id_order, unboxed, utf8
 from sproutline.llm.shingles import shingle_set
-from sproutline.llm.workspace import Workspace
+from sproutline.llm.workspace import Workspace, as_lookup
 from sproutline.operators.components import connected_components
 from sproutline.operators.joins import salted_join, spread_join
-from sproutline.operators.sizing import broadcast_if_small
 from sproutline.storage import materialise
 
 # What tells documents apart, even where ids are null or repeated.
@@ -105,7 +104,7 @@ def _not_ruled_out(sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
 
 def _rarest_first(texts: DataFrame, chosen: DataFrame, words: int, work: Workspace) -> DataFrame:
     """The chosen sets with their ``shared`` shingles, in ascending frequency. Unique ones can match nothing."""
-    once = texts.join(broadcast_if_small(chosen), _DOCUMENT).dropDuplicates(_DOCUMENT)
+    once = texts.join(as_lookup(chosen), _DOCUMENT).dropDuplicates(_DOCUMENT)
     whole = work.keep(once.select("set_id", "size", shingle_set("text", words)["shingles"].alias("shingles")))
     entries = whole.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = work.keep(entries.groupBy("shingle").count().where("count > 1"))
