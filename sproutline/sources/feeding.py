@@ -85,8 +85,10 @@ def read_feeding_sheet(spark: SparkSession, path: str) -> DataFrame:
 def _sheet_format(spark: SparkSession, path: str) -> str:
     """The one format of the sheets at a path, judged from the same listing that is then read."""
     named = path.rpartition(".")[2].lower()
-    if named in SHEET_FORMATS and not Location(spark, f"{path}/*").has_matches():
-        return named
+    if named in SHEET_FORMATS:
+        is_folder, is_table = (Location(spark, f"{path}/{inside}").has_matches() for inside in ("*", f"part-*.{named}"))
+        if is_table or not is_folder:
+            return named
     extension = F.lower(F.substring_index("path", ".", -1))
     kinds = list_files(spark, path).groupBy(F.when(extension.isin(*SHEET_FORMATS), extension))
     examples = dict(kinds.agg(F.min("path")).collect())
