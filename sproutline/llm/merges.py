@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Set
 
 import numpy as np
 import pandas as pd
@@ -15,15 +15,26 @@ _NO_MERGE = 1 << 30
 
 
 class MergeRules:
-    """Which pairs of symbols merge, into what, and how early: the lowest rank first, then the leftmost."""
+    """Which pairs of symbols merge, into what, and how early: the lowest rank first, then the leftmost.
 
-    def __init__(self, rules: Mapping[tuple[int, int], tuple[int, int]]):
-        self._pairs = pd.Index([left << 32 | right for left, right in rules])
+    ``rules`` maps a pair to its rank and result. ``neighbours`` are the pairs of single characters that
+    stand side by side in some result; between any others, a word can be cut without changing its merges.
+    """
+
+    def __init__(self, rules: Mapping[tuple[int, int], tuple[int, int]], neighbours: Set[tuple[int, int]]):
+        self._pairs, self._neighbours = (pd.Index([a << 32 | b for a, b in pairs]) for pairs in (rules, neighbours))
         # A pair that is not found gets index -1, and with it the entry added at the end.
         self._ranks, self._merged = np.array([*rules.values(), (_NO_MERGE, -1)]).T
 
     def apply(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge until no pair remains. ``word`` numbers each symbol's word, ascending, in and out."""
+        # Cutting first keeps the words of scripts without spaces short.
+        never_joined = self._neighbours.get_indexer(np.roll(symbols, 1) << 32 | symbols) < 0
+        opens = (np.diff(word, prepend=-1) != 0) | never_joined
+        symbols, part = self._merge_words(symbols, np.cumsum(opens) - 1)
+        return symbols, word[opens][part]
+
+    def _merge_words(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.bincount(word)
         short = sizes[word] <= LONG_WORD
         finished = [(symbols[:0], word[:0]), *self._in_rounds(symbols[short], word[short])]
@@ -35,7 +46,7 @@ class MergeRules:
         order = np.argsort(word, kind="stable")
         return symbols[order], word[order]
 
-    def _in_rounds(self, symbols: np.ndarray, word: np.ndarray):
+    def _in_rounds(self, symbols: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Merge the best pair of every word at once, and yield the words that have none left."""
         while len(symbols):
             ends_word = np.append(word[1:] != word[:-1], True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,11 +21,12 @@ from sentencepiece import SentencePieceProcessor
 
 from sproutline.llm.frames import attach, utf8
 from sproutline.llm.merges import MergeRules
+from sproutline.llm.portions import in_portions
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
-_CHARACTERS_AT_ONCE = 1 << 20
+_CHARACTERS_AT_ONCE = 1 << 19
 _REPLACE_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 _PROBE = "  The ﬁrst  Test,\tof 2024:\n語 <s> \U0001f9ec "
 
@@ -50,7 +52,8 @@ class Codec:
         ranks = np.unique(np.negative(scores), return_inverse=True)[1]
         halves = ((name[:cut], name[cut:], piece) for name, piece in plain.items() for cut in range(1, len(name)))
         self._rules = MergeRules(
-            {(plain[a], plain[b]): (ranks[piece], piece) for a, b, piece in halves if a in plain and b in plain}
+            {(plain[a], plain[b]): (ranks[piece], piece) for a, b, piece in halves if a in plain and b in plain},
+            {(plain[a], plain[b]) for name in plain for a, b in pairwise(name)},
         )
         self._characters = pd.Series({ord(name): piece for name, piece in plain.items() if len(name) == 1})
         self._bytes = np.array([model.piece_to_id(f"<0x{value:02X}>") for value in range(256)])
@@ -122,8 +125,10 @@ def encode_documents(docs: DataFrame, codec: Codec, decode_again: bool = False)
         return pa.record_batch(columns).to_struct_array()
 
     @F.arrow_udf(schema)
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encode_group(group) for group in _groups(texts)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            decoded = (_as_text(text.as_py()) for text in texts)
+            yield from map(encode_group, in_portions(decoded, len, _CHARACTERS_AT_ONCE))
 
     return attach(docs, encode(utf8()))
 
@@ -138,18 +143,6 @@ def decode_ids(token_ids: Column | str, codec: Codec) -> Column:
     return decode(F.coalesce(F.array_compact(token_ids), F.array().cast("array<int>")))
 
 
-def _groups(texts: pa.Array) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in texts:
-        group.append(_as_text(text.as_py()))
-        size += len(group[-1])
-        if size >= _CHARACTERS_AT_ONCE:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -9,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sproutline.llm.frames import utf8
+from sproutline.llm.portions import in_portions
 
+_BYTES_AT_ONCE = 1 << 20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -21,17 +25,21 @@ def shingle_set(text: Column | str, words: int, share: float = 1.0) -> Column:
     """
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
 
-    @F.arrow_udf("size long, digest binary, shingles array<long>")
-    def hashed(texts: pa.Array) -> pa.Array:
+    def described(texts: list[bytes]) -> pa.StructArray:
         sizes, digests, listed = [], [], []
         for one_text in texts:
-            hashes = _distinct_hashes(one_text.as_py(), words)
+            hashes = _distinct_hashes(one_text, words)
             sizes.append(len(hashes))
             digests.append(xxhash.xxh3_128_digest(hashes.tobytes()))
             listed.append(hashes[hashes <= highest].view(np.int64))
         columns = pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(listed, pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(columns, ["size", "digest", "shingles"])
 
+    @F.arrow_udf("size long, digest binary, shingles array<long>")
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(described, in_portions((each.as_py() for each in texts), len, _BYTES_AT_ONCE))
+
     return hashed(utf8(text))
 
 
