@@ -71,13 +71,11 @@ def nearby_pairs(rows: DataFrame, identifier: str, equal: Sequence[str], within:
         probing = probing.withColumn(f"_cell_{name}", F.explode(reached))
     cell = [*equal, *(f"_cell_{name}" for name in within)]
     whole_row = F.struct(*rows.columns)
-    candidates = salted_join(
-        probing.select(*cell, whole_row.alias("a")),
-        filed.select(*cell, whole_row.alias("b")),
-        cell,
-        rows_per_piece=500,
-        salt=F.xxhash64(F.col("a")[identifier]),
-    )
+    probes, partners = probing.select(*cell, whole_row.alias("a")), filed.select(*cell, whole_row.alias("b"))
     a, b = F.col("a"), F.col("b")
+    if estimated_bytes(partners) <= broadcast_threshold(rows.sparkSession):
+        candidates = probes.join(F.broadcast(partners), cell)
+    else:
+        candidates = salted_join(probes, partners, cell, rows_per_piece=500, salt=F.xxhash64(a[identifier]))
     close = all_of(F.abs(a[name] - b[name]) <= tolerance for name, tolerance in within.items())
     return candidates.where((a[identifier] < b[identifier]) & close).select(a, b)
