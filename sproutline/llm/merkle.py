@@ -1,8 +1,9 @@
 """Document fingerprints as Merkle trees, built from SQL functions alone.
 
-The leaves are the paragraphs, the stretches between line feeds. A section ends after a blank paragraph, and
-after about one in eight others, chosen by their digests, so that an insertion disturbs no other section.
-Equal roots mean equal texts; where roots differ, only the sections that differ need a closer look.
+Paragraphs are the stretches between line feeds. A section ends after a blank paragraph, and after about one
+in eight others, chosen by their digests, so that an insertion disturbs no other section. Equal roots mean
+equal texts; where roots differ, only the sections that differ need a closer look. Each paragraph has its
+sentences as leaves, so that an edit can be narrowed down even in a text without line feeds.
 """
 
 from __future__ import annotations
@@ -14,23 +15,21 @@ from sproutline.functions.values import let
 from sproutline.llm.frames import attach, id_order, or_empty
 
 _DIGEST_CHARS = 64
+_SPACE_AFTER_SENTENCE = " (?<=[.!?] )"
 
 
 def merkle_tree(text: Column | str = "text") -> Column:
     """A struct of the ``root`` digest and the ``sections``.
 
     A section has a ``digest``, the number of its ``first`` paragraph, counted from 0, and its
-    ``paragraphs``, each with a ``digest`` and its ``n_chars``.
+    ``paragraphs``. Each of those, and each of its ``sentences``, has a ``digest`` and its ``n_chars``.
     """
 
-    def leaf(paragraph: Column) -> Column:
-        return F.struct(_digest("paragraph", paragraph).alias("digest"), F.length(paragraph).alias("n_chars"))
-
     def crown(sections: Column) -> Column:
         root = _digest("document", F.array_join(sections["digest"], ""))
         return F.struct(root.alias("root"), sections.alias("sections"))
 
-    return let(let(F.transform(F.split(or_empty(text), "\n"), leaf), _sections), crown)
+    return let(let(F.transform(F.split(or_empty(text), "\n"), _paragraph), _sections), crown)
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
@@ -44,21 +43,22 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of two trees' distinct paragraphs that both have, by length: 1 only if the texts are equal."""
+    """The share of two trees' distinct sentences that both have, by length: 1 only if the texts are equal."""
 
     def leaves(whole: Column) -> Column:
-        paragraphs = F.flatten(whole["sections"]["paragraphs"])
+        sentences = F.flatten(F.flatten(whole["sections"]["paragraphs"])["sentences"])
         # Spark intersects strings through a hash set, but structs pair by pair.
-        return F.array_distinct(F.transform(paragraphs, lambda leaf: F.concat(leaf["digest"], leaf["n_chars"] + 1)))
+        return F.array_distinct(F.transform(sentences, lambda leaf: F.concat(leaf["digest"], leaf["n_chars"] + 1)))
 
     def weight(some: Column) -> Column:
         sizes = F.transform(some, lambda leaf: F.substr(leaf, F.lit(_DIGEST_CHARS + 1)).cast("int"))
         return F.aggregate(sizes, F.lit(0.0), lambda total, size: total + size)
 
-    shared = weight(F.array_intersect(leaves(tree), leaves(other)))
-    # The differing roots count too, which keeps reordered paragraphs below 1.
-    everything = weight(leaves(tree)) + weight(leaves(other)) + 1
-    return F.when(tree["root"] == other["root"], 1.0).otherwise(2 * shared / everything)
+    def shared(both: Column) -> Column:
+        # The differing roots count too, which keeps reordered sentences below 1.
+        return 2 * weight(F.array_intersect(both[0], both[1])) / (weight(F.flatten(both)) + 1)
+
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(let(F.array(leaves(tree), leaves(other)), shared))
 
 
 def first_edit(tree: Column, other: Column) -> Column:
@@ -76,18 +76,23 @@ def first_edit(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] != other["root"], let(first_mismatch(tree["sections"], other["sections"]), within))
 
 
-def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+def locate_edits(before: DataFrame, after: DataFrame, by_sentence: bool = False) -> DataFrame:
     """Compare two fingerprinted snapshots: each ``paragraph`` of a ``doc_id`` that was added or removed.
 
     Only documents whose roots differ are opened into sections, and only sections without a match into
     paragraphs. Paragraphs that merely moved are no edits. Rows under one id, null included, are pooled.
+    ``by_sentence`` opens the differing paragraphs too, and lists each ``sentence`` by its place in them.
     """
     sides = [side.select("doc_id", id_order().alias("key"), "tree.*") for side in (before, after)]
     sides = _unmatched([side.withColumnRenamed("root", "digest") for side in sides])
     sides = _unmatched([side.select("doc_id", "key", F.inline("sections")) for side in sides])
-    leaves = [side.select("*", F.posexplode("paragraphs").alias("place", "leaf")) for side in sides]
+    opened = [side.select("*", F.posexplode("paragraphs").alias("place", "node")) for side in sides]
     number = (F.col("first") + F.col("place")).alias("paragraph")
-    removed, added = _unmatched([side.select("doc_id", "key", number, "leaf.*") for side in leaves])
+    sides = _unmatched([side.select("doc_id", "key", number, "node.*") for side in opened])
+    if by_sentence:
+        opened = [side.select("*", F.posexplode("sentences").alias("sentence", "node")) for side in sides]
+        sides = _unmatched([side.select("doc_id", "key", "paragraph", "sentence", "node.*") for side in opened])
+    removed, added = (side.drop("sentences") for side in sides)
     return removed.withColumn("change", F.lit("removed")).union(added.withColumn("change", F.lit("added"))).drop("key")
 
 
@@ -101,17 +106,28 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _sections(leaves: Column) -> Column:
+def _paragraph(text: Column) -> Column:
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_digest("sentence", sentence).alias("digest"), F.length(sentence).alias("n_chars"))
+
+    def above(leaves: Column) -> Column:
+        digest = _digest("paragraph", F.array_join(leaves["digest"], ""))
+        return F.struct(digest.alias("digest"), F.length(text).alias("n_chars"), leaves.alias("sentences"))
+
+    return let(F.transform(F.split(text, _SPACE_AFTER_SENTENCE), leaf), above)
+
+
+def _sections(nodes: Column) -> Column:
     def is_border(place: Column) -> Column:
-        previous = F.get(leaves, place - 1)
-        return (place == 0) | (place == F.size(leaves)) | (previous["n_chars"] == 0) | (previous["digest"] < "2")
+        previous = F.get(nodes, place - 1)
+        return (place == 0) | (place == F.size(nodes)) | (previous["n_chars"] == 0) | (previous["digest"] < "2")
 
     def section(first: Column, end: Column) -> Column:
-        paragraphs = F.slice(leaves, first + 1, end - first)
+        paragraphs = F.slice(nodes, first + 1, end - first)
         digest = _digest("section", F.array_join(paragraphs["digest"], ""))
         return F.struct(digest.alias("digest"), first.alias("first"), paragraphs.alias("paragraphs"))
 
     def between(borders: Column) -> Column:
         return F.zip_with(F.slice(borders, 1, F.size(borders) - 1), F.slice(borders, 2, F.size(borders) - 1), section)
 
-    return let(F.filter(F.sequence(F.lit(0), F.size(leaves)), is_border), between)
+    return let(F.filter(F.sequence(F.lit(0), F.size(nodes)), is_border), between)

@@ -1,5 +1,7 @@
 """Merkle fingerprints, against trees built with hashlib."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ LINES = prose(1, 900).splitlines()
 def root_of(text):
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sections[-1] += (leaf := sha256(f"paragraph:{paragraph}"))
-        if not paragraph or leaf[0] in "01":
+        sentences = "".join(sha256(f"sentence:{sentence}") for sentence in re.split(r"(?<=[.!?]) ", paragraph))
+        sections[-1] += (digest := sha256(f"paragraph:{sentences}"))
+        if not paragraph or digest[0] in "01":
             sections.append("")
     return sha256("document:" + "".join(sha256(f"section:{leaves}") for leaves in sections if leaves))
 
@@ -28,6 +31,7 @@ def compared(spark, measure, pairs):
 
 def test_roots_equal_those_of_hashlib_without_any_python_in_the_plan(spark):
     texts = [*ODD_TEXTS, prose(1), prose(1), "\n".join(map(str, range(100_000)))]
+    texts += ["a. b", "a.  b", "a.b", "a. ", ". ! ? ", "? ".join(map(str, range(100_000)))]
     docs = with_clashes(documents(spark, texts, [None, *[1] * (len(texts) - 1)]), "tree", "Fingerprint")
     result = merkle.with_fingerprints(docs)
     assert "Python" not in plan_of(result) and result.columns == ["doc_id", "text", "row", "a.b", "fingerprint", "tree"]
@@ -61,6 +65,15 @@ def test_edits_between_snapshots_are_located_despite_shifted_paragraphs(spark):
     ]
 
 
+def test_an_edit_within_one_long_paragraph_is_measured_and_located(spark):
+    whole, revised = " ".join(LINES), " ".join([*LINES[:40], "Rewritten!", *LINES[41:]])
+    expected = 2 * (len(whole) - len(LINES[40])) / (len(whole) + len(revised) + 3)
+    assert compared(spark, merkle.likeness, [(whole, revised)]) == pytest.approx([expected])
+    before, after = (merkle.with_fingerprints(documents(spark, [f"Title\n{text}"])) for text in (whole, revised))
+    edits = merkle.locate_edits(before, after, by_sentence=True)
+    assert rows(edits, "change", "paragraph", "sentence") == [("added", 1, 40), ("removed", 1, 40)]
+
+
 def test_an_empty_table(spark):
     nothing = merkle.with_fingerprints(documents(spark, []))
     assert nothing.collect() == merkle.locate_edits(nothing, nothing).collect() == []
