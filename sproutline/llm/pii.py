@@ -17,7 +17,7 @@ from sproutline.functions.values import evaluated_once, let
 from sproutline.llm.examples import PERSONAL_DATA, made_examples
 from sproutline.llm.frames import boxed, unboxed, valid_text
 from sproutline.llm.pii_candidates import KINDS, candidates
-from sproutline.llm.trees import Ensemble, features, mentions, share_matching, training_sample
+from sproutline.llm.trees import Ensemble, features, mentions, share_matching, stored_fields, training_sample
 
 # Words that announce each kind of personal data.
 CUES = {
@@ -44,6 +44,12 @@ class Detector:
     trees: Ensemble
     thresholds: dict[str, float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Detector:
+        """A detector that ``trees.save_model`` stored."""
+        fields = stored_fields(spark, path)
+        return cls(Ensemble(**fields["trees"]), fields["thresholds"])
+
 
 def starter_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """Made-up labelled sentences, to train on before any texts have been annotated."""

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sproutline.storage import checkpoint
+from sproutline.storage import Location, checkpoint
+
+# A formula is run as SQL and may come from a file, so it may hold nothing but arithmetic on the features.
+_ARITHMETIC = re.compile(r"(?:if\(|exp\(|x\[\d+\]|\d[\d.]*(?:E-?\d+)?D?|<=|[-+*/(), ])++")
 
 
 @dataclass(frozen=True)
@@ -20,6 +24,15 @@ class Ensemble:
 
     formula: str
 
+    def __post_init__(self) -> None:
+        if not _ARITHMETIC.fullmatch(self.formula):
+            raise ValueError("This is not the formula of a tree ensemble")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Ensemble:
+        """An ensemble that :func:`save_model` stored."""
+        return cls(**stored_fields(spark, path))
+
     @classmethod
     def of_forest(cls, model: RandomForestClassificationModel) -> Ensemble:
         """The share of the trees that vote yes."""
@@ -35,6 +48,19 @@ class Ensemble:
         return F.expr(f"transform({column}, x -> {self.formula})")
 
 
+def save_model(spark: SparkSession, model: object, path: str) -> None:
+    """Store a scanner's fitted model as a new JSON file, so that later runs judge alike without training."""
+    file = Location(spark, path)
+    if file.exists():
+        raise FileExistsError(path)
+    file.write_text(json.dumps(asdict(model)))
+
+
+def stored_fields(spark: SparkSession, path: str) -> dict:
+    """The fields of a model that :func:`save_model` stored."""
+    return json.loads(Location(spark, path).read_text())
+
+
 def training_sample(labelled: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """At most ``max_rows`` rows with a feature array ``x`` and a boolean ``label``, prepared for MLlib.
 
