@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from sproutline.operators.joins import spread_join
 from sproutline.operators.keys import repeated_on
 from sproutline.plans import records
 from sproutline.plans.patients import sheet_by_code
-from sproutline.schemas import PATIENT, SITE_AND_CODE, VISIT_FIELDS
+from sproutline.schemas import PATIENT, SITE_AND_CODE, VISIT_FIELDS, VISITS
 from sproutline.sources.reports import report_lines
 from sproutline.summaries import small_table
 
@@ -43,20 +43,24 @@ ENTRY = "id: %s"
 
 
 def null_audit(documents: DataFrame, code_documents: DataFrame) -> DataFrame:
-    """One row per section or visit that is dropped for a missing value, naming its first null field."""
-    codes = records.code_fields(code_documents)
-    fields = NULL_CHECKS | {CODE_CHECK: codes.drop(PATIENT).columns}
+    """One row per section or visit that is dropped for a missing value, naming its first null field.
+
+    A document's sections are reported along with its first visit, so one pass over the documents finds both.
+    """
 
-    def findings(rows: DataFrame, *checks: str) -> DataFrame:
-        verdicts = rows.select(PATIENT, *(first_missing(fields[check]).alias(check) for check in checks))
-        listed = verdicts.unpivot(PATIENT, list(checks), "table_name", "column_name")
+    def findings(rows: DataFrame, verdicts: Mapping[str, Column]) -> DataFrame:
+        judged = rows.select(PATIENT, *(verdict.alias(check) for check, verdict in verdicts.items()))
+        listed = judged.unpivot(PATIENT, list(verdicts), "table_name", "column_name")
         return listed.where(F.isnotnull("column_name")).select("table_name", "column_name", PATIENT)
 
-    once_per_document = [check for check in NULL_CHECKS if check not in (VISIT_CHECK, CODE_CHECK)]
-    return (
-        findings(records.document_fields(documents), *once_per_document)
-        .unionByName(findings(records.listed_visits(documents), VISIT_CHECK))
-        .unionByName(findings(codes, CODE_CHECK))
+    sections = [check for check in NULL_CHECKS if check not in (VISIT_CHECK, CODE_CHECK)]
+    gaps = {check: first_missing(NULL_CHECKS[check]) for check in sections}
+    visits = records.listed_visits(records.document_fields(documents, "_id", VISITS).withColumns(gaps), *sections)
+    is_first = F.coalesce("position", F.lit(1)) == 1
+    once = {check: F.when(is_first, F.col(check)) for check in sections}
+    codes = records.code_fields(code_documents)
+    return findings(visits, once | {VISIT_CHECK: first_missing(VISIT_FIELDS)}).unionByName(
+        findings(codes, {CODE_CHECK: first_missing(codes.drop(PATIENT).columns)})
     )
 
 

@@ -30,6 +30,13 @@ def test_documents_are_flattened_in_one_pass_without_their_notes(plan_of, name):
     assert "Notas" not in plan
 
 
+def test_missing_values_are_audited_in_one_scan_of_each_table(cluster, sample_dir):
+    written = []
+    with before_each_write(written.append):
+        QUERIES["null_audit"](cluster, sample_dir)
+    assert [(scans(frame, "patient_docs"), scans(frame, "code_docs")) for frame in written] == [(1, 1)]
+
+
 def test_nested_columns_are_pruned(plan_of):
     (read_schema,) = re.findall("ReadSchema: .*", plan_of("site_monthly_census"))
     assert "AN_timestamp" in read_schema and "AN_Peso" not in read_schema and "Iden_Sexo" not in read_schema
