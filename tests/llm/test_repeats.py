@@ -62,6 +62,13 @@ def test_many_doublings_and_split_routes_on_a_two_letter_alphabet(spark, monkeyp
     assert_like_brute_force(spark, texts, width, seed_bytes=seed_bytes)
 
 
+def test_passages_that_overlap_in_part_across_pages_with_seeds_longer_than_a_block_of_ranks(spark):
+    chance, long = random.Random(0), prose(4, 24_000)
+    starts = [border + chance.randrange(-2500, 500) for border in (3000, 1 << 16, 1 << 17) for _ in range(8)]
+    excerpts = [long[start : start + chance.randrange(1000, 4000)] for start in starts]
+    assert_like_brute_force(spark, [*excerpts[::2], long, "|".join(excerpts[1::2])], 1100, seed_bytes=400)
+
+
 def test_colliding_hashes_do_not_confuse_the_sort(monkeypatch):
     monkeypatch.setattr(suffix_ranks, "hash_columns", lambda keys: keys[0] % 2)
     keys = np.array([3, 1, 2, 3, 1, 4, 2])
