@@ -1,12 +1,13 @@
-"""Suffix ranks by distributed prefix doubling (Manber and Myers, 1993) with discarding (Dementiev et al., 2008).
+"""Suffix ranks by distributed prefix doubling (Manber and Myers, 1993).
 
 Suffixes that agree in their first h bytes fill one interval of the suffix array, and share one *rank*. Each
 pass pairs the rank of a position with the rank h bytes on, sorts the pairs and ranks them anew, which
-doubles h. A suffix that is alone in its interval stays alone, so it leaves the computation.
+doubles h, until every suffix is unique or h has reached the wanted depth.
 
-An interval is ranked by its earliest position, not by its place in the alphabet. The positions of a copied
-passage then have consecutive ranks, and one row (``position``, ``length``, ``rank``) stands for a whole run
-of them. Spark shuffles and sorts the runs, and tasks unfold them a bounded number of positions at a time.
+An interval is ranked by its earliest position, not by its place in the alphabet. Unique suffixes and first
+occurrences are then their own ranks, and need no row. The positions of a copied passage have consecutive
+ranks, and one row (``position``, ``length``, ``rank``) stands for a whole run of them. Spark shuffles and sorts
+the runs, and tasks work through them a bounded number of positions at a time.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,43 +39,56 @@ _LOAD_SAMPLING = 64
 _RUN_BITS = 8
 _POSITIONS_AT_ONCE = 50_000
 
+
+class _Slices(NamedTuple):
+    """Runs cut into ``span`` positions from their ``skip``-th on. Slices of one ``kind`` have equal keys."""
+
+    run: np.ndarray
+    skip: np.ndarray
+    span: np.ndarray
+    kind: np.ndarray
+
+
 Batches = Iterator[pa.RecordBatch]
-SortKeys = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list[np.ndarray]]
+Slicing = Callable[[pa.RecordBatch], _Slices]
 Ranking = Callable[[DataFrame], DataFrame]
 
 
 def rank_suffixes(stretches: DataFrame, depth: int, seed_bytes: int, work: Workspace) -> DataFrame:
-    """Runs of the positions whose next ``depth`` bytes occur more than once, ranked by where they first do.
+    """Runs of the positions whose next ``depth`` bytes also start earlier, ranked by where they first do.
 
-    ``stretches`` holds ``bytes`` with the ``position`` of the first; matches lie within single stretches.
-    The first ranks come from comparing ``seed_bytes`` bytes, and no rank rests on a hash.
+    ``stretches`` holds ``bytes`` with the ``position`` of the first. They must not touch, and matches lie
+    within single ones. The first ranks come from comparing ``seed_bytes`` bytes, and no rank rests on a hash.
     """
-    compared = min(seed_bytes, depth)
-    ranks, ranker = _first_ranks(stretches, compared, work), _Ranker(["rank", "rank_ahead"], _rank_pairs, work)
+    compared, ranker = min(seed_bytes, depth), _Ranker(["rank", "gap"], _pair_slices, work)
+    ranks = _later(_first_ranks(stretches, compared, work))
     while compared < depth:
         offset = min(compared, depth - compared)
         pairs = work.keep(_pair_up(ranks, offset))
         if pairs.isEmpty():
-            return ranks.limit(0)
-        ranks, compared = ranker.by_load(pairs, MERGE_ABOVE_RUNS, ranker.merging_copies), compared + offset
+            return _later(pairs)
+        # Where the two halves first occur side by side, the whole first occurs there too and keeps its rank.
+        settled = F.col("gap") == offset
+        reranked = ranker.by_load(_routed(pairs.where(~settled)), MERGE_ABOVE_RUNS, ranker.merging_copies)
+        ranks, compared = _later(pairs.where(settled)).union(_later(reranked)), compared + offset
     return ranks
 
 
 class _Ranker:
-    """Ways to rank the positions of some runs by their keys, leaving out the positions with a unique key.
+    """Ways to rank the positions of some runs by their keys. Those that are their own rank may be left out.
 
     The ``content`` of a run determines its keys, and equal keys share a ``route``. Merged runs have two
     more columns: how many ``copies`` they stand for, and an ``origin`` that their ranked runs inherit.
     """
 
-    def __init__(self, content: Sequence[str], sort_keys: SortKeys, work: Workspace):
-        self._identity, self._sort_keys, self._work = ["route", *content, "length"], sort_keys, work
+    def __init__(self, content: Sequence[str], slicing: Slicing, work: Workspace):
+        self._identity, self._slicing, self._work = ["route", *content, "length"], slicing, work
 
     def by_sorting(self, runs: DataFrame) -> DataFrame:
         """Bring each route together, and sort its positions."""
         by_route = _as_merged(runs.repartition("route").sortWithinPartitions("route"))
         schema = "origin long, position long, length long, rank long"
-        return by_route.mapInArrow(partial(_rank_runs, sort_keys=self._sort_keys), schema)
+        return by_route.mapInArrow(partial(_rank_runs, slicing=self._slicing), schema)
 
     def merging_copies(self, runs: DataFrame, rank_distinct: Ranking | None = None) -> DataFrame:
         """Rank only the first of equal runs, and pass its ranks to the others by a join that Spark can split."""
@@ -99,9 +115,13 @@ def _as_merged(runs: DataFrame) -> DataFrame:
     return runs if "copies" in runs.columns else runs.withColumns({"origin": F.col("position"), "copies": F.lit(1)})
 
 
+def _later(ranks: DataFrame) -> DataFrame:
+    return ranks.where("rank < position").select("position", "length", "rank")
+
+
 def _first_ranks(stretches: DataFrame, width: int, work: Workspace) -> DataFrame:
     """Ranks by the first ``width`` bytes. Runs go by their minimiser, or position by position if it is too common."""
-    ranker = _Ranker(["prefixes"], partial(_prefixes, width=width), work)
+    ranker = _Ranker(["prefixes"], partial(_seed_slices, width=width), work)
 
     def position_by_position(runs: DataFrame) -> DataFrame:
         steps = runs.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length").cast("int") - 1)))
@@ -122,13 +142,21 @@ def _first_ranks(stretches: DataFrame, width: int, work: Workspace) -> DataFrame
 
 
 def _pair_up(ranks: DataFrame, offset: int) -> DataFrame:
-    """Runs of positions with their own ``rank`` and the ``rank_ahead``, ``offset`` bytes on."""
+    """Runs of positions with their own ``rank`` and the ``gap`` from it to the rank ``offset`` bytes on."""
     first, last = F.col("position") - offset, F.col("position") + F.col("length") - 1
     pages = F.explode(F.sequence(F.shiftright(first, PAGE_BITS), F.shiftright(last, PAGE_BITS)))
-    by_page = ranks.drop("origin").withColumn("page", pages).repartition("page").sortWithinPartitions("page")
-    schema = "rank long, rank_ahead long, length long, position long"
-    pairs = by_page.mapInArrow(partial(_pair_runs, offset=offset), schema)
-    return pairs.withColumn("route", F.xxhash64(F.shiftright("rank", _RUN_BITS), F.col("rank_ahead") - F.col("rank")))
+    by_page = ranks.withColumn("page", pages).repartition("page").sortWithinPartitions("page")
+    return by_page.mapInArrow(partial(_pair_runs, offset=offset), "position long, length long, rank long, gap long")
+
+
+def _routed(pairs: DataFrame) -> DataFrame:
+    """Runs of pairs, cut to lie within one block of ranks, with a ``route`` that equal pairs share."""
+    rank, length, block = F.col("rank"), F.col("length"), F.col("block")
+    blocks = F.explode(F.sequence(F.shiftright(rank, _RUN_BITS), F.shiftright(rank + length - 1, _RUN_BITS)))
+    skip = F.greatest(F.shiftleft(block, _RUN_BITS) - rank, F.lit(0))
+    end = F.least(F.shiftleft(block + 1, _RUN_BITS) - rank, length)
+    cut = {"position": F.col("position") + skip, "length": end - skip, "rank": rank + skip}
+    return pairs.withColumn("block", blocks).withColumns({**cut, "route": F.xxhash64(block, "gap")}).drop("block")
 
 
 def _seed_runs(batches: Batches, width: int) -> Batches:
@@ -140,34 +168,66 @@ def _seed_runs(batches: Batches, width: int) -> Batches:
 
 
 def _pair_runs(batches: Batches, offset: int) -> Batches:
-    for pages in _whole_groups(batches, "page"):
-        runs = pages.sort_by([("page", "ascending"), ("position", "ascending")])
-        row, step = _unfold(runs)
-        page = runs["page"].to_numpy()[row]
-        position, rank = (runs[name].to_numpy()[row] + step for name in ("position", "rank"))
-        # A repeated string has no unique part, so every position up to the partner must still be there.
-        unbroken = (position[offset:] - position[:-offset] == offset) & (page[offset:] == page[:-offset])
-        here = np.flatnonzero(unbroken & (position >> PAGE_BITS == page)[:-offset])
-        position, rank, ahead = position[here], rank[here], rank[here + offset]
-        first, length = _fold([position, rank, ahead], rank >> _RUN_BITS)
-        yield pa.record_batch(
-            {"rank": rank[first], "rank_ahead": ahead[first], "length": length, "position": position[first]}
-        )
-
-
-def _rank_runs(batches: Batches, sort_keys: SortKeys) -> Batches:
+    for runs in _whole_groups(batches, "page"):
+        pages = np.unique(runs["page"])
+        start, once = np.unique(runs["position"], return_index=True)
+        end, lag = start + runs["length"].to_numpy()[once], start - runs["rank"].to_numpy()[once]
+        cuts = np.sort(np.r_[start, end, start - offset, end - offset, pages << PAGE_BITS, (pages + 1) << PAGE_BITS])
+        here, ahead = (_lag_at(cuts + step, start, end, lag) for step in (0, offset))
+        first = _changes(here, ahead, cuts >> PAGE_BITS)
+        position, here, ahead = (values[first[:-1]] for values in (cuts, here, ahead))
+        pairs = {"position": position, "length": np.diff(cuts[first]), "rank": position - here}
+        wanted = np.isin(position >> PAGE_BITS, pages) & (here + ahead > 0)
+        yield pa.record_batch({**pairs, "gap": offset + here - ahead}).filter(wanted)
+
+
+def _lag_at(positions: np.ndarray, start: np.ndarray, end: np.ndarray, lag: np.ndarray) -> np.ndarray:
+    """How far each position's rank lies behind it: the ``lag`` of the run that it is in, or else 0."""
+    run = np.searchsorted(start, positions, "right") - 1
+    return np.where((run >= 0) & (positions < end[run]), lag[run], 0)
+
+
+def _rank_runs(batches: Batches, slicing: Slicing) -> Batches:
     for runs in _whole_groups(batches, "route"):
-        row, step = _unfold(runs)
-        position, copies = runs["position"].to_numpy()[row] + step, runs["copies"].to_numpy()[row]
-        order, opens = _sort(sort_keys(runs, row, step))
-        interval = np.empty_like(order)
-        interval[order] = np.cumsum(opens) - 1
-        rank = np.minimum.reduceat(position[order], np.flatnonzero(opens))[interval]
-        shared = np.bincount(interval, copies)[interval] > 1
-        row, position, rank = row[shared], position[shared], rank[shared]
-        first, length = _fold([position, rank], row)
-        origin = runs["origin"].take(row[first])
-        yield pa.record_batch({"origin": origin, "position": position[first], "length": length, "rank": rank[first]})
+        run, skip, span, kind = slicing(runs)
+        position = runs["position"].to_numpy()[run] + skip
+        earliest = np.full(kind.max() + 1, position.max())
+        np.minimum.at(earliest, kind, position)
+        lag = position - earliest[kind]
+        first = _changes(run, lag)
+        run, position, lag = run[first], position[first], lag[first]
+        ranked = {"position": position, "length": np.add.reduceat(span, first), "rank": position - lag}
+        wanted = (lag > 0) | (runs["copies"].to_numpy()[run] > 1)
+        yield pa.record_batch({"origin": runs["origin"].take(run), **ranked}).filter(wanted)
+
+
+def _seed_slices(runs: pa.RecordBatch, width: int) -> _Slices:
+    """Single positions, told apart by their next ``width`` bytes. Of equal runs, only one is sorted."""
+    encoded = runs["prefixes"].dictionary_encode()
+    joined = b"".join(encoded.dictionary.to_numpy(zero_copy_only=False))
+    sizes = pc.binary_length(encoded.dictionary).to_numpy()
+    begins = np.cumsum(sizes) - sizes
+    distinct, step = _unfold(sizes - width + 1)
+    places = begins[distinct] + step
+    order, opens = _sort(as_integers(joined, width, places))
+    kind_at = np.empty(len(joined), np.int64)
+    kind_at[places[order]] = np.cumsum(opens)
+    run, skip = _unfold(runs["length"].to_numpy())
+    return _Slices(run, skip, np.ones_like(run), kind_at[begins[encoded.indices.to_numpy()][run] + skip])
+
+
+def _pair_slices(runs: pa.RecordBatch) -> _Slices:
+    """Runs cut wherever one with the same gap begins or ends, so that two slices share all their pairs or none."""
+    rank, length, gap = (runs[name].to_numpy() for name in ("rank", "length", "gap"))
+    edges, gaps = np.r_[rank, rank + length], np.r_[gap, gap]
+    order = np.lexsort((edges, gaps))
+    distinct = _changes(edges[order], gaps[order])
+    number = np.empty_like(order)
+    number[order], _ = _unfold(np.diff(distinct, append=len(order)))
+    begin, end = np.split(number, 2)
+    run, step = _unfold(end - begin)
+    kind, borders = begin[run] + step, edges[order[distinct]]
+    return _Slices(run, borders[kind] - rank[run], borders[kind + 1] - borders[kind], kind)
 
 
 def _sort(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -187,29 +247,15 @@ def _sort(keys: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order, openings(keys, order)
 
 
-def _prefixes(runs: pa.RecordBatch, row: np.ndarray, step: np.ndarray, width: int) -> list[np.ndarray]:
-    sizes = runs["length"].to_numpy() + width - 1
-    joined = b"".join(runs["prefixes"].to_numpy(zero_copy_only=False))
-    return as_integers(joined, width, (np.cumsum(sizes) - sizes)[row] + step)
-
-
-def _rank_pairs(runs: pa.RecordBatch, row: np.ndarray, step: np.ndarray) -> list[np.ndarray]:
-    return [runs[name].to_numpy()[row] + step for name in ("rank_ahead", "rank")]
-
-
-def _unfold(runs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """For each position of the runs, the row of its run and its distance from the run's start."""
-    length = runs["length"].to_numpy()
-    row = np.repeat(np.arange(len(length)), length)
-    return row, np.arange(len(row)) - (np.cumsum(length) - length)[row]
+def _unfold(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and the number of each repeat from 0."""
+    index = np.repeat(np.arange(len(counts)), counts)
+    return index, np.arange(len(index)) - (np.cumsum(counts) - counts)[index]
 
 
-def _fold(rising: Sequence[np.ndarray], constant: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First index and length of the runs in which some arrays rise by one and another stays the same."""
-    opens = np.ones(len(constant), bool)
-    opens[1:] = np.any([np.diff(constant) != 0, *(np.diff(values) != 1 for values in rising)], axis=0)
-    first = np.flatnonzero(opens)
-    return first, np.diff(first, append=len(opens))
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """The first index, and those at which a column differs from the row before."""
+    return np.flatnonzero(np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0)))
 
 
 def _whole_groups(batches: Batches, key: str) -> Batches:
@@ -217,9 +263,9 @@ def _whole_groups(batches: Batches, key: str) -> Batches:
     unfinished = []
     for batch in filter(len, batches):
         runs = pa.concat_batches([*unfinished, batch])
-        starts, _ = _fold([], runs[key].to_numpy())
+        starts = _changes(runs[key].to_numpy())
         load = np.r_[0, np.cumsum(runs["length"].to_numpy())][starts] // _POSITIONS_AT_ONCE
-        cuts = np.union1d(starts[_fold([], load)[0]], starts[-1:])
+        cuts = np.union1d(starts[_changes(load)], starts[-1:])
         yield from (runs[begin:end] for begin, end in pairwise(cuts))
         unfinished = [runs[cuts[-1] :]]
     yield from unfinished
