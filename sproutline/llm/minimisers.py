@@ -6,7 +6,8 @@ window's bytes alone, so equal windows have equal minimisers, and two equal wind
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +39,9 @@ def window_runs(pieces: Iterable[Piece], width: int) -> Iterator[Runs]:
     for group in in_portions(_cut_to_size(pieces, width), lambda piece: len(piece[2]), _SLAB_BYTES):
         owners, starts, texts = zip(*group)
         slab, sizes = b"".join(texts), np.array([len(text) for text in texts])
-        hashes = hash_columns(as_integers(slab, gram, slice(len(slab) - gram + 1)))
-        least = _sliding_minimum(hashes & ~_INDEX_BITS | np.arange(len(hashes), dtype=np.uint64), width - gram + 1)
+        hashes = _gram_hashes(slab, gram)
+        marked = hashes & ~_INDEX_BITS | np.arange(len(hashes), dtype=np.uint64)
+        least = _widened(marked, np.minimum, 1, width - gram + 1)
         begins = np.cumsum(sizes) - sizes
         stops = begins + sizes - width + 1
         is_cut = np.r_[True, least[1:] != least[:-1], True]
@@ -61,12 +63,22 @@ def as_integers(data: bytes, width: int, at: np.ndarray | slice) -> list[np.ndar
 
 def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One 64-bit hash for each row of some columns of 64-bit integers."""
-    hashes = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        hashes ^= hashes >> np.uint64(32)
-        hashes += column.view(np.uint64)
-        hashes *= _GOLDEN_RATIO
-    return hashes
+    first, *others = (column.view(np.uint64) for column in columns)
+    return reduce(_mixed, others, first * _GOLDEN_RATIO)
+
+
+def _mixed(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    mixed = hashes >> np.uint64(32)
+    mixed ^= hashes
+    mixed += values
+    mixed *= _GOLDEN_RATIO
+    return mixed
+
+
+def _gram_hashes(data: bytes, gram: int) -> np.ndarray:
+    """A hash of every substring of ``gram`` bytes."""
+    word = min(gram, 8)
+    return _widened(hash_columns(as_integers(data, word, slice(len(data) - word + 1))), _mixed, word, gram)
 
 
 def _cut_to_size(pieces: Iterable[Piece], width: int) -> Iterator[Piece]:
@@ -75,9 +87,9 @@ def _cut_to_size(pieces: Iterable[Piece], width: int) -> Iterator[Piece]:
             yield owner, start + skip, text[skip : skip + _SLAB_BYTES + width - 1]
 
 
-def _sliding_minimum(values: np.ndarray, count: int) -> np.ndarray:
-    covered = 1
+def _widened(values: np.ndarray, combine: Callable, covered: int, count: int) -> np.ndarray:
+    """From a value for every ``covered`` neighbours to one for every ``count``, by combining two at a time."""
     while covered < count:
         step = min(covered, count - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+        values, covered = combine(values[:-step], values[step:]), covered + step
     return values
