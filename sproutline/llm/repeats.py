@@ -16,6 +16,7 @@ from sproutline.llm.frames import boxed, id_order, unboxed, utf8
 from sproutline.llm.minimisers import Runs, window_runs
 from sproutline.llm.portions import in_portions
 from sproutline.llm.suffix_ranks import PAGE_BITS, rank_suffixes
+from sproutline.llm.tandems import split_at_tandems
 from sproutline.llm.workspace import Workspace
 from sproutline.operators.ordering import lay_end_to_end
 from sproutline.storage import materialise
@@ -31,8 +32,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, seed_bytes: int = 32)
     ``removed`` byte ranges (``start``, exclusive ``end``) and the ``kept`` bytes. These are binary, since a
     range may end inside a character.
 
-    Prefix doubling starts from ``seed_bytes`` bytes. It is spared two kinds of positions whose outcome is
-    certain: those in later copies of a whole text, and those whose minimiser occurs nowhere else.
+    Prefix doubling starts from ``seed_bytes`` bytes. It is spared the positions whose outcome is certain:
+    those in later copies of a whole text or inside a tandem repeat, and those whose minimiser is unique.
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Null ids come last. Repeated
     rows are one document and all get its result; different texts under one id are ordered by their SHA-256.
@@ -71,11 +72,13 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, seed_bytes: int) -> DataF
                 _between(F.col("bytes"), part["start"], part["end"]).alias("bytes"),
             ),
         )
-        ranks = rank_suffixes(once.select(F.inline(stretches)), min_bytes, seed_bytes, work)
+        parts = work.keep(split_at_tandems(once.select(F.inline(stretches)), min_bytes))
+        ranks = rank_suffixes(parts.drop("tandem"), min_bytes, seed_bytes, work)
+        repeated = ranks.drop("rank").union(parts.where("tandem IS NOT NULL").select("tandem.*"))
 
         pages = F.explode(F.sequence("first_page", F.col("first_page") + F.col("pages") - 1))
         owners = placed.select("digest", base.alias("base"), pages.alias("page"))
-        later = ranks.where(F.col("rank") < F.col("position")).withColumn("page", F.shiftright("position", PAGE_BITS))
+        later = repeated.withColumn("page", F.shiftright("position", PAGE_BITS))
         runs = later.join(owners, "page").withColumn("start", F.col("position") - F.col("base"))
         verdicts = originals.join(_covered_ranges(runs, "digest", min_bytes), "digest", "left")
         return materialise(verdicts.select("digest", F.col("order").alias("first"), "ranges"))
@@ -102,20 +105,28 @@ def _minimiser_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
 def _marked_where_recurring(slabs: list[Runs]) -> pa.RecordBatch:
     """Some runs, with whether their minimiser ``recurs`` among them.
 
-    Only the first with such a minimiser still has to meet other runs. The rest get keys of their own, so
-    that no key is hot.
+    Only the first with such a minimiser still has to meet other runs. The rest are joined with their like
+    neighbours and get keys of their own, so that no key is hot.
     """
-    columns = {name: np.concatenate([getattr(runs, name) for runs in slabs]) for name in ("owner", "start", "length")}
-    minimisers = pd.Series(np.concatenate([runs.minimiser for runs in slabs]))
-    keys = np.where(minimisers.duplicated(), columns["owner"] + columns["start"], minimisers)
-    return pa.record_batch({"minimiser": keys, **columns, "recurs": minimisers.duplicated(keep=False).to_numpy()})
+    owner, start, length, minimiser = (
+        np.concatenate([getattr(runs, name) for runs in slabs]) for name in ("owner", "start", "length", "minimiser")
+    )
+    kind, _ = pd.factorize(minimiser)
+    recurs, seen = np.bincount(kind)[kind] > 1, np.diff(np.maximum.accumulate(kind), prepend=-1) == 0
+    continues = seen[1:] & seen[:-1] & (owner[1:] == owner[:-1])
+    first = np.flatnonzero(np.append(True, ~continues))
+    key = np.where(seen, owner + start, minimiser)
+    columns = {"minimiser": key[first], "owner": owner[first], "start": start[first]}
+    return pa.record_batch({**columns, "length": np.add.reduceat(length, first), "recurs": recurs[first]})
 
 
 def _covered_ranges(runs: DataFrame, text: str, width: int) -> DataFrame:
-    """For each text, the maximal ``ranges`` that its runs of windows cover. Runs are disjoint or equal."""
+    """For each text, the maximal ``ranges`` that its runs of windows cover. Runs may overlap."""
     in_order = Window.partitionBy(text).orderBy("start")
-    start, end = F.col("start"), F.col("start") + F.col("length") + width - 1
-    opens = F.coalesce(start > F.lag(end).over(in_order), F.lit(True))
+    start, own_end = F.col("start"), F.col("start") + F.col("length") + width - 1
+    reached = F.max(own_end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    end = F.greatest(reached, own_end)
+    opens = F.coalesce(start > reached, F.lit(True))
     closes = F.coalesce(end < F.lead(start).over(in_order), F.lit(True))
     edges = runs.select(text, F.when(opens, start).alias("start"), F.when(closes, end).alias("end"))
     starts, ends = (F.sort_array(F.collect_list(edge)) for edge in ("start", "end"))

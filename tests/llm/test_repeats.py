@@ -11,6 +11,7 @@ from sproutline.llm import queries, suffix_ranks
 from sproutline.llm.frames import read_documents
 from sproutline.llm.minimisers import window_runs
 from sproutline.llm.repeats import remove_repeats
+from sproutline.llm.tandems import parts_of
 from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
@@ -49,6 +50,10 @@ def test_copies_overlaps_borders_and_long_texts(cluster):
         long[131_000:140_000],
         "é" + second[300:420] + "è",
         "©" + second[300:420] + "é",
+        second[:150] + "spam " * 30_000 + "=" * 201 + "-" * 200 + first[:150],
+        "am " + "spam " * 20,
+        "spam " * 12 + "=" * 60,
+        "=" * 99,
     ]
     assert_like_brute_force(cluster, texts, 100)
 
@@ -108,3 +113,21 @@ def test_runs_cover_each_window_once_and_equal_windows_share_a_minimiser(texts,
             assert all(minimiser_of.setdefault(window, minimiser) == minimiser for window in windows)
             covered += [(owner, at) for at in range(start, start + length)]
     assert covered == [(owner, at) for owner, text in enumerate(texts) for at in range(len(text) - width + 1)]
+
+
+@given(st.lists(st.tuples(st.text("ab", max_size=4), st.integers(1, 30)), max_size=5), st.integers(2, 9))
+def test_each_window_is_in_one_part_or_in_one_tandem_and_then_starts_earlier_too(repeats, width):
+    data, covered, reached = "".join(unit * times for unit, times in repeats).encode(), [], -1
+    for part in parts_of(0, data, width):
+        assert part["position"] > reached and data.startswith(part["bytes"], part["position"])
+        reached = part["position"] + len(part["bytes"])
+        covered += range(part["position"], reached - width + 1)
+        if tandem := part["tandem"]:
+            inside = range(tandem["position"], tandem["position"] + tandem["length"])
+            assert all(data.index(data[at : at + width]) < at for at in inside)
+            covered += inside
+    assert covered == list(range(len(data) - width + 1))
+
+
+def test_only_the_ends_of_a_long_tandem_are_left_to_rank():
+    assert [len(part["bytes"]) for part in parts_of(0, b"<" + b"spam " * 100_000 + b">", 100)] == [105, 100]
