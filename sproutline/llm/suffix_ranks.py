@@ -32,6 +32,11 @@ PAGE_BITS = 16
 MERGE_ABOVE_RUNS = 1_000
 SPLIT_ABOVE_RUNS = 20_000
 
+# As a corpus grows, ever more ordinary phrases pass any fixed number of runs. A route is therefore busy only if
+# it also holds this share of all positions, or more of them than a task should sort at once.
+_BUSY_SHARE = 1 / 2_000
+_MOST_POSITIONS = 1_500_000
+
 # The load of a route is estimated from one in so many runs. It decides how they are ranked, never the ranks.
 _LOAD_SAMPLING = 64
 
@@ -102,9 +107,15 @@ class _Ranker:
         return keep(passed_on.toDF(*ranked.columns))
 
     def by_load(self, runs: DataFrame, max_runs: int, rank_busy: Ranking) -> DataFrame:
-        """Sort the routes of up to about ``max_runs`` runs as they are, and rank the others in another way."""
-        sample = runs.where(F.xxhash64("position") % _LOAD_SAMPLING == 0).groupBy("route").count()
-        busy = self._work.keep(sample.where(F.col("count") * _LOAD_SAMPLING > max_runs).select("route"))
+        """Sort routes as they are, except those of over about ``max_runs`` runs that would overload a task."""
+        sample = runs.where(F.xxhash64("position") % _LOAD_SAMPLING == 0)
+        loads = sample.rollup("route").agg(
+            (F.count("*") * _LOAD_SAMPLING).alias("runs"), (F.sum("length") * _LOAD_SAMPLING).alias("positions")
+        )
+        common = self._work.keep(loads.where(F.col("runs") > max_runs))
+        total = common.where(F.isnull("route")).first()
+        bearable = min(total["positions"] * _BUSY_SHARE, _MOST_POSITIONS) if total else 0
+        busy = common.where(F.col("positions") > bearable).select("route").dropna()
         if busy.isEmpty():
             return self.by_sorting(runs)
         light, heavy = (runs.join(as_lookup(busy), "route", how) for how in ("left_anti", "left_semi"))

@@ -12,6 +12,7 @@ from sproutline.llm.frames import read_documents
 from sproutline.llm.minimisers import window_runs
 from sproutline.llm.repeats import remove_repeats
 from sproutline.llm.tandems import parts_of
+from sproutline.llm.workspace import Workspace
 from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
@@ -131,3 +132,13 @@ def test_each_window_is_in_one_part_or_in_one_tandem_and_then_starts_earlier_too
 
 def test_only_the_ends_of_a_long_tandem_are_left_to_rank():
     assert [len(part["bytes"]) for part in parts_of(0, b"<" + b"spam " * 100_000 + b">", 100)] == [105, 100]
+
+
+def test_routes_that_grow_with_the_corpus_are_sorted_and_only_a_dominant_one_is_merged(spark):
+    route = "if(id < 500000, -1, id % 4000) AS route"
+    runs = spark.range(8_000_000).selectExpr(route, "id AS position", "1L AS length", "0L AS rank", "1L AS gap")
+    merged = []
+    with Workspace(spark) as work:
+        ranker = suffix_ranks._Ranker(["rank", "gap"], suffix_ranks._pair_slices, work)
+        ranker.by_load(runs, suffix_ranks.MERGE_ABOVE_RUNS, lambda busy: merged.append(busy) or ranker.by_sorting(busy))
+        assert [rows(busy.groupBy("route").count()) for busy in merged] == [[(-1, 500_000)]]
