@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sproutline.incremental.feed import complete_entries
 from sproutline.incremental.visits import VisitStore
 from sproutline.plans.records import measurements, measurements_of_visits
+from sproutline.plans.series import series_partitions
 from sproutline.plans.standards import weekly_bands
 from sproutline.schemas import BOOLEAN, ENRICHED_PATIENTS, PATIENT, WEEKLY_BANDS, record
 from sproutline.sources.stored import StoredTable
@@ -30,8 +31,9 @@ class BandStore:
 
         def seed_bands() -> None:
             self.patients.at(0).write(enriched_patients)
-            bands = weekly_bands(measurements(self.documents), self.patients.read(), self.sd_curves)
-            self.bands.at(0).write(bands.withColumn("refreshed", F.lit(False)))
+            measured = measurements(self.documents)
+            bands = weekly_bands(measured, self.patients.read(), self.sd_curves)
+            self.bands.at(0).write(bands.withColumn("refreshed", F.lit(False)), partitions=series_partitions(measured))
 
         side_by_side(self.spark, seed_bands, self.visit_store.seed)
 
@@ -53,4 +55,5 @@ class BandStore:
             touched = births.select(PATIENT)
             measured = measurements_of_visits(births, self.visit_store.visits.read(only=touched))
             bands = weekly_bands(measured, self.patients.read(only=touched), self.sd_curves)
-            self.bands.write(bands.withColumn("refreshed", F.lit(True)), remove=touched)
+            refreshed = bands.withColumn("refreshed", F.lit(True))
+            self.bands.write(refreshed, remove=touched, partitions=series_partitions(measured))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ LOOKUP_BROADCAST_BYTES = 32 << 20
 # Below this much input for each core, Spark's file splits leave cores idle.
 SMALL_SHARE_BYTES = 16 << 20
 
+_MOST_PARTITIONS = 1 << 16
+_UNKNOWN_BYTES = (1 << 63) - 1
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimiser's estimate of a frame's size, which rests on the sizes of its files."""
@@ -26,6 +31,32 @@ def split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def partitions_for(source: DataFrame, expansion: int) -> int | None:
+    """Partitions of at most a split each, for work that takes ``expansion`` times a frame's files in memory.
+
+    Spark sizes partitions by compressed shuffle bytes, which says little about rows that multiply afterwards.
+    The number is a power of two. It is None if one partition per core will do, or if no size is known.
+    """
+    if source.isStreaming:
+        return None
+    spark, leaves = source.sparkSession, source._jdf.queryExecution().analyzed().collectLeaves()
+    tables = (leaves.apply(place) for place in range(leaves.size()))
+    size = sum(int(table.computeStats().sizeInBytes()) for table in tables if table.nodeName() == "LogicalRelation")
+    needed = min(math.ceil(size * expansion / split_bytes(spark)), _MOST_PARTITIONS)
+    is_large = needed > spark.sparkContext.defaultParallelism and size < _UNKNOWN_BYTES
+    return 1 << (needed - 1).bit_length() if is_large else None
+
+
+def dealt_by(rows: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """Rows in so many ``partitions`` by their keys. Without a number, the shuffle is left to Spark."""
+    return rows.repartition(partitions, *keys) if partitions else rows
+
+
+def in_ranges(rows: DataFrame, partitions: int | None, *order: str) -> DataFrame:
+    """Rows in so many ranges of an order, or without a number in as many as Spark chooses."""
+    return rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+
+
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = LOOKUP_BROADCAST_BYTES) -> DataFrame:
     """Mark a lookup table for broadcast if it is small; a larger one is joined through a shuffle."""
     return F.broadcast(lookup) if estimated_bytes(lookup) <= max_bytes else lookup

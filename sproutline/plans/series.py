@@ -13,16 +13,26 @@ from pyspark.sql import functions as F
 
 from sproutline.functions.dates import completed_weeks
 from sproutline.operators.resample import fill_gaps, segments
+from sproutline.operators.sizing import dealt_by, partitions_for
 from sproutline.plans.validation import keep_cohort, milestones, valid_measurements
 from sproutline.schemas import AGE, MEASURES, NUMBER, PATIENT, SIZES, WEEK, WEEKLY_SERIES, Measure
 from sproutline.storage import materialise
 
+# Filled weeks take about this many times more memory in a sort than their measurements take in files.
+_SERIES_EXPANSION = 32
+
+
+def series_partitions(measurements: DataFrame) -> int | None:
+    """How many partitions keep each task's share of the filled series small; None if Spark's own do."""
+    return partitions_for(measurements, _SERIES_EXPANSION)
+
 
 def observed_means(measurements: DataFrame, axis: str, *aggregates: Column) -> DataFrame:
     """The mean sizes and the number of ``observations`` of valid rows, per patient and ``WEEK`` or ``AGE``."""
     rows = valid_measurements(measurements).withColumn(WEEK, completed_weeks(F.col(AGE)))
     means = (F.avg(size).alias(size) for size in SIZES)
-    return rows.groupBy(PATIENT, axis).agg(*means, F.count("*").alias("observations"), *aggregates)
+    groups = dealt_by(rows, series_partitions(measurements), PATIENT, axis).groupBy(PATIENT, axis)
+    return groups.agg(*means, F.count("*").alias("observations"), *aggregates)
 
 
 def cohort_means(measurements: DataFrame, patients: DataFrame, axis: str, *aggregates: Column) -> DataFrame:
@@ -30,7 +40,7 @@ def cohort_means(measurements: DataFrame, patients: DataFrame, axis: str, *aggre
     patient = Window.partitionBy(PATIENT)
     means = observed_means(measurements, axis, *milestones(), *aggregates)
     ever = {name: F.bool_or(name).over(patient) for name in ("has_birth", "has_arrival")}
-    return keep_cohort(means.withColumns(ever), patients)
+    return keep_cohort(dealt_by(means, series_partitions(measurements), PATIENT).withColumns(ever), patients)
 
 
 def fill_weeks(means: DataFrame, only: Collection[int] | None = None, *, reused: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sproutline.operators.joins import spread_join
-from sproutline.operators.sizing import split_bytes
+from sproutline.operators.sizing import dealt_by, split_bytes
 from sproutline.schemas import BOOLEAN, LONG, record
 from sproutline.storage import SUCCESS_MARKER, Location, replacing
 
@@ -26,12 +26,16 @@ _GROWTH_BEFORE_FOLDING = 0.5
 
 
 class _Folder(NamedTuple):
-    """What the writes ``first`` to ``version`` changed, taken together, in so many ``buckets``."""
+    """What the writes ``first`` to ``version`` changed, taken together, in so many ``buckets``.
+
+    Buckets that were written ``as_shuffled`` go by the hash of Spark's shuffles, and others by ``xxhash64``.
+    """
 
     version: int
     first: int
     buckets: int
     path: str
+    as_shuffled: bool
 
 
 @dataclasses.dataclass(frozen=True)
@@ -72,17 +76,22 @@ class StoredTable:
         latest = self._latest(self._live(self._finished_folders()), only)
         return latest.where(~F.col("_removed")).select(*self.schema.names)
 
-    def write(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
+    def write(self, rows: DataFrame, remove: DataFrame | None = None, partitions: int | None = None) -> None:
         """Store ``rows`` in place of all rows with their keys or with the keys in ``remove``.
 
         In a table without keys, the rows are appended. Columns go by name; absent ones are null.
+
+        Rows that are already repartitioned by the lookup columns into a power of two of ``partitions`` are
+        written once, with each partition as a bucket. Other large writes are shuffled and written again.
         """
+        if partitions and (partitions.bit_count() != 1 or not self._lookup):
+            raise ValueError("Only a power of two of partitions by the lookup columns can serve as buckets")
         next_version = self.next_version()
         version = next_version if self.pinned_version is None else self.pinned_version
         if version < next_version:
             log.info("Version %d of %s is already stored", version, self.path)
         else:
-            self._add_folder(version, rows, remove)
+            self._add_folder(version, rows, remove, partitions)
         self._bucket_if_large(self._finished_folders()[-1])
 
     def superseded_folders(self) -> list[str]:
@@ -95,11 +104,11 @@ class StoredTable:
     def _lookup(self) -> list[str]:
         return list(self.lookup or self.keys)
 
-    def _add_folder(self, version: int, rows: DataFrame, remove: DataFrame | None) -> None:
+    def _add_folder(self, version: int, rows: DataFrame, remove: DataFrame | None, partitions: int | None) -> None:
         live = self._live(self._finished_folders())
         change = rows.to(self.schema).withColumn("_removed", F.lit(False))
         if remove is not None:
-            removals = remove.select(*self.keys, F.lit(True).alias("_removed"))
+            removals = dealt_by(remove, partitions, *self.keys).select(*self.keys, F.lit(True).alias("_removed"))
             change = change.unionByName(removals, allowMissingColumns=True)
 
         folded = self._due_for_folding(live)
@@ -112,7 +121,13 @@ class StoredTable:
             change = change.where(~F.col("_removed"))
 
         folder = f"{self.path}/{version:010d}-from-{folded[0].first if folded else version}"
-        replacing(change.withColumn("_version", F.lit(version).cast("long"))).parquet(folder)
+        change = change.withColumn("_version", F.lit(version).cast("long"))
+        if partitions and not folded:
+            folder, bucket = f"{folder}-by-{partitions}", self._bucket(partitions, as_shuffled=True)
+            in_order = change.withColumn("_bucket", bucket).sortWithinPartitions("_bucket", *self._lookup)
+            replacing(in_order).partitionBy("_bucket").parquet(folder, compression="zstd")
+        else:
+            replacing(change).parquet(folder)
         log.info("Wrote %s", folder)
 
     def _bucket_if_large(self, folder: _Folder) -> None:
@@ -124,10 +139,10 @@ class StoredTable:
                 in_order = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self._lookup)
                 replacing(in_order).partitionBy("_bucket").parquet(f"{folder.path}-in-{buckets}")
 
-    def _bucket(self, buckets: int) -> Column:
+    def _bucket(self, buckets: int, as_shuffled: bool = False) -> Column:
         """Numbers of buckets are powers of two, so a row's bucket among many tells its bucket among fewer."""
         values = (F.col(name).cast(self.schema[name].dataType) for name in self._lookup)
-        return F.pmod(F.xxhash64(*values), F.lit(buckets))
+        return F.pmod(F.hash(*values) if as_shuffled else F.xxhash64(*values), F.lit(buckets))
 
     def _due_for_folding(self, live: list[_Folder]) -> list[_Folder]:
         """The last folders, whose place the next one should take."""
@@ -140,25 +155,30 @@ class StoredTable:
     def _latest(self, folders: Sequence[_Folder], only: DataFrame | None = None) -> DataFrame:
         """What the last of the folders to mention each key says about it, removals included."""
         paths = self._paths_to_read(folders, only)
-        rows, changes = self._scan(paths), self._scan(paths[1:])
-        if only is not None:
-            wanted = only.select(*self._lookup).distinct()
-            rows, changes = (spread_join(some, wanted, self._lookup, "left_semi") for some in (rows, changes))
-        if self.keys and len(paths) > 1:
-            latest = self._keyed(changes).groupBy("_key").agg(F.max("_version").alias("_latest"))
-            dated = spread_join(self._keyed(rows), latest, ["_key"], "left")
-            rows = dated.where(F.col("_version") == F.coalesce("_latest", "_version"))
-        return rows
+
+        def wanted(some: Sequence[str]) -> DataFrame:
+            if only is None:
+                return self._scan(some)
+            return spread_join(self._scan(some), only.select(*self._lookup).distinct(), self._lookup, "left_semi")
+
+        if not self.keys or len(paths) < 2:
+            return wanted(paths)
+        latest = self._keyed(wanted(paths[1:])).groupBy("_key").agg(F.max("_version").alias("_latest"))
+        dated = spread_join(self._keyed(wanted(paths[:-1])), latest, ["_key"], "left")
+        standing = dated.where(F.col("_version") == F.coalesce("_latest", "_version"))
+        # Nothing supersedes the last folder, so its rows need no join.
+        return standing.drop("_key", "_latest").unionByName(wanted(paths[-1:]))
 
     def _paths_to_read(self, folders: Sequence[_Folder], only: DataFrame | None) -> list[str]:
         """For each folder that may hold wanted rows, its path or a pattern of the buckets that may."""
         most = max((folder.buckets for folder in folders), default=1)
         if only is None or most == 1:
             return [folder.path for folder in folders]
-        touched = [bucket for (bucket,) in only.select(self._bucket(most)).distinct().collect()]
+        kinds = {folder.as_shuffled for folder in folders if folder.buckets > 1}
+        touched = {kind: only.select(self._bucket(most, kind)).distinct().collect() for kind in kinds}
 
         def pattern(folder: _Folder) -> str:
-            numbers = ",".join({str(bucket % folder.buckets) for bucket in touched})
+            numbers = ",".join({str(bucket % folder.buckets) for (bucket,) in touched.get(folder.as_shuffled, ())})
             return folder.path if folder.buckets == 1 else f"{folder.path}/_bucket={{{numbers}}}"
 
         return [path for path in map(pattern, folders) if Location(self.spark, path).has_matches()]
@@ -175,8 +195,8 @@ class StoredTable:
 
     def _finished_folders(self) -> list[_Folder]:
         markers = Location(self.spark, f"{self.path}/*-from-*/{SUCCESS_MARKER}").matches()
-        names = (re.search(r"(\d+)-from-(\d+)(?:-in-(\d+))?$", posixpath.dirname(marker)) for marker in markers)
-        return sorted(_Folder(*map(int, name.groups(default=1)), name.string) for name in names)
+        names = (re.search(r"(\d+)-from-(\d+)(?:-(?:in|by)-(\d+))?$", posixpath.dirname(path)) for path in markers)
+        return sorted(_Folder(*map(int, name.groups(default=1)), name.string, "-by-" in name[0]) for name in names)
 
     def _live(self, finished: Sequence[_Folder]) -> list[_Folder]:
         """The folders that this view may see and that no later one of those has folded in."""
