@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from sproutline.operators.joins import spread_join
 from sproutline.operators.ordering import number_rows
-from sproutline.operators.sizing import on_all_cores
+from sproutline.operators.sizing import dealt_by, on_all_cores, partitions_for
 from sproutline.storage import materialise
 
 _POINTS_PER_STRETCH = 2048
 
+# A listed neighbour takes about this many times more memory than a point takes in a file.
+_NEIGHBOUR_EXPANSION = 3
+
 
 def nearest_neighbours(
     points: DataFrame,
@@ -52,8 +55,12 @@ def nearest_neighbours(
         return F.struct(distance.alias("distance"), other["id"].alias("id"))
 
     on_curve = F.slice(F.sort_array(F.transform("candidates", measured)), 1, sought)
-    on_any = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list(on_curve)))), 1, sought)
-    closest = beside.where(F.col("copy") == 1).groupBy(*place).agg(on_any.alias("closest"))
+    on_any = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("on_curve")))), 1, sought)
+    # Collecting lists sorts the input rows. They are cut down first, and sorted only once a place's rows have met.
+    found = beside.where(F.col("copy") == 1).select("id", *place, on_curve.alias("on_curve"))
+    partitions = partitions_for(located, curves * sought * _NEIGHBOUR_EXPANSION)
+    together = dealt_by(found, partitions or points.sparkSession.sparkContext.defaultParallelism, "id")
+    closest = together.groupBy("id", *place).agg(on_any.alias("closest")).drop("id")
     others = F.slice(F.filter("closest", lambda other: other["id"] != F.col("id")), 1, k)
     listed = spread_join(located, closest, place).select("id", F.posexplode(others))
     ranked = listed.select("id", (F.col("pos") + 1).cast("long"), "col.id", "col.distance")

@@ -1,11 +1,14 @@
 """Work on a large input is cut into more tasks, not into larger ones."""
 
+import re
+
 import pytest
 
 from sproutline.catalogue import QUERIES
 from sproutline.sources.stored import StoredTable
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_queries_against_sql import SQL_OF
+from tests.watching import physical_plan
 
 
 @pytest.fixture
@@ -25,3 +28,8 @@ def test_large_band_tables_are_written_once_and_found_by_patient(small_splits, s
     one = result.where("refreshed").selectExpr("min(Paciente_ID) AS Paciente_ID")
     found = StoredTable(small_splits, f"{tmp_path}/bands", result.schema, ["Paciente_ID"]).read(only=one)
     assert_same_rows(found, result.join(one, "Paciente_ID"))
+
+
+def test_neighbours_are_collected_only_after_their_shuffle(spark, sample_dir):
+    plan = physical_plan(QUERIES["similar_growth_curves"](spark, sample_dir))
+    assert re.search(r"partial_collect_list\(on_curve.*\n.*Exchange hashpartitioning\(id#", plan)
