@@ -19,6 +19,19 @@ def small_splits(spark):
     return session
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "band_transitions",
+    ],
+)
+def test_series_are_cut_by_the_size_of_their_measurements(small_splits, sample_dir, name):
+    result = QUERIES[name](small_splits, sample_dir)
+    (partitions,) = re.findall(r"hashpartitioning\(Paciente_ID#\d+, (\d+)\), REPARTITION_BY_NUM", physical_plan(result))
+    assert int(partitions) > small_splits.sparkContext.defaultParallelism
+    assert_same_rows(result, run_sql(SQL_OF[name], sample_dir))
+
+
 def test_large_band_tables_are_written_once_and_found_by_patient(small_splits, sample_dir, tmp_path):
     result = QUERIES["refresh_growth_bands"](small_splits, sample_dir, str(tmp_path))
     assert ["-by-" in folder.name for folder in (tmp_path / "bands").iterdir()] == [True, True]
