@@ -25,6 +25,7 @@ def small_splits(spark):
         "band_transitions",
         "curve_edition_impact",
         "weight_faltering",
+        "low_weight_episodes",
     ],
 )
 def test_series_are_cut_by_the_size_of_their_measurements(small_splits, sample_dir, name):
