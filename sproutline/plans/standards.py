@@ -16,8 +16,8 @@ from sproutline.functions.bands import (
 )
 from sproutline.functions.values import any_of, nan_to_null
 from sproutline.operators.joins import spread_join
-from sproutline.operators.sizing import broadcast_if_small
-from sproutline.plans.series import cohort_means, fill_weeks, observed_means
+from sproutline.operators.sizing import broadcast_if_small, in_ranges
+from sproutline.plans.series import cohort_means, fill_weeks, observed_means, series_partitions
 from sproutline.plans.validation import keep_cohort, milestone_rows, milestones, valid_measurements
 from sproutline.schemas import (
     AGE,
@@ -116,7 +116,7 @@ def weekly_bands(
         means = cohort_means(measurements, sexes, WEEK)
     if last_week is not None:
         means = means.where(F.col(WEEK) <= last_week)
-    weeks = fill_weeks(means.repartitionByRange(PATIENT) if ordered else means)
+    weeks = fill_weeks(in_ranges(means, series_partitions(measurements), PATIENT) if ordered else means)
     labelled = label_bands(weeks, sd_curves, uncovered_as_outlier=uncovered_as_outlier)
     bands = labelled.withColumn(WEIGHT, in_curve_unit(PESO)).select(*WEEKLY_BANDS.names)
     return bands.sortWithinPartitions(PATIENT, AGE) if ordered else bands

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from sproutline.catalogue import QUERIES
+from sproutline.plans.standards import weekly_bands
 from sproutline.sources.stored import StoredTable
+from sproutline.sources.tables import STAGE_TABLES, read_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_queries_against_sql import SQL_OF
 from tests.watching import physical_plan
@@ -49,3 +51,10 @@ def test_large_band_tables_are_written_once_and_found_by_patient(small_splits, s
 def test_neighbours_are_collected_only_after_their_shuffle(spark, sample_dir):
     plan = physical_plan(QUERIES["similar_growth_curves"](spark, sample_dir))
     assert re.search(r"partial_collect_list\(on_curve.*\n.*Exchange hashpartitioning\(id#", plan)
+
+
+def test_ordered_bands_are_cut_by_the_size_of_their_measurements(small_splits, sample_dir):
+    bands = weekly_bands(*read_tables(small_splits, sample_dir, *STAGE_TABLES, "sd_curves"), ordered=True)
+    assert re.search(r"rangepartitioning\(Paciente_ID.*REPARTITION_BY_NUM", physical_plan(bands))
+    weeks = bands.select("Paciente_ID", "Semana").collect()
+    assert weeks and weeks == sorted(weeks)
