@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sproutline.operators.sizing import dealt_by, in_ranges
 from sproutline.storage import checkpoint
 from sproutline.summaries import small_table
 
@@ -42,14 +43,15 @@ def scan_in_order(
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
     position: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place among the rows of its key, in ascending ``order``.
 
     ``previous`` and ``following`` map new column names to existing ones: the new column holds the
     nearest non-null value among the earlier, or the later, rows. ``position`` names a new column that
-    counts each key's rows from 1. Keys must not be null.
+    counts each key's rows from 1. Keys must not be null. ``partitions`` fixes the number of slices.
     """
-    sliced = _sorted_slices(rows, [*keys, *order])
+    sliced = _sorted_slices(rows, [*keys, *order], partitions)
     part = ["_slice", *keys]
     in_slice, across_slices = Window.partitionBy(*part), Window.partitionBy(*keys)
     summaries, inherited, results = [], [], []
@@ -68,16 +70,17 @@ def scan_in_order(
         results.append((F.coalesce("_earlier", F.lit(0)) + own).alias(position))
 
     border_keys = _border_rows(sliced, keys).groupBy(*part).agg(*summaries).select(*part, *inherited)
-    return sliced.join(border_keys, part, "left").select(*rows.columns, *results)
+    joined = sliced.join(F.broadcast(border_keys) if partitions else border_keys, part, "left")
+    return dealt_by(joined, partitions, *part).select(*rows.columns, *results)
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """The rows with their ``_slice`` and a ``_place`` that rises with ``order``.
 
     Slice borders come from a sample, so the result is checkpointed to keep them from moving. The input
     partition breaks ties, which lets a mass of equal rows span several slices.
     """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+    ranged = in_ranges(rows.withColumn("_origin", F.spark_partition_id()), partitions, *order, "_origin")
     places = {"_slice": F.spark_partition_id().cast("long"), "_place": F.monotonically_increasing_id()}
     return checkpoint(ranged.sortWithinPartitions(*order).withColumns(places).drop("_origin"))
 

@@ -10,6 +10,7 @@ from sproutline.functions.dates import MICROS_PER_DAY, micros_between
 from sproutline.incremental.feed import VISIT_KEY
 from sproutline.incremental.merge import changed_rows, newer_rows
 from sproutline.operators.ordering import scan_in_order
+from sproutline.operators.sizing import dealt_by, partitions_for
 from sproutline.plans.records import measurements
 from sproutline.schemas import LONG, MEASUREMENTS, PATIENT, STRING, TIMESTAMP, VISIT, VISITS, record
 from sproutline.sources.documents import REFUSED_LINES, VERSION_ORDER, document_versions, parse_exports, refused_lines
@@ -22,6 +23,9 @@ _VISIT_NUMBERS = record(_id=STRING, Antropometria=ArrayType(record(V_id=LONG)))
 LISTINGS = record(record(Paciente_ID=STRING, V_id=LONG), _VERSION, period=LONG)
 CONFIRMATIONS = record(_ENTRIES, _VERSION, period=LONG)
 
+# Entries and listings take about this many times more memory in sorts and hash tables than in files.
+_EXPANSION = 16
+
 
 class ExportMeasurements(StreamJob):
     """The first stage as a stream: the measurement table of each patient's newest exported document.
@@ -85,10 +89,11 @@ class ExportConfirmation(StreamJob):
         stored = scratch.keep(confirmations.read(only=_and_adjoining_period(new_listings, -1)))
         candidates = new_listings.union(listings.read(only=_and_adjoining_period(new_entries, 1)))
         matched = next_listings(new_entries.unionByName(stored), candidates, self.window)
+        listed = dealt_by(new_listings, partitions_for(batch, _EXPANSION), *LISTINGS.names).distinct()
         side_by_side(
             self.spark,
             lambda: confirmations.write(changed_rows(matched, stored)),
-            lambda: listings.write(new_listings.distinct()),
+            lambda: listings.write(listed),
         )
 
     def result(self) -> DataFrame:
@@ -104,8 +109,9 @@ def next_listings(entries: DataFrame, listings: DataFrame, window_micros: int) -
         listings.select(*VISIT_KEY, F.col("exported_at").alias("moment"), F.struct(*VERSION_ORDER).alias("listing")),
         allowMissingColumns=True,
     )
+    slices = partitions_for(line, _EXPANSION)
     # An entry's null listing sorts first, which puts it before the exports of the same instant.
-    scanned = scan_in_order(line, VISIT_KEY, ["moment", "listing"], following={"next": "listing"})
+    scanned = scan_in_order(line, VISIT_KEY, ["moment", "listing"], following={"next": "listing"}, partitions=slices)
     in_time = F.when(micros_between("received_at", "next.exported_at") <= window_micros, F.col("next"))
     earliest = F.least(in_time, F.when(F.isnotnull("export_id"), F.struct(*VERSION_ORDER)))
     matched = scanned.dropna(subset="feed_id").withColumns({name: earliest[name] for name in VERSION_ORDER})

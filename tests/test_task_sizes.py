@@ -10,7 +10,7 @@ from sproutline.sources.stored import StoredTable
 from sproutline.sources.tables import STAGE_TABLES, read_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_queries_against_sql import SQL_OF
-from tests.watching import physical_plan
+from tests.watching import before_each_write, physical_plan
 
 
 @pytest.fixture
@@ -58,3 +58,12 @@ def test_ordered_bands_are_cut_by_the_size_of_their_measurements(small_splits, s
     assert re.search(r"rangepartitioning\(Paciente_ID.*REPARTITION_BY_NUM", physical_plan(bands))
     weeks = bands.select("Paciente_ID", "Semana").collect()
     assert weeks and weeks == sorted(weeks)
+
+
+def test_a_large_batch_of_confirmations_is_cut_by_its_size(small_splits, sample_dir):
+    plans = []
+    with before_each_write(lambda frame: plans.append(physical_plan(frame))):
+        result = QUERIES["stream_export_confirmation"](small_splits, sample_dir)
+    for shuffle in (r"rangepartitioning\(Paciente_ID", r"hashpartitioning\(_slice"):
+        assert re.search(f"{shuffle}.*REPARTITION_BY_NUM", "".join(plans))
+    assert_same_rows(result, run_sql(SQL_OF["stream_export_confirmation"], sample_dir))
