@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
@@ -29,6 +30,9 @@ STATE_STORE_DEFAULTS = {
 # Spark keeps a query's id in the first file. The second is a copy, which names the writer of the tables.
 _QUERY_ID, _OWNER = "checkpoint/metadata", "_written_by"
 
+# Streams that started at once on one session would each restore the other's settings, and leave them set.
+_STARTING = threading.Lock()
+
 
 class LostCheckpointError(RuntimeError):
     """A stream's tables are ahead of its checkpoint, so that new batches would be taken for replays."""
@@ -66,9 +70,10 @@ class StreamJob(ABC):
             raise LostCheckpointError(f"The tables in {self.folder} were written under another checkpoint")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
-        chosen = {name: self.spark.conf.get(name, None) or value for name, value in STATE_STORE_DEFAULTS.items()}
-        with settings_applied(self.spark, chosen | JSON_SETTINGS):
-            return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
+        with _STARTING:
+            chosen = {name: self.spark.conf.get(name, None) or value for name, value in STATE_STORE_DEFAULTS.items()}
+            with settings_applied(self.spark, chosen | JSON_SETTINGS):
+                return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that is waiting, stop, and return the :meth:`result`."""
