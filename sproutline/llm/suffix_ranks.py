@@ -23,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sproutline.llm.minimisers import as_integers, hash_columns, window_runs
+from sproutline.llm.minimisers import Runs, as_integers, hash_columns, window_runs
+from sproutline.llm.portions import in_portions
 from sproutline.llm.workspace import Workspace, as_lookup
 
 PAGE_BITS = 16
@@ -44,6 +45,10 @@ _LOAD_SAMPLING = 64
 _RUN_BITS = 8
 _POSITIONS_AT_ONCE = 50_000
 
+# A task looks for equal runs among so many at a time, and only where at least so many share a minimiser.
+_RUNS_AT_ONCE = 200_000
+_BUNDLE_FROM_RUNS = 8
+
 
 class _Slices(NamedTuple):
     """Runs cut into ``span`` positions from their ``skip``-th on. Slices of one ``kind`` have equal keys."""
@@ -83,7 +88,8 @@ class _Ranker:
     """Ways to rank the positions of some runs by their keys. Those that are their own rank may be left out.
 
     The ``content`` of a run determines its keys, and equal keys share a ``route``. Merged runs have two
-    more columns: how many ``copies`` they stand for, and an ``origin`` that their ranked runs inherit.
+    more columns: how many ``copies`` they stand for, and an ``origin`` that their ranked runs inherit. Bundled
+    runs have one more instead: the ``distances`` to later runs that are equal to them and have no row.
     """
 
     def __init__(self, content: Sequence[str], slicing: Slicing, work: Workspace):
@@ -91,7 +97,7 @@ class _Ranker:
 
     def by_sorting(self, runs: DataFrame) -> DataFrame:
         """Bring each route together, and sort its positions."""
-        by_route = _as_merged(runs.repartition("route").sortWithinPartitions("route"))
+        by_route = _as_merged(_unbundled(runs).repartition("route").sortWithinPartitions("route"))
         schema = "origin long, position long, length long, rank long"
         return by_route.mapInArrow(partial(_rank_runs, slicing=self._slicing), schema)
 
@@ -103,12 +109,13 @@ class _Ranker:
         ranked = (rank_distinct or self.by_sorting)(merged.withColumn("position", F.col("origin")))
         parts = ranked.select("origin", position - F.col("origin"), "length", "rank")
         known = merged.join(parts.toDF("origin", "skip", "span", "new_rank"), "origin").drop("origin", "copies")
-        passed_on = runs.join(known, self._identity).select("origin", position + F.col("skip"), "span", "new_rank")
+        every_copy = _unbundled(runs.join(known, self._identity))
+        passed_on = every_copy.select("origin", position + F.col("skip"), "span", "new_rank")
         return keep(passed_on.toDF(*ranked.columns))
 
     def by_load(self, runs: DataFrame, max_runs: int, rank_busy: Ranking) -> DataFrame:
         """Sort routes as they are, except those of over about ``max_runs`` runs that would overload a task."""
-        sample = runs.where(F.xxhash64("position") % _LOAD_SAMPLING == 0)
+        sample = _unbundled(runs).where(F.xxhash64("position") % _LOAD_SAMPLING == 0)
         loads = sample.rollup("route").agg(
             (F.count("*") * _LOAD_SAMPLING).alias("runs"), (F.sum("length") * _LOAD_SAMPLING).alias("positions")
         )
@@ -123,7 +130,15 @@ class _Ranker:
 
 
 def _as_merged(runs: DataFrame) -> DataFrame:
-    return runs if "copies" in runs.columns else runs.withColumns({"origin": F.col("position"), "copies": F.lit(1)})
+    copies = F.size("distances") + 1 if "distances" in runs.columns else F.lit(1)
+    return runs if "copies" in runs.columns else runs.withColumns({"origin": F.col("position"), "copies": copies})
+
+
+def _unbundled(runs: DataFrame) -> DataFrame:
+    if "distances" not in runs.columns:
+        return runs
+    each = runs.withColumn("distance", F.explode(F.array_prepend("distances", 0)))
+    return each.withColumn("position", F.col("position") + F.col("distance")).drop("distance", "distances")
 
 
 def _later(ranks: DataFrame) -> DataFrame:
@@ -145,10 +160,10 @@ def _first_ranks(stretches: DataFrame, width: int, work: Workspace) -> DataFrame
         return ranker.merging_copies(runs, rank_distinct)
 
     # The prefixes of neighbouring runs overlap, so they are stored as places in the text and cut out on reading.
-    schema = "slab binary, runs array<struct<route: int, index: long, length: long, position: long>>"
-    slabs = work.keep(stretches.mapInArrow(partial(_seed_runs, width=width), schema))
+    run = "struct<route: int, index: long, length: long, position: long, distances: array<long>>"
+    slabs = work.keep(stretches.mapInArrow(partial(_seed_runs, width=width), f"slab binary, runs array<{run}>"))
     prefixes = F.substring("slab", (F.col("index") + 1).cast("int"), (F.col("length") + width - 1).cast("int"))
-    seeds = slabs.select("slab", F.inline("runs")).select("route", prefixes.alias("prefixes"), "length", "position")
+    seeds = slabs.select("slab", F.inline("runs")).withColumn("prefixes", prefixes).drop("slab", "index")
     return ranker.by_load(seeds, MERGE_ABOVE_RUNS, rank_busy)
 
 
@@ -172,10 +187,37 @@ def _routed(pairs: DataFrame) -> DataFrame:
 
 def _seed_runs(batches: Batches, width: int) -> Batches:
     rows = (row for batch in batches for row in zip(batch["position"], batch["bytes"]))
-    for runs in window_runs(((0, position.as_py(), text.as_py()) for position, text in rows), width):
-        columns = (runs.minimiser >> 16).astype(np.int32), runs.index, runs.length, runs.start
-        listed = pa.StructArray.from_arrays(columns, ["route", "index", "length", "position"])
-        yield pa.record_batch({"slab": [runs.slab], "runs": pa.ListArray.from_arrays([0, len(listed)], listed)})
+    slabs = window_runs(((0, position.as_py(), text.as_py()) for position, text in rows), width)
+    for portion in in_portions(slabs, lambda runs: len(runs.start), _RUNS_AT_ONCE):
+        yield _bundled(portion, width)
+
+
+def _bundled(slabs: list[Runs], width: int) -> pa.RecordBatch:
+    """Slabs with their runs. A common run is listed once, so that its copies pass through joins as one row."""
+    minimiser, index, length, position = (
+        np.concatenate([getattr(runs, name) for runs in slabs]) for name in ("minimiser", "index", "length", "start")
+    )
+    texts, (slab, _) = [runs.slab for runs in slabs], _unfold(np.array([len(runs.start) for runs in slabs]))
+    kind = pa.array(minimiser).dictionary_encode().indices.to_numpy()
+    common = np.flatnonzero(np.bincount(kind)[kind] >= _BUNDLE_FROM_RUNS)
+    common = common[np.argsort(position[common])]
+    places = zip(common.tolist(), *(values[common].tolist() for values in (slab, index, index + length + width - 1)))
+    seen: dict[bytes, int] = {}
+    earliest = np.arange(len(position))
+    earliest[common] = [seen.setdefault(texts[text][begin:end], run) for run, text, begin, end in places]
+
+    distance = position - position[earliest]
+    listed, copies = np.flatnonzero(distance == 0), np.flatnonzero(distance)
+    copies = copies[np.argsort(earliest[copies])]
+    distances = _as_lists(distance[copies], earliest[copies], listed)
+    columns = {"route": (minimiser >> 16).astype(np.int32), "index": index, "length": length, "position": position}
+    fields = pa.record_batch(columns).take(listed).append_column("distances", distances).to_struct_array()
+    return pa.record_batch({"slab": texts, "runs": _as_lists(fields, slab[listed], np.arange(len(slabs)))})
+
+
+def _as_lists(values: np.ndarray | pa.Array, owner: np.ndarray, owners: np.ndarray) -> pa.ListArray:
+    """For each of the ascending ``owners``, a list of its values. They come in the order of their ``owner``."""
+    return pa.ListArray.from_arrays(np.append(np.searchsorted(owner, owners), len(values)), values)
 
 
 def _pair_runs(batches: Batches, offset: int) -> Batches:

@@ -15,6 +15,7 @@ from sproutline.llm.tandems import parts_of
 from sproutline.llm.workspace import Workspace
 from tests.comparing import rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
+from tests.watching import before_each_write
 
 
 def by_brute_force(texts, width):
@@ -142,3 +143,17 @@ def test_routes_that_grow_with_the_corpus_are_sorted_and_only_a_dominant_one_is_
         ranker = suffix_ranks._Ranker(["rank", "gap"], suffix_ranks._pair_slices, work)
         ranker.by_load(runs, suffix_ranks.MERGE_ABOVE_RUNS, lambda busy: merged.append(busy) or ranker.by_sorting(busy))
         assert [rows(busy.groupBy("route").count()) for busy in merged] == [[(-1, 500_000)]]
+
+
+def test_a_passage_in_many_texts_is_joined_in_bundles_and_removed_from_every_copy(spark):
+    passage, joined = prose(5)[:400], []
+    texts = [f"{number} {passage} {number}" for number in range(3000)]
+
+    def count_busy_runs(frame):
+        if {"prefixes", "position"} <= set(frame.columns):
+            joined.append(frame.count())
+
+    with before_each_write(count_busy_runs):
+        assert_like_brute_force(spark, [passage[150:300], *texts, passage[50:]], 100)
+    # Only the runs that reach into a text's own number differ from those of the other texts.
+    assert joined and max(joined) < 4 * len(texts)
